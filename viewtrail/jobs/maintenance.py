@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.analytics.snapshots import (
@@ -93,19 +93,20 @@ def upgrade_tables(warehouse: Warehouse, as_of: datetime) -> JobResult:
     return JobResult(rows, {"tables": [CHANNELS.name, VIDEOS.name]})
 
 
-def add_to_daily_summary(run: Run, table: Table, snapshots: DataFrame) -> DataFrame:
-    """Merge new snapshots into a stored daily summary, and return what was written.
+def on_dates_of(summary: DataFrame) -> Column:
+    """A filter to the span of dates in `summary`, with literals that let a scan skip files."""
+    dates = summary.agg(F.min("scrape_date"), F.max("scrape_date")).first()
+    return F.col("scrape_date").between(*dates)
+
+
+def add_to_daily_summary(run: Run, table: Table, news: DataFrame) -> DataFrame:
+    """Merge the materialized summary of new snapshots into a stored one; return what was written.
 
     Only the days of the videos concerned are written, however late the snapshots are.
     """
-    news = materialize(daily_summary(snapshots))
-    dates = news.agg(F.min("scrape_date"), F.max("scrape_date")).first()
-    stored = (
-        run.read(table, missing_ok=True)
-        .where(F.col("scrape_date").between(*dates))
-        .join(news, list(table.key), "left_semi")
-    )
-    return run.upsert(table, merge_daily_summaries(stored.unionByName(news)))
+    stored = run.read(table, missing_ok=True).where(on_dates_of(news))
+    affected = stored.join(news, list(table.key), "left_semi")
+    return run.upsert(table, merge_daily_summaries(news.unionByName(affected)))
 
 
 def roll_up_snapshots(warehouse: Warehouse, up_to_id: int | None = None) -> JobResult:
@@ -123,7 +124,7 @@ def roll_up_snapshots(warehouse: Warehouse, up_to_id: int | None = None) -> JobR
 
     if not fresh.isEmpty():
         run = Run(warehouse, f"rollup_after_{progress.last_id if progress else 'start'}")
-        written = add_to_daily_summary(run, DAILY_ROLLUP, fresh)
+        written = add_to_daily_summary(run, DAILY_ROLLUP, materialize(daily_summary(fresh)))
         reached = written.agg(F.max("greatest_id").alias("last_id"))
         progress = run.replace(ROLLUP_PROGRESS, reached).first()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from viewtrail.session import materialize
 from viewtrail.sources.warehouse import Run, Warehouse
 
 DEFAULT_INTERVAL = "30 seconds"
@@ -16,26 +17,24 @@ def start(
     name: str,
     stream: DataFrame,
     warehouse: Warehouse,
-    write_batch: Callable[[Run, DataFrame], object],
+    write_batch: Callable[[Run, DataFrame], None],
     interval: str | None,
     output_mode: str = "append",
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Call `write_batch` on every non-empty micro-batch, with the checkpoint in the warehouse.
 
     Each micro-batch is a `Run` named for the checkpoint and the batch number. When Spark replays
-    a batch after a stop, that run resumes, so nothing is lost or written twice. With `interval`
-    None, the stream works through what is there and then ends.
+    a batch after a stop, that run resumes, so nothing is lost or written twice. A batch is reduced
+    by `summarize`, if given, and materialized, so the source and any state are visited only once.
+    With `interval` None, the stream works through what is there and then ends.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         checkpoint_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.persist()
-        try:
-            # Counting reads every partition, which a stateful stream needs to commit its state.
-            if batch.count():
-                write_batch(Run(warehouse, f"{name}_{checkpoint_id}_{batch_id}"), batch)
-        finally:
-            batch.unpersist()
+        rows = materialize(summarize(batch) if summarize else batch)
+        if not rows.isEmpty():
+            write_batch(Run(warehouse, f"{name}_{checkpoint_id}_{batch_id}"), rows)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtrail.analytics.growth import top_gainers
 from viewtrail.analytics.snapshots import daily_summary
-from viewtrail.functions.times import hours_between, micros, micros_between, utc_date
-from viewtrail.jobs.maintenance import add_to_daily_summary, daily_summary_table
+from viewtrail.functions.times import hours_between, micros, micros_between
+from viewtrail.jobs.maintenance import add_to_daily_summary, daily_summary_table, on_dates_of
 from viewtrail.sources.warehouse import Run, Warehouse
 from viewtrail.streaming import runner
 from viewtrail.tables import VIDEOS, Table, fields
@@ -60,10 +60,9 @@ def start_trending(
     A correction can lower a gain, so the dates of a batch are ranked again from a daily summary.
     """
 
-    def write_batch(run: Run, batch: DataFrame) -> None:
-        add_to_daily_summary(run, TRENDING_DAYS, batch)
-        date = utc_date("scraped_at")
-        is_touched = F.col("scrape_date").between(*batch.agg(F.min(date), F.max(date)).first())
+    def write_batch(run: Run, days: DataFrame) -> None:
+        add_to_daily_summary(run, TRENDING_DAYS, days)
+        is_touched = on_dates_of(days)
         gains = (
             warehouse.read(TRENDING_DAYS)
             .where(is_touched)
@@ -77,7 +76,9 @@ def start_trending(
         untouched = run.read(DAILY_TRENDING, missing_ok=True).where(~is_touched)
         run.replace(DAILY_TRENDING, top_gainers(gains, "scrape_date").unionByName(untouched))
 
-    return runner.start("trending", snapshots, warehouse, write_batch, interval)
+    return runner.start(
+        "trending", snapshots, warehouse, write_batch, interval, summarize=daily_summary
+    )
 
 
 def start_milestones(
@@ -126,16 +127,18 @@ def start_sessions(
     Spark's session windows emit a session only once a watermark has closed it to late rows.
     """
 
-    def write_batch(run: Run, batch: DataFrame) -> None:
-        days = daily_summary(batch).selectExpr(
+    def write_batch(run: Run, days: DataFrame) -> None:
+        stretches = days.selectExpr(
             "video_id",
             "opening.scraped_at AS first_at",
             "closing.scraped_at AS last_at",
             "snapshots",
             "max_views",
         )
-        videos = batch.select("video_id").distinct()
+        videos = days.select("video_id").distinct()
         stored = run.read(TRACKING_SESSIONS, missing_ok=True).join(videos, "video_id", "left_semi")
-        run.upsert(TRACKING_SESSIONS, tracking_sessions(days.unionByName(stored)))
+        run.upsert(TRACKING_SESSIONS, tracking_sessions(stretches.unionByName(stored)))
 
-    return runner.start("sessions", snapshots, warehouse, write_batch, interval)
+    return runner.start(
+        "sessions", snapshots, warehouse, write_batch, interval, summarize=daily_summary
+    )
