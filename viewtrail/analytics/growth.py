@@ -136,7 +136,7 @@ def channel_daily_views(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     gain = closing - F.coalesce(F.lag(closing).over(by_date), "opening.view_count")
     week = Window.partitionBy("channel_id").orderBy(F.unix_date("scrape_date")).rangeBetween(-6, 0)
     return (
-        daily_summary(snapshots)
+        daily_summary(snapshots, ["view_count"])
         .select("video_id", "scrape_date", gain.alias("view_gain"))
         .join(videos, "video_id")
         .groupBy("channel_id", "scrape_date")
@@ -151,7 +151,7 @@ def view_spikes(snapshots: DataFrame) -> DataFrame:
     Rates are taken from the greatest count so far, so recovering from a faulty low is no spike.
     """
     by_date = Window.partitionBy("video_id").orderBy("scrape_date")
-    points = daily_summary(snapshots).select(
+    points = daily_summary(snapshots, ["view_count"]).select(
         "video_id",
         "scrape_date",
         "closing.scraped_at",

@@ -52,30 +52,34 @@ def videos_with_snapshot_counts(videos: DataFrame, snapshots: DataFrame) -> Data
     return videos.join(counts, "video_id", "left").fillna(0, "snapshots")
 
 
-def daily_summary(snapshots: DataFrame) -> DataFrame:
-    """One row per video and UTC date, with the day's `opening` and `closing` reading."""
+def daily_summary(snapshots: DataFrame, counters: Sequence[str] = VIDEO_COUNTERS) -> DataFrame:
+    """One row per video and UTC date, with the day's `opening` views and `closing` `counters`."""
     newness = F.bitwise_not("id").alias("newness")
-    return merge_daily_summaries(
-        snapshots.select(
-            "video_id",
-            utc_date("scraped_at").alias("scrape_date"),
-            F.lit(1).alias("snapshots"),
-            F.col("view_count").alias("max_views"),
-            F.col("id").alias("greatest_id"),
-            F.struct("scraped_at", newness, "view_count").alias("opening"),
-            F.struct("scraped_at", "id", *VIDEO_COUNTERS).alias("closing"),
-        )
+    return snapshots.groupBy("video_id", utc_date("scraped_at").alias("scrape_date")).agg(
+        F.count("*").alias("snapshots"),
+        F.max("view_count").alias("max_views"),
+        F.max("id").alias("greatest_id"),
+        F.min(F.struct("scraped_at", newness, "view_count")).alias("opening"),
+        F.max(F.struct("scraped_at", "id", *counters)).alias("closing"),
     )
 
 
-def merge_daily_summaries(summaries: DataFrame) -> DataFrame:
-    """Combine summaries of separate sets of snapshots into the summary of them all."""
-    return summaries.groupBy("video_id", "scrape_date").agg(
-        F.sum("snapshots").alias("snapshots"),
-        F.max("max_views").alias("max_views"),
-        F.max("greatest_id").alias("greatest_id"),
-        F.min("opening").alias("opening"),
-        F.max("closing").alias("closing"),
+def merged_daily_summary(news: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of the summary `news`, each combined with its row in a summary of other snapshots."""
+    key = ["video_id", "scrape_date"]
+    old = F.col("old")
+    return (
+        news.join(stored.select(*key, F.struct(*stored.drop(*key).columns).alias("old")), key, "left")
+        .withColumns(
+            {
+                "snapshots": F.col("snapshots") + F.zeroifnull(old["snapshots"]),
+                "max_views": F.greatest("max_views", old["max_views"]),
+                "greatest_id": F.greatest("greatest_id", old["greatest_id"]),
+                "opening": F.least("opening", old["opening"]),
+                "closing": F.greatest("closing", old["closing"]),
+            }
+        )
+        .drop("old")
     )
 
 

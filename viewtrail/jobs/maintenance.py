@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtrail.analytics.snapshots import (
     DAILY_SUMMARY_FIELDS,
     daily_summary,
-    merge_daily_summaries,
+    merged_daily_summary,
     readings,
     videos_with_snapshot_counts,
 )
@@ -105,8 +105,7 @@ def add_to_daily_summary(run: Run, table: Table, news: DataFrame) -> DataFrame:
     Only the days of the videos concerned are written, however late the snapshots are.
     """
     stored = run.read(table, missing_ok=True).where(on_dates_of(news))
-    affected = stored.join(news, list(table.key), "left_semi")
-    return run.upsert(table, merge_daily_summaries(news.unionByName(affected)))
+    return run.upsert(table, merged_daily_summary(news, stored))
 
 
 def roll_up_snapshots(warehouse: Warehouse, up_to_id: int | None = None) -> JobResult:

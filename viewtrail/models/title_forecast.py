@@ -44,7 +44,7 @@ def train(videos: DataFrame, trajectories: DataFrame, points: list[int]) -> Pipe
             return None
         # Spark weighs the penalty against the mean loss of labels that it scales to unit spread.
         ridge = LinearRegression(
-            regParam=PRIOR_VIDEOS * spread / count, standardization=False, maxIter=50, tol=1e-4
+            regParam=PRIOR_VIDEOS * spread / count, standardization=False, maxIter=15
         )
         hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES)
         return Pipeline(stages=[hashing, ridge]).fit(examples)

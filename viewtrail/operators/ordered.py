@@ -13,7 +13,7 @@ a cheaper frame whose keys and order columns are spread about the same way.
 from collections.abc import Callable, Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -125,11 +125,9 @@ class _Slices:
         self.place = F.struct(
             group.alias("group"), *(part.alias(f"order_{n}") for n, part in enumerate(parts))
         )
-        places = (rows if sample is None else sample).select(self.place.alias("place"))
-        cuts = _choose_cuts(places)
+        cuts = _choose_cuts((rows if sample is None else sample).select(self.place.alias("place")))
         self.is_large = group.isin(sorted({cut.group for cut in cuts}))
-        passed = _cuts_passed(self.place, [cut.place for cut in cuts], places)
-        self.rows = rows.withColumn("_slice", F.when(self.is_large, passed).otherwise(0))
+        self.rows = _with_slice(rows, self.is_large, self.place, [cut.place for cut in cuts])
 
         self.window = Window.partitionBy(*keys, "_slice").orderBy(*order)
         self.earlier = self.window.rowsBetween(Window.unboundedPreceding, -1)
@@ -172,7 +170,7 @@ class _Slices:
         )
 
 
-def _choose_cuts(places: DataFrame) -> list:
+def _choose_cuts(places: DataFrame) -> list[Row]:
     """Evenly spaced places, as JSON, in the groups that fill more than a slice; in order."""
     spark = places.sparkSession
     partitions = max(
@@ -191,15 +189,16 @@ def _choose_cuts(places: DataFrame) -> list:
     return [cut for members in groups for cut in members[step::step]]
 
 
-def _cuts_passed(place: Column, cuts: list[str], places: DataFrame) -> Column:
-    """How many of the ordered `cuts` lie at or before `place`, by binary search."""
-    if not cuts:
-        return F.lit(0)
-    ordered = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema[0].dataType))
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+def _with_slice(rows: DataFrame, is_large: Column, place: Column, cuts: list[str]) -> DataFrame:
+    """Add `_slice`: in a large group, how many of the ordered `cuts` lie at or before `place`.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(ordered, passed + stride - 1) <= place
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per bit, which keeps it in generated code.
+    """
+    cut_list = ArrayType(rows.select(place).schema[0].dataType)
+    bits = F.col("_slice")
+    rows = rows.withColumn("_slice", F.when(is_large, 0))
+    for power in reversed(range(len(cuts).bit_length())):
+        midpoints = F.from_json(F.lit(f"[{','.join(cuts[2**power - 1 :: 2 << power])}]"), cut_list)
+        is_past = F.when(F.get(midpoints, bits) <= place, 1).otherwise(0)
+        rows = rows.withColumn("_slice", bits * 2 + is_past)
+    return rows.fillna(0, "_slice")
