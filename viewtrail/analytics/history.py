@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.times import instant
 from viewtrail.operators.grouping import last_per_key
+from viewtrail.operators.joins import join_summary
 from viewtrail.operators.ordered import Order, latest_first, with_position
 from viewtrail.tables import VIDEO_COUNTERS, VIDEO_QUEUE_COLUMNS
 
@@ -64,10 +65,9 @@ def full_view_history(
     )
     last_owners = last_per_key(owners, ["video_id"], ["is_live", "archived_at", "archive_id"])
     source = F.when(F.col("is_live"), "live").otherwise("archive")
-    return (
-        last_per_key(candidates, ["video_id", "scraped_at"], ["is_live", "id"])
-        .join(last_owners.select("video_id", "channel_id"), "video_id", "left")
-        .select("video_id", "scraped_at", "channel_id", *VIDEO_COUNTERS, source.alias("source"))
+    history = last_per_key(candidates, ["video_id", "scraped_at"], ["is_live", "id"])
+    return join_summary(history, last_owners.drop("is_live"), "video_id", "left").select(
+        "video_id", "scraped_at", "channel_id", *VIDEO_COUNTERS, source.alias("source")
     )
 
 

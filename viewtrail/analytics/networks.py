@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from viewtrail.functions.text import normalized_tags
 from viewtrail.operators.components import connected_components
 from viewtrail.operators.grouping import top_per_group
+from viewtrail.operators.joins import join_summary
 from viewtrail.session import materialize
 
 MAX_CHANNELS_OF_RARE_TAG = 10
@@ -50,9 +51,10 @@ def channel_groups(channels: DataFrame, videos: DataFrame) -> DataFrame:
         .groupBy("channel_id")
         .agg(F.count("*").alias("links"))
     )
+    linked = join_summary(members, sizes, "group_id").join(degrees, "channel_id")
     return (
         channels.select("channel_id")
-        .join(members.join(sizes, "group_id").join(degrees, "channel_id"), "channel_id", "left")
+        .join(linked, "channel_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "channel_id"))
         .fillna({"group_size": 1, "links": 0})
     )

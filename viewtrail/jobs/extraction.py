@@ -9,6 +9,7 @@ from viewtrail.functions.payload import parse_instant
 from viewtrail.functions.times import instant
 from viewtrail.jobs.common import JobResult, admit
 from viewtrail.operators.constraints import with_problem
+from viewtrail.operators.joins import join_summary
 from viewtrail.operators.merge import assign_ids, collapse_changes, upsert
 from viewtrail.session import materialize
 from viewtrail.sources.messages import KafkaTopic, encode
@@ -24,15 +25,15 @@ INSERT_ONLY_COLUMNS = ["published_at", "country"]
 def channel_records(watch_lists: DataFrame, responses: DataFrame, as_of: datetime) -> DataFrame:
     """One record per item of the lookups that asked for a watched channel; absent text is ''."""
     lookups = responses.where((F.col("job") == "extract") & (F.col("endpoint") == "channels"))
-    watched_requests = lookups.select(
-        "request_id", F.explode("requested_ids").alias("channel_id")
-    ).join(watch_entries(watch_lists).select("channel_id").distinct(), "channel_id", "left_semi")
+    asked = lookups.select("request_id", F.explode("requested_ids").alias("channel_id"))
+    watched = watch_entries(watch_lists).select("channel_id").distinct()
+    wanted = join_summary(asked, watched, "channel_id", "left_semi").select("request_id").distinct()
     return (
         landed_items(good_responses(lookups, "extract"), CHANNEL_ITEM)
         .withColumns(channel_fields() | {"processed_at": instant(as_of)})
         .select("request_id", "landing", *CHANNEL_RECORD_COLUMNS)
         .distinct()
-        .join(watched_requests.select("request_id").distinct(), "request_id", "left_semi")
+        .join(wanted, "request_id")
         .drop("request_id")
         .fillna("")
     )

@@ -10,6 +10,7 @@ from viewtrail.functions.times import instant
 from viewtrail.jobs.common import JobResult, admit
 from viewtrail.operators.constraints import with_problem
 from viewtrail.operators.grouping import last_per_key
+from viewtrail.operators.joins import join_summary
 from viewtrail.operators.merge import assign_ids
 from viewtrail.sources import responses as api
 from viewtrail.sources.warehouse import Warehouse
@@ -59,7 +60,7 @@ def watched_videos(watch_lists: DataFrame, responses: DataFrame) -> DataFrame:
     )
     return (
         watch_entries(watch_lists)
-        .join(playlists.join(pages, "playlist_id"), "channel_id")
+        .join(join_summary(playlists, pages, "playlist_id"), "channel_id")
         .select("list_id", "channel_id", "playlist_id", F.explode("video_ids").alias("video_id"))
         .where(F.col("video_id") != "")
     )
@@ -94,11 +95,9 @@ def capture_video_trends(
 ) -> JobResult:
     """Append one row per watched video, captured at `as_of`, creating the table if missing."""
     run = warehouse.run("trends", as_of)
-    captures = (
-        watched_videos(run.read(WATCH_LISTS), responses)
-        .select("video_id")
-        .join(video_details(responses), "video_id")
-        .withColumns({"project_category": F.lit(project_category), "captured_at": instant(as_of)})
+    watched = watched_videos(run.read(WATCH_LISTS), responses).select("video_id")
+    captures = join_summary(watched, video_details(responses), "video_id").withColumns(
+        {"project_category": F.lit(project_category), "captured_at": instant(as_of)}
     )
     admitted = admit(run, with_problem(captures, TRENDS), TRENDS, strict)
     numbered = assign_ids(admitted.rows, run.read(TRENDS, missing_ok=True), "id")

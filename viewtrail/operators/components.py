@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtrail.operators.joins import join_summary
 from viewtrail.session import materialize
 
 
@@ -33,13 +34,13 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least node around it, itself included."""
-    moved = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    moved = join_summary(edges, _least_neighbours(edges, "low"), "low", "left")
     return moved.select(F.coalesce("least", "low").alias("low"), "high")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and its lesser neighbours, to the least of those."""
-    moved = edges.join(_least_neighbours(edges, "high"), "high")
+    moved = join_summary(edges, _least_neighbours(edges, "high"), "high")
     follower = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return _ordered(moved.withColumn("follower", follower), "least", "follower")
 

@@ -2,22 +2,26 @@
 
 Words are ordered from rare to common. Two sets meet in the bucket of the rarest word that they
 share, which similar sets must have early in that order (Chaudhuri et al., "A Primitive Operator
-for Similarity Joins in Data Cleaning", 2006). A crowded bucket is not joined pair by pair:
+for Similarity Joins in Data Cleaning", 2006). There only their sizes and their tails, the words
+after the bucket's, still matter. Three facts keep a bucket from being joined pair by pair:
 
-- Of the candidates that share nothing but the bucket's words with a probe, the smallest are the
-  most similar, so only the bucket's smallest few are compared.
-- Pairs that share more meet again in the finer bucket that adds their next shared word.
+- Candidates of equal size and tail are interchangeable, so only the first few by id can win.
+  This collapses copies, and the episodes of a series.
+- Of the candidates that share nothing in their tail with a probe, the smallest are the most
+  similar, so a crowded bucket compares only its smallest.
+- Pairs that do share more meet again in the finer bucket that adds their next shared word.
 
-Buckets of `MAX_BUCKET_WORDS` words are joined in full, so no match is ever missed.
+What is left in buckets of `MAX_BUCKET_WORDS` words is compared in full, so no match is missed.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.functions.numbers import ceil_div
 from viewtrail.operators.grouping import top_per_group, union_all
+from viewtrail.operators.joins import join_summary
 from viewtrail.session import materialize
 
 BUCKET_SIZE = 128
@@ -29,61 +33,74 @@ def best_matches(
 ) -> DataFrame:
     """Each probe's `count` most similar candidates that reach `threshold`; ties go by id.
 
-    Both inputs have a text `id` and `words`, an array without repeats. The result has `probe`,
-    `candidate`, `similarity` and `position`.
+    Both inputs have a text `id` and `words`, an array of distinct words without spaces. The result
+    has `probe`, `candidate`, `similarity` and `position`.
     """
     sets = materialize(_rarest_first(probes, candidates))
-    entries = sets.withColumns({"bucket": F.array().cast("array<string>"), "used": F.lit(0)})
+    asking, offered = sets.where("is_probe"), sets.where("NOT is_probe")
     room = max(BUCKET_SIZE, count)
     found = []
     for depth in range(1, MAX_BUCKET_WORDS + 1):
-        entries = _into_finer_buckets(entries, depth, threshold)
-        asking, offered = entries.where("is_probe"), entries.where("NOT is_probe")
+        asking, offered = (_into_finer_buckets(side, depth, threshold) for side in (asking, offered))
+        offered = top_per_group(offered, ["bucket", "size", "tail"], ["id"], count)
         if depth == MAX_BUCKET_WORDS:
-            found.append(_similar_pairs(asking, offered, threshold))
+            found.append(_similar_pairs(asking, offered, depth, threshold))
             break
-        smallest = materialize(top_per_group(offered, ["bucket"], [F.size("words"), "id"], room + 1))
-        found.append(_similar_pairs(asking, smallest, threshold))
+        offered = materialize(offered)
+        smallest = materialize(top_per_group(offered, ["bucket"], ["size", "id"], room + 1))
+        found.append(_similar_pairs(asking, smallest, depth, threshold))
         crowded = smallest.where(F.col("position") > room).select("bucket")
         if crowded.isEmpty():
             break
-        entries = materialize(entries.join(crowded, "bucket", "left_semi"))
-    pairs = union_all(found).distinct()
+        asking, offered = (side.join(crowded, "bucket", "left_semi") for side in (asking, offered))
+    pairs = union_all(found).groupBy("probe", "candidate").agg(F.max("at_least").alias("similarity"))
     return top_per_group(pairs, ["probe"], [F.desc("similarity"), "candidate"], count)
 
 
 def _rarest_first(probes: DataFrame, candidates: DataFrame) -> DataFrame:
-    """All non-empty sets, marked by `is_probe`, with their words in one common order."""
+    """All non-empty sets, marked by `is_probe`, in the empty bucket and with ordered tails."""
     uses = union_all(
         sets.select(F.lit(is_probe).alias("is_probe"), "id", F.explode("words").alias("word"))
         for is_probe, sets in ((True, probes), (False, candidates))
     )
     ordered = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     return (
-        uses.join(uses.groupBy("word").count(), "word")
+        join_summary(uses, uses.groupBy("word").count(), "word")
         .groupBy("is_probe", "id")
-        .agg(ordered.alias("words"))
+        .agg(ordered.alias("tail"), F.count("*").alias("size"), F.lit("").alias("bucket"))
     )
 
 
 def _into_finer_buckets(entries: DataFrame, depth: int, threshold: Fraction) -> DataFrame:
-    """Extend each bucket by every later word that could be a match's shared word number `depth`."""
-    size = F.size("words")
-    must_share = ceil_div(size * threshold.numerator, threshold.denominator)
-    last_chance = F.least(size - must_share + depth, size).cast("int")
+    """Extend each bucket by every word of the tail that leaves enough words for a match."""
+    must_share = ceil_div(F.col("size") * threshold.numerator, threshold.denominator)
+    words_after = F.size("tail") - F.col("index") - 1
     return (
-        entries.where(F.col("used") < last_chance)
-        .withColumn("used", F.explode(F.sequence(F.col("used") + 1, last_chance)))
-        .withColumn("bucket", F.array_append("bucket", F.element_at("words", F.col("used"))))
+        entries.select("*", F.posexplode("tail").alias("index", "word"))
+        .where(depth + words_after >= must_share)
+        .select(
+            "id",
+            "size",
+            F.concat_ws(" ", "bucket", "word").alias("bucket"),
+            F.slice("tail", F.col("index") + 2, words_after).alias("tail"),
+        )
     )
 
 
-def _similar_pairs(asking: DataFrame, offered: DataFrame, threshold: Fraction) -> DataFrame:
-    shared = F.size(F.array_intersect("wanted", "words"))
-    similarity = shared / (F.size("wanted") + F.size("words") - shared)
+def _similar_pairs(
+    asking: DataFrame, offered: DataFrame, depth: int, threshold: Fraction
+) -> DataFrame:
+    """Pairs and what their similarity is `at_least`; in their rarest words' bucket it is exact."""
+
+    def similarity(shared_in_tails: Column) -> Column:
+        shared = depth + shared_in_tails
+        return shared / (F.col("probe_size") + F.col("size") - shared)
+
+    at_most = similarity(F.least(F.size("probe_tail"), F.size("tail")))
+    at_least = similarity(F.size(F.array_intersect("probe_tail", "tail")))
     return (
-        asking.selectExpr("bucket", "id AS probe", "words AS wanted")
-        .join(offered.selectExpr("bucket", "id AS candidate", "words"), "bucket")
-        .select("probe", "candidate", similarity.alias("similarity"))
-        .where(F.col("similarity") >= float(threshold))
+        asking.selectExpr("bucket", "id AS probe", "size AS probe_size", "tail AS probe_tail")
+        .join(offered.selectExpr("bucket", "id AS candidate", "size", "tail"), "bucket")
+        .where((at_most >= float(threshold)) & (at_least >= float(threshold)))
+        .select("probe", "candidate", at_least.alias("at_least"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.text import empty_if_null, null_if_empty, strip
 from viewtrail.operators.constraints import with_problem
+from viewtrail.operators.joins import join_summary
 from viewtrail.operators.ordered import with_position
 from viewtrail.session import materialize
 from viewtrail.tables import CHANNELS, CSV_LINES
@@ -43,7 +44,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         multiLine=True,
         escape='"',
     )
-    text = F.regexp_replace(F.coalesce("raw", "sole_field", F.lit("")), r"^﻿|[\r\n]+\z", "")
+    text = F.regexp_replace(F.coalesce("raw", "sole_field", F.lit("")), r"^\uFEFF|[\r\n]+\z", "")
     lines = materialize(
         records.select(
             F.col("_metadata.file_path").alias("file_name"),
@@ -82,7 +83,7 @@ def records_by_header(lines: DataFrame) -> DataFrame:
         return empty_if_null(F.get("_fields", index)).alias(name)
 
     return (
-        lines.join(headers, "file_name")
+        join_summary(lines, headers, "file_name")
         .where(F.col("line_id") != F.col("_header_id"))
         .withColumn("_fields", _fields("csv_text"))
         .select(
