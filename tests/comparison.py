@@ -7,7 +7,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from viewtrail.plans.definitions import definition
 from viewtrail.tables import INPUT_TABLES, STORED_TABLES
 
 
@@ -21,10 +20,6 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def defined_rows(data_dir: str | Path, name: str) -> list[dict]:
-    return run_sql(data_dir, definition(name)).to_pylist()
-
-
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -1,0 +1,16 @@
+"""Every query that SQL can state returns what its SQL definition does."""
+
+import pytest
+
+from tests.comparison import assert_same_rows, run_sql
+from viewtrail.plans.catalog import QUERIES
+from viewtrail.plans.definitions import definition, has_definition
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
+def test_query_matches_its_definition(spark, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = run_sql(data_dir, definition(name))
+    assert expected.num_rows > 0
+    assert_same_rows(QUERIES[name](spark, data_dir), expected)

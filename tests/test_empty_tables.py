@@ -1,0 +1,17 @@
+"""A tracker that has collected nothing yet can run every query."""
+
+import pytest
+
+from viewtrail.plans.catalog import QUERIES
+
+FIXED_SIZES = {
+    "baseline_view_curve": 30,
+    "forecast_backtest": 30,
+    "poll_quota_plan": 288,
+    "table_row_counts": 3,
+}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_runs_on_empty_tables(spark, empty_dir, name):
+    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)

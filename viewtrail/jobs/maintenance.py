@@ -112,16 +112,16 @@ def roll_up_snapshots(warehouse: Warehouse, up_to_id: int | None = None) -> JobR
     """Bring the table `video_daily_rollup` up to date with the snapshots appended since last time.
 
     A run is named for the id it starts after, and takes its progress from the summary rows that
-    it wrote. So a restart counts nothing twice, even if more snapshots have come in meanwhile.
+    it wrote. So a restart first completes the stopped run, and then takes what has come since.
     """
-    progress = warehouse.read(ROLLUP_PROGRESS, missing_ok=True).first()
-    fresh = warehouse.read(SNAPSHOTS)
-    if progress:
-        fresh = fresh.where(F.col("id") > progress.last_id)
+    snapshots = warehouse.read(SNAPSHOTS)
     if up_to_id is not None:
-        fresh = fresh.where(F.col("id") <= up_to_id)
-
-    if not fresh.isEmpty():
+        snapshots = snapshots.where(F.col("id") <= up_to_id)
+    progress = warehouse.read(ROLLUP_PROGRESS, missing_ok=True).first()
+    while True:
+        fresh = snapshots.where(F.col("id") > progress.last_id) if progress else snapshots
+        if fresh.isEmpty():
+            break
         run = Run(warehouse, f"rollup_after_{progress.last_id if progress else 'start'}")
         written = add_to_daily_summary(run, DAILY_ROLLUP, materialize(daily_summary(fresh)))
         reached = written.agg(F.max("greatest_id").alias("last_id"))
