@@ -60,9 +60,9 @@ def test_from_an_empty_folder_to_a_rotation(spark, cli, tmp_path):
         ("seed --mode copy --as-of 2024-01-31", "channel_stats"),
         ("upgrade --as-of 2024-01-31", "videos"),
         ("roll-up", "video_daily_rollup"),
-        ("export trajectories --zone Asia/Colombo --as-of 2024-01-31", "trajectory_report"),
-        ("forecast --as-of 2024-01-31", "view_forecasts"),
-        ("train category --as-of 2024-01-31 --split-at 2024-01-01", "category_model"),
+        ("export trajectories --zone Asia/Colombo", "trajectory_report"),
+        ("forecast", "view_forecasts"),
+        ("train category --split-at 2024-01-01", "category_model"),
         ("metrics --mode batch", "channel_analytics"),
         ("metrics --until-done --lateness 5 --intake 1", "channel_metrics"),
     ],

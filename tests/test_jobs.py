@@ -189,6 +189,13 @@ def test_rejected_records_are_kept_as_written(spark, warehouse_of):
     ]
 
 
+def test_a_second_file_at_the_same_moment_is_loaded_but_a_retry_is_not(spark, warehouse_of):
+    warehouse = warehouse_of({})
+    for line in ("a,t,,1,1,", "b,t,,1,1,", "a,t,,1,1,"):
+        assert copy_seeds(warehouse, records(spark, line), NOW).report["inserted"] == 1
+    assert values(warehouse.read(CHANNELS), "channel_id") == ["a", "b"]
+
+
 def test_rotation_archives_everything_and_starts_afresh(spark, warehouse_of):
     intervals = ["0.08", "0.25", "0.50", "2.50"]
     earlier = channel("old") | {"archive_id": 70, "archived_at": at(days=-99)}

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.comparison import run_sql
-from tests.rows import NOW, columns, values
+from tests.rows import columns, values
 from viewtrail.jobs import forecasting
 from viewtrail.models import category
 from viewtrail.plans import audits, channels, forecasts
@@ -98,7 +98,7 @@ def test_four_shapes_explain_most_of_the_variation(spark, sample_dir):
     months = months[months[30] > 0]
     shapes = months.div(months[30], axis=0).clip(0, 1)
     warehouse = trial(spark, sample_dir)
-    rows = forecasting.cluster_shapes(warehouse, NOW).rows.toPandas().set_index("video_id").sort_index()
+    rows = forecasting.cluster_shapes(warehouse).rows.toPandas().set_index("video_id").sort_index()
 
     assert list(rows.index) == list(shapes.index)
     offsets = shapes - shapes.groupby(rows.cluster).transform("mean")
@@ -111,7 +111,7 @@ def test_four_shapes_explain_most_of_the_variation(spark, sample_dir):
 def test_titles_forecast_better_than_the_median_curve(spark, sample_dir):
     warehouse = trial(spark, sample_dir)
     requests = warehouse.read(PLANNED_UPLOADS)
-    result = forecasting.forecast_from_titles(warehouse, requests, NOW, SPLIT_AT)
+    result = forecasting.forecast_from_titles(warehouse, requests, SPLIT_AT)
     rows = result.rows.toPandas()
     curves = rows.pivot(index=["kind", "item_id"], columns="day", values="views")
     assert curves.loc["planned"].shape == (requests.count(), 30)
@@ -138,7 +138,7 @@ def test_day_30_is_predicted_better_than_by_no_growth(spark, sample_dir):
 
 def test_categories_beat_the_commonest_and_the_saved_model_can_be_reused(spark, sample_dir):
     warehouse = trial(spark, sample_dir)
-    result = forecasting.suggest_categories(warehouse, NOW, SPLIT_AT)
+    result = forecasting.suggest_categories(warehouse, SPLIT_AT)
     rows, videos = result.rows.toPandas(), table(sample_dir, "FROM videos WHERE title IS NOT NULL")
     seen = videos[videos.published_at < SPLIT_AT].category_id.dropna()
     assert len(rows) == len(videos) - len(seen) and rows.predicted_category.isin(seen).all()
@@ -172,6 +172,6 @@ def test_a_forecast_follows_the_callers_curve(spark, warehouse_of):
     curve = columns(spark, day=range(30, 0, -1), views=range(300, 0, -10))
     for unfit in (curve.where("day != 7"), curve.union(curve), curve.selectExpr("day", "-day AS views")):
         with pytest.raises(ValueError, match="curve"):
-            forecasting.forecast_views(warehouse, requests, NOW, unfit)
-    rows = forecasting.forecast_views(warehouse, requests, NOW, curve).rows
+            forecasting.forecast_views(warehouse, requests, unfit)
+    rows = forecasting.forecast_views(warehouse, requests, curve).rows
     assert values(rows, "day", "views") == [(day, 10 * day) for day in range(1, 31)]

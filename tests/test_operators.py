@@ -156,8 +156,8 @@ def test_an_explicit_null_takes_no_default(spark):
 
 
 @pytest.mark.parametrize("order", [None, ["name"]])
-def test_new_ids_are_unique_and_above_the_stored_ones(spark, events, order):
-    ids = values(merge.assign_ids(events, columns(spark, id=[7, 2**40]), "id", order), "id")
+def test_new_ids_are_unique_and_above_the_stored_ones(events, order):
+    ids = values(merge.assign_ids(events, "id", 2**40, order), "id")
     assert ids[0] > 2**40 and len(set(ids)) == events.count()
 
 

@@ -103,7 +103,7 @@ def test_channels_are_enriched_from_and_into_a_database(spark, warehouse_of):
     assert source.read(spark).selectExpr("spark_partition_id()").distinct().count() == 3
 
     for _ in range(2):
-        result = enrich_channels(warehouse, NOW, source, target)
-    assert_same_rows(result.rows, enrich_channels(warehouse, NOW).rows)
+        result = enrich_channels(warehouse, source, target)
+    assert_same_rows(result.rows, enrich_channels(warehouse).rows)
     with pytest.raises(ValueError, match="emptied"):
-        enrich_channels(warehouse, NOW, source, source)
+        enrich_channels(warehouse, source, source)

@@ -62,6 +62,17 @@ def test_the_last_upsert_wins_before_and_after_they_are_folded(spark, warehouse_
     assert modes == ["initial", "upsert", "upsert", "replace", "upsert"]
 
 
+def test_ids_are_not_given_out_again_after_their_rows_are_gone(spark, warehouse_of):
+    warehouse = warehouse_of({SNAPSHOTS: [snapshot(7, "v", NOW, 1)]})
+    nothing = frame(spark, SNAPSHOTS, [])
+    warehouse.run("rotate", NOW).replace(SNAPSHOTS, nothing)
+    poll = warehouse.run("poll", NOW)
+    poll.append(SNAPSHOTS, frame(spark, SNAPSHOTS, [snapshot(8, "v", NOW, 1)]))
+    warehouse.run("poll", at(minutes=5)).append(SNAPSHOTS, nothing)
+    assert poll.last_id(SNAPSHOTS) == 7
+    assert warehouse.run("poll", at(minutes=10)).last_id(SNAPSHOTS) == 8
+
+
 def test_a_date_range_opens_only_its_own_folders(spark, warehouse_of):
     warehouse = warehouse_of({SNAPSHOTS: [snapshot(1, "v", NOW, 1), snapshot(2, "v", at(days=1), 1)]})
     late_and_new = [snapshot(3, "v", at(seconds=-1), 1), snapshot(4, "v", at(hours=23), 1)]

@@ -22,7 +22,6 @@ from viewtrail.tables import CHANNEL_CORE_COLUMNS, fields
 RATIO_COLUMNS = ["avg_views_per_video", "views_per_subscriber", "engagement_ratio"]
 METRIC_FIELDS = fields(**dict.fromkeys(RATIO_COLUMNS, "double"), size_tier="string")
 ALL = "(all)"
-PERCENTILE_STEPS = 200
 
 
 def with_metrics(channels: DataFrame) -> DataFrame:
@@ -110,18 +109,17 @@ def country_tier_summary(channels: DataFrame) -> DataFrame:
 def tier_percentiles(channels: DataFrame) -> DataFrame:
     """About what percentage of its size tier each channel matches or beats in views per video.
 
-    A quantile sketch gives every tier a fixed number of marks, so no tier has to be sorted.
+    A quantile sketch gives every tier its hundred percentiles, so no tier has to be sorted.
     """
     scored = with_metrics(channels).select("channel_id", "size_tier", "avg_views_per_video")
-    steps = PERCENTILE_STEPS
-    quantiles = F.expr(f"array({', '.join(f'{n}D / {steps}' for n in range(1, steps + 1))})")
+    quantiles = [percent / 100 for percent in range(1, 101)]
     marks = scored.groupBy("size_tier").agg(
         F.percentile_approx("avg_views_per_video", quantiles).alias("marks")
     )
     passed = F.size(F.filter("marks", lambda mark: mark <= F.col("avg_views_per_video")))
     # There are five size tiers, so `marks` has at most five rows.
     return scored.join(F.broadcast(marks), "size_tier").select(
-        *scored.columns, (passed * 100.0 / steps).alias("tier_percentile")
+        *scored.columns, passed.cast("double").alias("tier_percentile")
     )
 
 

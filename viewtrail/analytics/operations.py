@@ -100,6 +100,7 @@ def poll_gap_audit(
 def poll_quota_plan(videos: DataFrame, start: datetime, cadence: Cadence = THREE_STEP) -> DataFrame:
     """The videos, requests and API keys that each poll run of the day from `start` will need."""
     idle_runs = videos.sparkSession.range(RUNS_PER_DAY).selectExpr("id AS run", "0L AS videos")
+    # This window sees one row per run.
     so_far = Window.orderBy("run_at")
     return (
         _planned_polls(videos, start, cadence)
@@ -162,6 +163,7 @@ def daily_coverage(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
             F.hll_sketch_agg(channel, SKETCH_BITS).alias("channels"),
         )
     )
+    # This window sees one row per date.
     week = Window.orderBy(F.unix_date("scrape_date")).rangeBetween(-6, 0)
     return days.select(
         "scrape_date",

@@ -81,6 +81,7 @@ LANDED = {
     "--responses-format": {"choices": ["parquet", "json"], "default": "parquet"},
 }
 CSV = {"--csv": {"help": "CSV file or folder (default: the table channel_csv_lines)"}}
+REQUESTS = {"--requests": {"help": "planned uploads in Parquet (default: the table of that name)"}}
 TWO_TIER = {"--two-tier": _switch("poll any status on the two-step cadence and delete nothing")}
 KAFKA = {
     "--kafka": {"metavar": "SERVERS", "help": "use Kafka and not the table channel_messages"},
@@ -239,8 +240,7 @@ def _roll_up(warehouse: Warehouse, options: Options) -> JobResult:
 
 @command(
     "export",
-    AS_OF
-    | {
+    {
         "report": {"choices": ["channels", "trajectories"]},
         "--zone": {"default": "UTC", "help": "time zone of the labels"},
     },
@@ -248,24 +248,20 @@ def _roll_up(warehouse: Warehouse, options: Options) -> JobResult:
 def _export(warehouse: Warehouse, options: Options) -> JobResult:
     """write a display-ready report"""
     if options.report == "channels":
-        return exports.export_channel_report(warehouse, options.as_of)
-    return exports.export_trajectory_report(warehouse, options.as_of, options.zone)
+        return exports.export_channel_report(warehouse)
+    return exports.export_trajectory_report(warehouse, options.zone)
 
 
-REQUESTS = {"--requests": {"help": "planned uploads in Parquet (default: the table of that name)"}}
-
-
-@command("forecast", AS_OF | REQUESTS | {"--curve": {"help": "your own 30-day curve in Parquet"}})
+@command("forecast", REQUESTS | {"--curve": {"help": "your own 30-day curve in Parquet"}})
 def _forecast(warehouse: Warehouse, options: Options) -> JobResult:
     """give every planned upload a 30-day forecast from the baseline curve"""
     curve = warehouse.spark.read.parquet(options.curve) if options.curve else None
-    return forecasting.forecast_views(warehouse, _planned(warehouse, options), options.as_of, curve)
+    return forecasting.forecast_views(warehouse, _planned(warehouse, options), curve)
 
 
 @command(
     "train",
-    AS_OF
-    | REQUESTS
+    REQUESTS
     | {
         "model": {"choices": ["titles", "day30", "category"]},
         "--split-at": _moment("learn from videos published before this, and test on the rest"),
@@ -273,18 +269,18 @@ def _forecast(warehouse: Warehouse, options: Options) -> JobResult:
 )
 def _train(warehouse: Warehouse, options: Options) -> JobResult:
     """train and save a model, and report its test error"""
-    times = (options.as_of, options.split_at)
     if options.model == "titles":
-        return forecasting.forecast_from_titles(warehouse, _planned(warehouse, options), *times)
+        planned = _planned(warehouse, options)
+        return forecasting.forecast_from_titles(warehouse, planned, options.split_at)
     if options.model == "day30":
-        return forecasting.predict_day30_views(warehouse, *times)
-    return forecasting.suggest_categories(warehouse, *times)
+        return forecasting.predict_day30_views(warehouse, options.split_at)
+    return forecasting.suggest_categories(warehouse, options.split_at)
 
 
-@command("cluster-shapes", AS_OF)
+@command("cluster-shapes")
 def _cluster_shapes(warehouse: Warehouse, options: Options) -> JobResult:
     """find the typical growth shapes"""
-    return forecasting.cluster_shapes(warehouse, options.as_of)
+    return forecasting.cluster_shapes(warehouse)
 
 
 @command(
@@ -302,7 +298,7 @@ def _metrics(warehouse: Warehouse, options: Options) -> JobResult | None:
     if options.mode == "streaming":
         return _run_stream(warehouse, options, MESSAGES, channel_metrics.start_channel_metrics)
     source, target = _database(options.from_table), _database(options.to_table)
-    return exports.enrich_channels(warehouse, datetime.now().astimezone(), source, target)
+    return exports.enrich_channels(warehouse, source, target)
 
 
 @command("stream", {"job": {"choices": STREAMS}} | KAFKA | LANDED | TRIGGER)

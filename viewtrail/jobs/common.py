@@ -1,5 +1,6 @@
 """What all batch jobs share: their result, and the gate that incoming rows pass before a write."""
 
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.operators.grouping import counts_by
 from viewtrail.session import materialize
-from viewtrail.sources.warehouse import Run
+from viewtrail.sources.warehouse import Run, Warehouse
 from viewtrail.tables import Table, quarantine_of
 
 
@@ -30,6 +31,12 @@ class RejectedRowsError(ValueError):
     """A strict job met rows that it may not store."""
 
 
+def run_for_input(warehouse: Warehouse, job: str, given: DataFrame, as_of: datetime) -> Run:
+    """A run named for the distinct rows `given` to it, so that new input is never a retry."""
+    (digest,) = given.agg(F.hex(F.bit_xor(F.xxhash64(*given.columns)))).first()
+    return warehouse.run(f"{job}_{digest or 0}", as_of)
+
+
 def admit(run: Run, screened: DataFrame, table: Table, strict: bool = False) -> Admission:
     """Let the rows without a `problem` through and quarantine the rest; if `strict`, stop instead.
 

@@ -1,7 +1,5 @@
 """Tables written for other tools to read: channel analytics and display-ready reports."""
 
-from datetime import datetime
-
 from viewtrail.analytics import reports
 from viewtrail.analytics.channels import METRIC_FIELDS, with_metrics
 from viewtrail.jobs.common import JobResult
@@ -43,10 +41,7 @@ TRAJECTORY_REPORT = Table(
 
 
 def enrich_channels(
-    warehouse: Warehouse,
-    as_of: datetime,
-    source: DatabaseTable | None = None,
-    target: DatabaseTable | None = None,
+    warehouse: Warehouse, source: DatabaseTable | None = None, target: DatabaseTable | None = None
 ) -> JobResult:
     """Replace the analytics table with every channel, its unrounded metrics and its size tier.
 
@@ -60,19 +55,19 @@ def enrich_channels(
     if target:
         target.replace(enriched)
         return JobResult(target.read(warehouse.spark), {"table": target.name})
-    written = warehouse.run("enrich", as_of).replace(CHANNEL_ANALYTICS, enriched)
+    written = warehouse.replace(CHANNEL_ANALYTICS, enriched)
     return JobResult(written, {"table": CHANNEL_ANALYTICS.name})
 
 
-def export_channel_report(warehouse: Warehouse, as_of: datetime) -> JobResult:
+def export_channel_report(warehouse: Warehouse) -> JobResult:
     """Write the channel explorer's table."""
     rows = reports.channel_report(warehouse.read(CHANNELS))
-    written = warehouse.run("export", as_of).replace(CHANNEL_REPORT, rows)
+    written = warehouse.replace(CHANNEL_REPORT, rows)
     return JobResult(written, {"table": CHANNEL_REPORT.name})
 
 
-def export_trajectory_report(warehouse: Warehouse, as_of: datetime, zone: str = "UTC") -> JobResult:
+def export_trajectory_report(warehouse: Warehouse, zone: str = "UTC") -> JobResult:
     """Write every snapshot as a video's detail page shows it to a reader in `zone`."""
     rows = reports.trajectory_report(warehouse.read(VIDEOS), warehouse.read(SNAPSHOTS), zone)
-    written = warehouse.run("export", as_of).replace(TRAJECTORY_REPORT, rows)
+    written = warehouse.replace(TRAJECTORY_REPORT, rows)
     return JobResult(written, {"table": TRAJECTORY_REPORT.name})

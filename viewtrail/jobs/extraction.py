@@ -50,8 +50,7 @@ def extract_to_messages(
         published = messages.drop("landing")
         topic.publish(published)
     else:
-        stored = run.read(MESSAGES, missing_ok=True)
-        numbered = assign_ids(messages, stored, "message_id", order=["landing"])
+        numbered = assign_ids(messages, "message_id", run.last_id(MESSAGES), order=["landing"])
         published = run.append(MESSAGES, numbered.withColumn("arrived_at", instant(as_of)))
     return JobResult(published, {"messages_published": messages.count()})
 

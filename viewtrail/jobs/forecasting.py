@@ -5,7 +5,6 @@ ones beside that of a simple baseline.
 """
 
 import uuid
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
@@ -19,13 +18,12 @@ from viewtrail.models import baseline, category, day30, shapes, title_forecast
 from viewtrail.models.baseline import published_before
 from viewtrail.operators.grouping import top
 from viewtrail.session import materialize
-from viewtrail.sources.warehouse import Run, Warehouse
+from viewtrail.sources.warehouse import Warehouse
 from viewtrail.tables import SNAPSHOTS, VIDEOS, Table, fields
 
-_CURVE = fields(day="int", views="bigint", videos="bigint")
-_MODEL = fields(path="string")
-
-BASELINE_CURVE = Table("baseline_view_curve", key=("day",), fields=_CURVE)
+BASELINE_CURVE = Table(
+    "baseline_view_curve", key=("day",), fields=fields(day="int", views="bigint", videos="bigint")
+)
 VIEW_FORECASTS = Table(
     "view_forecasts",
     key=("request_id", "day"),
@@ -38,46 +36,44 @@ TRAJECTORY_SHAPES = Table(
 )
 
 # Each of these one-row tables points to the current saved model, or to none.
-TITLE_MODEL = Table("title_forecast_model", key=(), fields=_MODEL)
-DAY30_MODEL = Table("day30_model", key=(), fields=_MODEL)
-CATEGORY_MODEL = Table("category_model", key=(), fields=_MODEL)
-
-TITLE_MODEL_CURVE = Table("title_forecast_curve", key=("day",), fields=_CURVE)
+TITLE_MODEL = Table("title_model", key=(), fields=fields(path="string", curve="array<bigint>"))
+DAY30_MODEL = Table("day30_model", key=(), fields=fields(path="string"))
+CATEGORY_MODEL = Table("category_model", key=(), fields=fields(path="string"))
 
 
-def build_baseline_curve(warehouse: Warehouse, as_of: datetime) -> JobResult:
+def build_baseline_curve(warehouse: Warehouse) -> JobResult:
     """Write the median 30-day curve of all tracked videos to `baseline_view_curve`."""
     curve = baseline.median_curve(day_views(warehouse.read(VIDEOS), warehouse.read(SNAPSHOTS)))
-    written = warehouse.run("forecast", as_of).replace(BASELINE_CURVE, curve)
+    written = warehouse.replace(BASELINE_CURVE, curve)
     return JobResult(written, {"table": BASELINE_CURVE.name})
 
 
 def forecast_views(
-    warehouse: Warehouse, requests: DataFrame, as_of: datetime, curve: DataFrame | None = None
+    warehouse: Warehouse, requests: DataFrame, curve: DataFrame | None = None
 ) -> JobResult:
     """Write 30 days of views for every request, from the caller's `curve` or else the baseline."""
     if curve is None:
-        curve = build_baseline_curve(warehouse, as_of).rows
+        curve = build_baseline_curve(warehouse).rows
     forecasts = baseline.along_curve(requests.select("request_id"), baseline.curve_points(curve))
-    written = warehouse.run("forecast", as_of).replace(VIEW_FORECASTS, forecasts)
+    written = warehouse.replace(VIEW_FORECASTS, forecasts)
     return JobResult(written, {"table": VIEW_FORECASTS.name})
 
 
 def forecast_from_titles(
-    warehouse: Warehouse, requests: DataFrame, as_of: datetime, split_at: datetime
+    warehouse: Warehouse, requests: DataFrame, split_at: datetime
 ) -> JobResult:
     """Forecast 30 days for every request (`kind` 'planned') and later titled video ('test')."""
-    run = warehouse.run("train", as_of)
-    videos = run.read(VIDEOS).where(F.col("title").isNotNull())
+    videos = warehouse.read(VIDEOS).where(F.col("title").isNotNull())
     videos = videos.withColumn("is_earlier", published_before(split_at))
     trajectories = materialize(
-        day_views(videos, run.read(SNAPSHOTS), ["is_earlier"]).withColumn(
+        day_views(videos, warehouse.read(SNAPSHOTS), ["is_earlier"]).withColumn(
             "views", F.greatest("views", F.lit(0))
         )
     )
     known = trajectories.where("is_earlier")
-    points = baseline.curve_points(run.replace(TITLE_MODEL_CURVE, baseline.median_curve(known)))
-    model = _stored_model(run, TITLE_MODEL, lambda: title_forecast.train(videos, known, points))
+    points = baseline.curve_points(baseline.median_curve(known))
+    save_model(warehouse, TITLE_MODEL, title_forecast.train(videos, known, points), curve=points)
+    model, points = load_model(warehouse, TITLE_MODEL), warehouse.read(TITLE_MODEL).first().curve
 
     planned = requests.selectExpr("'planned'", "request_id", "title", "scheduled_upload_time")
     later = videos.where("NOT is_earlier").selectExpr("'test'", "video_id", "title", "published_at")
@@ -98,13 +94,12 @@ def forecast_from_titles(
     return JobResult(rows, errors.first().asDict())
 
 
-def predict_day30_views(warehouse: Warehouse, as_of: datetime, split_at: datetime) -> JobResult:
+def predict_day30_views(warehouse: Warehouse, split_at: datetime) -> JobResult:
     """Predict day 30 for every later video whose day 2 is known."""
-    run = warehouse.run("train", as_of)
-    signals = materialize(day30.early_signals(run.read(VIDEOS), run.read(SNAPSHOTS)))
+    signals = materialize(day30.early_signals(warehouse.read(VIDEOS), warehouse.read(SNAPSHOTS)))
     is_earlier = published_before(split_at)
-    model = _stored_model(run, DAY30_MODEL, lambda: day30.train(signals.where(is_earlier)))
-    rows = day30.predict(signals.where(~is_earlier), model)
+    save_model(warehouse, DAY30_MODEL, day30.train(signals.where(is_earlier)))
+    rows = day30.predict(signals.where(~is_earlier), load_model(warehouse, DAY30_MODEL))
 
     actual = log_count(F.col("views_30d"))
     errors = rows.where(F.col("views_30d").isNotNull()).agg(
@@ -114,14 +109,14 @@ def predict_day30_views(warehouse: Warehouse, as_of: datetime, split_at: datetim
     return JobResult(rows, errors.first().asDict())
 
 
-def suggest_categories(warehouse: Warehouse, as_of: datetime, split_at: datetime) -> JobResult:
+def suggest_categories(warehouse: Warehouse, split_at: datetime) -> JobResult:
     """Predict the category of titled videos without one (`kind` 'missing') or later ('test')."""
-    run = warehouse.run("train", as_of)
-    videos = run.read(VIDEOS).where(F.col("title").isNotNull())
+    videos = warehouse.read(VIDEOS).where(F.col("title").isNotNull())
     has_category = F.col("category_id").isNotNull()
     is_example = has_category & published_before(split_at)
     examples = videos.where(is_example)
-    model = _stored_model(run, CATEGORY_MODEL, lambda: category.train(examples))
+    save_model(warehouse, CATEGORY_MODEL, category.train(examples))
+    model = load_model(warehouse, CATEGORY_MODEL)
 
     kind = F.when(has_category, "test").otherwise("missing").alias("kind")
     rows = materialize(
@@ -139,11 +134,11 @@ def suggest_categories(warehouse: Warehouse, as_of: datetime, split_at: datetime
     return JobResult(rows, accuracy.first().asDict())
 
 
-def cluster_shapes(warehouse: Warehouse, as_of: datetime) -> JobResult:
+def cluster_shapes(warehouse: Warehouse) -> JobResult:
     """Group videos by growth shape, and write each group's mean shape to `trajectory_shapes`."""
-    run = warehouse.run("cluster_shapes", as_of)
-    clustered = shapes.with_clusters(shapes.trajectory_shapes(run.read(VIDEOS), run.read(SNAPSHOTS)))
-    means = run.replace(TRAJECTORY_SHAPES, shapes.mean_shapes(clustered))
+    months = shapes.trajectory_shapes(warehouse.read(VIDEOS), warehouse.read(SNAPSHOTS))
+    clustered = shapes.with_clusters(months)
+    means = warehouse.replace(TRAJECTORY_SHAPES, shapes.mean_shapes(clustered))
     return JobResult(shapes.distances(clustered, means), {"table": TRAJECTORY_SHAPES.name})
 
 
@@ -153,19 +148,13 @@ def load_model(warehouse: Warehouse, pointer: Table) -> PipelineModel | None:
     return PipelineModel.load(path) if path else None
 
 
-def _stored_model(
-    run: Run, pointer: Table, train: Callable[[], PipelineModel | None]
-) -> PipelineModel | None:
-    """Train and save a model unless this run already has, then load the saved copy.
-
-    The pointer is written last, so a model that was only partly saved is never loaded.
-    """
-    warehouse = run.warehouse
-    if not run.has_written(pointer):
-        path = None
-        if model := train():
-            path = f"{warehouse.output}/_models/{pointer.name}/{uuid.uuid4().hex}"
-            model.save(path)
-        one_row = warehouse.spark.range(1, numPartitions=1)
-        run.replace(pointer, one_row.select(F.lit(path).alias("path")))
-    return load_model(warehouse, pointer)
+def save_model(
+    warehouse: Warehouse, pointer: Table, model: PipelineModel | None, **extras: object
+) -> None:
+    """Save a model to a new folder and then point to it, so that half a model is never loaded."""
+    path = None
+    if model:
+        path = f"{warehouse.output}/_models/{pointer.name}/{uuid.uuid4().hex}"
+        model.save(path)
+    row = {name: F.lit(value) for name, value in (extras | {"path": path}).items()}
+    warehouse.replace(pointer, warehouse.spark.range(1, numPartitions=1).withColumns(row))

@@ -13,7 +13,7 @@ from viewtrail.analytics.snapshots import (
     videos_with_snapshot_counts,
 )
 from viewtrail.functions.times import utc_date
-from viewtrail.jobs.common import JobResult
+from viewtrail.jobs.common import JobResult, run_for_input
 from viewtrail.session import materialize
 from viewtrail.sources.warehouse import Run, Warehouse
 from viewtrail.tables import CHANNELS, SNAPSHOTS, VIDEO_COUNTERS, VIDEOS, Table, fields
@@ -34,11 +34,10 @@ def delete_channels(warehouse: Warehouse, channel_ids: DataFrame, as_of: datetim
     Children are written before their parents, so a stop in between leaves no new orphans.
     Returns what went with each deleted channel.
     """
-    run = warehouse.run("delete_channels", as_of)
+    unwanted = materialize(channel_ids.select("channel_id").distinct())
+    run = run_for_input(warehouse, "delete_channels", unwanted, as_of)
     channels, videos, snapshots = run.read(CHANNELS), run.read(VIDEOS), run.read(SNAPSHOTS)
-    gone_channels = materialize(
-        channel_ids.select("channel_id").distinct().join(channels, "channel_id", "left_semi")
-    )
+    gone_channels = unwanted.join(channels, "channel_id", "left_semi")
     gone_videos = videos.select("video_id", "channel_id").join(
         gone_channels, "channel_id", "left_semi"
     )

@@ -196,5 +196,5 @@ def _store_snapshots(run: Run, answers: DataFrame, first: datetime, last: dateti
     )
     polled = readings.where(F.col("outcome") == "polled")
     new = materialize(polled.join(taken, ["video_id", "scraped_at"], "left_anti"))
-    stored = run.read(SNAPSHOTS, missing_ok=True)
-    return run.append(SNAPSHOTS, assign_ids(new, stored, "id", order=["scraped_at", "video_id"]))
+    numbered = assign_ids(new, "id", run.last_id(SNAPSHOTS), order=["scraped_at", "video_id"])
+    return run.append(SNAPSHOTS, numbered)

@@ -65,10 +65,9 @@ def into_batches(wanted: DataFrame, size: int = IDS_PER_REQUEST) -> DataFrame:
 
 def plan_requests(warehouse: Warehouse, as_of: datetime) -> JobResult:
     """Write the fetcher's work table: one row per API request to make."""
-    run = warehouse.run("plan_requests", as_of)
-    tables = (run.read(table, missing_ok=True) for table in (VIDEOS, WATCH_LISTS))
-    wanted = wanted_ids(run.read(CHANNELS), *tables, as_of)
-    batches = run.replace(REQUEST_BATCHES, into_batches(wanted))
+    tables = (warehouse.read(table, missing_ok=True) for table in (VIDEOS, WATCH_LISTS))
+    wanted = wanted_ids(warehouse.read(CHANNELS), *tables, as_of)
+    batches = warehouse.replace(REQUEST_BATCHES, into_batches(wanted))
     return JobResult(batches, {"requests": batches.count()})
 
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.analytics.snapshots import videos_with_snapshot_counts
@@ -128,8 +128,8 @@ def seed_list_diff(
 
 
 def _archive(
-    warehouse: Warehouse, as_of: datetime, live: Table, archive: Table, **changed
+    warehouse: Warehouse, as_of: datetime, live: Table, archive: Table, **changed: Column
 ) -> DataFrame:
     run = warehouse.run("rotate", as_of)
     rows = run.read(live, missing_ok=True).withColumns(changed | {"archived_at": instant(as_of)})
-    return run.append(archive, assign_ids(rows, run.read(archive, missing_ok=True), "archive_id"))
+    return run.append(archive, assign_ids(rows, "archive_id", run.last_id(archive)))

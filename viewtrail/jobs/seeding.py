@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.functions.times import instant
-from viewtrail.jobs.common import JobResult, admit, quarantine
+from viewtrail.jobs.common import JobResult, admit, quarantine, run_for_input
 from viewtrail.operators.grouping import counts_by, last_per_key
 from viewtrail.operators.merge import apply_defaults, upsert
 from viewtrail.session import materialize
@@ -39,7 +39,7 @@ def check_seeds(warehouse: Warehouse, records: DataFrame, as_of: datetime) -> Jo
     report = count_records(seeds)
     if report["invalid_records"]:
         invalid = seeds.where(F.col("problem").isNotNull())
-        quarantine(warehouse.run("check_seeds", as_of), invalid, CHANNELS)
+        quarantine(run_for_input(warehouse, "check_seeds", records, as_of), invalid, CHANNELS)
     return JobResult(seeds.select("line_id", *SEED_COLUMNS, "problem"), report)
 
 
@@ -47,7 +47,7 @@ def upsert_seeds(
     warehouse: Warehouse, records: DataFrame, as_of: datetime, strict: bool = False
 ) -> JobResult:
     """Merge cleaned records into the channel table, keeping what only the API supplies."""
-    run = warehouse.run("upsert_seeds", as_of)
+    run = run_for_input(warehouse, "upsert_seeds", records, as_of)
     admitted = admit(run, cleaned_seeds(records), CHANNELS, strict)
     stored = run.read(CHANNELS, missing_ok=True)
     channels = run.replace(CHANNELS, with_seeds(stored, admitted.rows, as_of))
@@ -60,7 +60,7 @@ def copy_seeds(
     warehouse: Warehouse, records: DataFrame, as_of: datetime, strict: bool = False
 ) -> JobResult:
     """Insert uncleaned records as new channels. Stored rows never change, and ids stay unique."""
-    run = warehouse.run("copy_seeds", as_of)
+    run = run_for_input(warehouse, "copy_seeds", records, as_of)
     stored = run.read(CHANNELS, missing_ok=True)
     seeds = materialize(verbatim_seeds(records))
     first_of_new_id = (

@@ -100,6 +100,6 @@ def capture_video_trends(
         {"project_category": F.lit(project_category), "captured_at": instant(as_of)}
     )
     admitted = admit(run, with_problem(captures, TRENDS), TRENDS, strict)
-    numbered = assign_ids(admitted.rows, run.read(TRENDS, missing_ok=True), "id")
+    numbered = assign_ids(admitted.rows, "id", run.last_id(TRENDS))
     report = {"inserted": admitted.accepted, "rejected": admitted.rejected, "captured_at": as_of}
     return JobResult(run.append(TRENDS, numbered), report)

@@ -21,6 +21,7 @@ def median_curve(trajectories: DataFrame) -> DataFrame:
     `views` is the greatest exact median up to that day, rounded down, so the curve never falls.
     """
     medians = distribution(trajectories, ["day"], "views")
+    # This window sees one row per day.
     highest = F.max(F.floor("median")).over(Window.orderBy("day"))
     return (
         _all_days(trajectories.sparkSession)

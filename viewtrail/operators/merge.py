@@ -71,15 +71,12 @@ def collapse_changes(
     )
 
 
-def assign_ids(
-    rows: DataFrame, stored: DataFrame, column: str, order: Order | None = None
-) -> DataFrame:
-    """Give `rows` unique ids above every id in `stored`.
+def assign_ids(rows: DataFrame, column: str, after: int, order: Order | None = None) -> DataFrame:
+    """Give `rows` unique ids above `after`.
 
     With `order` the ids follow it without gaps. Without, they cost no shuffle, but have gaps and
     are fixed only once the rows are written.
     """
-    greatest = F.greatest(stored.agg(F.max(column)).scalar(), F.lit(0))
     if order is None:
-        return rows.withColumn(column, greatest + 1 + F.monotonically_increasing_id())
-    return with_position(rows, [], order, column).withColumn(column, greatest + F.col(column))
+        return rows.withColumn(column, F.monotonically_increasing_id() + (after + 1))
+    return with_position(rows, [], order, column).withColumn(column, F.col(column) + after)

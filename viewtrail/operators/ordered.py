@@ -119,15 +119,16 @@ class _Slices:
     def __init__(
         self, rows: DataFrame, keys: Sequence[str], order: Order, sample: DataFrame | None = None
     ):
-        group = F.xxhash64(*keys) if keys else F.lit(0)
+        group = f"xxhash64({', '.join(keys)})" if keys else "0"
         parts = [F.col(part) if isinstance(part, str) else part for part in order]
         self.keys = list(keys)
         self.place = F.struct(
-            group.alias("group"), *(part.alias(f"order_{n}") for n, part in enumerate(parts))
+            F.expr(group).alias("group"), *(p.alias(f"order_{n}") for n, p in enumerate(parts))
         )
         cuts = _choose_cuts((rows if sample is None else sample).select(self.place.alias("place")))
-        self.is_large = group.isin(sorted({cut.group for cut in cuts}))
-        self.rows = _with_slice(rows, self.is_large, self.place, [cut.place for cut in cuts])
+        large_groups = ", ".join(dict.fromkeys(str(cut.group) for cut in cuts))
+        self.is_large = F.expr(f"{group} IN ({large_groups})" if cuts else "false")
+        self.rows = _with_slice(rows, F.when(self.is_large, self.place), [c.place for c in cuts])
 
         self.window = Window.partitionBy(*keys, "_slice").orderBy(*order)
         self.earlier = self.window.rowsBetween(Window.unboundedPreceding, -1)
@@ -189,16 +190,16 @@ def _choose_cuts(places: DataFrame) -> list[Row]:
     return [cut for members in groups for cut in members[step::step]]
 
 
-def _with_slice(rows: DataFrame, is_large: Column, place: Column, cuts: list[str]) -> DataFrame:
-    """Add `_slice`: in a large group, how many of the ordered `cuts` lie at or before `place`.
+def _with_slice(rows: DataFrame, place: Column, cuts: list[str]) -> DataFrame:
+    """Add `_slice`: how many of the ordered `cuts` lie at or before `place`; 0 where that is null.
 
     This is a binary search with one projection per bit, which keeps it in generated code.
     """
-    cut_list = ArrayType(rows.select(place).schema[0].dataType)
-    bits = F.col("_slice")
-    rows = rows.withColumn("_slice", F.when(is_large, 0))
+    rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
+    cut_list = ArrayType(rows.schema["_place"].dataType)
     for power in reversed(range(len(cuts).bit_length())):
-        midpoints = F.from_json(F.lit(f"[{','.join(cuts[2**power - 1 :: 2 << power])}]"), cut_list)
-        is_past = F.when(F.get(midpoints, bits) <= place, 1).otherwise(0)
-        rows = rows.withColumn("_slice", bits * 2 + is_past)
-    return rows.fillna(0, "_slice")
+        stride = 2**power
+        midpoints = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), cut_list)
+        is_past = F.col("_place") >= F.get(midpoints, F.col("_slice"))
+        rows = rows.withColumn("_slice", F.col("_slice") * 2 + is_past.eqNullSafe(True).cast("int"))
+    return rows.drop("_place")

@@ -99,9 +99,9 @@ def related_channel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_enrich_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytics table: every channel with unrounded metrics and its size tier."""
-    return exports.enrich_channels(trial(spark, data_dir), AS_OF).rows
+    return exports.enrich_channels(trial(spark, data_dir)).rows
 
 
 def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel explorer's export, with compact counters and tier badges."""
-    return exports.export_channel_report(trial(spark, data_dir), AS_OF).rows
+    return exports.export_channel_report(trial(spark, data_dir)).rows

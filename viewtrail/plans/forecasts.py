@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail.jobs import forecasting
 from viewtrail.models import baseline, hour_effects, saturation, similar_titles
-from viewtrail.plans.common import AS_OF, SPLIT_AT, read, trial
+from viewtrail.plans.common import SPLIT_AT, read, trial
 from viewtrail.tables import PLANNED_UPLOADS, SNAPSHOTS, VIDEOS
 
 
 def baseline_view_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical 30-day cumulative view curve of all tracked videos."""
-    return forecasting.build_baseline_curve(trial(spark, data_dir), AS_OF).rows
+    return forecasting.build_baseline_curve(trial(spark, data_dir)).rows
 
 
 def forecast_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 30-day forecast from the baseline curve for every planned upload."""
     warehouse = trial(spark, data_dir)
-    return forecasting.forecast_views(warehouse, warehouse.read(PLANNED_UPLOADS), AS_OF).rows
+    return forecasting.forecast_views(warehouse, warehouse.read(PLANNED_UPLOADS)).rows
 
 
 def forecast_backtest(
@@ -51,7 +51,7 @@ def upload_hour_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_trajectory_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's place among four typical growth shapes."""
-    return forecasting.cluster_shapes(trial(spark, data_dir), AS_OF).rows
+    return forecasting.cluster_shapes(trial(spark, data_dir)).rows
 
 
 def forecast_views_learned(
@@ -60,18 +60,18 @@ def forecast_views_learned(
     """A 30-day forecast from title and upload time, for planned uploads and test videos."""
     warehouse = trial(spark, data_dir)
     requests = warehouse.read(PLANNED_UPLOADS)
-    return forecasting.forecast_from_titles(warehouse, requests, AS_OF, split_at).rows
+    return forecasting.forecast_from_titles(warehouse, requests, split_at).rows
 
 
 def predict_day30_views(
     spark: SparkSession, data_dir: str, split_at: datetime = SPLIT_AT
 ) -> DataFrame:
     """Views on day 30, predicted from the first 48 hours."""
-    return forecasting.predict_day30_views(trial(spark, data_dir), AS_OF, split_at).rows
+    return forecasting.predict_day30_views(trial(spark, data_dir), split_at).rows
 
 
 def predict_missing_category(
     spark: SparkSession, data_dir: str, split_at: datetime = SPLIT_AT
 ) -> DataFrame:
     """A suggested category for videos that lack one, and for test videos."""
-    return forecasting.suggest_categories(trial(spark, data_dir), AS_OF, split_at).rows
+    return forecasting.suggest_categories(trial(spark, data_dir), split_at).rows

@@ -1,15 +1,5 @@
-WITH records AS (
-    SELECT line_id, f[1] AS channel_id, f[2] AS channel_title, nullif(f[3], '') AS country,
-        try_cast(regexp_extract(f[4], '^\s*[+-]?\d+\s*$') AS BIGINT) AS subscriber_count,
-        try_cast(regexp_extract(f[5], '^\s*[+-]?\d+\s*$') AS BIGINT) AS total_views,
-        nullif(f[6], '') AS uploads_playlist_id
-    FROM (SELECT line_id, fields AS f FROM @parts/csv_records)
-    WHERE len(f) = 6 AND length(f[1]) BETWEEN 1 AND 64 AND length(f[2]) BETWEEN 1 AND 255
-        AND length(f[3]) <= 10 AND length(f[6]) <= 64 AND subscriber_count >= 0 AND total_views >= 0
-)
 SELECT * FROM channel_stats
-UNION ALL BY NAME
-SELECT * EXCLUDE (line_id), 0 AS video_count,
-    TIMESTAMPTZ '2024-01-31 00:00:00Z' AS processed_at, processed_at AS created_at
-FROM records ANTI JOIN channel_stats USING (channel_id)
+UNION ALL
+SELECT * EXCLUDE (line_id)
+FROM @parts/verbatim_seeds ANTI JOIN channel_stats USING (channel_id)
 QUALIFY line_id = min(line_id) OVER (PARTITION BY channel_id)

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from viewtrail.functions.text import playlist_id, strip
 from viewtrail.functions.times import instant
 from viewtrail.jobs import backfill, extraction, ingestion, polling, trend_capture
+from viewtrail.operators import merge
+from viewtrail.operators.grouping import last_per_key
 from viewtrail.operators.ordered import with_position
 from viewtrail.plans.common import AS_OF, read
-from viewtrail.sources import messages
+from viewtrail.sources import messages, seed_csv
 from viewtrail.sources.responses import video_metadata
 from viewtrail.sources.watch_lists import watch_entries
 from viewtrail.tables import (
     CHANNEL_RECORD_COLUMNS,
     CHANNELS,
+    CSV_LINES,
     MESSAGES,
     RESPONSES,
     VIDEO_COUNTERS,
@@ -30,6 +33,24 @@ def parse_channel_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.selectExpr("message_id", "arrived_at AS kafka_timestamp", *CHANNEL_RECORD_COLUMNS)
 
 
+def last_record_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic compacted to each channel's last usable message."""
+    records = messages.usable_records(*read(spark, data_dir, MESSAGES))
+    return last_per_key(records, ["channel_id"], messages.ARRIVAL_ORDER)
+
+
+def encode_channel_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored channel as the key and JSON text of a message, to fill a new topic with."""
+    encoded = messages.encode(*read(spark, data_dir, CHANNELS))
+    return encoded.select(F.col("message_key").cast("string"), F.col("message_value").cast("string"))
+
+
+def apply_defaults(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each CSV record within the limits as the row that a bulk insert would make of it."""
+    seeds = seed_csv.verbatim_seeds(seed_csv.records_by_position(*read(spark, data_dir, CSV_LINES)))
+    return merge.apply_defaults(seeds.where("problem IS NULL"), CHANNELS, as_of)
+
+
 def explode_channel_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all watch lists, one per row."""
     return watch_entries(*read(spark, data_dir, WATCH_LISTS))
@@ -117,6 +138,19 @@ def detect_missing_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.where("outcome = 'deleted'").select("video_id", "run_at")
 
 
+def attach_publish_time(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The counters of one run's due videos, with the publish time that sets their next poll."""
+    due = polling.due_videos(*read(spark, data_dir, VIDEOS), as_of)
+    counters = flatten_video_stats(spark, data_dir).where(F.col("run_at") == instant(as_of))
+    return counters.join(due.select("video_id", "published_at"), "video_id")
+
+
+def mark_deleted(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The new state of the videos that one poll run would mark as deleted."""
+    outcomes = polling.poll_outcomes(*read(spark, data_dir, VIDEOS, RESPONSES), as_of)
+    return outcomes.where("outcome = 'deleted'").select("video_id", *polling.POLL_STATE)
+
+
 def videos_missing_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos that wait for a metadata backfill, numbered by id."""
     untitled = backfill.untitled_videos(*read(spark, data_dir, VIDEOS))

@@ -52,7 +52,7 @@ def trajectory_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trajectory_report(spark: SparkSession, data_dir: str, zone: str = "+05:30") -> DataFrame:
     """The detail page's export: every snapshot with display-ready times and views."""
-    return exports.export_trajectory_report(trial(spark, data_dir), AS_OF, zone).rows
+    return exports.export_trajectory_report(trial(spark, data_dir), zone).rows
 
 
 def upload_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:

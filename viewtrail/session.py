@@ -13,13 +13,22 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams keep state per video and per channel, which would outgrow the default store's heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A stream materializes every micro-batch; this lets Spark drop those files once unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of each column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch can generate more than the default 100 classes, and would compile all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -32,9 +41,10 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SQL_SETTINGS` to a session that someone else started."""
+    """Give a session that someone else started those `SQL_SETTINGS` that it has not set itself."""
     for name, value in SQL_SETTINGS.items():
-        spark.conf.set(name, value)
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -10,6 +10,7 @@ removed, which suits object stores. A table has one writer at a time.
 """
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
@@ -69,11 +70,16 @@ class Warehouse:
         """The table as it stands. `dates` keeps a dated table to a first and a last date."""
         return self.combine(table, self.writes(table), missing_ok, dates)
 
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Write a derived table anew, in a run of its own, and return the rows as read back."""
+        return Run(self, uuid.uuid4().hex).replace(table, rows)
+
     def read_stream(self, table: Table, max_files: int | None = None) -> DataFrame:
         """The table's initial and appended rows as a stream, taking `max_files` per trigger."""
         places = f"{{{table.name}.parquet,{table.name}/write=*-{APPEND}-*}}"
         paths = (f"{folder}/{places}" for folder in self.folders)
-        return reduce(DataFrame.union, (stream_files(self.spark, table, p, max_files) for p in paths))
+        streams = (stream_files(self.spark, table, path, max_files) for path in paths)
+        return reduce(DataFrame.union, streams)
 
     def writes(self, table: Table) -> list[Write]:
         """The table's finished writes, oldest first."""
@@ -148,8 +154,21 @@ class Run:
 
     def read(self, table: Table, missing_ok: bool = False, dates: Dates | None = None) -> DataFrame:
         """The table without this run's own write."""
-        earlier = takewhile(lambda write: write.run != self.name, self.warehouse.writes(table))
-        return self.warehouse.combine(table, list(earlier), missing_ok, dates)
+        return self.warehouse.combine(table, self._earlier_writes(table), missing_ok, dates)
+
+    def last_id(self, table: Table) -> int:
+        """The greatest id that the table has had before this run, deleted rows included; or 0.
+
+        Every append brings higher ids, so the search ends at the latest one that has rows and
+        seldom reads the whole history.
+        """
+        greatest = 0
+        for write in reversed(self._earlier_writes(table)):
+            (found,) = self.warehouse.combine(table, [write]).agg(F.max(*table.key)).first()
+            greatest = max(greatest, found or 0)
+            if found is not None and write.mode == APPEND:
+                break
+        return greatest
 
     def has_written(self, table: Table) -> bool:
         return any(write.run == self.name for write in self.warehouse.writes(table))
@@ -176,11 +195,14 @@ class Run:
             return self.replace(table, _overlay(self.read(table), _conform(rows, table), table))
         return self._write(table, rows, UPSERT)
 
+    def _earlier_writes(self, table: Table) -> list[Write]:
+        return list(takewhile(lambda write: write.run != self.name, self.warehouse.writes(table)))
+
     def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
         warehouse = self.warehouse
         own = [write for write in warehouse.writes(table) if write.run == self.name]
         if own:
-            log.info("%s has already written %s; keeping %s", self.name, table.name, own[0].path)
+            log.warning("%s has already written %s; keeping that", self.name, table.name)
             return warehouse.combine(table, own)
         prefix = f"{warehouse.output}/{table.name}/write="
         taken = [int(path.rpartition("write=")[2][:8]) for path in warehouse.find(f"{prefix}*")]
