@@ -18,13 +18,19 @@ CHANNEL_IDS = [f"c{n}" for n in range(22)] + ["C1", " c2 ", "ç", "😀", "Ａ"]
 VIDEO_IDS = [f"v{n}" for n in range(88)] + ["V1", "ü"]
 RUNS = [at(minutes=minutes) for minutes in (0, 5, 15, 60, 65, 1440)]
 
-SIZES = [-1, 0, 3, 200, 201, 999, 1000, 1250, 9999, 10_000, 100_000, 999_949, 999_950, 10**6, 10**15]
+SIZES = [
+    -1, 0, 3, 200, 201, 999, 1000, 1250, 9999, 10_000, 100_000, 999_949, 999_950, 10**6, 10**15
+]
 TITLES = ["", " ", "é" * 255, "é" * 256, "😀" * 200, 'a "b", c', "One two", "ONE, two: three"]
 WORDS = "one two three four five six seven සිංහල தமிழ் año 7".split()
-TAGS = [None, "", "Common", " common ", "COMMON", *(f"tag {n}" for n in range(40))]
-DURATIONS = [None, "", "P0D", "PT60S", "PT1M1S", "PT20M", "PT20M1S", "P1DT2H", "pt5s", "PT1.5S", "P"]
+TAGS = [None, "", "Common", " common\u00a0", "COMMON", *(f"tag {n}" for n in range(40))]
+DURATIONS = [
+    None, "", "P0D", "PT60S", "PT1M1S", "PT20M", "PT20M1S", "P1DT2H", "pt5s", "PT1.5S", "P"
+]
 COUNTERS = ["0", "7", "12", "1000", "5000000000", "-3", "", "n/a", "1.0", "9" * 20, None]
-TIME_TEXTS = ["2024-01-30T23:30:00Z", "2024-01-31T03:30:00.25+05:30", "2024-01-30T10:00:00", "", None]
+TIME_TEXTS = [
+    "2024-01-30T23:30:00Z", "2024-01-31T03:30:00.25+05:30", "2024-01-30T10:00:00", "", None
+]
 BROKEN_BODIES = [None, "{}", '{"items": 3}', '{"items": [{"id": "v1"}', "<html>", "[]", "{} {}"]
 
 
@@ -33,14 +39,20 @@ def awkward_tables(seed: int = 0) -> dict[tables.Table, list[dict]]:
     channels = [maker.channel(channel_id) for channel_id in CHANNEL_IDS]
     videos = [maker.video(video_id) for video_id in VIDEO_IDS]
     snapshots = maker.snapshots([*videos[:-5], maker.video("unknown")])
-    queue = [row | {"current_interval_hours": 1, "channel_id": maker.channel_id()} for row in videos]
+    queue = [
+        row | {"current_interval_hours": 1, "channel_id": maker.channel_id()} for row in videos
+    ]
     return {
         tables.CHANNELS: channels,
         tables.VIDEOS: videos,
         tables.SNAPSHOTS: snapshots,
         tables.TRENDS: [maker.capture(row_id) for row_id in range(300)],
-        tables.CHANNELS_ARCHIVE: maker.archived([maker.channel(maker.channel_id()) for _ in range(70)]),
-        tables.VIDEOS_ARCHIVE: maker.archived(queue + [r | {"video_id": "unknown"} for r in queue[:6]]),
+        tables.CHANNELS_ARCHIVE: maker.archived(
+            [maker.channel(maker.channel_id()) for _ in range(70)]
+        ),
+        tables.VIDEOS_ARCHIVE: maker.archived(
+            queue + [r | {"video_id": "unknown"} for r in queue[:6]]
+        ),
         tables.SNAPSHOTS_ARCHIVE: maker.archived(maker.snapshots(videos[:9] + [video("lost")])),
         tables.RESPONSES: maker.responses(),
         tables.MESSAGES: [maker.message(message_id) for message_id in range(400)],
@@ -79,11 +91,15 @@ class _Maker(random.Random):
             processed_at=self.one_of(at(days=-1), at(days=-1, microseconds=-1), at(minutes=150)),
             title=self.one_of(None, "from a file"),
             tier_category=self.one_of(None, "stored"),
-            uploads_playlist_id=self.one_of(None, "", playlist, f"　{playlist}\t", f"a=b={playlist}"),
+            uploads_playlist_id=self.one_of(
+                None, "", playlist, f"\u3000{playlist}\t", f"a=b={playlist}"
+            ),
         )
 
     def video(self, video_id: str) -> dict:
-        young = at(minutes=self.one_of(15, -30, -60, -120, -1440), microseconds=self.one_of(0, 0, -1))
+        young = at(
+            minutes=self.one_of(15, -30, -60, -120, -1440), microseconds=self.one_of(0, 0, -1)
+        )
         return video(
             video_id,
             self.channel_id(),
@@ -103,12 +119,15 @@ class _Maker(random.Random):
         self.shuffle(owners)
         rows = []
         for row_id, owner in enumerate(owners):
-            hours = self.one_of(self.randrange(-1, 4), 24 * self.randrange(34), 6 * self.randrange(140))
-            moment = self.one_of(
-                *[owner["published_at"] + timedelta(hours=hours)] * 5, at(hours=self.one_of(-24, 0, 1))
+            hours = self.one_of(
+                self.randrange(-1, 4), 24 * self.randrange(34), 6 * self.randrange(140)
             )
+            by_age = owner["published_at"] + timedelta(hours=hours)
+            moment = self.one_of(*[by_age] * 5, at(hours=self.one_of(-24, 0, 1)))
             views = self.one_of(-1, 0, 1000, 10**6, *[hours * self.randrange(40)] * 12)
-            rows.append(snapshot(2 * row_id, owner["video_id"], moment, views, like_count=row_id % 7))
+            rows.append(
+                snapshot(2 * row_id, owner["video_id"], moment, views, like_count=row_id % 7)
+            )
         return rows
 
     def capture(self, row_id: int) -> dict:
@@ -120,13 +139,17 @@ class _Maker(random.Random):
             "description": self.one_of(None, "", "text"),
             "published_at": at(days=-9),
             "view_count": self.one_of(None, 0, 5, 9),
-            "topic_categories": self.one_of(None, self.choices([None, "a/", "a/b", "c/b", "B"], k=3)),
+            "topic_categories": self.one_of(
+                None, self.choices([None, "a/", "a/b", "c/b", "B"], k=3)
+            ),
             "captured_at": at(hours=-6 * self.randrange(20)),
         }
 
     def archived(self, rows: list[dict]) -> list[dict]:
         stamps = (at(days=-200), at(days=-200, minutes=5), NOW)
-        return [r | {"archive_id": n, "archived_at": self.choice(stamps)} for n, r in enumerate(rows)]
+        return [
+            r | {"archive_id": n, "archived_at": self.choice(stamps)} for n, r in enumerate(rows)
+        ]
 
     def responses(self) -> list[dict]:
         calls = [("poll", "videos", run_at) for run_at in RUNS] * 9 + [

@@ -40,7 +40,8 @@ def _signature(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def plain(column: pa.ChunkedArray) -> list:
-        return (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
+        is_time = pa.types.is_timestamp(column.type)
+        return (column.cast(pa.int64()) if is_time else column).to_pylist()
 
     rows = zip(*map(plain, table.columns))
     return sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, float)]))

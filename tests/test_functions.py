@@ -25,7 +25,7 @@ def check(spark):
 
 
 def test_strip_removes_all_unicode_white_space_and_nothing_else(check):
-    check(text.strip, {"\t a b 　\n": "a b", "​x": "​x", " ": "", None: None})
+    check(text.strip, {"\t a b\u00a0\u3000\n": "a b", "\u200bx": "\u200bx", " ": "", None: None})
 
 
 def test_words_keep_marks_and_ignore_case_and_repeats(check):
@@ -130,7 +130,9 @@ def test_only_one_whole_object_counts_as_json(check):
     whole = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
     broken = ['{"a": 1} x', "{}{}", "{}}", '{"a": {"b": 1}', '{"a": "x', "{'a': 1}", '{"a": NaN}']
     others = ['{"a": 1,}', "[{}]", "null", "3", "", None]
-    check(payload.is_json_object, dict.fromkeys(whole, True) | dict.fromkeys(broken + others, False))
+    check(
+        payload.is_json_object, dict.fromkeys(whole, True) | dict.fromkeys(broken + others, False)
+    )
 
 
 def test_an_instant_needs_a_zone(check):

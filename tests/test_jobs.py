@@ -64,7 +64,8 @@ def test_extraction_creates_the_table_and_keeps_the_first_country(spark, warehou
         response("r2", "extract", "channels", ["unwatched"], [counted("unwatched", 1)]),
     ]
     result = extraction.extract_to_table(warehouse, frame(spark, RESPONSES, landed), NOW)
-    assert values(warehouse.read(CHANNELS), "channel_id", "country", "total_views") == [("a", "LK", 2)]
+    stored = values(warehouse.read(CHANNELS), "channel_id", "country", "total_views")
+    assert stored == [("a", "LK", 2)]
     assert quarantined(warehouse, CHANNELS, "channel_id") == [("b", "total_views: counter_range")]
     assert result.report == {"records_upserted": 2, "records_rejected": 1}
 
@@ -101,7 +102,9 @@ def test_only_a_good_response_can_delete_a_video(spark, warehouse_of):
             SNAPSHOTS: [snapshot(41, "again", NOW, 1)],
         }
     )
-    items = [counted("young", 5), counted("again", 6), counted("negative", -1), counted("unsent", 1)]
+    items = [
+        counted("young", 5), counted("again", 6), counted("negative", -1), counted("unsent", 1)
+    ]
     landed = [
         response("r1", "poll", "videos", ids[:4], items),
         response("r2", "poll", "videos", ["emptied"], [], body="{}"),
@@ -140,7 +143,9 @@ def test_backfill_keeps_to_its_limit_and_lists_failures(spark, warehouse_of):
 def test_each_trend_capture_appends_once_with_new_ids(spark, warehouse_of):
     warehouse = warehouse_of({WATCH_LISTS: [{"list_id": 1, "channel_ids": "c,c"}]})
     owner = {"contentDetails": {"relatedPlaylists": {"uploads": "p"}}}
-    snippet = {"publishedAt": "2024-01-01T00:00:00Z", "thumbnails": {"maxres": {}, "high": {"url": "h"}}}
+    snippet = {
+        "publishedAt": "2024-01-01T00:00:00Z", "thumbnails": {"maxres": {}, "high": {"url": "h"}}
+    }
     landed = [
         response("r1", "trends", "channels", ["c"], [owner]),
         response("r2", "trends", "playlistItems", ["p"], [{"contentDetails": {"videoId": "v"}}]),
@@ -163,7 +168,9 @@ def test_unreadable_responses_are_set_aside_once(spark, warehouse_of):
 
 
 def test_only_the_last_request_batch_is_short(warehouse_of):
-    warehouse = warehouse_of({CHANNELS: [channel(f"{n:03}", uploads_playlist_id="p") for n in range(101)]})
+    warehouse = warehouse_of(
+        {CHANNELS: [channel(f"{n:03}", uploads_playlist_id="p") for n in range(101)]}
+    )
     batches = values(requests.plan_requests(warehouse, NOW).rows, "batch_no", "id_count", "ids")
     assert [batch[:2] for batch in batches] == [(1, 50), (2, 50), (3, 1)]
     assert ",".join(batch[2] for batch in batches) == ",".join(f"{n:03}" for n in range(101))
@@ -219,7 +226,9 @@ def test_rotation_archives_everything_and_starts_afresh(spark, warehouse_of):
     assert values(warehouse.read(SNAPSHOTS_ARCHIVE), "original_id", "view_count") == [(5, -1)]
 
 
-def test_a_dry_run_writes_nothing_and_a_first_rotation_archives_nothing(spark, warehouse_of, tmp_path):
+def test_a_dry_run_writes_nothing_and_a_first_rotation_archives_nothing(
+    spark, warehouse_of, tmp_path
+):
     warehouse, listed = warehouse_of({}), records(spark, "a,t,,1,1,")
     assert rotation.rotate_channels(warehouse, listed, NOW, dry_run=True).rows.count() == 1
     assert not any(tmp_path.iterdir())

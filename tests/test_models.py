@@ -24,7 +24,9 @@ def table(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def trajectories(data_dir: str) -> pd.DataFrame:
-    return table(data_dir, f"FROM ({definition('daily_view_trajectory')}) JOIN videos USING (video_id)")
+    return table(
+        data_dir, f"FROM ({definition('daily_view_trajectory')}) JOIN videos USING (video_id)"
+    )
 
 
 def log_error(actual: pd.Series, predicted: pd.Series) -> float:
@@ -83,18 +85,24 @@ def test_fitted_curves_are_as_good_as_an_exhaustive_search(spark, data_dir):
 
 def test_hour_effects_equal_the_dense_ridge_solution(spark, data_dir):
     weeks = trajectories(data_dir).query("day == 7 and views >= 0")
-    levels = pd.DataFrame({"channel": weeks.channel_id, "hour": weeks.published_at.dt.hour.map(str)})
+    levels = pd.DataFrame(
+        {"channel": weeks.channel_id, "hour": weeks.published_at.dt.hour.map(str)}
+    )
     design, outcome = pd.get_dummies(levels, prefix_sep="=", dtype=float), np.log1p(weeks.views)
     normal = design.T @ design + 5 * np.eye(design.shape[1])
     effects = np.linalg.solve(normal, design.T @ (outcome - outcome.mean()))
 
-    rows = {f"{r.factor}={r.level}": r for r in forecasts.upload_hour_effects(spark, data_dir).collect()}
+    rows = {
+        f"{r.factor}={r.level}": r for r in forecasts.upload_hour_effects(spark, data_dir).collect()
+    }
     assert {name: row.videos for name, row in rows.items()} == design.sum().to_dict()
     assert [rows[name].multiplier for name in design] == pytest.approx(np.exp(effects))
 
 
 def test_four_shapes_explain_most_of_the_variation(spark, sample_dir):
-    months = trajectories(sample_dir).pivot(index="video_id", columns="day", values="views").dropna()
+    months = trajectories(sample_dir).pivot(
+        index="video_id", columns="day", values="views"
+    ).dropna()
     months = months[months[30] > 0]
     shapes = months.div(months[30], axis=0).clip(0, 1)
     warehouse = trial(spark, sample_dir)
@@ -161,7 +169,9 @@ def test_categories_beat_the_commonest_and_the_saved_model_can_be_reused(spark,
         (forecasts.predict_missing_category, "predicted_category", False),
     ],
 )
-def test_models_cope_with_odd_rows_and_with_nothing_to_learn(spark, awkward_dir, query, prediction, is_known):
+def test_models_cope_with_odd_rows_and_with_nothing_to_learn(
+    spark, awkward_dir, query, prediction, is_known
+):
     assert None not in values(query(spark, awkward_dir), prediction)
     untrained = values(query(spark, awkward_dir, SPLIT_AT.replace(year=2000)), prediction)
     assert {value is not None for value in untrained} == {is_known}
@@ -170,7 +180,9 @@ def test_models_cope_with_odd_rows_and_with_nothing_to_learn(spark, awkward_dir,
 def test_a_forecast_follows_the_callers_curve(spark, warehouse_of):
     warehouse, requests = warehouse_of({}), columns(spark, request_id=["a"])
     curve = columns(spark, day=range(30, 0, -1), views=range(300, 0, -10))
-    for unfit in (curve.where("day != 7"), curve.union(curve), curve.selectExpr("day", "-day AS views")):
+    for unfit in (
+        curve.where("day != 7"), curve.union(curve), curve.selectExpr("day", "-day AS views")
+    ):
         with pytest.raises(ValueError, match="curve"):
             forecasting.forecast_views(warehouse, requests, unfit)
     rows = forecasting.forecast_views(warehouse, requests, curve).rows

@@ -106,9 +106,8 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     hub = [(350, leaf) for leaf in range(300, 350)]
     low, high = zip(*pairwise(chain), *hub, (1, 2), (2, 3), (3, 1), (2, 1))
     found = connected_components(columns(spark, low=low, high=high))
-    assert values(found, "node", "component") == [
-        (node, members[0]) for members in ([1, 2, 3], range(100, 200), range(300, 351)) for node in members
-    ]
+    groups = ([1, 2, 3], range(100, 200), range(300, 351))
+    assert values(found, "node", "component") == [(n, group[0]) for group in groups for n in group]
 
 
 @pytest.mark.parametrize("bucket_words", [1, 3])
@@ -120,7 +119,9 @@ def test_best_matches_miss_nothing_in_crowded_buckets(spark, monkeypatch, bucket
     def sets(prefix: str, count: int) -> dict[str, list[str]]:
         kinds = (list("abcde"), [*"abcde", f"episode{count}"])
         return {
-            f"{prefix}{n}": draw.choice([*kinds, *[draw.sample("abcdefghijkl", draw.randrange(9))] * 4])
+            f"{prefix}{n}": draw.choice(
+                [*kinds, *[draw.sample("abcdefghijkl", draw.randrange(9))] * 4]
+            )
             for n in range(count)
         }
 

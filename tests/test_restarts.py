@@ -40,7 +40,9 @@ def test_the_tracking_cycle_survives_a_stop_after_every_write(warehouse, awkward
 
 
 def test_a_stopped_rotation_loses_no_row_and_archives_none_twice(warehouse, awkward_dir):
-    expected = {a: warehouse.read(a).count() + warehouse.read(t).count() for t, a in ARCHIVES.items()}
+    expected = {
+        a: warehouse.read(a).count() + warehouse.read(t).count() for t, a in ARCHIVES.items()
+    }
     records = records_by_position(warehouse.read(CSV_LINES))
     result, stops = restart_until_done(lambda: rotation.rotate_channels(warehouse, records, NOW))
     assert stops == 7
@@ -54,7 +56,11 @@ def test_a_stopped_rotation_loses_no_row_and_archives_none_twice(warehouse, awkw
     "query, live, changed",
     [
         (upkeep.archive_channels, CHANNELS, {}),
-        (upkeep.archive_videos, VIDEOS, {"current_interval_hours": "int(current_interval_hours + 0.5)"}),
+        (
+            upkeep.archive_videos,
+            VIDEOS,
+            {"current_interval_hours": "int(current_interval_hours + 0.5)"},
+        ),
         (upkeep.archive_timeseries, SNAPSHOTS, {"original_id": "id"}),
     ],
 )
@@ -103,4 +109,6 @@ def test_a_replay_equals_its_runs_one_by_one(spark, warehouse, awkward_dir):
 def test_compacting_again_changes_no_row(warehouse, awkward_dir):
     for run_at in RUNS[:2]:
         maintenance.compact_timeseries(warehouse, run_at)
-        assert_same_rows(warehouse.read(SNAPSHOTS), run_sql(awkward_dir, definition("parts/readings")))
+        assert_same_rows(
+            warehouse.read(SNAPSHOTS), run_sql(awkward_dir, definition("parts/readings"))
+        )

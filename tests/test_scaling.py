@@ -78,7 +78,9 @@ def test_the_main_view_reads_two_columns_of_videos(spark, awkward_dir, plan):
 
 
 def test_rankings_are_cut_before_the_shuffle(spark, awkward_dir, plan):
-    assert re.search(r"row_number\(\), 10, Partial", plan(videos.trending_videos(spark, awkward_dir)))
+    assert re.search(
+        r"row_number\(\), 10, Partial", plan(videos.trending_videos(spark, awkward_dir))
+    )
     assert "TakeOrderedAndProject" in plan(channels.top_channels_by_views(spark, awkward_dir))
 
 

@@ -31,7 +31,7 @@ def test_csv_fields_survive_a_write_and_read(spark, records):
 
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(
-        '﻿channel_title,note,channel_id\r\n"සිංහල, ""x""\ny",n, a \r\n\r\nshort,b\r\n'.encode()
+        '\ufeffchannel_title,note,channel_id\r\n"සිංහල, ""x""\ny",n, a \r\n\r\nshort,b\r\n'.encode()
     )
     (tmp_path / "b.csv").write_text(f'{seed_csv.HEADER}\nc,5" disk,LK,7,,p\nalone\nd,t,,1.2M,1,')
     records = seed_csv.records_by_header(seed_csv.read_csv_lines(spark, str(tmp_path)))
@@ -85,9 +85,8 @@ def test_messages_survive_encoding(spark):
 
 def test_kafka_records_get_ids_that_are_unique_across_partitions(spark):
     value = message(0, "a", NOW)["message_value"]
-    records = columns(
-        spark, key=[b"a"] * 3, value=[value] * 3, timestamp=[NOW] * 3, partition=[0, 0, 1], offset=[5, 6, 5]
-    )
+    places = {"partition": [0, 0, 1], "offset": [5, 6, 5]}
+    records = columns(spark, key=[b"a"] * 3, value=[value] * 3, timestamp=[NOW] * 3, **places)
     found = messages.from_kafka(records)
     assert found.columns == MESSAGES.columns
     assert values(messages.usable_records(found), "message_id") == [5, 6, 2**48 + 5]
@@ -96,7 +95,9 @@ def test_kafka_records_get_ids_that_are_unique_across_partitions(spark):
 def test_channels_are_enriched_from_and_into_a_database(spark, warehouse_of):
     """Derby is embedded in the test's own process; nothing listens on a port."""
     url = "jdbc:derby:memory:viewtrail;create=true"
-    warehouse = warehouse_of({CHANNELS: [channel(f"c{n}", created_at=at(days=-n)) for n in range(9)]})
+    warehouse = warehouse_of(
+        {CHANNELS: [channel(f"c{n}", created_at=at(days=-n)) for n in range(9)]}
+    )
     source = DatabaseTable(url, "channels", split_by='"created_at"', connections=3)
     target = DatabaseTable(url, "analytics")
     source.replace(warehouse.read(CHANNELS))

@@ -22,11 +22,15 @@ from viewtrail.tables import CHANNELS, MESSAGES, RESPONSES, SNAPSHOTS, WATCH_LIS
 
 STREAMS = {
     "stream_feed_health": (MESSAGES, metrics.start_feed_health, metrics.FEED_HEALTH),
-    "stream_dedup_within_watermark": (MESSAGES, filters.start_deduplicate, filters.DEDUPLICATED_MESSAGES),
+    "stream_dedup_within_watermark": (
+        MESSAGES, filters.start_deduplicate, filters.DEDUPLICATED_MESSAGES
+    ),
     "stream_tier_changes": (MESSAGES, filters.start_tier_changes, filters.TIER_CHANGES),
     "stream_upsert_channels": (MESSAGES, upserts.start_channel_upserts, CHANNELS),
     "stream_poll_snapshots": (RESPONSES, responses.start_poll_snapshots, responses.POLL_SNAPSHOTS),
-    "stream_request_recovery": (RESPONSES, responses.start_request_recovery, responses.REQUEST_RECOVERY),
+    "stream_request_recovery": (
+        RESPONSES, responses.start_request_recovery, responses.REQUEST_RECOVERY
+    ),
     "stream_trending_videos": (SNAPSHOTS, snapshots.start_trending, snapshots.DAILY_TRENDING),
     "stream_view_milestones": (SNAPSHOTS, snapshots.start_milestones, snapshots.VIEW_MILESTONES),
     "stream_tracking_sessions": (SNAPSHOTS, snapshots.start_sessions, snapshots.TRACKING_SESSIONS),
@@ -110,7 +114,11 @@ def test_upserts_settle_ties_and_late_first_messages_across_batches(warehouse_of
     garbled = message(9, "x", NOW) | {"message_value": b"\xff\xfe"}
     Feed(tmp_path, MESSAGES, warehouse, upserts.start_channel_upserts).land(
         [message(1, "stored", NOW), message(2, "new", NOW, country="US"), garbled],
-        [message(3, "stored", NOW), message(4, "new", NOW), message(5, "new", at(days=-1), country="DE")],
+        [
+            message(3, "stored", NOW),
+            message(4, "new", NOW),
+            message(5, "new", at(days=-1), country="DE"),
+        ],
     ).run()
     assert values(warehouse.read(CHANNELS), "channel_id", "channel_title", "country") == [
         ("new", "message 4", "DE"),
@@ -127,7 +135,13 @@ def test_a_retry_is_matched_whichever_lands_first(warehouse_of, tmp_path):
 
     warehouse = warehouse_of({})
     Feed(tmp_path, RESPONSES, warehouse, responses.start_request_recovery).land(
-        [call("a1", 0, 500), call("b2", 5, 200), call("c1", 0, 500), call("a8", 9, 500), call("a9", 14, 200)],
+        [
+            call("a1", 0, 500),
+            call("b2", 5, 200),
+            call("c1", 0, 500),
+            call("a8", 9, 500),
+            call("a9", 14, 200),
+        ],
         [call("a2", 5, 200), call("b1", 0, 500), call("c2", 6, 200)],
     ).run()
     matched = values(warehouse.read(responses.REQUEST_RECOVERY), "request_id", "retry_request_id")
@@ -137,7 +151,8 @@ def test_a_retry_is_matched_whichever_lands_first(warehouse_of, tmp_path):
 def test_a_late_row_joins_two_sessions(warehouse_of, tmp_path):
     warehouse = warehouse_of({})
     Feed(tmp_path, SNAPSHOTS, warehouse, snapshots.start_sessions).land(
-        [snapshot(1, "v", NOW, 1), snapshot(2, "v", at(days=2), 2)], [snapshot(3, "v", at(days=1), 9)]
+        [snapshot(1, "v", NOW, 1), snapshot(2, "v", at(days=2), 2)],
+        [snapshot(3, "v", at(days=1), 9)],
     ).run()
     sessions = warehouse.read(snapshots.TRACKING_SESSIONS)
     assert values(sessions, *sessions.columns) == [("v", NOW, at(days=2), 3, 9)]

@@ -55,9 +55,12 @@ def test_the_last_upsert_wins_before_and_after_they_are_folded(spark, warehouse_
     warehouse = warehouse_of({CHANNELS: [channel("a"), channel("b")]})
     expected = {"a": 100, "b": 100}
     for step, ids in enumerate(["ac", "cd", "a", "d"]):
-        warehouse.run("job", at(hours=-step)).upsert(CHANNELS, channels(spark, *ids, total_views=step))
+        warehouse.run("job", at(hours=-step)).upsert(
+            CHANNELS, channels(spark, *ids, total_views=step)
+        )
         expected |= dict.fromkeys(ids, step)
-        assert values(warehouse.read(CHANNELS), "channel_id", "total_views") == sorted(expected.items())
+        stored = values(warehouse.read(CHANNELS), "channel_id", "total_views")
+        assert stored == sorted(expected.items())
     modes = [write.mode for write in warehouse.writes(CHANNELS)]
     assert modes == ["initial", "upsert", "upsert", "replace", "upsert"]
 
@@ -74,7 +77,9 @@ def test_ids_are_not_given_out_again_after_their_rows_are_gone(spark, warehouse_
 
 
 def test_a_date_range_opens_only_its_own_folders(spark, warehouse_of):
-    warehouse = warehouse_of({SNAPSHOTS: [snapshot(1, "v", NOW, 1), snapshot(2, "v", at(days=1), 1)]})
+    warehouse = warehouse_of(
+        {SNAPSHOTS: [snapshot(1, "v", NOW, 1), snapshot(2, "v", at(days=1), 1)]}
+    )
     late_and_new = [snapshot(3, "v", at(seconds=-1), 1), snapshot(4, "v", at(hours=23), 1)]
     warehouse.run("job", NOW).append(SNAPSHOTS, frame(spark, SNAPSHOTS, late_and_new))
     (other_day,) = Path(warehouse.output).glob("view_timeseries/*/scrape_date=2024-01-30/*.parquet")

@@ -122,7 +122,8 @@ def _planned_polls(videos: DataFrame, start: datetime, cadence: Cadence) -> Data
     period = micros(RUN_PERIOD)
     *young_steps, oldest = cadence.steps
     published = micros_between(instant(start), "published_at")
-    first_run = F.greatest(ceil_div(micros_between(instant(start), "next_poll_at"), period), F.lit(0))
+    due = micros_between(instant(start), "next_poll_at")
+    first_run = F.greatest(ceil_div(due, period), F.lit(0))
     last_runs = (floor_div(published + micros(step.max_age), period) for step in young_steps)
     step_ends = (F.least(F.greatest(run, F.lit(-1)), F.lit(RUNS_PER_DAY)) for run in last_runs)
     schedules = (

@@ -65,11 +65,12 @@ def daily_summary(snapshots: DataFrame, counters: Sequence[str] = VIDEO_COUNTERS
 
 
 def merged_daily_summary(news: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of the summary `news`, each combined with its row in a summary of other snapshots."""
+    """Each row of the summary `news`, combined with its row in a summary of other snapshots."""
     key = ["video_id", "scrape_date"]
+    before = stored.select(*key, F.struct(*stored.drop(*key).columns).alias("old"))
     old = F.col("old")
     return (
-        news.join(stored.select(*key, F.struct(*stored.drop(*key).columns).alias("old")), key, "left")
+        news.join(before, key, "left")
         .withColumns(
             {
                 "snapshots": F.col("snapshots") + F.zeroifnull(old["snapshots"]),

@@ -69,6 +69,10 @@ def _moment(meaning: str, required: bool = True) -> dict:
     return {"type": datetime.fromisoformat, "required": required, "help": f"{meaning} (ISO-8601)"}
 
 
+def _modes(default: str, *others: str) -> dict:
+    return {"--mode": {"choices": [default, *others], "default": default}}
+
+
 FOLDERS = {
     "--input": {"action": "append", "required": True, "help": "folder of tables; may be repeated"},
     "--output": {"help": "folder to write to (default: the last input)"},
@@ -119,14 +123,7 @@ def _check_responses(warehouse: Warehouse, options: Options) -> JobResult:
     return requests.check_responses(warehouse, _responses(warehouse, options), options.as_of)
 
 
-@command(
-    "extract",
-    AS_OF
-    | LANDED
-    | STRICT
-    | KAFKA
-    | {"--mode": {"choices": ["messages", "table"], "default": "messages"}},
-)
+@command("extract", AS_OF | LANDED | STRICT | KAFKA | _modes("messages", "table"))
 def _extract(warehouse: Warehouse, options: Options) -> JobResult:
     """send the watched channels' records to the channel topic or table"""
     responses = _responses(warehouse, options)
@@ -182,10 +179,7 @@ def _backfill(warehouse: Warehouse, options: Options) -> JobResult:
     return backfill.backfill_metadata(warehouse, responses, options.as_of, options.limit)
 
 
-@command(
-    "seed",
-    AS_OF | CSV | STRICT | {"--mode": {"choices": ["upsert", "copy", "check"], "default": "upsert"}},
-)
+@command("seed", AS_OF | CSV | STRICT | _modes("upsert", "copy", "check"))
 def _seed(warehouse: Warehouse, options: Options) -> JobResult:
     """merge, bulk-insert or only check the channels in a CSV file"""
     records = _records(warehouse, options, by_header=options.mode != "copy")
@@ -213,7 +207,7 @@ def _rotate(warehouse: Warehouse, options: Options) -> JobResult:
     )
 
 
-@command("delete", AS_OF | {"--ids": {"required": True, "help": "text file, one channel id a line"}})
+@command("delete", AS_OF | {"--ids": {"required": True, "help": "text file of channel ids"}})
 def _delete(warehouse: Warehouse, options: Options) -> JobResult:
     """delete channels with their videos and snapshots"""
     channel_ids = warehouse.spark.read.text(options.ids).toDF("channel_id")
@@ -287,8 +281,8 @@ def _cluster_shapes(warehouse: Warehouse, options: Options) -> JobResult:
     "metrics",
     KAFKA
     | TRIGGER
+    | _modes("streaming", "batch")
     | {
-        "--mode": {"choices": ["streaming", "batch"], "default": "streaming"},
         "--from-table": {"help": f"batch: read this table at ${DATABASE_URL_VARIABLE}"},
         "--to-table": {"help": f"batch: replace this table at ${DATABASE_URL_VARIABLE}"},
     },
@@ -310,7 +304,11 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
 @command(
     "query",
     {
-        "name": {"choices": QUERIES, "metavar": "NAME", "help": ", ".join(QUERIES)},
+        "name": {
+            "choices": QUERIES,
+            "metavar": "NAME",
+            "help": "\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items()),
+        },
         "settings": {"nargs": "*", "metavar": "PARAMETER=VALUE", "help": "such as country=DE"},
     },
 )
@@ -334,7 +332,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="viewtrail", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (function, accepted) in COMMANDS.items():
-        subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subparser = commands.add_parser(
+            name, help=function.__doc__, formatter_class=argparse.RawTextHelpFormatter
+        )
         subparser.set_defaults(function=function)
         for flag, settings in accepted.items():
             subparser.add_argument(flag, **settings)

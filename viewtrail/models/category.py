@@ -1,4 +1,4 @@
-"""A video's category, suggested by naive Bayes from the words of its title, description and tags."""
+"""A video's category, suggested by naive Bayes from its title, description and tags."""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes

@@ -33,9 +33,11 @@ def upload_hour_effects(
     hour_effect = F.get(F.lit(_solve_hours(cells, penalty)), F.col("hour"))
 
     unexplained = F.sum(F.col("excess") - F.col("videos") * hour_effect)
-    channels = cells.groupBy(F.lit("channel").alias("factor"), F.col("channel_id").alias("level")).agg(
-        F.sum("videos").alias("videos"),
-        F.exp(unexplained / (F.sum("videos") + penalty)).alias("multiplier"),
+    channel_effect = unexplained / (F.sum("videos") + penalty)
+    channels = (
+        cells.groupBy("channel_id")
+        .agg(F.sum("videos").alias("videos"), F.exp(channel_effect).alias("multiplier"))
+        .selectExpr("'channel' AS factor", "channel_id AS level", "videos", "multiplier")
     )
     hours = (
         cells.groupBy("hour")

@@ -48,5 +48,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other neighbour."""
     ends = edges.selectExpr("stack(2, low, false, high, true) AS (node, has_lesser)")
-    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("has_lesser").alias("leaf"))
-    return nodes.where("leaf AND degree > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("count(*) > 1 AND any(has_lesser) AS is_unsettled"))
+    return nodes.where("is_unsettled").isEmpty()

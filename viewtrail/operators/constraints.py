@@ -12,7 +12,7 @@ COUNTER_MAXIMUM = {"int": 2**31 - 1, "bigint": 2**63 - 1}
 
 
 def violations(rows: DataFrame, table: Table, row_key: str) -> DataFrame:
-    """One row of `row_key`, `column_name` and `rule` for each limit of `table` that a row breaks."""
+    """`row_key`, `column_name` and `rule` for each limit of `table` that a row breaks."""
     found = [
         F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
         for column, rule, broken in _checks(table, rows.columns)

@@ -41,7 +41,8 @@ def best_matches(
     room = max(BUCKET_SIZE, count)
     found = []
     for depth in range(1, MAX_BUCKET_WORDS + 1):
-        asking, offered = (_into_finer_buckets(side, depth, threshold) for side in (asking, offered))
+        asking = _into_finer_buckets(asking, depth, threshold)
+        offered = _into_finer_buckets(offered, depth, threshold)
         offered = top_per_group(offered, ["bucket", "size", "tail"], ["id"], count)
         if depth == MAX_BUCKET_WORDS:
             found.append(_similar_pairs(asking, offered, depth, threshold))
@@ -53,7 +54,8 @@ def best_matches(
         if crowded.isEmpty():
             break
         asking, offered = (side.join(crowded, "bucket", "left_semi") for side in (asking, offered))
-    pairs = union_all(found).groupBy("probe", "candidate").agg(F.max("at_least").alias("similarity"))
+    similarity = F.max("at_least").alias("similarity")
+    pairs = union_all(found).groupBy("probe", "candidate").agg(similarity)
     return top_per_group(pairs, ["probe"], [F.desc("similarity"), "candidate"], count)
 
 

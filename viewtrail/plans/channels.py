@@ -12,7 +12,9 @@ from viewtrail.tables import CHANNELS, MESSAGES, VIDEOS
 from viewtrail.views import register_enriched_view
 
 
-def channel_stats_enriched(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def channel_stats_enriched(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Every channel with metrics, tier, age and dominant category; also a SQL view of this name."""
     return register_enriched_view(Warehouse(spark, data_dir), as_of)
 
@@ -82,7 +84,9 @@ def approx_channel_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.tier_percentiles(*read(spark, data_dir, CHANNELS))
 
 
-def channel_upload_cadence(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def channel_upload_cadence(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """How often and how regularly each channel uploads."""
     return channels.upload_cadence(*read(spark, data_dir, CHANNELS, VIDEOS), as_of)
 

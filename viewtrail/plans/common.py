@@ -9,7 +9,7 @@ from viewtrail.sources.warehouse import Warehouse
 from viewtrail.tables import Table
 
 # The moment that queries stand at, and the one that parts training from test videos, unless the
-# caller gives others. They are fixed so that a query over the same tables always agrees with itself.
+# caller gives others. They are fixed so that the same tables always give the same result.
 AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
 SPLIT_AT = datetime(2023, 12, 10, tzinfo=UTC)
 

@@ -30,7 +30,9 @@ from viewtrail.tables import (
 def parse_channel_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole channel topic in typed columns; a malformed message is a row of nulls."""
     decoded = messages.decode(*read(spark, data_dir, MESSAGES))
-    return decoded.selectExpr("message_id", "arrived_at AS kafka_timestamp", *CHANNEL_RECORD_COLUMNS)
+    return decoded.selectExpr(
+        "message_id", "arrived_at AS kafka_timestamp", *CHANNEL_RECORD_COLUMNS
+    )
 
 
 def last_record_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,9 @@ def last_record_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_channel_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored channel as the key and JSON text of a message, to fill a new topic with."""
     encoded = messages.encode(*read(spark, data_dir, CHANNELS))
-    return encoded.select(F.col("message_key").cast("string"), F.col("message_value").cast("string"))
+    return encoded.select(
+        F.col("message_key").cast("string"), F.col("message_value").cast("string")
+    )
 
 
 def apply_defaults(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -42,7 +42,9 @@ def extract_channels_to_table(
     return extraction.extract_to_table(*_landed(spark, data_dir), as_of).rows
 
 
-def upsert_channel_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def upsert_channel_refresh(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The channel table after ingestion has merged its channel lookups."""
     return ingestion.refresh_channels(*_landed(spark, data_dir), as_of).rows
 

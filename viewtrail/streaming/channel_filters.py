@@ -121,7 +121,7 @@ def start_tier_changes(
 
     def write_batch(run: Run, batch: DataFrame) -> None:
         accepted = _advancing(run, CHANNEL_TIERS, batch, F.col("tier")).where("is_new")
-        moves = accepted.withColumns({"old_tier": F.col("previous.tier"), "new_tier": F.col("tier")})
+        moves = accepted.selectExpr("*", "previous.tier AS old_tier", "tier AS new_tier")
         run.append(TIER_CHANGES, moves.where("old_tier != new_tier"))
         _remember(run, CHANNEL_TIERS, accepted)
 

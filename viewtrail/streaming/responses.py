@@ -88,7 +88,8 @@ def start_poll_snapshots(
         videos = run.read(VIDEOS).select("video_id", "channel_id", "published_at")
         rejected = items.where(has_negative_counter()).distinct()
         if not rejected.isEmpty():
-            quarantine(run, rejected.withColumn("problem", F.lit("negative_counter")), POLL_SNAPSHOTS)
+            problem = F.lit("negative_counter")
+            quarantine(run, rejected.withColumn("problem", problem), POLL_SNAPSHOTS)
         fresh = (
             last_per_key(items.where(~has_negative_counter()), key, ["landing"])
             .join(videos, "video_id")
