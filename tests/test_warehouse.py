@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -5,7 +6,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.rows import NOW, at, channel, frame, snapshot, values
-from viewtrail.sources import warehouse as storage
 from viewtrail.sources.warehouse import Warehouse
 from viewtrail.tables import CHANNELS, SNAPSHOTS, VIDEOS
 
@@ -50,14 +50,12 @@ def test_an_output_folder_builds_on_an_untouched_input(spark, warehouse_of, tmp_
     assert values(given.read(CHANNELS), "channel_id") == ["a"]
 
 
-def test_the_last_upsert_wins_before_and_after_they_are_folded(spark, warehouse_of, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PENDING_UPSERTS", 2)
+def test_the_last_upsert_wins_before_and_after_they_are_folded(spark, warehouse_of):
+    table = replace(CHANNELS, max_pending_upserts=2)
     warehouse = warehouse_of({CHANNELS: [channel("a"), channel("b")]})
     expected = {"a": 100, "b": 100}
     for step, ids in enumerate(["ac", "cd", "a", "d"]):
-        warehouse.run("job", at(hours=-step)).upsert(
-            CHANNELS, channels(spark, *ids, total_views=step)
-        )
+        warehouse.run("job", at(hours=-step)).upsert(table, channels(spark, *ids, total_views=step))
         expected |= dict.fromkeys(ids, step)
         stored = values(warehouse.read(CHANNELS), "channel_id", "total_views")
         assert stored == sorted(expected.items())

@@ -1,12 +1,12 @@
 """How the tracker itself is doing: API traffic, quota, punctuality and coverage."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.analytics.growth import consecutive_readings
-from viewtrail.functions.cadence import RUN_PERIOD, THREE_STEP, Cadence
+from viewtrail.functions.cadence import RUN_PERIOD, RUNS_PER_DAY, THREE_STEP, Cadence
 from viewtrail.functions.numbers import ceil_div, floor_div
 from viewtrail.functions.text import empty_if_null
 from viewtrail.functions.times import (
@@ -25,8 +25,6 @@ QUOTA_RESET_ZONE = "America/Los_Angeles"
 # The reasons with which the API refuses a key that has run out of quota.
 QUOTA_REASONS = ("quotaExceeded", "dailyLimitExceeded", "rateLimitExceeded")
 
-RUNS_PER_DAY = timedelta(days=1) // RUN_PERIOD
-
 # 2^14 registers give a distinct count a standard error of 0.8%.
 SKETCH_BITS = 14
 

@@ -12,6 +12,7 @@ from viewtrail.analytics.snapshots import (
     readings,
     videos_with_snapshot_counts,
 )
+from viewtrail.functions.cadence import RUNS_PER_DAY
 from viewtrail.functions.times import utc_date
 from viewtrail.jobs.common import JobResult, run_for_input
 from viewtrail.session import materialize
@@ -21,7 +22,7 @@ from viewtrail.tables import CHANNELS, SNAPSHOTS, VIDEO_COUNTERS, VIDEOS, Table,
 
 def daily_summary_table(name: str) -> Table:
     key = ("scrape_date", "video_id")
-    return Table(name, key=key, fields=DAILY_SUMMARY_FIELDS, sorted_by=key)
+    return Table(name, key, DAILY_SUMMARY_FIELDS, sorted_by=key, max_pending_upserts=RUNS_PER_DAY)
 
 
 DAILY_ROLLUP = daily_summary_table("video_daily_rollup")

@@ -180,8 +180,8 @@ def _choose_cuts(places: DataFrame) -> list[Row]:
     wanted = min(partitions * SLICES_PER_PARTITION * SAMPLED_ROWS_PER_SLICE, MAX_SAMPLED_ROWS // 2)
     sampled = (
         places.sample(wanted / max(places.count(), wanted), seed=0)
-        .orderBy("place")
         .limit(MAX_SAMPLED_ROWS)
+        .orderBy("place")
         .select("place.group", F.to_json("place").alias("place"))
         .collect()
     )

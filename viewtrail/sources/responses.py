@@ -93,10 +93,11 @@ def landed_items(good: DataFrame, item_schema: str) -> DataFrame:
     saves shuffling the bodies.
     """
     position = (F.col("position") + 1).alias("position")
-    return good.select(
-        "*", F.posexplode(body_items(item_schema)).alias("position", "item")
-    ).drop("body").withColumns(
-        {"position": position, "landing": F.struct("fetched_at", "request_id", position)}
+    landing = F.struct("fetched_at", "request_id", position)
+    return (
+        good.select("*", F.posexplode(body_items(item_schema)).alias("position", "item"))
+        .withColumns({"position": position, "landing": landing})
+        .drop("body")
     )
 
 

@@ -26,7 +26,6 @@ from viewtrail.tables import Table
 log = logging.getLogger(__name__)
 
 DATE_COLUMN = "scrape_date"
-MAX_PENDING_UPSERTS = 288
 
 INITIAL, REPLACE, APPEND, UPSERT = "initial", "replace", "append", "upsert"
 
@@ -75,7 +74,11 @@ class Warehouse:
         return Run(self, uuid.uuid4().hex).replace(table, rows)
 
     def read_stream(self, table: Table, max_files: int | None = None) -> DataFrame:
-        """The table's initial and appended rows as a stream, taking `max_files` per trigger."""
+        """The table's initial and appended rows as a stream, taking `max_files` per trigger.
+
+        Spark's file source does not wait for `_SUCCESS`. If a writer stops in the moment in which
+        it moves its files into place, the stream sees those rows again when the write is repeated.
+        """
         places = f"{{{table.name}.parquet,{table.name}/write=*-{APPEND}-*}}"
         paths = (f"{folder}/{places}" for folder in self.folders)
         streams = (stream_files(self.spark, table, path, max_files) for path in paths)
@@ -184,14 +187,13 @@ class Run:
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Let `rows` take the place of all stored rows that share a key with them.
 
-        Usually only these rows are written, and readers lay them over the rest. After
-        `MAX_PENDING_UPSERTS` such writes the table is written whole, so that reading stays cheap.
-        Returns what was written, as read back.
+        Usually only these rows are written, and readers lay them over the rest. Now and then the
+        table is written whole, so that reading stays cheap. Returns what was written, as read back.
         """
         live = _live(self.warehouse.writes(table))
         if not live:
             return self.replace(table, rows)
-        if sum(write.mode == UPSERT for write in live) >= MAX_PENDING_UPSERTS:
+        if sum(write.mode == UPSERT for write in live) >= table.max_pending_upserts:
             return self.replace(table, _overlay(self.read(table), _conform(rows, table), table))
         return self._write(table, rows, UPSERT)
 

@@ -9,6 +9,5 @@ from viewtrail.functions.text import non_empty, strip
 def watch_entries(watch_lists: DataFrame) -> DataFrame:
     """One row per stripped, non-empty entry, repeats kept, with its `position` in the list."""
     entries = non_empty(F.transform(F.split("channel_ids", ","), strip))
-    return watch_lists.select(
-        "list_id", F.posexplode(entries).alias("position", "channel_id")
-    ).withColumn("position", F.col("position") + 1)
+    listed = watch_lists.select("list_id", F.posexplode(entries).alias("position", "channel_id"))
+    return listed.withColumn("position", F.col("position") + 1)

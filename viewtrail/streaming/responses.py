@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from viewtrail.functions.cadence import RUNS_PER_DAY
 from viewtrail.functions.times import hours_between, micros, micros_between
 from viewtrail.jobs.common import quarantine
 from viewtrail.jobs.polling import has_negative_counter
@@ -38,6 +39,7 @@ POLL_SNAPSHOTS = Table(
         landing="struct<fetched_at timestamp, request_id string, position int>",
     ),
     sorted_by=("scraped_at", "video_id"),
+    max_pending_upserts=RUNS_PER_DAY,
 )
 
 REQUEST_LOG = Table(
@@ -65,6 +67,7 @@ REQUEST_RECOVERY = Table(
         retry_request_id="string",
         recovered_at="timestamp",
     ),
+    max_pending_upserts=RUNS_PER_DAY,
 )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtrail.analytics.growth import top_gainers
 from viewtrail.analytics.snapshots import daily_summary
+from viewtrail.functions.cadence import RUNS_PER_DAY
 from viewtrail.functions.times import hours_between, micros, micros_between
 from viewtrail.jobs.maintenance import add_to_daily_summary, daily_summary_table, on_dates_of
 from viewtrail.sources.warehouse import Run, Warehouse
@@ -35,6 +36,7 @@ VIEW_MILESTONES = Table(
     fields=fields(
         video_id="string", milestone="bigint", reached_at="timestamp", hours_to_reach="double"
     ),
+    max_pending_upserts=RUNS_PER_DAY,
 )
 
 # Keyed by the video alone, because a late row can join two of its sessions into one.

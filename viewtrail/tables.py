@@ -22,13 +22,19 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With `dated_by`, its files lie in one folder per UTC date of that column."""
+    """A stored table.
+
+    With `dated_by`, its files lie in one folder per UTC date of that column. After
+    `max_pending_upserts` upserts it is written whole again: early if upserts keep hitting the same
+    rows, and late if they mostly add to a long history.
+    """
 
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
     dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
+    max_pending_upserts: int = 24
 
     @property
     def columns(self) -> list[str]:
