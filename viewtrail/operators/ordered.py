@@ -193,13 +193,16 @@ def _choose_cuts(places: DataFrame) -> list[Row]:
 def _with_slice(rows: DataFrame, place: Column, cuts: list[str]) -> DataFrame:
     """Add `_slice`: how many of the ordered `cuts` lie at or before `place`; 0 where that is null.
 
-    This is a binary search with one projection per bit, which keeps it in generated code.
+    This is a binary search with one projection per bit, which keeps it in generated code. Each
+    bit's midpoints come from a subquery, so that they are parsed once and stay out of the plan.
     """
     rows = rows.withColumns({"_place": place, "_slice": F.lit(0)})
     cut_list = ArrayType(rows.schema["_place"].dataType)
+    one_row = rows.sparkSession.sql("VALUES (0)")
     for power in reversed(range(len(cuts).bit_length())):
         stride = 2**power
-        midpoints = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), cut_list)
+        listed = F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]")
+        midpoints = one_row.select(F.from_json(listed, cut_list).alias("cuts")).scalar()
         is_past = F.col("_place") >= F.get(midpoints, F.col("_slice"))
         rows = rows.withColumn("_slice", F.col("_slice") * 2 + is_past.eqNullSafe(True).cast("int"))
     return rows.drop("_place")
