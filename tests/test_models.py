@@ -133,6 +133,10 @@ def test_titles_forecast_better_than_the_median_curve(spark, sample_dir):
     assert error <= 0.95 * log_error(held_out.views_x, held_out.day.map(medians))
     assert result.report["mean_log_error"] == pytest.approx(error, rel=1e-3)
 
+    again = forecasting.forecast_with_saved_model(warehouse, requests).rows
+    planned = result.rows.where("kind = 'planned'")
+    assert values(again, "request_id", "day", "views") == values(planned, "item_id", "day", "views")
+
 
 def test_day_30_is_predicted_better_than_by_no_growth(spark, sample_dir):
     rows = forecasts.predict_day30_views(spark, sample_dir).toPandas().set_index("video_id")

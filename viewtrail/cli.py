@@ -9,7 +9,7 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -246,11 +246,21 @@ def _export(warehouse: Warehouse, options: Options) -> JobResult:
     return exports.export_trajectory_report(warehouse, options.zone)
 
 
-@command("forecast", REQUESTS | {"--curve": {"help": "your own 30-day curve in Parquet"}})
+@command(
+    "forecast",
+    REQUESTS
+    | {
+        "--curve": {"help": "your own 30-day curve in Parquet (default: the baseline curve)"},
+        "--learned": _switch("use the model that `train titles` saved, and no curve"),
+    },
+)
 def _forecast(warehouse: Warehouse, options: Options) -> JobResult:
-    """give every planned upload a 30-day forecast from the baseline curve"""
+    """give every planned upload a 30-day forecast"""
+    planned = _planned(warehouse, options)
+    if options.learned:
+        return forecasting.forecast_with_saved_model(warehouse, planned)
     curve = warehouse.spark.read.parquet(options.curve) if options.curve else None
-    return forecasting.forecast_views(warehouse, _planned(warehouse, options), curve)
+    return forecasting.forecast_views(warehouse, planned, curve)
 
 
 @command(
@@ -318,13 +328,15 @@ def _query(warehouse: Warehouse, options: Options) -> None:
         raise ValueError("a query reads one folder")
     query = QUERIES[options.name]
     settings = dict(_setting(query, text) for text in options.settings)
+    if "as_of" in inspect.signature(query).parameters:
+        settings.setdefault("as_of", datetime.now(UTC))
     _deliver(query(warehouse.spark, options.input[0], **settings), options)
 
 
 @command("sql", {"statement": {}, "--as-of": _moment("ages count up to this", required=False)})
 def _sql(warehouse: Warehouse, options: Options) -> None:
     """show the result of SQL over the tables, or save it as Parquet at --output"""
-    register_views(warehouse, options.as_of or datetime.now().astimezone())
+    register_views(warehouse, options.as_of or datetime.now(UTC))
     _deliver(warehouse.spark.sql(options.statement), options)
 
 

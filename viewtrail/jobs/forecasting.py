@@ -29,6 +29,20 @@ VIEW_FORECASTS = Table(
     key=("request_id", "day"),
     fields=fields(request_id="string", day="int", views="bigint"),
 )
+DAY30_PREDICTIONS = Table(
+    "day30_predictions",
+    key=("video_id",),
+    fields=fields(
+        video_id="string", views_2d="bigint", views_30d="bigint", predicted_views="bigint"
+    ),
+)
+CATEGORY_SUGGESTIONS = Table(
+    "category_suggestions",
+    key=("video_id",),
+    fields=fields(
+        video_id="string", kind="string", category_id="string", predicted_category="string"
+    ),
+)
 TRAJECTORY_SHAPES = Table(
     "trajectory_shapes",
     key=("cluster",),
@@ -59,10 +73,18 @@ def forecast_views(
     return JobResult(written, {"table": VIEW_FORECASTS.name})
 
 
+def forecast_with_saved_model(warehouse: Warehouse, requests: DataFrame) -> JobResult:
+    """Write 30 days of views for every request, from the title model that was trained last."""
+    planned = requests.withColumnRenamed("scheduled_upload_time", "published_at")
+    scored = title_forecast.with_excess(planned, load_model(warehouse, TITLE_MODEL))
+    forecasts = title_forecast.curves(scored, warehouse.read(TITLE_MODEL).first().curve)
+    return JobResult(warehouse.replace(VIEW_FORECASTS, forecasts), {"table": VIEW_FORECASTS.name})
+
+
 def forecast_from_titles(
     warehouse: Warehouse, requests: DataFrame, split_at: datetime
 ) -> JobResult:
-    """Forecast 30 days for every request (`kind` 'planned') and later titled video ('test')."""
+    """Train the title model; forecast each request (`kind` 'planned') and later video ('test')."""
     videos = warehouse.read(VIDEOS).where(F.col("title").isNotNull())
     videos = videos.withColumn("is_earlier", published_before(split_at))
     trajectories = materialize(
@@ -99,7 +121,8 @@ def predict_day30_views(warehouse: Warehouse, split_at: datetime) -> JobResult:
     signals = materialize(day30.early_signals(warehouse.read(VIDEOS), warehouse.read(SNAPSHOTS)))
     is_earlier = published_before(split_at)
     save_model(warehouse, DAY30_MODEL, day30.train(signals.where(is_earlier)))
-    rows = day30.predict(signals.where(~is_earlier), load_model(warehouse, DAY30_MODEL))
+    model = load_model(warehouse, DAY30_MODEL)
+    rows = warehouse.replace(DAY30_PREDICTIONS, day30.predict(signals.where(~is_earlier), model))
 
     actual = log_count(F.col("views_30d"))
     errors = rows.where(F.col("views_30d").isNotNull()).agg(
@@ -118,12 +141,10 @@ def suggest_categories(warehouse: Warehouse, split_at: datetime) -> JobResult:
     save_model(warehouse, CATEGORY_MODEL, category.train(examples))
     model = load_model(warehouse, CATEGORY_MODEL)
 
-    kind = F.when(has_category, "test").otherwise("missing").alias("kind")
-    rows = materialize(
-        category.predict(videos.where(~is_example), model).select(
-            "video_id", kind, "category_id", "predicted_category"
-        )
-    )
+    kind = F.when(has_category, "test").otherwise("missing")
+    others = videos.where(~is_example).withColumn("kind", kind)
+    rows = warehouse.replace(CATEGORY_SUGGESTIONS, category.predict(others, model))
+
     commonest = top(examples.groupBy("category_id").count(), [F.desc("count"), "category_id"], 1)
     guesses = {
         "accuracy": F.col("predicted_category"),

@@ -46,6 +46,7 @@ def distances(clustered: DataFrame, means: DataFrame) -> DataFrame:
     """Each video's Euclidean `distance` from the mean shape of its cluster."""
     squares = F.zip_with("shape", "mean_shape", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return clustered.join(means, "cluster").select(
+    # `means` has one row per cluster.
+    return clustered.join(F.broadcast(means), "cluster").select(
         "video_id", "cluster", distance.alias("distance")
     )

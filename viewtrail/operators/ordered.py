@@ -148,14 +148,15 @@ class _Slices:
         and `_overall`: the merged summaries of the group's earlier slices and of all its slices.
         Both are null in a group that was not cut.
         """
-        slices = Window.partitionBy(*self.keys).orderBy("_slice")
+        slices = Window.partitionBy("_group", *self.keys).orderBy("_slice")
         start, end = Window.unboundedPreceding, Window.unboundedFollowing
         slice_key = F.struct(*self.keys, "_slice")
         # One row per slice of a large group, so fewer than MAX_SAMPLED_ROWS at any data size.
+        # `_group` spares an ordering without keys Spark's warning about unpartitioned windows.
         carried = (
             self.rows.where(self.is_large)
             .groupBy(*self.keys, "_slice")
-            .agg(summary.alias("_summary"))
+            .agg(summary.alias("_summary"), F.max(self.place["group"]).alias("_group"))
             .select(
                 slice_key.alias("_key"),
                 merge("_summary").over(slices.rowsBetween(start, -1)).alias("_before"),

@@ -1,12 +1,14 @@
 -- Each video steps through its answers in order; `applies` tells whether it was due for one.
-WITH RECURSIVE answers AS (
+WITH RECURSIVE answers AS MATERIALIZED (
     SELECT video_id, run_at, outcome, run_at + to_microseconds(wait) AS due_again, interval_hours,
-        (video_id, run_at) IN (SELECT (video_id, scraped_at) FROM view_timeseries) AS is_stored,
+        stored.id IS NOT NULL AS is_stored,
         row_number() OVER (PARTITION BY video_id ORDER BY run_at) AS step
     FROM @parts/poll_answers
     JOIN videos USING (video_id)
     JOIN @parts/cadence_steps
         ON epoch_us(run_at) - epoch_us(published_at) BETWEEN youngest AND oldest
+    LEFT JOIN (SELECT id, video_id, scraped_at AS run_at FROM @parts/readings) AS stored
+        USING (video_id, run_at)
     WHERE outcome <> 'rejected'
 ), states AS (
     SELECT video_id, status, last_polled_at, next_poll_at, current_interval_hours,
