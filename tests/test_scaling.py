@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.rows import NOW
 from viewtrail.analytics.snapshots import day_views
 from viewtrail.jobs.polling import due_videos
-from viewtrail.operators.joins import join_summary
+from viewtrail.operators import joins
 from viewtrail.operators.ordered import with_position
 from viewtrail.plans import channels, history, videos
 from viewtrail.plans.catalog import QUERIES
@@ -61,11 +61,19 @@ def test_a_join_to_videos_splits_a_hot_video(spark, skewed, plan):
 
 
 def test_a_join_to_an_aggregate_splits_a_hot_video(skewed, plan):
-    rows = join_summary(skewed, skewed.groupBy("video_id").count(), "video_id")
+    rows = joins.join_summary(skewed, skewed.groupBy("video_id").count(), "video_id")
     rows.collect()
     assert "skew=true" in plan(rows)
 
 
+@pytest.mark.parametrize("room, join", [(100_000, "BroadcastHashJoin"), (10_000, "skew=true")])
+def test_keys_are_broadcast_only_if_they_fit(skewed, plan, monkeypatch, room, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", room)
+    rows = skewed.join(joins.key_set(skewed, "video_id"), "video_id", "left_semi")
+    assert len(rows.collect()) == 90_000
+    assert join in plan(rows)
+
+
 def test_filters_reach_the_files(spark, awkward_dir, plan):
     assert "EqualTo(video_id,v1)" in plan(history.video_timeseries(spark, awkward_dir, "v1"))
     due = plan(due_videos(*read(spark, awkward_dir, VIDEOS), NOW))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.text import non_empty
 from viewtrail.operators.grouping import last_per_key
-from viewtrail.operators.joins import join_summary
+from viewtrail.operators.joins import key_set
 from viewtrail.operators.ordered import with_earlier_max, with_position, with_previous
 from viewtrail.session import materialize
 
@@ -65,8 +65,7 @@ def reconcile_with_snapshots(trends: DataFrame, snapshots: DataFrame) -> DataFra
     captures = trends.selectExpr(
         "video_id", "captured_at AS moment", "true AS is_capture", "id", "view_count"
     )
-    captured = trends.select("video_id").distinct()
-    polls = join_summary(snapshots, captured, "video_id", "left_semi").selectExpr(
+    polls = snapshots.join(key_set(trends, "video_id"), "video_id", "left_semi").selectExpr(
         "video_id", "scraped_at AS moment", "false AS is_capture", "id", "view_count"
     )
     snapshot = F.when(~F.col("is_capture"), F.struct("moment", "id", "view_count"))

@@ -15,6 +15,7 @@ from viewtrail.analytics.snapshots import (
 from viewtrail.functions.cadence import RUNS_PER_DAY
 from viewtrail.functions.times import utc_date
 from viewtrail.jobs.common import JobResult, run_for_input
+from viewtrail.operators.joins import key_set
 from viewtrail.session import materialize
 from viewtrail.sources.warehouse import Run, Warehouse
 from viewtrail.tables import CHANNELS, SNAPSHOTS, VIDEO_COUNTERS, VIDEOS, Table, fields
@@ -35,19 +36,18 @@ def delete_channels(warehouse: Warehouse, channel_ids: DataFrame, as_of: datetim
     Children are written before their parents, so a stop in between leaves no new orphans.
     Returns what went with each deleted channel.
     """
-    unwanted = materialize(channel_ids.select("channel_id").distinct())
+    unwanted = key_set(channel_ids, "channel_id")
     run = run_for_input(warehouse, "delete_channels", unwanted, as_of)
     channels, videos, snapshots = run.read(CHANNELS), run.read(VIDEOS), run.read(SNAPSHOTS)
-    gone_channels = unwanted.join(channels, "channel_id", "left_semi")
-    gone_videos = videos.select("video_id", "channel_id").join(
-        gone_channels, "channel_id", "left_semi"
-    )
-    run.replace(SNAPSHOTS, snapshots.join(gone_videos, "video_id", "left_anti"))
-    run.replace(VIDEOS, videos.join(gone_channels, "channel_id", "left_anti"))
-    run.replace(CHANNELS, channels.join(gone_channels, "channel_id", "left_anti"))
+    gone_channels = channels.select("channel_id").join(unwanted, "channel_id", "left_semi")
+    gone_videos = videos.join(gone_channels, "channel_id", "left_semi")
+    video_ids = key_set(gone_videos, "video_id")
+    run.replace(SNAPSHOTS, snapshots.join(video_ids, "video_id", "left_anti"))
+    run.replace(VIDEOS, videos.join(video_ids, "video_id", "left_anti"))
+    run.replace(CHANNELS, channels.join(unwanted, "channel_id", "left_anti"))
 
     removed = (
-        videos_with_snapshot_counts(gone_videos, snapshots)
+        videos_with_snapshot_counts(gone_videos, snapshots.join(video_ids, "video_id", "left_semi"))
         .groupBy("channel_id")
         .agg(F.count("*").alias("videos_removed"), F.sum("snapshots").alias("snapshots_removed"))
     )

@@ -1,8 +1,26 @@
-"""Joins whose left side may have a hot key."""
+"""Help for joins whose left side is very large or has a hot key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewtrail.session import materialize
+
+MAX_BROADCAST_BYTES = 128 * 2**20
+HASH_ENTRY_BYTES = 64
+
+
+def key_set(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct values of a text or binary column, to semi-join or anti-join a large table to.
+
+    Spark cannot tell beforehand that a micro-batch or a list of deletions has few keys, and would
+    start to shuffle the large table. So the keys are measured and, if small, marked for broadcast.
+    Otherwise the join is a shuffle, in which adaptive execution splits hot keys.
+    """
+    keys = materialize(rows.select(key).distinct())
+    (size,) = keys.agg(F.zeroifnull(F.sum(F.octet_length(key) + HASH_ENTRY_BYTES))).first()
+    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
 
 
 def join_summary(

@@ -46,7 +46,7 @@ def upsert(
 ) -> DataFrame:
     """`update` known keys and insert new ones. Known rows keep their `insert_only` columns.
 
-    Unlike one full outer join, this leaves the wide stored rows unshuffled when changes are few.
+    Unlike one full outer join, this lets Spark broadcast the changes when they are few.
     """
     new = changes.join(stored, list(table.key), "left_anti")
     known = update(stored, changes.drop(*insert_only), table.key)

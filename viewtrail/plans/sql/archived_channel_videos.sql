@@ -1,2 +1,3 @@
-SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY archived_at DESC, archive_id) AS position
+SELECT *,
+    row_number() OVER (PARTITION BY channel_id ORDER BY archived_at DESC, archive_id) AS position
 FROM videos_archive

@@ -5,5 +5,6 @@ SELECT video_id, channel_id, views_7d,
     coalesce(peers >= 3 AND lift >= 3, false) AS is_breakout
 FROM @parts/first_weeks
 WINDOW earlier AS (
-    PARTITION BY channel_id ORDER BY published_at, video_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING
+    PARTITION BY channel_id ORDER BY published_at, video_id
+        ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING
 )

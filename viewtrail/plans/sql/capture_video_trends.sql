@@ -8,5 +8,6 @@ WHERE published_at IS NOT NULL AND least(view_count, like_count, comment_count)
     AND length(video_id) <= 64 AND length(channel_title) <= 255 AND length(projection) <= 20
     AND greatest(length(category_id), length(dimension), length(definition), length(caption)) <= 10
     AND greatest(
-        length(live_broadcast_content), length(duration), length(upload_status), length(privacy_status)
+        length(live_broadcast_content), length(duration),
+        length(upload_status), length(privacy_status)
     ) <= 50

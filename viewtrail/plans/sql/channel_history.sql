@@ -1,6 +1,7 @@
 WITH versions AS (
     SELECT * FROM (
-        SELECT *, TIMESTAMPTZ '2024-01-31 00:00:00Z' AS valid_from, true AS is_live FROM channel_stats
+        SELECT *, TIMESTAMPTZ '2024-01-31 00:00:00Z' AS valid_from, true AS is_live
+            FROM channel_stats
         UNION ALL BY NAME
         SELECT *, archived_at AS valid_from, false AS is_live FROM channel_stats_archive
     )

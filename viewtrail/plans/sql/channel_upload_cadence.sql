@@ -1,7 +1,8 @@
 WITH uploads AS (
     SELECT channel_id, published_at,
         epoch_us(published_at)
-            - lag(epoch_us(published_at)) OVER (PARTITION BY channel_id ORDER BY published_at) AS gap,
+            - lag(epoch_us(published_at)) OVER (PARTITION BY channel_id ORDER BY published_at)
+                AS gap,
         date_trunc('week', published_at AT TIME ZONE 'UTC')::DATE AS week
     FROM videos
     WHERE published_at <= TIMESTAMPTZ '2024-01-31 00:00:00Z'

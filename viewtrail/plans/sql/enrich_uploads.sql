@@ -1,4 +1,5 @@
-SELECT video_id, stripped_id AS channel_id, coalesce(published_at, playlist_added_at) AS published_at,
+SELECT video_id, stripped_id AS channel_id,
+    coalesce(published_at, playlist_added_at) AS published_at,
     title, description, thumbnail_url, tags, category_id, duration
 FROM @flatten_uploads
 JOIN @parts/playlists USING (channel_id)

@@ -1,7 +1,9 @@
 SELECT id AS video_id, published_at,
     coalesce(CASE 'OBJECT'
-        WHEN json_type(item, '$.snippet.thumbnails.maxres') THEN item ->> '$.snippet.thumbnails.maxres.url'
-        WHEN json_type(item, '$.snippet.thumbnails.high') THEN item ->> '$.snippet.thumbnails.high.url'
+        WHEN json_type(item, '$.snippet.thumbnails.maxres')
+            THEN item ->> '$.snippet.thumbnails.maxres.url'
+        WHEN json_type(item, '$.snippet.thumbnails.high')
+            THEN item ->> '$.snippet.thumbnails.high.url'
         ELSE item ->> '$.snippet.thumbnails.default.url'
     END, '') AS thumbnail_url,
     view_count, like_count, comment_count,

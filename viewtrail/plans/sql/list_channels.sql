@@ -1,7 +1,8 @@
 -- DuckDB divides decimals as doubles, so the rounding is written out in whole numbers.
 SELECT channel_id, channel_title, channel_description, published_at, country,
     total_views, subscriber_count, video_count, processed_at, created_at,
-    CASE WHEN video_count > 0 THEN sign(views) * ((200 * abs(views) + uploads) // (2 * uploads)) / 1e2
+    CASE WHEN video_count > 0
+        THEN sign(views) * ((200 * abs(views) + uploads) // (2 * uploads)) / 1e2
         ELSE 0 END AS avg_views_per_video,
     CASE WHEN fans > 0 THEN sign(views) * ((20000 * abs(views) + fans) // (2 * fans)) / 1e4
         ELSE 0 END AS views_per_subscriber,

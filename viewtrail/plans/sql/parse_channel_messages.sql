@@ -10,7 +10,8 @@ WITH decoded AS (
         ) AS counters,
         list_transform(
             json_extract_string(record, ['$.published_at', '$.processed_at']),
-            lambda t: try_cast(regexp_extract(t, '^[\d-]{10}T[\d:.]+(Z|[+-][\d:]+)$') AS TIMESTAMPTZ)
+            lambda t:
+                try_cast(regexp_extract(t, '^[\d-]{10}T[\d:.]+(Z|[+-][\d:]+)$') AS TIMESTAMPTZ)
         ) AS times
     FROM decoded
 )

@@ -5,4 +5,5 @@ SELECT line_id,
         lambda field: CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
     ) AS fields
 FROM channel_csv_lines
-WHERE csv_text <> 'channel_id,channel_title,country,subscriber_count,total_views,uploads_playlist_id'
+WHERE csv_text
+    <> 'channel_id,channel_title,country,subscriber_count,total_views,uploads_playlist_id'

@@ -1,6 +1,7 @@
 WITH requests AS (
     SELECT *, http_status = 403
-        AND regexp_matches(body, 'quotaExceeded|dailyLimitExceeded|rateLimitExceeded', 'i') AS refused
+        AND regexp_matches(body, 'quotaExceeded|dailyLimitExceeded|rateLimitExceeded', 'i')
+            AS refused
     FROM @parts/requests
 )
 SELECT coalesce(key_label, '') AS key_label,

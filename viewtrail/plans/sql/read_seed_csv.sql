@@ -5,7 +5,8 @@ WITH stripped AS (
     FROM @parts/csv_records
 ), judged AS (
     SELECT line_id, f[1] AS channel_id, f[2] AS channel_title, nullif(f[3], '') AS country,
-        if(f[4] = '', 0, try_cast(regexp_extract(f[4], '^[+-]?\d+$') AS BIGINT)) AS subscriber_count,
+        if(f[4] = '', 0, try_cast(regexp_extract(f[4], '^[+-]?\d+$') AS BIGINT))
+            AS subscriber_count,
         if(f[5] = '', 0, try_cast(regexp_extract(f[5], '^[+-]?\d+$') AS BIGINT)) AS total_views,
         nullif(f[6], '') AS uploads_playlist_id,
         CASE WHEN len(f) <> 6 THEN 'field_count'

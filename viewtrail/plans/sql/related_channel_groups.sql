@@ -1,10 +1,12 @@
 WITH RECURSIVE rare AS (
     SELECT *
-    FROM (SELECT DISTINCT channel_id, tag FROM @parts/video_tags JOIN channel_stats USING (channel_id))
+    FROM (SELECT DISTINCT channel_id, tag FROM @parts/video_tags
+        JOIN channel_stats USING (channel_id))
     QUALIFY count(*) OVER (PARTITION BY tag) <= 10
 ), linked AS (
     SELECT one.channel_id, other.channel_id AS partner
-    FROM rare AS one JOIN rare AS other ON one.tag = other.tag AND one.channel_id <> other.channel_id
+    FROM rare AS one JOIN rare AS other
+        ON one.tag = other.tag AND one.channel_id <> other.channel_id
     GROUP BY ALL
     HAVING count(*) >= 2
 ), reached (channel_id, origin) AS (

@@ -3,7 +3,8 @@ WITH answers AS (
     FROM @parts/last_responses JOIN @parts/items USING (job, endpoint, request_id)
     WHERE job = 'trends'
 ), playlists AS (
-    SELECT asked_id AS channel_id, item ->> '$.contentDetails.relatedPlaylists.uploads' AS playlist_id
+    SELECT asked_id AS channel_id,
+        item ->> '$.contentDetails.relatedPlaylists.uploads' AS playlist_id
     FROM answers
     WHERE endpoint = 'channels' AND position = 1
 ), pages AS (

@@ -4,7 +4,8 @@ SELECT * FROM (
     WITH videos AS (SELECT * FROM ingested),
     counts AS (
         SELECT video_id, count(*) AS snapshots
-        FROM (SELECT video_id FROM view_timeseries UNION ALL SELECT video_id FROM @append_timeseries)
+        FROM (SELECT video_id FROM view_timeseries
+            UNION ALL SELECT video_id FROM @append_timeseries)
         GROUP BY video_id
     )
     SELECT channel_id, subscriber_count, count(video_id) AS tracked_videos,

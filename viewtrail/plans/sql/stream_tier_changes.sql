@@ -6,6 +6,7 @@ WITH accepted AS (
     )) IS NOT TRUE
 )
 SELECT channel_id, processed_at, subscriber_count,
-    lag(size_tier) OVER (PARTITION BY channel_id ORDER BY arrival) AS old_tier, size_tier AS new_tier
+    lag(size_tier) OVER (PARTITION BY channel_id ORDER BY arrival) AS old_tier,
+    size_tier AS new_tier
 FROM accepted
 QUALIFY old_tier <> new_tier

@@ -3,7 +3,8 @@ SELECT scrape_date,
     video_id, views, view_gain
 FROM (
     SELECT (scraped_at AT TIME ZONE 'UTC')::DATE AS scrape_date, video_id,
-        arg_max(view_count, scraped_at) AS views, views - arg_min(view_count, scraped_at) AS view_gain
+        arg_max(view_count, scraped_at) AS views,
+        views - arg_min(view_count, scraped_at) AS view_gain
     FROM @parts/readings
     GROUP BY scrape_date, video_id
 )

@@ -3,7 +3,8 @@ WITH gains AS (
         arg_max(view_count, scraped_at) FILTER (scraped_at > TIMESTAMPTZ '2024-01-30 00:00:00Z')
             AS views,
         views - coalesce(
-            arg_max(view_count, scraped_at) FILTER (scraped_at <= TIMESTAMPTZ '2024-01-30 00:00:00Z'),
+            arg_max(view_count, scraped_at)
+                FILTER (scraped_at <= TIMESTAMPTZ '2024-01-30 00:00:00Z'),
             CASE WHEN published_at > TIMESTAMPTZ '2024-01-30 00:00:00Z' THEN 0 END
         ) AS view_gain
     FROM videos JOIN @parts/readings USING (video_id)

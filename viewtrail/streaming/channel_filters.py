@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewtrail.functions.engagement import size_tier
 from viewtrail.functions.times import micros, micros_between
 from viewtrail.operators.grouping import last_per_key
+from viewtrail.operators.joins import key_set
 from viewtrail.operators.ordered import latest_first, with_earlier_max
 from viewtrail.operators.spacing import spaced_out
 from viewtrail.session import materialize
@@ -140,7 +141,7 @@ def _advancing(run: Run, memory: Table, batch: DataFrame, *carried: Column) -> D
     The row that `memory` holds for a channel comes first, with `is_new` false. `previous` has the
     `processed_at` and the `carried` columns of the advancing message before.
     """
-    channels = batch.select("channel_id").distinct()
+    channels = key_set(batch, "channel_id")
     remembered = run.read(memory, missing_ok=True).join(channels, "channel_id", "left_semi")
     arrivals = batch.withColumn("is_new", F.lit(True)).unionByName(
         remembered.withColumn("is_new", F.lit(False)), allowMissingColumns=True
@@ -149,7 +150,7 @@ def _advancing(run: Run, memory: Table, batch: DataFrame, *carried: Column) -> D
     claim = F.struct("processed_at", *first_to_arrive, *carried)
     order = ["is_new", *ARRIVAL_ORDER]
     return materialize(
-        with_earlier_max(arrivals, ["channel_id"], order, claim, "previous").where(
+        with_earlier_max(materialize(arrivals), ["channel_id"], order, claim, "previous").where(
             "previous IS NULL OR processed_at > previous.processed_at"
         )
     )

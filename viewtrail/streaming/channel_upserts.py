@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtrail.jobs.extraction import INSERT_ONLY_COLUMNS
 from viewtrail.operators.constraints import with_problem
+from viewtrail.operators.joins import key_set
 from viewtrail.session import materialize
 from viewtrail.sources.messages import decode
 from viewtrail.sources.warehouse import Run, Warehouse
@@ -42,13 +43,13 @@ def start_channel_upserts(
 
     def write_batch(run: Run, batch: DataFrame) -> None:
         run.append(REJECTED_MESSAGES, batch.where("problem IS NOT NULL"))
-        changed = materialize(
-            changed_channels(
-                run.read(CHANNELS, missing_ok=True),
-                run.read(APPLIED_MESSAGES, missing_ok=True),
-                batch.where("problem IS NULL"),
-            )
+        records = batch.where("problem IS NULL")
+        senders = key_set(records, "channel_id")
+        channels, applied = (
+            run.read(table, missing_ok=True).join(senders, "channel_id", "left_semi")
+            for table in (CHANNELS, APPLIED_MESSAGES)
         )
+        changed = materialize(changed_channels(channels, applied, records))
         run.upsert(CHANNELS, changed)
         run.upsert(APPLIED_MESSAGES, changed)
 

@@ -15,7 +15,7 @@ from viewtrail.functions.times import hours_between, micros, micros_between
 from viewtrail.jobs.common import quarantine
 from viewtrail.jobs.polling import has_negative_counter
 from viewtrail.operators.grouping import last_per_key
-from viewtrail.operators.joins import join_summary
+from viewtrail.operators.joins import key_set
 from viewtrail.operators.ordered import latest_first, with_earlier_min
 from viewtrail.session import materialize
 from viewtrail.sources import responses as api
@@ -144,7 +144,7 @@ def start_request_recovery(
         first, last = _span(batch, "fetched_at")
         is_near = _is_within("fetched_at", first - window, last + window)
         logged = run.read(REQUEST_LOG, missing_ok=True).where(is_near)
-        related = join_summary(logged, batch.select("question").distinct(), "question", "left_semi")
+        related = logged.join(key_set(batch, "question"), "question", "left_semi")
         failures = match_retries(materialize(batch.unionByName(related).distinct()))
         # Failures after the batch are beyond its help, and their retries were not all read.
         run.upsert(REQUEST_RECOVERY, failures.where(_is_within("failed_at", first - window, last)))

@@ -11,6 +11,7 @@ from viewtrail.analytics.snapshots import daily_summary
 from viewtrail.functions.cadence import RUNS_PER_DAY
 from viewtrail.functions.times import hours_between, micros, micros_between
 from viewtrail.jobs.maintenance import add_to_daily_summary, daily_summary_table, on_dates_of
+from viewtrail.operators.joins import key_set
 from viewtrail.sources.warehouse import Run, Warehouse
 from viewtrail.streaming import runner
 from viewtrail.tables import VIDEOS, Table, fields
@@ -137,7 +138,7 @@ def start_sessions(
             "snapshots",
             "max_views",
         )
-        videos = days.select("video_id").distinct()
+        videos = key_set(days, "video_id")
         stored = run.read(TRACKING_SESSIONS, missing_ok=True).join(videos, "video_id", "left_semi")
         run.upsert(TRACKING_SESSIONS, tracking_sessions(stretches.unionByName(stored)))
 
