@@ -78,8 +78,10 @@ def test_a_query_takes_parameters_and_saves_its_result(spark, cli, awkward_dir,
     assert set(values(spark.read.parquet(str(saved)), "country")) == {"us"}
 
 
-@pytest.mark.parametrize("arguments", [["list_channels"], ["list_channels", "colour=red"]])
-def test_a_mistake_ends_with_a_message_and_a_failure(cli, capsys, tmp_path, arguments):
+@pytest.mark.parametrize(
+    "command", ["query list_channels", "query list_channels colour=red", "stream mirror"]
+)
+def test_a_mistake_ends_with_a_message_and_a_failure(cli, capsys, tmp_path, command):
     with pytest.raises(SystemExit) as ending:
-        cli("query", *arguments, "--input", tmp_path)
+        cli(*command.split(), "--input", tmp_path)
     assert ending.value.code == 1 and capsys.readouterr().err.startswith("viewtrail: ")

@@ -10,6 +10,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from viewtrail.sources.database import DatabaseTable
 from viewtrail.sources.messages import KafkaTopic
 from viewtrail.sources.responses import read_responses
 from viewtrail.sources.warehouse import Warehouse, stream_files
-from viewtrail.streaming import channel_filters, channel_metrics, channel_upserts, runner
+from viewtrail.streaming import channel_filters, channel_metrics, channel_upserts, mirror, runner
 from viewtrail.streaming import responses as response_streams
 from viewtrail.streaming import snapshots as snapshot_streams
 from viewtrail.tables import CSV_LINES, MESSAGES, PLANNED_UPLOADS, RESPONSES, SNAPSHOTS, Table
@@ -48,6 +49,7 @@ Options = argparse.Namespace
 DATABASE_URL_VARIABLE = "VIEWTRAIL_JDBC_URL"
 
 STREAMS = {
+    "mirror": (MESSAGES, mirror.start_mirror),
     "drop-late": (MESSAGES, channel_filters.start_drop_late),
     "deduplicate": (MESSAGES, channel_filters.start_deduplicate),
     "tier-changes": (MESSAGES, channel_filters.start_tier_changes),
@@ -293,6 +295,7 @@ def _cluster_shapes(warehouse: Warehouse, options: Options) -> JobResult:
     | TRIGGER
     | _modes("streaming", "batch")
     | {
+        "--refreshes": _switch("streaming: emit a channel again once the lateness has passed"),
         "--from-table": {"help": f"batch: read this table at ${DATABASE_URL_VARIABLE}"},
         "--to-table": {"help": f"batch: replace this table at ${DATABASE_URL_VARIABLE}"},
     },
@@ -300,7 +303,8 @@ def _cluster_shapes(warehouse: Warehouse, options: Options) -> JobResult:
 def _metrics(warehouse: Warehouse, options: Options) -> JobResult | None:
     """add engagement metrics and size tier to the channel topic or table"""
     if options.mode == "streaming":
-        return _run_stream(warehouse, options, MESSAGES, channel_metrics.start_channel_metrics)
+        start = partial(channel_metrics.start_channel_metrics, refreshes=options.refreshes)
+        return _run_stream(warehouse, options, MESSAGES, start)
     source, target = _database(options.from_table), _database(options.to_table)
     return exports.enrich_channels(warehouse, source, target)
 
@@ -308,6 +312,8 @@ def _metrics(warehouse: Warehouse, options: Options) -> JobResult | None:
 @command("stream", {"job": {"choices": STREAMS}} | KAFKA | LANDED | TRIGGER)
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """run one of the other streaming jobs"""
+    if options.job == "mirror" and not options.kafka:
+        raise ValueError("mirror copies from Kafka; give --kafka")
     _run_stream(warehouse, options, *STREAMS[options.job])
 
 

@@ -3,20 +3,31 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtrail.plans.common import trial
+from viewtrail.session import scratch_folder
 from viewtrail.sources.warehouse import Warehouse
 from viewtrail.streaming import (
     channel_filters,
     channel_metrics,
     channel_upserts,
+    mirror,
     responses,
     snapshots,
 )
 from viewtrail.tables import CHANNEL_RECORD_COLUMNS, CHANNELS, MESSAGES, RESPONSES, SNAPSHOTS, Table
 
 
+def read_channel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole topic as a stream copies it into an empty warehouse, with its bytes in hex."""
+    copy = Warehouse(spark, scratch_folder(spark))
+    mirror.start_mirror(_stream(spark, data_dir, MESSAGES), copy, interval=None).awaitTermination()
+    shown = {name: F.hex(name) for name in ("message_key", "message_value")}
+    return copy.read(MESSAGES, missing_ok=True).withColumns(shown)
+
+
 def stream_channel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's first message, with engagement metrics and size tier."""
     warehouse = _run(spark, data_dir, MESSAGES, channel_metrics.start_channel_metrics)
@@ -94,7 +105,12 @@ def _run(
     spark: SparkSession, data_dir: str, source: Table, start: Callable[..., StreamingQuery]
 ) -> Warehouse:
     warehouse = trial(spark, data_dir)
-    if not warehouse.writes(source):
-        raise FileNotFoundError(f"no table {source.name} in {data_dir}")
-    start(warehouse.read_stream(source), warehouse, interval=None).awaitTermination()
+    start(_stream(spark, data_dir, source), warehouse, interval=None).awaitTermination()
     return warehouse
+
+
+def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    given = Warehouse(spark, data_dir)
+    if not given.writes(table):
+        raise FileNotFoundError(f"no table {table.name} in {data_dir}")
+    return given.read_stream(table)
