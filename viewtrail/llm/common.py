@@ -1,6 +1,6 @@
 """Steps that the corpus operators share: row identity, checkpoints, samples and safe joins."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,11 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def packed(documents: DataFrame) -> DataFrame:
+    """Each `row` as a struct beside its `document` key, so that no column name can clash in a join."""
+    return documents.select(document_key().alias("document"), F.struct("*").alias("row"))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once a row.
 
@@ -34,6 +39,17 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def with_fields(rows: DataFrame, results: Column) -> DataFrame:
+    """Add the fields of the costly struct `results`, in place of any columns of the same names.
+
+    They pass through `inline`, because Spark would compute them again for a filter on plain columns.
+    """
+    fields = F.inline(F.array(results))
+    taken = {name.lower() for name in rows.select(fields).columns}
+    others = (rows[n] for n, name in enumerate(rows.columns) if name.lower() not in taken)
+    return rows.select(*others, fields)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, and free the shuffle files that led to them."""
     conf = configure(rows.sparkSession).conf
@@ -73,23 +89,19 @@ def bounded_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     return rows.where(draw < share * 2**52).distinct().orderBy(draw).limit(size)
 
 
-def with_facts(
-    documents: DataFrame, facts: DataFrame, columns: Callable[[Column], dict[str, Column]]
-) -> DataFrame:
-    """Every row of `documents`, with `columns` computed from at most one row of `facts`.
-
-    `facts` has the `document_key` in a column `document`, and its other columns are null where it
-    has no row. `columns` gets the document as a struct, so that no name can be ambiguous. A new
-    column takes the place of one with the same name.
-    """
-    packed = documents.select(F.struct("*").alias("row"), document_key().alias("document"))
-    row = F.col("row")
-    chosen = {name.lower(): row[name].alias(name) for name in documents.columns}
-    chosen |= {name: value.alias(name) for name, value in columns(row).items()}
-    return join_summary(packed, facts, "document", "left").select(*chosen.values())
-
-
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `documents` whose `document_key` is not in the column `document` of `unwanted`."""
-    packed = documents.select(F.struct("*").alias("row"), document_key().alias("document"))
-    return join_summary(packed, unwanted, "document", "left_anti").select("row.*")
+    return join_summary(packed(documents), unwanted, "document", "left_anti").select("row.*")
+
+
+def runs(items: Iterable, size: int, measure: Callable[..., int] = len) -> Iterator[list]:
+    """`items` in consecutive lists, each ending as soon as it measures `size`. Bounds a task's memory."""
+    run, total = [], 0
+    for item in items:
+        run.append(item)
+        total += measure(item)
+        if total >= size:
+            yield run
+            run, total = [], 0
+    if run:
+        yield run

@@ -11,9 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtrail.llm.common import runs, with_fields
+
 UNDETERMINED = "und"
 
 SPACE = ord(" ")
@@ -61,7 +63,22 @@ def identify(documents: DataFrame, profiles: Profiles, top: int = 300) -> DataFr
     does every text if there are no profiles. Each row is judged alone. Other columns pass through,
     unless a result has their name.
     """
+    return with_fields(documents, _nearest_language(profiles, top))
+
+
+def keep_identified(
+    documents: DataFrame, profiles: Profiles, min_score: float, top: int = 300
+) -> DataFrame:
+    """The rows that `identify` gives a language with `min_score`, which also fills a null `lang`."""
+    return (
+        identify(documents.select(F.struct("*").alias("row"), "text"), profiles, top)
+        .where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+        .select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row"))
+        .select("row.*")
+    )
+
 
+def _nearest_language(profiles: Profiles, top: int) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = _Matcher(profiles, top)
@@ -69,8 +86,7 @@ def identify(documents: DataFrame, profiles: Profiles, top: int = 300) -> DataFr
         for texts in batches:
             yield pa.array([matcher.nearest(text.as_py() or "") for text in texts], kind)
 
-    found = predict("text")
-    return documents.withColumns({name: found[name] for name in ("lang_pred", "score")})
+    return predict("text")
 
 
 class _Matcher:
@@ -137,18 +153,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         by_language = pa.table(batch).group_by("lang", use_threads=False).aggregate([("text", "list")])
         for language, texts in zip(by_language["lang"], by_language["text_list"]):
-            grams, counts = _add_up(_count_grams(run, letters) for run in _runs(texts.values))
+            joined = map(" ".join, runs((text.as_py() for text in texts.values), CHUNK_CHARS // 2))
+            grams, counts = _add_up(_count_grams(run, letters) for run in joined)
             columns = [pa.repeat(language, len(grams)), grams, counts]
             yield pa.record_batch(columns, names=["lang", "gram", "count"])
-
-
-def _runs(texts: pa.Array) -> Iterator[str]:
-    """`texts` joined by spaces into runs of about a chunk, which are quicker to count."""
-    run, size = [], 0
-    for text in texts:
-        run.append(text.as_py())
-        size += len(run[-1])
-        if size >= CHUNK_CHARS // 2:
-            yield " ".join(run)
-            run, size = [], 0
-    yield " ".join(run)

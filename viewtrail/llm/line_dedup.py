@@ -13,7 +13,7 @@ outside one short block. Variants are emitted for the blocks whose surroundings
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.common import bind, document_key, settle, with_facts
+from viewtrail.llm.common import bind, document_key, packed, settle
 from viewtrail.operators.joins import join_summary
 
 END_STEP = 8
@@ -31,6 +31,25 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1, min_near_chars: int =
     and text are one document and get the same result; different texts under one id are ordered by
     their hash. Other columns pass through, unless a result has their name.
     """
+    numbers = _line_numbers(documents, max_edits, min_near_chars)
+    row = F.col("row")
+    columns = {name.lower(): row[name].alias(name) for name in documents.columns}
+    columns |= {name: value.alias(name) for name, value in _rebuild(row).items()}
+    return packed(documents).join(numbers, "document", "left").select(*columns.values())
+
+
+def drop_repeated_lines(
+    documents: DataFrame, max_edits: int = 1, min_near_chars: int = 16
+) -> DataFrame:
+    """As `dedup_lines`, but in the given columns only and without the rows that no line is left of."""
+    numbers = _line_numbers(documents, max_edits, min_near_chars).where("size(first) > size(near)")
+    row = F.col("row")
+    rebuilt = row.withField("text", _rebuild(row)["text"]).alias("row")
+    return packed(documents).join(numbers, "document").select(rebuilt).select("row.*")
+
+
+def _line_numbers(documents: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
+    """Which lines of each `document` are `first` occurrences, and which of those `near` repeats."""
     if max_edits not in (0, 1):
         raise ValueError("max_edits must be 0 or 1")
     texts = documents.select(document_key().alias("document"), "text")
@@ -43,7 +62,7 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1, min_near_chars: int =
         F.collect_set("number").alias("first"),
         F.collect_set(F.when(F.col("is_near"), F.col("number"))).alias("near"),
     )
-    return with_facts(documents, settle(numbers), _rebuild)
+    return settle(numbers)
 
 
 def _has_content(line: Column) -> Column:

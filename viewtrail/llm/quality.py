@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.common import bind
+from viewtrail.llm.common import bind, with_fields
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -84,11 +84,7 @@ def apply_rules(
         raise ValueError(f"no such measure: {', '.join(sorted(unknown))}")
     text = F.coalesce("text", F.lit(""))
     counts = bind(_split(text), lambda parts: _count(text, parts, stop_words))
-    verdict = bind(counts, lambda counted: _judge(counted, base_rules, rules))
-    results = {*COUNTS, *RATIOS, "base_failed", "failed_rules", "kept"}
-    others = [documents[n] for n, name in enumerate(documents.columns) if name.lower() not in results]
-    # Unlike a struct's fields, `inline` keeps a later filter from measuring the text a second time.
-    return documents.select(*others, F.inline(F.array(verdict)))
+    return with_fields(documents, bind(counts, lambda counted: _judge(counted, base_rules, rules)))
 
 
 def _split(text: Column) -> Column:

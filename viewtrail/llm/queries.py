@@ -1,12 +1,42 @@
 """The corpus operators, ready to run over the tables of a data folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtrail.llm import decontamination, language_id, line_dedup, quality
+from viewtrail.llm import (
+    decontamination,
+    html_extraction,
+    language_id,
+    line_dedup,
+    mixing,
+    near_dedup,
+    quality,
+    toxicity,
+    warc,
+)
 from viewtrail.llm.common import read_table
+from viewtrail.llm.tokens import count_tokens
+from viewtrail.session import scratch_folder
 
 FOLDS = 5
+CAPTURED_AT = datetime(2024, 1, 31, tzinfo=UTC)
+
+# A flagged text is mild, and moderate or severe from so many distinct offending words.
+SEVERITY_STEPS = (4, 8)
+
+# Curated sources and the smaller languages weigh more than their share of the corpus.
+DEFAULT_RECIPE = mixing.Recipe(
+    domain_of_source={
+        **dict.fromkeys(["src1", "src2", "src3", "src4", "src5", "src6"], "reference"),
+        **dict.fromkeys(["src7", "src8", "src9"], "books"),
+    },
+    default_domain="web",
+    domain_weights={"web": 0.5, "reference": 0.3, "books": 0.2},
+    language_weights={"en": 2},
+    max_epochs=2,
+)
 
 
 def is_held_out() -> Column:
@@ -14,10 +44,21 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
 
 
+def source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    recipe: mixing.Recipe = DEFAULT_RECIPE,
+    vocabulary: str | None = None,
+) -> DataFrame:
+    """Each use of a document in a training mix that meets the recipe's weights to the token."""
+    documents = read_table(spark, data_dir, "documents")
+    return mixing.plan_mix(documents, count_tokens("text", vocabulary), recipe).drop("document")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    matches = decontamination.find_matches(documents, benchmark)
+    documents = read_table(spark, data_dir, "documents")
+    matches = decontamination.find_matches(documents, read_table(spark, data_dir, "benchmark"))
     return decontamination.contamination(documents, matches).select(
         "doc_id",
         "n_words",
@@ -29,6 +70,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_dedup.find_groups(documents, threshold).drop("document")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a block labeller that is trained on a sample of them."""
+    pages = read_table(spark, data_dir, "pages")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    texts = html_extraction.extract_text(pages, html_extraction.fit_labeller(pages))
+    return texts.select("page_id", "url", "text", n_chars, "n_blocks", "n_main_blocks")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by profiles of the documents that are not held out."""
     documents = read_table(spark, data_dir, "documents")
@@ -53,6 +108,28 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(
+    spark: SparkSession, data_dir: str, folder: str | None = None, captured_at: datetime = CAPTURED_AT
+) -> DataFrame:
+    """Each page's record, as read back from the archives that this writes to a new `folder`."""
+    folder = folder or scratch_folder(spark)
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder, captured_at)
+    return warc.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
+    )
+
+
+def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected toxicity from 0 to 3, learned from the labels that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    grades = labels.select("doc_id", F.col("toxic").alias("grade"))
+    model = toxicity.fit_severity(documents, grades, SEVERITY_STEPS)
+    return toxicity.score_severity(documents, model).select(
+        "doc_id", "toxic", "expected_severity", "grade", "p_toxic"
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one but for at most one character."""
     return line_dedup.dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
