@@ -42,7 +42,7 @@ class MinHash:
         """The `size` of the shingle set, a 128-bit `digest` of it, and its `buckets`."""
         bins = self.bands * self.rows
         turns = np.tile(np.arange(bins, dtype=np.uint16), (bins, 1))
-        turns = np.random.default_rng(self.seed).permuted(turns, axis=0)
+        turns = np.random.default_rng(self.seed).permuted(turns, axis=1).T.copy()
         return _each_row(lambda words: self._sketch(words, turns), SKETCH, text)
 
     def shingle_hashes(self, text: Column | str) -> Column:
