@@ -46,7 +46,7 @@ def with_fields(rows: DataFrame, results: Column) -> DataFrame:
     """
     fields = F.inline(F.array(results))
     taken = {name.lower() for name in rows.select(fields).columns}
-    others = (rows[n] for n, name in enumerate(rows.columns) if name.lower() not in taken)
+    others = ("`" + n.replace("`", "``") + "`" for n in rows.columns if n.lower() not in taken)
     return rows.select(*others, fields)
 
 
