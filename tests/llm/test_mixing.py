@@ -44,7 +44,7 @@ def test_shares_use_the_budget_and_follow_the_weights_below_capacity(budget, sib
 
 
 @pytest.mark.parametrize(
-    "settings, expected",
+    "options, expected",
     [
         ({"total_tokens": 80}, [15, 15, 30, 20]),
         ({"total_tokens": 800}, [510, 50, 40, 200]),
@@ -53,8 +53,8 @@ def test_shares_use_the_budget_and_follow_the_weights_below_capacity(budget, sib
         ({"corpus_share": 9, "language_weights": {"fr": 0}}, [6000, 50, 0, 700]),
     ],
 )
-def test_siblings_make_up_a_shortage_before_ancestors_do(corpus, settings, expected):
-    recipe = Recipe(**TREE | {"max_epochs": 1} | settings)
+def test_siblings_make_up_a_shortage_before_ancestors_do(corpus, options, expected):
+    recipe = Recipe(**TREE | {"max_epochs": 1} | options)
     assert used_by_leaf(plan_mix(corpus, F.length("text"), recipe)) == expected
 
 
