@@ -129,6 +129,8 @@ def test_only_one_whole_object_counts_as_json(check):
     # The corrupt texts are made up.
     whole = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
     broken = ['{"a": 1} x', "{}{}", "{}}", '{"a": {"b": 1}', '{"a": "x', "{'a': 1}", '{"a": NaN}']
+    broken += ['{"a": 1}, "b": [2]', '{}, "complete": true} x', "{}, {}", '{}, {"seal": "1"}] x']
+    whole += ['{"seal": {"a": [1]}}']
     others = ['{"a": 1,}', "[{}]", "null", "3", "", None]
     check(
         payload.is_json_object, dict.fromkeys(whole, True) | dict.fromkeys(broken + others, False)

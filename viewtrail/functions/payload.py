@@ -16,11 +16,13 @@ def is_json_object(text: Column) -> Column:
     """Whether `text` is one complete JSON object and nothing else. Never null.
 
     `from_json` alone cannot tell: it keeps the fields before a cut and ignores trailing text.
-    So the text is placed in a wrapper whose last field is reached only past a well-formed value.
+    So the text becomes the first of two array elements. The second holds a hash of the text, which
+    the text cannot supply itself, and is read as the second only past one well-formed value.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    complete = parse_json(wrapped, "complete boolean")["complete"]
-    return F.coalesce(text.rlike(r"^\s*\{") & complete, F.lit(False))
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    after_first = F.get(parse_json(wrapped, "array<struct<seal string>>"), 1)["seal"]
+    return F.coalesce(text.rlike(r"^\s*\{") & (after_first == seal), F.lit(False))
 
 
 def parse_instant(text: Column) -> Column:

@@ -139,7 +139,10 @@ def verbatim_seeds(records: DataFrame) -> DataFrame:
 
 
 def _fields(line: str) -> Column:
-    """A line's fields as an array. `from_csv` would need their number in advance."""
+    """A line's fields as an array; none if a quote is left open, which makes it incomplete.
+
+    `from_csv` would need their number in advance.
+    """
 
     def unquoted(field: Column) -> Column:
         inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
@@ -147,4 +150,5 @@ def _fields(line: str) -> Column:
         return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
     found = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.transform(found, unquoted)
+    covers_line = F.array_join(found, ",") == F.col(line)
+    return F.when(covers_line, F.transform(found, unquoted)).otherwise(F.array())
