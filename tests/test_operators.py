@@ -110,10 +110,9 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert values(found, "node", "component") == [(n, group[0]) for group in groups for n in group]
 
 
-@pytest.mark.parametrize("bucket_words", [1, 3])
-def test_best_matches_miss_nothing_in_crowded_buckets(spark, monkeypatch, bucket_words):
-    monkeypatch.setattr(similarity, "BUCKET_SIZE", 1)
-    monkeypatch.setattr(similarity, "MAX_BUCKET_WORDS", bucket_words)
+@pytest.mark.parametrize("bucket_size", [1, 20])
+def test_best_matches_miss_nothing_in_crowded_buckets(spark, monkeypatch, bucket_size):
+    monkeypatch.setattr(similarity, "BUCKET_SIZE", bucket_size)
     draw = random.Random(4)
 
     def sets(prefix: str, count: int) -> dict[str, list[str]]:
@@ -139,6 +138,24 @@ def test_best_matches_miss_nothing_in_crowded_buckets(spark, monkeypatch, bucket
     assert values(found, "probe", "position", "candidate", "similarity") == sorted(expected)
 
 
+def test_twice_the_titles_of_few_words_take_about_twice_the_comparisons(spark, monkeypatch):
+    draw, compared, compare = random.Random(5), [], similarity._similar_pairs
+
+    def count_and_compare(asking, offered, depth):
+        compared[-1] += asking.join(offered, "bucket").count()
+        return compare(asking, offered, depth)
+
+    def titles(count: int):
+        words = [draw.sample("abcdefghijklmnopqrstuvwx", 8) for _ in range(count)]
+        return columns(spark, id=[str(n) for n in range(count)], words=words)
+
+    monkeypatch.setattr(similarity, "_similar_pairs", count_and_compare)
+    for size in (8_000, 16_000):
+        compared.append(0)
+        similarity.best_matches(titles(size // 40), titles(size), 5, Fraction(2, 5))
+    assert compared[1] < 2.5 * compared[0], compared
+
+
 def test_upsert_lets_nulls_overwrite_and_gives_new_rows_defaults(spark):
     stored = frame(spark, CHANNELS, [channel("known", country="LK", title="old"), channel("other")])
     changes = columns(spark, channel_id=["known", "new"], title=[None, "t"], country=["US", "US"])

@@ -3,29 +3,30 @@
 Words are ordered from rare to common. Two sets meet in the bucket of the rarest word that they
 share, which similar sets must have early in that order (Chaudhuri et al., "A Primitive Operator
 for Similarity Joins in Data Cleaning", 2006). There only their sizes and their tails, the words
-after the bucket's, still matter. Three facts keep a bucket from being joined pair by pair:
+after the bucket's, still matter. Four facts keep a bucket from being joined pair by pair:
 
 - Candidates of equal size and tail are interchangeable, so only the first few by id can win.
   This collapses copies, and the episodes of a series.
 - Of the candidates that share nothing in their tail with a probe, the smallest are the most
   similar, so a crowded bucket compares only its smallest.
 - Pairs that do share more meet again in the finer bucket that adds their next shared word.
+- A probe leaves the buckets in which nothing could be as similar as the matches that it has.
 
-What is left in buckets of `MAX_BUCKET_WORDS` words is compared in full, so no match is missed.
+Buckets are refined until none is crowded, so no match is missed and none is joined in full. Probes
+with the same words are matched once.
 """
 
+import itertools
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.functions.numbers import ceil_div
 from viewtrail.operators.grouping import top_per_group, union_all
 from viewtrail.operators.joins import join_summary
 from viewtrail.session import materialize
 
-BUCKET_SIZE = 128
-MAX_BUCKET_WORDS = 4
+BUCKET_SIZE = 32
 
 
 def best_matches(
@@ -36,29 +37,46 @@ def best_matches(
     Both inputs have a text `id` and `words`, an array of distinct words without spaces. The result
     has `probe`, `candidate`, `similarity` and `position`.
     """
-    sets = materialize(_rarest_first(probes, candidates))
+    probes = probes.select("id", "words", F.array_join(F.sort_array("words"), " ").alias("probe"))
+    distinct = probes.selectExpr("probe AS id", "sort_array(words) AS words").distinct()
+    sets = materialize(_rarest_first(distinct, candidates))
+    sets = sets.withColumn("needed", F.lit(float(threshold)))
     asking, offered = sets.where("is_probe"), sets.where("NOT is_probe")
     room = max(BUCKET_SIZE, count)
-    found = []
-    for depth in range(1, MAX_BUCKET_WORDS + 1):
-        asking = _into_finer_buckets(asking, depth, threshold)
-        offered = _into_finer_buckets(offered, depth, threshold)
-        offered = top_per_group(offered, ["bucket", "size", "tail"], ["id"], count)
-        if depth == MAX_BUCKET_WORDS:
-            found.append(_similar_pairs(asking, offered, depth, threshold))
+    best = []
+    for depth in itertools.count(1):
+        asking = materialize(_into_finer_buckets(asking, depth))
+        if best and asking.isEmpty():
             break
-        offered = materialize(offered)
+        wanted = asking.groupBy("bucket").agg(F.min("needed").alias("needed"))
+        offered = join_summary(_into_finer_buckets(offered, depth).drop("needed"), wanted, "bucket")
+        offered = offered.where(_can_reach(depth + F.size("tail")))
+        offered = materialize(top_per_group(offered, ["bucket", "size", "tail"], ["id"], count))
         smallest = materialize(top_per_group(offered, ["bucket"], ["size", "id"], room + 1))
-        found.append(_similar_pairs(asking, smallest, depth, threshold))
+        best = [materialize(_best([*best, _similar_pairs(asking, smallest, depth)], count))]
+
         crowded = smallest.where(F.col("position") > room).select("bucket")
         if crowded.isEmpty():
             break
+        last = best[0].where(F.col("position") == count).selectExpr("probe AS id", "similarity")
+        raised = F.coalesce("similarity", "needed")
+        asking = asking.join(last, "id", "left").withColumn("needed", raised)
         asking, offered = (side.join(crowded, "bucket", "left_semi") for side in (asking, offered))
-    similarity = F.max("at_least").alias("similarity")
-    pairs = union_all(found).groupBy("probe", "candidate").agg(similarity)
+    matched = probes.join(best[0], "probe")
+    return matched.selectExpr("id AS probe", "candidate", "similarity", "position")
+
+
+def _best(found: list[DataFrame], count: int) -> DataFrame:
+    pairs = union_all(some.select("probe", "candidate", "similarity") for some in found)
+    pairs = pairs.groupBy("probe", "candidate").agg(F.max("similarity").alias("similarity"))
     return top_per_group(pairs, ["probe"], [F.desc("similarity"), "candidate"], count)
 
 
+def _can_reach(shared: Column) -> Column:
+    """Whether a set that shares at most so many of its words can have the similarity `needed`."""
+    return shared / F.col("size") >= F.col("needed")
+
+
 def _rarest_first(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     """All non-empty sets, marked by `is_probe`, in the empty bucket and with ordered tails."""
     uses = union_all(
@@ -73,26 +91,24 @@ def _rarest_first(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _into_finer_buckets(entries: DataFrame, depth: int, threshold: Fraction) -> DataFrame:
+def _into_finer_buckets(entries: DataFrame, depth: int) -> DataFrame:
     """Extend each bucket by every word of the tail that leaves enough words for a match."""
-    must_share = ceil_div(F.col("size") * threshold.numerator, threshold.denominator)
     words_after = F.size("tail") - F.col("index") - 1
     return (
         entries.select("*", F.posexplode("tail").alias("index", "word"))
-        .where(depth + words_after >= must_share)
+        .where(_can_reach(depth + words_after))
         .select(
             "id",
             "size",
+            "needed",
             F.concat_ws(" ", "bucket", "word").alias("bucket"),
             F.slice("tail", F.col("index") + 2, words_after).alias("tail"),
         )
     )
 
 
-def _similar_pairs(
-    asking: DataFrame, offered: DataFrame, depth: int, threshold: Fraction
-) -> DataFrame:
-    """Pairs and what their similarity is `at_least`; in their rarest words' bucket it is exact."""
+def _similar_pairs(asking: DataFrame, offered: DataFrame, depth: int) -> DataFrame:
+    """Pairs and the least that their `similarity` is; in their rarest words' bucket it is exact."""
 
     def similarity(shared_in_tails: Column) -> Column:
         shared = depth + shared_in_tails
@@ -101,8 +117,8 @@ def _similar_pairs(
     at_most = similarity(F.least(F.size("probe_tail"), F.size("tail")))
     at_least = similarity(F.size(F.array_intersect("probe_tail", "tail")))
     return (
-        asking.selectExpr("bucket", "id AS probe", "size AS probe_size", "tail AS probe_tail")
+        asking.withColumnsRenamed({"id": "probe", "size": "probe_size", "tail": "probe_tail"})
         .join(offered.selectExpr("bucket", "id AS candidate", "size", "tail"), "bucket")
-        .where((at_most >= float(threshold)) & (at_least >= float(threshold)))
-        .select("probe", "candidate", at_least.alias("at_least"))
+        .where((at_most >= F.col("needed")) & (at_least >= F.col("needed")))
+        .select("probe", "candidate", at_least.alias("similarity"))
     )
