@@ -11,7 +11,9 @@ from viewtrail.functions.numbers import ceil_div, quotient, ratio
 from viewtrail.functions.text import empty_if_null
 from viewtrail.functions.times import HOUR, hours_between, instant, micros_between
 from viewtrail.operators.grouping import top_per_group
+from viewtrail.operators.joins import key_set
 from viewtrail.operators.ordered import with_position, with_previous
+from viewtrail.session import materialize
 from viewtrail.tables import VIDEO_COUNTERS
 
 SPIKE_MIN_GAIN = 100
@@ -91,29 +93,32 @@ def trending_videos(
     """The active videos of each category that gained most views in the 24 hours up to `as_of`.
 
     A video without a reading before that day counts from 0 if it is new, and is left out if not.
+    The last two days nearly always hold that reading; older rows are aggregated only for the rest.
     """
-    start = instant(as_of - timedelta(hours=24))
-    reading = F.struct("scraped_at", "id", "view_count")
-    ends = (
-        snapshots.where(F.col("scraped_at") <= instant(as_of))
+    end, start, recently = (instant(as_of - timedelta(days=days)) for days in range(3))
+    moment, reading = F.col("scraped_at"), F.struct("scraped_at", "id", "view_count")
+    active = videos.where(F.col("status") == "active")
+    ends = materialize(
+        snapshots.where((moment > recently) & (moment <= end))
         .groupBy("video_id")
-        .agg(
-            F.max(reading).alias("now"),
-            F.max(F.when(F.col("scraped_at") <= start, reading)).alias("before"),
-        )
+        .agg(F.max(reading).alias("now"), F.max(F.when(moment <= start, reading)).alias("before"))
         .where(F.col("now.scraped_at") > start)
+        .join(active.select("video_id", "channel_id", "category_id", "published_at"), "video_id")
     )
-    base = F.coalesce("before.view_count", F.when(F.col("published_at") > start, 0))
-    gains = (
-        videos.where(F.col("status") == "active")
-        .join(ends, "video_id")
-        .select(
-            empty_if_null("category_id").alias("category_id"),
-            "video_id",
-            "channel_id",
-            F.col("now.view_count").alias("views"),
-            (F.col("now.view_count") - base).alias("view_gain"),
-        )
+    older = (
+        snapshots.where(moment <= recently)
+        .join(key_set(ends.where("before IS NULL"), "video_id"), "video_id", "left_semi")
+        .groupBy("video_id")
+        .agg(F.max(reading).alias("older"))
+    )
+    is_new = F.col("published_at") > start
+    base = F.coalesce("before.view_count", "older.view_count", F.when(is_new, 0))
+    gains = ends.join(older, "video_id", "left").select(
+        empty_if_null("category_id").alias("category_id"),
+        "video_id",
+        "channel_id",
+        F.col("now.view_count").alias("views"),
+        (F.col("now.view_count") - base).alias("view_gain"),
     )
     return top_gainers(gains, "category_id", count)
 
