@@ -60,7 +60,7 @@ def test_the_last_upsert_wins_before_and_after_they_are_folded(spark, warehouse_
         stored = values(warehouse.read(CHANNELS), "channel_id", "total_views")
         assert stored == sorted(expected.items())
     modes = [write.mode for write in warehouse.writes(CHANNELS)]
-    assert modes == ["initial", "upsert", "upsert", "replace", "upsert"]
+    assert modes == ["initial", "upsert", "upsert", "replace", "upsert", "upsert"]
 
 
 def test_ids_are_not_given_out_again_after_their_rows_are_gone(spark, warehouse_of):
@@ -74,7 +74,7 @@ def test_ids_are_not_given_out_again_after_their_rows_are_gone(spark, warehouse_
     assert warehouse.run("poll", at(minutes=10)).last_id(SNAPSHOTS) == 8
 
 
-def test_a_date_range_opens_only_its_own_folders(spark, warehouse_of):
+def test_a_date_opens_only_its_own_folders(spark, warehouse_of):
     warehouse = warehouse_of(
         {SNAPSHOTS: [snapshot(1, "v", NOW, 1), snapshot(2, "v", at(days=1), 1)]}
     )
@@ -82,4 +82,4 @@ def test_a_date_range_opens_only_its_own_folders(spark, warehouse_of):
     warehouse.run("job", NOW).append(SNAPSHOTS, frame(spark, SNAPSHOTS, late_and_new))
     (other_day,) = Path(warehouse.output).glob("view_timeseries/*/scrape_date=2024-01-30/*.parquet")
     other_day.write_text("made-up damage, which fails any scan that opens this file")
-    assert values(warehouse.read(SNAPSHOTS, dates=(NOW.date(), NOW.date())), "id") == [1, 4]
+    assert values(warehouse.read(SNAPSHOTS, dates=[NOW.date()]), "id") == [1, 4]

@@ -5,10 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.jobs.common import JobResult, quarantine
+from viewtrail.jobs.common import JobResult, quarantine, run_for_responses
 from viewtrail.operators.constraints import with_problem
 from viewtrail.operators.grouping import counts_by
-from viewtrail.operators.merge import update
 from viewtrail.operators.ordered import with_position
 from viewtrail.session import materialize
 from viewtrail.sources.responses import video_metadata
@@ -50,7 +49,8 @@ def backfill_metadata(
     Returns each candidate's outcome and its metadata afterwards. The ids that no lookup returned
     are listed in the table `backfill_failures`.
     """
-    run = warehouse.run("backfill", as_of)
+    job = "backfill" if limit is None else f"backfill_first_{limit}"
+    run = run_for_responses(warehouse, job, responses, "backfill", as_of)
     videos = run.read(VIDEOS)
     outcomes = materialize(lookup_outcomes(untitled_videos(videos, limit), responses))
     report = counts_by(outcomes, "outcome", ["updated", "rejected", "failed"])
@@ -61,9 +61,10 @@ def backfill_metadata(
     if report["rejected"]:
         quarantine(run, having("rejected"), VIDEOS)
     run.replace(BACKFILL_FAILURES, having("failed"))
-    videos = run.replace(VIDEOS, update(videos, having("updated").drop("problem"), VIDEOS.key))
+    found = having("updated").drop("problem")
+    run.upsert(VIDEOS, untitled_videos(videos).drop(*VIDEO_METADATA_COLUMNS).join(found, "video_id"))
 
     rows = outcomes.select("video_id", "outcome").join(
-        videos.select("video_id", *VIDEO_METADATA_COLUMNS), "video_id"
+        warehouse.read(VIDEOS).select("video_id", *VIDEO_METADATA_COLUMNS), "video_id"
     )
     return JobResult(rows, report | {"failed_ids_table": BACKFILL_FAILURES.name})

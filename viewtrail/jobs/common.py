@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.operators.grouping import counts_by
+from viewtrail.operators.merge import assign_ids
+from viewtrail.operators.ordered import Order
 from viewtrail.session import materialize
-from viewtrail.sources.warehouse import Run, Warehouse
+from viewtrail.sources.warehouse import Attempt, Run, Warehouse, empty
 from viewtrail.tables import Table, quarantine_of
 
+_RECORD_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 class JobResult(NamedTuple):
     """The rows that show what a job did, and the few figures that it reports."""
@@ -34,7 +38,31 @@ class RejectedRowsError(ValueError):
 def run_for_input(warehouse: Warehouse, job: str, given: DataFrame, as_of: datetime) -> Run:
     """A run named for the distinct rows `given` to it, so that new input is never a retry."""
     (digest,) = given.agg(F.hex(F.bit_xor(F.xxhash64(*given.columns)))).first()
-    return warehouse.run(f"{job}_{digest or 0}", as_of)
+    return warehouse.run(job, as_of, digest or "0")
+
+
+def run_for_responses(
+    warehouse: Warehouse, job: str, responses: DataFrame, fetched_for: str, as_of: datetime
+) -> Run:
+    """A run named for the requests `fetched_for` a job, so that one that lands late starts another."""
+    requests = responses.where(F.col("job") == fetched_for).select("request_id").distinct()
+    return run_for_input(warehouse, job, requests, as_of)
+
+
+def append_once(
+    attempt: Attempt, table: Table, rows: DataFrame, identity: str, order: Order | None = None
+) -> DataFrame:
+    """Append, under new ids, the `rows` whose `identity` column no earlier attempt has written.
+
+    Returns the rows of all attempts as read back.
+    """
+    earlier = attempt.written_so_far(table)
+    if earlier is not None:
+        rows = materialize(rows.join(earlier, identity, "left_anti"))
+        if rows.isEmpty():
+            return earlier
+    attempt.append(table, assign_ids(rows, *table.key, attempt.last_id(table), order))
+    return attempt.written_so_far(table)
 
 
 def admit(run: Run, screened: DataFrame, table: Table, strict: bool = False) -> Admission:
@@ -57,12 +85,26 @@ def admit(run: Run, screened: DataFrame, table: Table, strict: bool = False) ->
     return Admission(screened.where(is_clean).drop("problem"), **counts)
 
 
-def quarantine(run: Run, rejected: DataFrame, table: Table) -> DataFrame:
-    """Keep rows that were turned away from `table`, each with its `problem`."""
+def quarantine(run: Run, rejected: DataFrame, table: Table, across_runs: bool = False) -> None:
+    """Keep rows that were turned away from `table`, each with its `problem`.
+
+    Rows that an earlier run of the same job and moment has kept are not kept again; with
+    `across_runs`, nor are those that any run has.
+    """
+    target = quarantine_of(table)
     record = F.struct(*(name for name in rejected.columns if name != "problem"))
-    rows = rejected.select(
-        F.lit(run.name).alias("run"),
-        "problem",
-        F.to_json(record, {"timeZone": "UTC"}).alias("record"),
-    )
-    return run.append(quarantine_of(table), rows)
+    rows = rejected.select("problem", F.to_json(record, _RECORD_FORMAT).alias("record"))
+    kept = run.warehouse.read(target, missing_ok=True) if across_runs else run.written_so_far(target)
+    if kept is not None:
+        rows = rows.join(kept, rows.columns, "left_anti")
+        if rows.isEmpty():
+            return
+    run.append(target, rows.withColumn("run", F.lit(run.occasion)))
+
+
+def quarantined_rows(run: Run, table: Table) -> DataFrame:
+    """The rows that runs of this job and moment turned away from `table`, typed, with `problem`."""
+    target = quarantine_of(table)
+    kept = run.written_so_far(target) or empty(run.warehouse.spark, target)
+    record = F.from_json("record", table.schema, _RECORD_FORMAT).alias("record")
+    return kept.select(record, "problem").select("record.*", "problem")

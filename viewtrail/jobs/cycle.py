@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtrail.analytics.snapshots import videos_with_snapshot_counts
 from viewtrail.functions.times import instant
 from viewtrail.jobs.common import JobResult
-from viewtrail.jobs.ingestion import ingest_channels
+from viewtrail.jobs.ingestion import ingest_channels, ingestion_run
 from viewtrail.jobs.polling import POLL_STATE, STANDARD, collect_timeseries
 from viewtrail.sources.warehouse import Warehouse
 from viewtrail.tables import CHANNELS, SNAPSHOTS, VIDEOS
@@ -17,12 +17,13 @@ from viewtrail.tables import CHANNELS, SNAPSHOTS, VIDEOS
 def run_tracking_cycle(warehouse: Warehouse, responses: DataFrame, as_of: datetime) -> JobResult:
     """Run both jobs in order, each reading what the one before wrote.
 
-    Each job writes the videos table last, so a restart skips a job that got that far.
+    Ingestion writes the videos table last, so a restart skips it if it got that far with the same
+    responses. The poll then takes up whatever is still due.
     """
-    report = {}
-    for name, job in (("ingest", ingest_channels), ("poll", collect_timeseries)):
-        finished = warehouse.run(name, as_of).has_written(VIDEOS)
-        report[name] = "already finished" if finished else job(warehouse, responses, as_of).report
+    report = {"ingest": "already finished"}
+    if not ingestion_run(warehouse, responses, as_of).has_written(VIDEOS):
+        report["ingest"] = ingest_channels(warehouse, responses, as_of).report
+    report["poll"] = collect_timeseries(warehouse, responses, as_of).report
     tables = map(warehouse.read, (CHANNELS, VIDEOS, SNAPSHOTS))
     return JobResult(tracking_status(*tables, as_of), report)
 

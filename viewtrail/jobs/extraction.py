@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.payload import parse_instant
 from viewtrail.functions.times import instant
-from viewtrail.jobs.common import JobResult, admit
+from viewtrail.jobs.common import JobResult, admit, append_once, run_for_responses
 from viewtrail.operators.constraints import with_problem
 from viewtrail.operators.joins import join_summary
-from viewtrail.operators.merge import assign_ids, collapse_changes, upsert
+from viewtrail.operators.merge import collapse_changes, upsert
 from viewtrail.session import materialize
 from viewtrail.sources.messages import KafkaTopic, encode
 from viewtrail.sources.responses import CHANNEL_ITEM, channel_fields, good_responses, landed_items
@@ -40,26 +40,34 @@ def channel_records(watch_lists: DataFrame, responses: DataFrame, as_of: datetim
 
 
 def extract_to_messages(
-    warehouse: Warehouse, responses: DataFrame, as_of: datetime, topic: KafkaTopic | None = None
+    warehouse: Warehouse,
+    responses: DataFrame,
+    as_of: datetime,
+    topic: KafkaTopic | None = None,
+    watch_lists: DataFrame | None = None,
 ) -> JobResult:
-    """Publish every record as it came, to Kafka or else to the warehouse's message table."""
-    run = warehouse.run("extract", as_of)
-    records = channel_records(run.read(WATCH_LISTS), responses, as_of)
+    """Publish every record as it came, to Kafka or else to the warehouse's message table.
+
+    Running it again appends to that table only the messages that it has not yet published.
+    """
+    attempt = warehouse.attempt("extract", as_of)
+    records = channel_records(watch_lists or attempt.read(WATCH_LISTS), responses, as_of)
     messages = materialize(encode(records).select("landing", "message_key", "message_value"))
     if topic:
-        published = messages.drop("landing")
+        # One task sends all of a channel's messages, so they reach their partition in order.
+        published = messages.repartition("message_key").sortWithinPartitions("landing").drop("landing")
         topic.publish(published)
     else:
-        numbered = assign_ids(messages, "message_id", run.last_id(MESSAGES), order=["landing"])
-        published = run.append(MESSAGES, numbered.withColumn("arrived_at", instant(as_of)))
-    return JobResult(published, {"messages_published": messages.count()})
+        arriving = messages.withColumn("arrived_at", instant(as_of))
+        published = append_once(attempt, MESSAGES, arriving, "message_value", order=["landing"])
+    return JobResult(published, {"messages_published": published.count()})
 
 
 def extract_to_table(
     warehouse: Warehouse, responses: DataFrame, as_of: datetime, strict: bool = False
 ) -> JobResult:
     """Upsert the records into the channel table in landing order, creating it if it is missing."""
-    run = warehouse.run("extract", as_of)
+    run = run_for_responses(warehouse, "extract", responses, "extract", as_of)
     records = channel_records(run.read(WATCH_LISTS), responses, as_of).withColumn(
         "published_at", parse_instant(F.col("published_at"))
     )

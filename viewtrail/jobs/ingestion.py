@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewtrail.functions.payload import parse_instant
 from viewtrail.functions.text import empty_if_null, playlist_id, strip
 from viewtrail.functions.times import instant
-from viewtrail.jobs.common import JobResult, admit
+from viewtrail.jobs.common import JobResult, admit, run_for_responses
 from viewtrail.operators.constraints import with_problem
 from viewtrail.operators.grouping import last_per_key
 from viewtrail.operators.merge import upsert
@@ -91,29 +91,28 @@ def enqueue(videos: DataFrame, uploads: DataFrame, as_of: datetime) -> DataFrame
     return upsert(videos, queued, VIDEOS, as_of, insert_only=["current_interval_hours"])
 
 
+def ingestion_run(warehouse: Warehouse, responses: DataFrame, as_of: datetime) -> Run:
+    return run_for_responses(warehouse, "ingest", responses, "ingest", as_of)
+
+
 def refresh_channels(
     warehouse: Warehouse, responses: DataFrame, as_of: datetime, strict: bool = False
 ) -> JobResult:
     """Merge the channel lookups into the channel table, opening date and country included."""
-    run = warehouse.run("ingest", as_of)
-    admitted = admit(run, with_problem(channel_lookups(responses), CHANNELS), CHANNELS, strict)
-    changes = admitted.rows.withColumn("processed_at", instant(as_of))
-    channels = run.replace(CHANNELS, upsert(run.read(CHANNELS), changes, CHANNELS, as_of))
-    return JobResult(
-        channels, {"channels_refreshed": admitted.accepted, "channels_rejected": admitted.rejected}
-    )
+    return _store_lookups(ingestion_run(warehouse, responses, as_of), responses, as_of, strict)
 
 
 def ingest_channels(
     warehouse: Warehouse, responses: DataFrame, as_of: datetime, strict: bool = False
 ) -> JobResult:
     """Refresh the channels, then upsert their latest uploads with fresh metadata."""
-    refreshed = refresh_channels(warehouse, responses, as_of, strict)
+    run = ingestion_run(warehouse, responses, as_of)
+    refreshed = _store_lookups(run, responses, as_of, strict)
     uploads = with_metadata(
         discovered_uploads(refreshed.rows, responses, as_of),
         api.video_metadata(responses, "ingest"),
     )
-    queued = _store_uploads(warehouse.run("ingest", as_of), uploads, as_of, strict)
+    queued = _store_uploads(run, uploads, as_of, strict)
     return JobResult(queued.rows, refreshed.report | queued.report)
 
 
@@ -121,13 +120,22 @@ def queue_uploads(
     warehouse: Warehouse, responses: DataFrame, as_of: datetime, strict: bool = False
 ) -> JobResult:
     """Queue the latest uploads, leaving channels and stored video metadata as they are."""
-    run = warehouse.run("queue_uploads", as_of)
+    run = run_for_responses(warehouse, "queue_uploads", responses, "ingest", as_of)
     uploads = discovered_uploads(run.read(CHANNELS), responses, as_of)
     return _store_uploads(
         run, uploads.withColumnRenamed("playlist_added_at", "published_at"), as_of, strict
     )
 
 
+def _store_lookups(run: Run, responses: DataFrame, as_of: datetime, strict: bool) -> JobResult:
+    admitted = admit(run, with_problem(channel_lookups(responses), CHANNELS), CHANNELS, strict)
+    changes = admitted.rows.withColumn("processed_at", instant(as_of))
+    channels = run.replace(CHANNELS, upsert(run.read(CHANNELS), changes, CHANNELS, as_of))
+    return JobResult(
+        channels, {"channels_refreshed": admitted.accepted, "channels_rejected": admitted.rejected}
+    )
+
+
 def _store_uploads(run: Run, uploads: DataFrame, as_of: datetime, strict: bool) -> JobResult:
     admitted = admit(run, with_problem(uploads, VIDEOS), VIDEOS, strict)
     videos = run.replace(VIDEOS, enqueue(run.read(VIDEOS, missing_ok=True), admitted.rows, as_of))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.analytics.snapshots import (
@@ -12,18 +12,17 @@ from viewtrail.analytics.snapshots import (
     readings,
     videos_with_snapshot_counts,
 )
-from viewtrail.functions.cadence import RUNS_PER_DAY
 from viewtrail.functions.times import utc_date
-from viewtrail.jobs.common import JobResult, run_for_input
+from viewtrail.jobs.common import JobResult
 from viewtrail.operators.joins import key_set
 from viewtrail.session import materialize
-from viewtrail.sources.warehouse import Run, Warehouse
+from viewtrail.sources.warehouse import Dates, Run, Warehouse, dates_of
 from viewtrail.tables import CHANNELS, SNAPSHOTS, VIDEO_COUNTERS, VIDEOS, Table, fields
 
 
 def daily_summary_table(name: str) -> Table:
     key = ("scrape_date", "video_id")
-    return Table(name, key, DAILY_SUMMARY_FIELDS, sorted_by=key, max_pending_upserts=RUNS_PER_DAY)
+    return Table(name, key, DAILY_SUMMARY_FIELDS, dated_by="scrape_date", sorted_by=("video_id",))
 
 
 DAILY_ROLLUP = daily_summary_table("video_daily_rollup")
@@ -33,25 +32,25 @@ ROLLUP_PROGRESS = Table("video_daily_rollup_progress", key=(), fields=fields(las
 def delete_channels(warehouse: Warehouse, channel_ids: DataFrame, as_of: datetime) -> JobResult:
     """Delete the channels in the column `channel_id`, with their videos and those snapshots.
 
-    Children are written before their parents, so a stop in between leaves no new orphans.
-    Returns what went with each deleted channel.
+    Children go before their parents, so a stop in between leaves no new orphans. Of the history, only
+    the dates that hold such snapshots are written anew. Returns what went with each deleted channel.
     """
-    unwanted = key_set(channel_ids, "channel_id")
-    run = run_for_input(warehouse, "delete_channels", unwanted, as_of)
-    channels, videos, snapshots = run.read(CHANNELS), run.read(VIDEOS), run.read(SNAPSHOTS)
-    gone_channels = channels.select("channel_id").join(unwanted, "channel_id", "left_semi")
+    attempt = warehouse.attempt("delete_channels", as_of)
+    channels, videos, snapshots = map(attempt.read, (CHANNELS, VIDEOS, SNAPSHOTS))
+    known = channel_ids.join(channels.select("channel_id"), "channel_id", "left_semi")
+    gone_channels = key_set(known, "channel_id")
     gone_videos = videos.join(gone_channels, "channel_id", "left_semi")
     video_ids = key_set(gone_videos, "video_id")
-    run.replace(SNAPSHOTS, snapshots.join(video_ids, "video_id", "left_anti"))
-    run.replace(VIDEOS, videos.join(video_ids, "video_id", "left_anti"))
-    run.replace(CHANNELS, channels.join(unwanted, "channel_id", "left_anti"))
+    for table, keys in ((SNAPSHOTS, video_ids), (VIDEOS, video_ids), (CHANNELS, gone_channels)):
+        attempt.delete(table, keys)
 
     removed = (
         videos_with_snapshot_counts(gone_videos, snapshots.join(video_ids, "video_id", "left_semi"))
         .groupBy("channel_id")
         .agg(F.count("*").alias("videos_removed"), F.sum("snapshots").alias("snapshots_removed"))
     )
-    rows = gone_channels.join(removed, "channel_id", "left").fillna(0)
+    deleted = channels.select("channel_id").join(gone_channels, "channel_id", "left_semi")
+    rows = deleted.join(removed, "channel_id", "left").fillna(0)
     return JobResult(rows, {"channels_removed": gone_channels.count()})
 
 
@@ -93,18 +92,12 @@ def upgrade_tables(warehouse: Warehouse, as_of: datetime) -> JobResult:
     return JobResult(rows, {"tables": [CHANNELS.name, VIDEOS.name]})
 
 
-def on_dates_of(summary: DataFrame) -> Column:
-    """A filter to the span of dates in `summary`, with literals that let a scan skip files."""
-    dates = summary.agg(F.min("scrape_date"), F.max("scrape_date")).first()
-    return F.col("scrape_date").between(*dates)
-
-
-def add_to_daily_summary(run: Run, table: Table, news: DataFrame) -> DataFrame:
-    """Merge the materialized summary of new snapshots into a stored one; return what was written.
+def add_to_daily_summary(run: Run, table: Table, news: DataFrame, dates: Dates) -> DataFrame:
+    """Merge the summary of new snapshots on `dates` into a stored one; return what was written.
 
     Only the days of the videos concerned are written, however late the snapshots are.
     """
-    stored = run.read(table, missing_ok=True).where(on_dates_of(news))
+    stored = run.read(table, missing_ok=True, dates=dates)
     return run.upsert(table, merged_daily_summary(news, stored))
 
 
@@ -123,7 +116,8 @@ def roll_up_snapshots(warehouse: Warehouse, up_to_id: int | None = None) -> JobR
         if fresh.isEmpty():
             break
         run = Run(warehouse, f"rollup_after_{progress.last_id if progress else 'start'}")
-        written = add_to_daily_summary(run, DAILY_ROLLUP, materialize(daily_summary(fresh)))
+        news = materialize(daily_summary(fresh))
+        written = add_to_daily_summary(run, DAILY_ROLLUP, news, dates_of(news, DAILY_ROLLUP))
         reached = written.agg(F.max("greatest_id").alias("last_id"))
         progress = run.replace(ROLLUP_PROGRESS, reached).first()
 

@@ -1,29 +1,38 @@
 """Polling: snapshot the due videos, notice the vanished ones and schedule each next poll."""
 
+from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtrail.analytics.snapshots import readings
 from viewtrail.functions.cadence import THREE_STEP, TWO_STEP, Cadence
 from viewtrail.functions.times import EPOCH, in_utc, instant, micros_between, shifted
 from viewtrail.jobs.common import JobResult, quarantine
 from viewtrail.operators.grouping import counts_by
-from viewtrail.operators.merge import assign_ids, update
+from viewtrail.operators.merge import assign_ids
 from viewtrail.session import materialize
 from viewtrail.sources import responses as api
-from viewtrail.sources.warehouse import Run, Warehouse
-from viewtrail.tables import SNAPSHOTS, VIDEO_COUNTERS, VIDEOS
+from viewtrail.sources.warehouse import Attempt, Warehouse, empty
+from viewtrail.tables import SNAPSHOTS, VIDEO_COUNTERS, VIDEOS, Table, fields
 
 POLL_STATE = ["status", "last_polled_at", "next_poll_at", "current_interval_hours"]
 OUTCOMES = ["polled", "rejected", "deleted", "pending"]
 
+RUNS_PER_REPLAY_STEP = 1024
+
+REPLAYED_REQUESTS = Table(
+    "replayed_requests", key=("request_id",), fields=fields(request_id="string", policy="string")
+)
+
 
 @dataclass(frozen=True)
 class PollPolicy:
     """Which videos a run polls, and what becomes of them."""
 
+    name: str
     cadence: Cadence
     active_only: bool
     detects_deletion: bool
@@ -47,8 +56,8 @@ class PollPolicy:
         return changed.otherwise(state)
 
 
-STANDARD = PollPolicy(THREE_STEP, active_only=True, detects_deletion=True)
-TWO_TIER = PollPolicy(TWO_STEP, active_only=False, detects_deletion=False)
+STANDARD = PollPolicy("poll", THREE_STEP, active_only=True, detects_deletion=True)
+TWO_TIER = PollPolicy("two_tier_poll", TWO_STEP, active_only=False, detects_deletion=False)
 
 
 def has_negative_counter() -> Column:
@@ -104,47 +113,95 @@ def poll_outcomes(
 
 
 def append_timeseries(warehouse: Warehouse, responses: DataFrame, as_of: datetime) -> JobResult:
-    """Append the snapshots of the run at `as_of`, and leave the queue as it is."""
-    run = warehouse.run("poll", as_of)
-    outcomes = materialize(poll_outcomes(run.read(VIDEOS), responses, as_of))
-    appended = _store_snapshots(run, outcomes.withColumn("run_at", instant(as_of)), as_of, as_of)
+    """Append the snapshots of the run at `as_of` that are not stored, and leave the queue alone."""
+    attempt = warehouse.attempt(STANDARD.name, as_of)
+    outcomes = materialize(poll_outcomes(attempt.read(VIDEOS), responses, as_of))
+    answers = outcomes.withColumn("run_at", instant(as_of))
+    _quarantine_rejected(attempt, answers)
+    appended = _store_snapshots(attempt, answers, [as_of])
     return JobResult(appended, {"snapshots_added": appended.count()})
 
 
 def collect_timeseries(
     warehouse: Warehouse, responses: DataFrame, as_of: datetime, policy: PollPolicy = STANDARD
 ) -> JobResult:
-    """One poll run. Returns a row per due video, with counters where it was polled."""
-    run = warehouse.run("poll", as_of)
-    videos = run.read(VIDEOS)
-    outcomes = materialize(poll_outcomes(videos, responses, as_of, policy))
-    _store_snapshots(run, outcomes.withColumn("run_at", instant(as_of)), as_of, as_of)
-    run.replace(VIDEOS, update(videos, outcomes.select("video_id", *POLL_STATE), VIDEOS.key))
+    """One poll run. Returns a row per due video, with counters where it was polled.
 
+    Only the rows of polled and deleted videos are written. Running it again, after a stop or when
+    more responses have landed, takes up the videos that are still due and reports on the whole run.
+    """
+    attempt = warehouse.attempt(policy.name, as_of)
+    due = due_videos(attempt.read(VIDEOS), as_of, policy)
+    handled = attempt.written_so_far(VIDEOS)
+    outcomes = materialize(poll_outcomes(due, responses, as_of, policy))
+    report = counts_by(outcomes, "outcome", OUTCOMES)
+
+    answers = outcomes.withColumn("run_at", instant(as_of))
+    if report["rejected"]:
+        _quarantine_rejected(attempt, answers)
+    _store_snapshots(attempt, answers, [as_of])
+    if report["polled"] or report["deleted"]:
+        _store_states(attempt, due, outcomes.where("outcome IN ('polled', 'deleted')"))
+
+    if handled is not None:
+        earlier = handled.join(outcomes, "video_id", "left_anti")
+        outcomes = outcomes.unionByName(_stored_outcomes(attempt, earlier, as_of))
+        report = counts_by(outcomes, "outcome", OUTCOMES)
     was_polled = F.col("outcome") == "polled"
     rows = outcomes.withColumns({name: F.when(was_polled, F.col(name)) for name in VIDEO_COUNTERS})
-    return JobResult(rows, counts_by(outcomes, "outcome", OUTCOMES))
+    return JobResult(rows, report)
 
 
 def replay_poll_runs(
     warehouse: Warehouse, responses: DataFrame, policy: PollPolicy = STANDARD
 ) -> JobResult:
-    """Apply all landed poll runs in order. Returns each video's state and snapshots added."""
+    """Apply the landed poll runs in order. Returns each video's state and snapshots added.
+
+    A run is taken up only if it has a request that no replay has applied. Runs are folded a bounded
+    number at a time, each step starting from the queue that the one before wrote.
+    """
     polls = responses.where(F.col("job") == "poll")
-    span = polls.agg(F.min(F.unix_micros("run_at")), F.max(F.unix_micros("run_at"))).first()
-    first_run, last_run = (EPOCH + timedelta(microseconds=moment or 0) for moment in span)
+    replayed = warehouse.read(REPLAYED_REQUESTS, missing_ok=True)
+    runs = (
+        polls.join(replayed.where(F.col("policy") == policy.name), "request_id", "left")
+        .groupBy(F.unix_micros("run_at").alias("moment"))
+        .agg(F.some(F.col("policy").isNull()).alias("is_open"))
+        .dropna()
+    )
+    is_open = {EPOCH + timedelta(microseconds=row.moment): row.is_open for row in runs.collect()}
+    open_runs, last_run = sorted(filter(is_open.get, is_open)), max(is_open, default=EPOCH)
 
-    run = warehouse.run("replay", last_run)
-    videos = run.read(VIDEOS)
-    replayed = materialize(_replayed(videos, poll_answers(polls, policy), policy))
-    applied = replayed.select("video_id", F.inline("applied"))
-    appended = _store_snapshots(run, applied, first_run, last_run)
-    videos = run.replace(VIDEOS, update(videos, replayed.drop("applied"), VIDEOS.key))
+    attempt = warehouse.attempt(f"replay_{policy.name}", last_run)
+    report = Counter(dict.fromkeys(OUTCOMES[:3], 0))
+    for start in range(0, len(open_runs), RUNS_PER_REPLAY_STEP):
+        step = open_runs[start : start + RUNS_PER_REPLAY_STEP]
+        report.update(_replay_step(attempt, polls, step, policy))
 
+    appended = attempt.written_so_far(SNAPSHOTS) or empty(warehouse.spark, SNAPSHOTS)
     added = appended.groupBy("video_id").agg(F.count("*").alias("snapshots_added"))
-    rows = videos.select("video_id", *POLL_STATE).join(added, "video_id", "left")
-    report = counts_by(applied, "outcome", ["polled", "rejected", "deleted"])
-    return JobResult(rows.fillna(0, "snapshots_added"), report)
+    rows = attempt.read(VIDEOS).select("video_id", *POLL_STATE).join(added, "video_id", "left")
+    return JobResult(rows.fillna(0, "snapshots_added"), dict(report))
+
+
+def _replay_step(
+    attempt: Attempt, polls: DataFrame, runs: list[datetime], policy: PollPolicy
+) -> dict[str, int]:
+    """Apply the ascending `runs`. A video that one has already changed is no longer due in it."""
+    moments = ", ".join(f"TIMESTAMP '{run.isoformat()}'" for run in runs)
+    polls = polls.where(F.col("run_at").between(runs[0], runs[-1])).where(f"run_at IN ({moments})")
+    due = due_videos(attempt.read(VIDEOS), runs[-1], policy)
+    replayed = materialize(_replayed(due, poll_answers(polls, policy), policy))
+    applied = replayed.select("video_id", F.inline("applied"))
+    counts = counts_by(applied, "outcome", OUTCOMES[:3])
+
+    if counts["rejected"]:
+        _quarantine_rejected(attempt, applied, across_runs=True)
+    _store_snapshots(attempt, applied, runs)
+    if counts["polled"] or counts["deleted"]:
+        _store_states(attempt, due, replayed.where("exists(applied, a -> a.outcome != 'rejected')"))
+    requests = polls.select("request_id", F.lit(policy.name).alias("policy"))
+    attempt.append(REPLAYED_REQUESTS, requests)
+    return counts
 
 
 def _replayed(videos: DataFrame, answers: DataFrame, policy: PollPolicy) -> DataFrame:
@@ -177,24 +234,40 @@ def _replayed(videos: DataFrame, answers: DataFrame, policy: PollPolicy) -> Data
     )
 
 
-def _store_snapshots(run: Run, answers: DataFrame, first: datetime, last: datetime) -> DataFrame:
-    """Quarantine the rejected answers and append the polled ones that have no snapshot yet.
+def _having(answers: DataFrame, outcome: str) -> DataFrame:
+    chosen = answers.where(F.col("outcome") == outcome)
+    return chosen.selectExpr("video_id", "run_at AS scraped_at", *VIDEO_COUNTERS)
 
-    The answers' runs lie from `first` to `last`, so only those dates of the history are searched.
-    """
-    readings = answers.selectExpr("video_id", "run_at AS scraped_at", "outcome", *VIDEO_COUNTERS)
-    rejected = readings.where(F.col("outcome") == "rejected").drop("outcome")
-    if not rejected.isEmpty():
-        quarantine(run, rejected.withColumn("problem", F.lit("negative_counter")), SNAPSHOTS)
-
-    dates = (in_utc(first).date(), in_utc(last).date())
-    taken = (
-        run.read(SNAPSHOTS, missing_ok=True, dates=dates)
-        .where(F.col("scraped_at").between(instant(first), instant(last)))
-        .select("video_id", "scraped_at")
-        .distinct()
+
+def _quarantine_rejected(attempt: Attempt, answers: DataFrame, across_runs: bool = False) -> None:
+    rejected = _having(answers, "rejected").withColumn("problem", F.lit("negative_counter"))
+    quarantine(attempt, rejected, SNAPSHOTS, across_runs)
+
+
+def _store_snapshots(attempt: Attempt, answers: DataFrame, runs: list[datetime]) -> DataFrame:
+    """Append the polled answers that have no snapshot yet, and return them as read back."""
+    taken = _snapshots_during(attempt, runs).select("video_id", "scraped_at").distinct()
+    new = materialize(_having(answers, "polled").join(taken, taken.columns, "left_anti"))
+    if new.isEmpty() and attempt.warehouse.live(SNAPSHOTS):
+        return empty(new.sparkSession, SNAPSHOTS)
+    numbered = assign_ids(new, "id", attempt.last_id(SNAPSHOTS), order=["scraped_at", "video_id"])
+    return attempt.append(SNAPSHOTS, numbered)
+
+
+def _store_states(attempt: Attempt, videos: DataFrame, changed: DataFrame) -> None:
+    states = changed.select("video_id", *POLL_STATE)
+    attempt.upsert(VIDEOS, videos.drop(*POLL_STATE).join(states, "video_id"))
+
+
+def _snapshots_during(attempt: Attempt, runs: list[datetime]) -> DataFrame:
+    """The snapshots from the first to the last of `runs`; only their dates are searched."""
+    stored = attempt.read(SNAPSHOTS, missing_ok=True, dates={in_utc(run).date() for run in runs})
+    return stored.where(F.col("scraped_at").between(instant(runs[0]), instant(runs[-1])))
+
+
+def _stored_outcomes(attempt: Attempt, handled: DataFrame, as_of: datetime) -> DataFrame:
+    """The outcomes of the videos whose rows an earlier attempt wrote, from what it stored."""
+    outcome = F.when(F.col("next_poll_at").isNull(), "deleted").otherwise("polled")
+    return handled.join(readings(_snapshots_during(attempt, [as_of])), "video_id", "left").select(
+        "video_id", outcome.alias("outcome"), *POLL_STATE, *VIDEO_COUNTERS
     )
-    polled = readings.where(F.col("outcome") == "polled")
-    new = materialize(polled.join(taken, ["video_id", "scraped_at"], "left_anti"))
-    numbered = assign_ids(new, "id", run.last_id(SNAPSHOTS), order=["scraped_at", "video_id"])
-    return run.append(SNAPSHOTS, numbered)

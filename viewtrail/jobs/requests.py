@@ -12,6 +12,7 @@ from viewtrail.jobs.ingestion import is_trackable
 from viewtrail.jobs.polling import due_videos
 from viewtrail.operators.grouping import union_all
 from viewtrail.operators.ordered import with_position
+from viewtrail.session import materialize
 from viewtrail.sources.responses import IDS_PER_REQUEST, item_index, unreadable_responses
 from viewtrail.sources.warehouse import Warehouse
 from viewtrail.sources.watch_lists import watch_entries
@@ -74,5 +75,6 @@ def plan_requests(warehouse: Warehouse, as_of: datetime) -> JobResult:
 def check_responses(warehouse: Warehouse, responses: DataFrame, as_of: datetime) -> JobResult:
     """List the items of all good responses, and quarantine the bodies that cannot be read."""
     unreadable = unreadable_responses(responses).withColumn("problem", F.lit("unreadable_body"))
-    kept = quarantine(warehouse.run("check_responses", as_of), unreadable, RESPONSES)
-    return JobResult(item_index(responses), {"unreadable_responses": kept.count()})
+    unreadable = materialize(unreadable)
+    quarantine(warehouse.attempt("check_responses", as_of), unreadable, RESPONSES)
+    return JobResult(item_index(responses), {"unreadable_responses": unreadable.count()})

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from viewtrail.analytics.snapshots import videos_with_snapshot_counts
 from viewtrail.functions.times import instant
-from viewtrail.jobs.common import JobResult, admit
+from viewtrail.jobs.common import JobResult, admit, run_for_input
 from viewtrail.jobs.seeding import count_records, with_seeds
-from viewtrail.operators.grouping import top
+from viewtrail.operators.grouping import row_counts, top, union_all
 from viewtrail.operators.merge import assign_ids
+from viewtrail.session import materialize
 from viewtrail.sources.seed_csv import cleaned_seeds
-from viewtrail.sources.warehouse import Warehouse, empty
+from viewtrail.sources.warehouse import Attempt, Warehouse, Write, conform, empty
 from viewtrail.tables import (
     CHANNELS,
     CHANNELS_ARCHIVE,
@@ -25,6 +26,7 @@ from viewtrail.tables import (
 )
 
 LIVE_TABLES = {"channel_rows": CHANNELS, "video_rows": VIDEOS, "snapshot_rows": SNAPSHOTS}
+ARCHIVES = {CHANNELS: CHANNELS_ARCHIVE, VIDEOS: VIDEOS_ARCHIVE, SNAPSHOTS: SNAPSHOTS_ARCHIVE}
 PREVIEW_RECORDS = 5
 
 
@@ -56,30 +58,39 @@ def rotate_channels(
     dry_run: bool = False,
     strict: bool = False,
     lossless: bool = False,
+    allow_empty: bool = False,
 ) -> JobResult:
     """Archive and empty the live tables, then load the valid CSV records as the only channels.
 
     Records are checked before any write, and no live table is emptied before all are archived.
+    A restart also archives what other jobs wrote since the stop. Other records for the same `as_of`
+    take the place of those loaded before. Without a valid record, it needs `allow_empty`.
     """
     if dry_run:
         return preview_rotation(warehouse, records)
-    run = warehouse.run("rotate", as_of)
-    admitted = admit(run, cleaned_seeds(records), CHANNELS, strict)
-
-    archived = {table.name: 0 for table in LIVE_TABLES.values()}
-    if not all(run.read(table, missing_ok=True).isEmpty() for table in LIVE_TABLES.values()):
-        archived = {
-            CHANNELS.name: archive_channels(warehouse, as_of).count(),
-            VIDEOS.name: archive_videos(warehouse, as_of, lossless).count(),
-            SNAPSHOTS.name: archive_timeseries(warehouse, as_of).count(),
-        }
-    for table in (SNAPSHOTS, VIDEOS):
-        run.replace(table, empty(warehouse.spark, table))
-    seeded = with_seeds(empty(warehouse.spark, CHANNELS), admitted.rows, as_of)
-    channels = run.replace(CHANNELS, seeded)
+    attempt = Attempt(warehouse, run_for_input(warehouse, "rotate", records, as_of).name)
+    admitted = admit(attempt, cleaned_seeds(records), CHANNELS, strict)
+    if not admitted.accepted and not allow_empty:
+        raise ValueError("no record is valid, so the rotation would leave no channel to track")
+
+    seedings = _resets(warehouse, as_of, CHANNELS)
+    if not seedings or seedings[-1].run != attempt.name:
+        live = [attempt.read(table, missing_ok=True) for table in LIVE_TABLES.values()]
+        if not all(rows.isEmpty() for rows in live):
+            archive_channels(warehouse, as_of)
+            archive_videos(warehouse, as_of, lossless)
+            archive_timeseries(warehouse, as_of)
+        for table in (SNAPSHOTS, VIDEOS):
+            if not _is_reset(warehouse, as_of, table):
+                attempt.replace(table, empty(warehouse.spark, table))
+        attempt.replace(CHANNELS, with_seeds(empty(warehouse.spark, CHANNELS), admitted.rows, as_of))
+
+    channels = warehouse.combine(CHANNELS, _resets(warehouse, as_of, CHANNELS)[-1:])
+    archived = {live.name: _archived(warehouse, as_of, live, to) for live, to in ARCHIVES.items()}
+    counts = row_counts(archived | {"loaded": channels})
     report = {
-        "rows_archived": archived,
-        "channels_loaded": channels.count(),
+        "channels_loaded": counts.pop("loaded"),
+        "rows_archived": counts,
         "invalid_records": admitted.rejected,
     }
     return JobResult(channels, report)
@@ -130,6 +141,52 @@ def seed_list_diff(
 def _archive(
     warehouse: Warehouse, as_of: datetime, live: Table, archive: Table, **changed: Column
 ) -> DataFrame:
-    run = warehouse.run("rotate", as_of)
-    rows = run.read(live, missing_ok=True).withColumns(changed | {"archived_at": instant(as_of)})
-    return run.append(archive, assign_ids(rows, "archive_id", run.last_id(archive)))
+    """Bring this rotation's part of `archive` up to date with `live`, and return that part."""
+    if not _is_reset(warehouse, as_of, live):
+        attempt = _archiving(warehouse, as_of, len(_resets(warehouse, as_of, live)))
+        rows = attempt.read(live, missing_ok=True)
+        rows = rows.withColumns(changed | {"archived_at": instant(as_of)})
+        earlier = attempt.written_so_far(archive)
+        if earlier is None:
+            attempt.append(archive, assign_ids(rows, "archive_id", attempt.last_id(archive)))
+        else:
+            key = "original_id" if "original_id" in changed else live.key[0]
+            _archive_remainder(attempt, archive, rows, earlier, key)
+    return _archived(warehouse, as_of, live, archive)
+
+
+def _archive_remainder(
+    attempt: Attempt, archive: Table, rows: DataFrame, earlier: DataFrame, key: str
+) -> None:
+    """Append the `rows` that came since the `earlier` ones were archived, and renew changed ones."""
+    current = conform(rows.withColumn("archive_id", F.lit(None)), archive).drop("archive_id")
+    remainder = materialize(
+        current.subtract(earlier.drop("archive_id")).join(earlier[key, "archive_id"], key, "left")
+    )
+    new, renewed = remainder.where("archive_id IS NULL"), remainder.where("archive_id IS NOT NULL")
+    if not new.isEmpty():
+        attempt.append(archive, assign_ids(new, "archive_id", attempt.last_id(archive)))
+    if not renewed.isEmpty():
+        attempt.upsert(archive, renewed)
+
+
+def _resets(warehouse: Warehouse, as_of: datetime, live: Table) -> list[Write]:
+    """The writes by which the rotation at `as_of` has emptied or seeded a live table."""
+    return warehouse.run("rotate", as_of).writes_so_far(live)
+
+
+def _is_reset(warehouse: Warehouse, as_of: datetime, live: Table) -> bool:
+    """Whether the table holds nothing but what this rotation put there."""
+    resets = _resets(warehouse, as_of, live)
+    return bool(resets) and warehouse.live(live) == resets[-1:]
+
+
+def _archiving(warehouse: Warehouse, as_of: datetime, resets: int) -> Attempt:
+    """Rows from after a reset are other rows than those before it, even under the same key."""
+    return warehouse.attempt(f"archive_{resets}", as_of)
+
+
+def _archived(warehouse: Warehouse, as_of: datetime, live: Table, archive: Table) -> DataFrame:
+    rounds = range(len(_resets(warehouse, as_of, live)) + 1)
+    parts = (_archiving(warehouse, as_of, resets).written_so_far(archive) for resets in rounds)
+    return union_all(list(filter(None, parts)) or [empty(warehouse.spark, archive)])

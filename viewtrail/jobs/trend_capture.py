@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.payload import parse_instant
 from viewtrail.functions.times import instant
-from viewtrail.jobs.common import JobResult, admit
+from viewtrail.jobs.common import JobResult, admit, append_once
 from viewtrail.operators.constraints import with_problem
 from viewtrail.operators.grouping import last_per_key
 from viewtrail.operators.joins import join_summary
-from viewtrail.operators.merge import assign_ids
 from viewtrail.sources import responses as api
 from viewtrail.sources.warehouse import Warehouse
 from viewtrail.sources.watch_lists import watch_entries
@@ -94,12 +93,11 @@ def capture_video_trends(
     strict: bool = False,
 ) -> JobResult:
     """Append one row per watched video, captured at `as_of`, creating the table if missing."""
-    run = warehouse.run("trends", as_of)
-    watched = watched_videos(run.read(WATCH_LISTS), responses).select("video_id")
+    attempt = warehouse.attempt("trends", as_of)
+    watched = watched_videos(attempt.read(WATCH_LISTS), responses).select("video_id")
     captures = join_summary(watched, video_details(responses), "video_id").withColumns(
         {"project_category": F.lit(project_category), "captured_at": instant(as_of)}
     )
-    admitted = admit(run, with_problem(captures, TRENDS), TRENDS, strict)
-    numbered = assign_ids(admitted.rows, "id", run.last_id(TRENDS))
+    admitted = admit(attempt, with_problem(captures, TRENDS), TRENDS, strict)
     report = {"inserted": admitted.accepted, "rejected": admitted.rejected, "captured_at": as_of}
-    return JobResult(run.append(TRENDS, numbered), report)
+    return JobResult(append_once(attempt, TRENDS, admitted.rows, "video_id"), report)

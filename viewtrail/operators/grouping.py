@@ -63,3 +63,9 @@ def counts_by(rows: DataFrame, label: Column | str, labels: Sequence[str]) -> di
     """How many rows carry each of a few known `labels`, for a job's report."""
     label = F.col(label) if isinstance(label, str) else label
     return rows.agg(*(F.count_if(label == name).alias(name) for name in labels)).first().asDict()
+
+
+def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """How many rows each of a few named `frames` has, counted in one job."""
+    labels = union_all(rows.select(F.lit(name).alias("label")) for name, rows in frames.items())
+    return counts_by(labels, "label", list(frames))

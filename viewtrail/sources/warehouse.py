@@ -4,41 +4,50 @@ A table starts as `<folder>/<table>.parquet`. Each write goes to a new folder be
 
     <folder>/<table>/write=00000007-append-poll_20240131T000000
 
-and counts once Spark has put its `_SUCCESS` marker there. So a stopped job leaves the old table
-readable, a retried job finds its finished writes by name, and nothing is overwritten, renamed or
-removed, which suits object stores. A table has one writer at a time.
+and counts once a `_SUCCESS` marker is there. So a stopped job leaves the old table readable, a
+retried job finds its finished writes by name, and nothing is overwritten, renamed or removed, which
+suits object stores. Of two jobs whose writes to a table overlap, the later one fails.
 """
 
 import logging
 import uuid
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import UTC, date, datetime, time
 from functools import reduce
 from itertools import groupby, takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtrail.functions.times import in_utc, utc_date
 from viewtrail.session import configure
+from viewtrail.sources.files import Files
 from viewtrail.tables import Table
 
 log = logging.getLogger(__name__)
 
 DATE_COLUMN = "scrape_date"
+FINISHED, LAST_ID = "_SUCCESS", "_LAST_ID-"
 
 INITIAL, REPLACE, APPEND, UPSERT = "initial", "replace", "append", "upsert"
+# Both stand for all upserts before them: DATES holds some dates whole, MERGED just those upserts.
+DATES, MERGED = "dates", "merged"
 
-Dates = tuple[date, date]
+Dates = Collection[date]
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote a table after this one had read it. Running this one again resolves it."""
 
 
 @dataclass(frozen=True)
 class Write:
-    """One finished write of a table."""
+    """One write of a table."""
 
     path: str
     mode: str
-    run: str | None = None
+    run: str = ""
 
     @classmethod
     def at(cls, path: str) -> "Write":
@@ -55,54 +64,89 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, *folders: str):
         self.spark = configure(spark)
+        self.files = Files(spark)
         self.folders = [str(folder).rstrip("/") for folder in folders]
 
     @property
     def output(self) -> str:
         return self.folders[-1]
 
-    def run(self, job: str, as_of: datetime) -> "Run":
-        """The run of `job` for the moment `as_of`. Asking for it again resumes it."""
-        return Run(self, f"{job}_{in_utc(as_of):%Y%m%dT%H%M%S_%f}".removesuffix("_000000"))
+    def run(self, job: str, as_of: datetime, digest: str = "") -> "Run":
+        """The run of `job` for `as_of` on the input with `digest`. Asking again resumes it."""
+        name = f"{job}_{in_utc(as_of):%Y%m%dT%H%M%S_%f}".removesuffix("_000000")
+        return Run(self, f"{name}.{digest}" if digest else name)
+
+    def attempt(self, job: str, as_of: datetime) -> "Attempt":
+        """A new attempt at `job` for `as_of`."""
+        return Attempt(self, self.run(job, as_of).name)
 
     def read(self, table: Table, missing_ok: bool = False, dates: Dates | None = None) -> DataFrame:
-        """The table as it stands. `dates` keeps a dated table to a first and a last date."""
-        return self.combine(table, self.writes(table), missing_ok, dates)
+        """The table as it stands. `dates` keeps a dated table to those dates."""
+        return self.combine(table, self.live(table), missing_ok, dates)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write a derived table anew, in a run of its own, and return the rows as read back."""
         return Run(self, uuid.uuid4().hex).replace(table, rows)
 
-    def read_stream(self, table: Table, max_files: int | None = None) -> DataFrame:
-        """The table's initial and appended rows as a stream, taking `max_files` per trigger.
+    def read_stream(self, table: Table, writes: list[Write] | None = None) -> DataFrame:
+        """The rows of the finished `writes`, by default the table as it stands, as one micro-batch.
 
-        Spark's file source does not wait for `_SUCCESS`. If a writer stops in the moment in which
-        it moves its files into place, the stream sees those rows again when the write is repeated.
+        `streaming.runner.follow` offers a stream each further append in this way once it finishes.
         """
-        places = f"{{{table.name}.parquet,{table.name}/write=*-{APPEND}-*}}"
-        paths = (f"{folder}/{places}" for folder in self.folders)
-        streams = (stream_files(self.spark, table, path, max_files) for path in paths)
+        writes = self.live(table) if writes is None else writes
+        if any(write.mode in (UPSERT, MERGED) for write in writes):
+            raise ValueError(f"{table.name} has updated rows and cannot be read as a stream")
+        paths, rewritten = self._paths(writes)
+        streams = []
+        # A checkpoint expects the same sources every time, so each is there even if it is empty.
+        for folder in map(self.files.qualified, self.folders):
+            for is_initial, start in ((True, f"{table.name}.parquet"), (False, f"{table.name}/")):
+                inside = (p for w in writes for p in paths[w] if p.startswith(f"{folder}/{start}"))
+                names = ",".join(path.removeprefix(f"{folder}/") for path in inside)
+                rows = stream_files(self.spark, table, f"{folder}/{{{names or '_nothing'}}}")
+                streams.append(_without_dates(rows, table, rewritten) if is_initial else rows)
         return reduce(DataFrame.union, streams)
 
     def writes(self, table: Table) -> list[Write]:
-        """The table's finished writes, oldest first."""
+        """All the table's finished writes, oldest first."""
+        return list(filter(self.is_finished, self.listed(table)))
+
+    def listed(self, table: Table) -> list[Write]:
+        """The table's writes by their names alone, finished or not, oldest first."""
         found = []
         for folder in self.folders:
-            found += [Write(path, INITIAL) for path in self.find(f"{folder}/{table.name}.parquet")]
-            markers = self.find(f"{folder}/{table.name}/write=*/_SUCCESS")
-            found += [Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
+            found += [Write(p, INITIAL) for p in self.files.find(f"{folder}/{table.name}.parquet")]
+            found += map(Write.at, self.files.find(f"{folder}/{table.name}/write=*"))
         return found
 
+    def is_finished(self, write: Write) -> bool:
+        return write.mode == INITIAL or self.files.exists(f"{write.path}/{FINISHED}")
+
+    def live(self, table: Table, listed: list[Write] | None = None) -> list[Write]:
+        """The writes that make up the table, oldest first. Superseded ones are never opened."""
+        found, is_folded = [], False
+        for write in reversed(self.listed(table) if listed is None else listed):
+            if is_folded and write.mode in (UPSERT, MERGED) or not self.is_finished(write):
+                continue
+            found.append(write)
+            is_folded |= write.mode in (DATES, MERGED)
+            if write.mode in (INITIAL, REPLACE):
+                break
+        return found[::-1]
+
     def superseded(self, table: Table) -> list[str]:
         """Paths that the table no longer reads, for a retention policy to expire."""
         writes = self.writes(table)
-        return [write.path for write in writes[: len(writes) - len(_live(writes))]]
+        in_use, _ = self._paths(self.live(table, writes))
+        unused = [write.path for write in writes if write not in in_use]
+        for write, paths in in_use.items():
+            if paths != [write.path]:
+                unused += sorted(set(self.date_folders(write).values()) - set(paths))
+        return unused
 
-    def find(self, pattern: str) -> list[str]:
-        """The paths that match a glob on any file system that Spark can read, sorted."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        matches = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return sorted(match.getPath().toString() for match in matches or [])
+    def date_folders(self, write: Write) -> dict[date, str]:
+        found = self.files.find(f"{write.path}/{DATE_COLUMN}=*-*")
+        return {date.fromisoformat(path.rpartition("=")[2]): path for path in found}
 
     def combine(
         self,
@@ -111,41 +155,60 @@ class Warehouse:
         missing_ok: bool = False,
         dates: Dates | None = None,
     ) -> DataFrame:
-        """The rows that `writes` add up to."""
+        """The rows that `writes`, of which only the first may hold the whole table, add up to."""
         if not writes and not missing_ok:
             raise FileNotFoundError(f"no table {table.name} in {', '.join(self.folders)}")
-        live = _live(writes)
-        upserts = [write for write in live if write.mode == UPSERT]
-        rows = self._scan(table, [w for w in live if w.mode != UPSERT], dates).drop("_write")
+        upserts = [write for write in writes if write.mode in (UPSERT, MERGED)]
+        rows = self._scan(table, [w for w in writes if w not in upserts], dates).drop("_write")
         if not upserts:
             return rows
-        newness = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_write")))
-        changes = self._scan(table, upserts, dates).withColumn("_write", newness)
-        return _overlay(rows, changes.where("_write = 1").drop("_write"), table)
+        changes = self._scan(table, upserts, dates)
+        if len(upserts) > 1:
+            newness = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_write")))
+            changes = changes.withColumn("_write", newness).where("_write = 1")
+        changed_keys = self._scan(table, upserts, dates).select(*table.key)
+        unchanged = rows.join(changed_keys, list(table.key), "left_anti")
+        return changes.drop("_write").unionByName(unchanged)
+
+    def _paths(self, writes: list[Write]) -> tuple[dict[Write, list[str]], set[date]]:
+        """What is left of each write once later ones have replaced dates, and those dates."""
+        paths, rewritten = {}, set()
+        for write in reversed(writes):
+            if write.mode == INITIAL or not rewritten and write.mode != DATES:
+                paths[write] = [write.path]
+                continue
+            folders = self.date_folders(write)
+            paths[write] = [path for day, path in folders.items() if day not in rewritten]
+            if write.mode == DATES:
+                rewritten |= folders.keys()
+        return paths, rewritten
 
     def _scan(self, table: Table, writes: list[Write], dates: Dates | None) -> DataFrame:
         """The rows of `writes`, with a column `_write` that is greater for later ones."""
+        paths_of, rewritten = self._paths(writes)
         scans = []
         for parent, siblings in groupby(writes, lambda write: write.path.rpartition("/")[0]):
             siblings = list(siblings)
-            paths = [write.path for write in siblings]
+            paths = [path for write in siblings for path in paths_of[write]]
             if siblings[0].mode == INITIAL:
                 rows = self.spark.read.schema(table.schema).parquet(*paths)
-                rows = rows.where(utc_date(table.dated_by).between(*dates)) if dates else rows
-                sequence = "''"
-            else:
-                folders = f"write string, {DATE_COLUMN} date" if table.dated_by else "write string"
-                reader = self.spark.read.schema(f"{table.schema}, {folders}")
+                rows = _without_dates(rows, table, rewritten).withColumn("write", F.lit(""))
+                rows = rows if dates is None else rows.where(_is_on(table, dates))
+            elif paths:
+                folders = {"write": "string"} | ({DATE_COLUMN: "date"} if table.dated_by else {})
+                columns = {field.name: field.type for field in table.fields} | folders
+                reader = self.spark.read.schema(", ".join(map(" ".join, columns.items())))
                 rows = reader.option("basePath", parent).parquet(*paths)
-                rows = rows.where(F.col(DATE_COLUMN).between(*dates)) if dates else rows
-                sequence = "write"
-            order = f"named_struct('folder', {len(scans)}, 'write', {sequence}) AS _write"
+                rows = rows if dates is None else rows.where(_is_among(DATE_COLUMN, dates))
+            else:
+                continue
+            order = f"named_struct('folder', {len(scans)}, 'write', write) AS _write"
             scans.append(rows.selectExpr(*table.columns, order))
         return reduce(DataFrame.union, scans) if scans else empty(self.spark, table)
 
 
 class Run:
-    """One run of a job, which writes each table at most once.
+    """One run of a job whose name fixes its input. It writes each table at most once.
 
     A resumed run reads every table as it stood before the run wrote it and skips the writes that
     finished. It therefore ends in the same tables as an unbroken one, wherever it was stopped.
@@ -154,27 +217,47 @@ class Run:
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
         self.name = name
+        self._seen: dict[str, set[Write]] = {}
+
+    @property
+    def occasion(self) -> str:
+        """The job and its moment, which runs on other input share."""
+        return self.name.partition(".")[0]
 
     def read(self, table: Table, missing_ok: bool = False, dates: Dates | None = None) -> DataFrame:
-        """The table without this run's own write."""
-        return self.warehouse.combine(table, self._earlier_writes(table), missing_ok, dates)
+        """The table as this run finds it. Writing it fails if another job writes it meanwhile."""
+        return self.warehouse.combine(table, self._look_at(table), missing_ok, dates)
 
     def last_id(self, table: Table) -> int:
         """The greatest id that the table has had before this run, deleted rows included; or 0.
 
-        Every append brings higher ids, so the search ends at the latest one that has rows and
-        seldom reads the whole history.
+        Every append brings higher ids and every rewrite notes the greatest so far, so the search
+        ends at the latest of either.
         """
-        greatest = 0
-        for write in reversed(self._earlier_writes(table)):
-            (found,) = self.warehouse.combine(table, [write]).agg(F.max(*table.key)).first()
+        self._look_at(table)
+        warehouse, greatest = self.warehouse, 0
+        for write in filter(warehouse.is_finished, reversed(self._visible(table))):
+            if write.mode in (REPLACE, DATES):
+                for note in warehouse.files.find(f"{write.path}/{LAST_ID}*"):
+                    return max(greatest, int(note.rpartition(LAST_ID)[2]))
+            found = self._greatest_id(table, write)
             greatest = max(greatest, found or 0)
             if found is not None and write.mode == APPEND:
                 break
         return greatest
 
     def has_written(self, table: Table) -> bool:
-        return any(write.run == self.name for write in self.warehouse.writes(table))
+        return any(write.run == self.name for write in self.writes_so_far(table))
+
+    def writes_so_far(self, table: Table) -> list[Write]:
+        """The finished writes of all runs of this `occasion`, oldest first."""
+        ours = (w for w in self.warehouse.listed(table) if w.run.partition(".")[0] == self.occasion)
+        return list(filter(self.warehouse.is_finished, ours))
+
+    def written_so_far(self, table: Table) -> DataFrame | None:
+        """The rows that `writes_so_far` appended or upserted; None if there is no such write."""
+        writes = self.writes_so_far(table)
+        return self.warehouse.combine(table, writes) if writes else None
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
@@ -185,32 +268,119 @@ class Run:
         return self._write(table, rows, APPEND)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Let `rows` take the place of all stored rows that share a key with them.
+        """Let `rows` take the place of all stored rows that share a key; return them as read back.
 
-        Usually only these rows are written, and readers lay them over the rest. Now and then the
-        table is written whole, so that reading stays cheap. Returns what was written, as read back.
+        Only these rows are written, and readers lay them over the rest. In a dated table the key
+        must fix the date.
         """
-        live = _live(self.warehouse.writes(table))
-        if not live:
-            return self.replace(table, rows)
+        live = self.warehouse.live(table, self._visible(table))
         if sum(write.mode == UPSERT for write in live) >= table.max_pending_upserts:
-            return self.replace(table, _overlay(self.read(table), _conform(rows, table), table))
-        return self._write(table, rows, UPSERT)
+            if not self._finished_write(table):
+                self._fold_upserts(table)
+        return self._write(table, rows, UPSERT if live else REPLACE)
+
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Remove the rows that match `keys`. Of a dated table, only their dates are written anew."""
+        gone = self.read(table).join(keys, keys.columns, "left_semi")
+
+        def remaining(dates: Dates | None) -> DataFrame:
+            return self.read(table, dates=dates).join(keys, keys.columns, "left_anti")
+
+        if not table.dated_by:
+            if not gone.isEmpty():
+                self.replace(table, remaining(None))
+        elif dates := dates_of(gone, table):
+            dates |= self._upserted_dates(table)
+            self._write(table, remaining(dates), DATES, dates)
+
+    def _visible(self, table: Table) -> list[Write]:
+        def is_before(write: Write) -> bool:
+            return write.run != self.name or not self.warehouse.is_finished(write)
+
+        return list(takewhile(is_before, self.warehouse.listed(table)))
+
+    def _finished_write(self, table: Table) -> Write | None:
+        return next((w for w in self.writes_so_far(table) if w.run == self.name), None)
+
+    def _look_at(self, table: Table) -> list[Write]:
+        live = self.warehouse.live(table, self._visible(table))
+        self._seen.setdefault(table.name, set(live))
+        return live
+
+    def _greatest_id(self, table: Table, write: Write) -> int | None:
+        return self.warehouse.combine(table, [write]).agg(F.max(*table.key)).first()[0]
+
+    def _upserted_dates(self, table: Table) -> set[date]:
+        upserts = (write for write in self._look_at(table) if write.mode == UPSERT)
+        return {day for write in upserts for day in self.warehouse.date_folders(write)}
+
+    def _fold_upserts(self, table: Table) -> None:
+        """Keep reading cheap, at a cost that follows what the upserts touched and not the table."""
+        live = self._look_at(table)
+        if table.dated_by:
+            dates = self._upserted_dates(table)
+            self._commit(table, self.read(table, dates=dates), DATES, "fold", dates)
+            return
+        upserts = [write for write in live if write.mode in (UPSERT, MERGED)]
+        sizes = {write: self.warehouse.files.size(write.path) for write in live}
+        if 2 * sum(map(sizes.get, upserts)) >= sum(sizes.values()):
+            self._commit(table, self.read(table), REPLACE, "fold")
+        else:
+            self._commit(table, self.warehouse.combine(table, upserts), MERGED, "fold")
+
+    def _write(self, table: Table, rows: DataFrame, mode: str, dates: Dates = ()) -> DataFrame:
+        if write := self._finished_write(table):
+            log.warning("%s has already written %s; keeping that", self.name, table.name)
+        else:
+            write = self._commit(table, rows, mode, self.name, dates)
+        return self.warehouse.combine(table, [write])
+
+    def _commit(self, table: Table, rows: DataFrame, mode: str, run: str, dates: Dates = ()) -> Write:
+        warehouse, files = self.warehouse, self.warehouse.files
+        listed = warehouse.listed(table)
+        prefix = f"{files.qualified(warehouse.output)}/{table.name}/write="
+        taken = [int(w.path.removeprefix(prefix)[:8]) for w in listed if w.path.startswith(prefix)]
+        write = Write.at(f"{prefix}{max(taken, default=0) + 1:08d}-{mode}-{run}")
+        was_read = table.name in self._seen
+        seen = self._seen[table.name] if was_read else set(warehouse.live(table, listed))
+
+        def is_harmless(other: Write) -> bool:
+            """An append stays in effect after ours, unless ours took its ids from the table too."""
+            if other.mode != APPEND:
+                return False
+            return not was_read if mode == APPEND else other not in listed
+
+        def finish() -> None:
+            for day in dates:
+                files.make_folder(f"{write.path}/{DATE_COLUMN}={day}")
+            if table.has_running_ids and mode in (REPLACE, DATES):
+                last_id = max(self.last_id(table), self._greatest_id(table, write) or 0)
+                files.touch(f"{write.path}/{LAST_ID}{last_id}")
+            for other in set(warehouse.live(table)) - seen:
+                if not is_harmless(other):
+                    raise ConcurrentWriteError(
+                        f"{other.run} wrote {table.name} while {self.name} ran; run it again"
+                    )
+            files.touch(f"{write.path}/{FINISHED}")
+
+        is_laid_out = mode == DATES and all(w.mode not in (INITIAL, UPSERT) for w in seen)
+        _save(_arranged(rows, table, is_laid_out), table, write.path, finish)
+        seen.add(write)
+        return write
+
+
+class Attempt(Run):
+    """A run of a job that works out from the tables themselves what is left to do.
+
+    It sees the writes of earlier attempts and skips none of its own, so whatever has landed or
+    changed since a stop is taken in.
+    """
 
-    def _earlier_writes(self, table: Table) -> list[Write]:
-        return list(takewhile(lambda write: write.run != self.name, self.warehouse.writes(table)))
+    def _visible(self, table: Table) -> list[Write]:
+        return self.warehouse.listed(table)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> DataFrame:
-        warehouse = self.warehouse
-        own = [write for write in warehouse.writes(table) if write.run == self.name]
-        if own:
-            log.warning("%s has already written %s; keeping that", self.name, table.name)
-            return warehouse.combine(table, own)
-        prefix = f"{warehouse.output}/{table.name}/write="
-        taken = [int(path.rpartition("write=")[2][:8]) for path in warehouse.find(f"{prefix}*")]
-        path = f"{prefix}{max(taken, default=0) + 1:08d}-{mode}-{self.name}"
-        _save(_conform(rows, table), table, path)
-        return warehouse.combine(table, [Write.at(path)])
+    def _finished_write(self, table: Table) -> None:
+        return None
 
 
 def stream_files(
@@ -233,27 +403,47 @@ def empty(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def _live(writes: list[Write]) -> list[Write]:
-    """The writes from the last one that holds the whole table."""
-    whole = [index for index, write in enumerate(writes) if write.mode in (INITIAL, REPLACE)]
-    return writes[max(whole, default=0) :]
+def conform(rows: DataFrame, table: Table) -> DataFrame:
+    """`rows` in the table's columns and types."""
+    casts = (f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields)
+    return rows.selectExpr(*casts)
 
 
-def _overlay(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
-    return changes.unionByName(rows.join(changes, list(table.key), "left_anti"))
+def dates_of(rows: DataFrame, table: Table) -> set[date]:
+    """The dates of a dated table that `rows` belong to; the calendar bounds their number."""
+    return {day for (day,) in rows.select(_date(table)).dropna().distinct().collect()}
 
 
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    casts = (f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields)
-    return rows.selectExpr(*casts)
+def _date(table: Table) -> Column:
+    return F.col(DATE_COLUMN) if table.dated_by == DATE_COLUMN else utc_date(table.dated_by)
+
+
+def _is_among(day: Column | str, dates: Dates) -> Column:
+    return (F.col(day) if isinstance(day, str) else day).isin(sorted(dates))
 
 
-def _save(rows: DataFrame, table: Table, path: str) -> None:
-    """Write sorted files, so that a lookup skips row groups. Rebalancing splits a busy date."""
-    folders = [DATE_COLUMN] if table.dated_by else []
+def _is_on(table: Table, dates: Dates) -> Column:
+    """A filter for files without date folders, with a time range that lets a scan skip row groups."""
+    if not dates or table.dated_by == DATE_COLUMN:
+        return _is_among(_date(table), dates)
+    span = datetime.combine(min(dates), time.min, UTC), datetime.combine(max(dates), time.max, UTC)
+    return F.col(table.dated_by).between(*span) & _is_among(_date(table), dates)
+
+
+def _without_dates(rows: DataFrame, table: Table, dates: Dates) -> DataFrame:
+    return rows.where(~_is_among(_date(table), dates).eqNullSafe(True)) if dates else rows
+
+
+def _arranged(rows: DataFrame, table: Table, is_laid_out: bool) -> DataFrame:
+    """Sorted, so that a lookup skips row groups. Rebalancing gathers dates and splits busy ones."""
+    rows, folders = conform(rows, table), [DATE_COLUMN] if table.dated_by else []
     if folders:
-        rows = rows.withColumn(DATE_COLUMN, utc_date(table.dated_by)).hint("rebalance", DATE_COLUMN)
-    if table.sorted_by:
-        rows = rows.sortWithinPartitions(*folders, *table.sorted_by)
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*folders).parquet(path)
+        rows = rows.withColumn(DATE_COLUMN, _date(table))
+        rows = rows if is_laid_out else rows.hint("rebalance", DATE_COLUMN)
+    return rows.sortWithinPartitions(*folders, *table.sorted_by) if table.sorted_by else rows
+
+
+def _save(rows: DataFrame, table: Table, path: str, finish: Callable[[], None]) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.partitionBy([DATE_COLUMN] if table.dated_by else []).parquet(path)
+    finish()

@@ -19,7 +19,7 @@ from viewtrail.operators.joins import key_set
 from viewtrail.operators.ordered import latest_first, with_earlier_min
 from viewtrail.session import materialize
 from viewtrail.sources import responses as api
-from viewtrail.sources.warehouse import Run, Warehouse
+from viewtrail.sources.warehouse import Run, Warehouse, dates_of
 from viewtrail.streaming import runner
 from viewtrail.tables import VIDEO_COUNTERS, VIDEOS, Table, fields
 
@@ -38,6 +38,7 @@ POLL_SNAPSHOTS = Table(
         comment_count="bigint",
         landing="struct<fetched_at timestamp, request_id string, position int>",
     ),
+    dated_by="scraped_at",
     sorted_by=("scraped_at", "video_id"),
     max_pending_upserts=RUNS_PER_DAY,
 )
@@ -89,6 +90,7 @@ def start_poll_snapshots(
 
     def write_batch(run: Run, items: DataFrame) -> None:
         videos = run.read(VIDEOS).select("video_id", "channel_id", "published_at")
+        videos = videos.join(key_set(items, "video_id"), "video_id", "left_semi")
         rejected = items.where(has_negative_counter()).distinct()
         if not rejected.isEmpty():
             problem = F.lit("negative_counter")
@@ -99,7 +101,7 @@ def start_poll_snapshots(
             .withColumn("age_hours", hours_between("published_at", "scraped_at"))
         )
         stored = (
-            run.read(POLL_SNAPSHOTS, missing_ok=True)
+            run.read(POLL_SNAPSHOTS, missing_ok=True, dates=dates_of(items, POLL_SNAPSHOTS))
             .where(_is_within("scraped_at", *_span(items, "scraped_at")))
             .selectExpr(*key, "landing AS stored_landing")
         )

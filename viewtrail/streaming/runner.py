@@ -1,13 +1,16 @@
 """Starting a stream that writes to the warehouse exactly once."""
 
+import time
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtrail.session import materialize
-from viewtrail.sources.warehouse import Run, Warehouse
+from viewtrail.sources.warehouse import APPEND, Run, Warehouse, Write
+from viewtrail.tables import Table, fields
 
 DEFAULT_INTERVAL = "30 seconds"
 BATCH_TIME = "batch_time"
@@ -46,6 +49,60 @@ def start(
     )
 
 
+def follow(
+    name: str,
+    table: Table,
+    warehouse: Warehouse,
+    start_job: Callable[..., StreamingQuery],
+    interval: str | None = DEFAULT_INTERVAL,
+    max_appends: int | None = None,
+) -> None:
+    """Feed a streaming job a warehouse table as it stands, and then each append once it is finished.
+
+    Spark's file source would take files that are still being written, repeat compacted ones and cut
+    a write anywhere. So it is offered whole writes, at most `max_appends` at a time, and the job runs
+    from its checkpoint until it has them. The offer is noted under `name` first and is made again
+    after a stop. With `interval` None this ends once the job has caught up.
+    """
+    offers = Table(f"{name}_stream_offer", key=(), fields=fields(paths="array<string>"))
+    noted = warehouse.read(offers, missing_ok=True).first()
+    offered = noted.paths if noted else []
+    writes = [write for write in warehouse.listed(table) if write.path in offered]
+    while True:
+        if writes:
+            stream = warehouse.read_stream(table, writes)
+            start_job(stream, warehouse, interval=None).awaitTermination()
+        if writes := _next_writes(warehouse, table, offered, max_appends):
+            offered = [write.path for write in writes]
+            one_row = warehouse.spark.range(1, numPartitions=1)
+            warehouse.replace(offers, one_row.select(F.lit(offered).alias("paths")))
+        elif interval:
+            time.sleep(pd.Timedelta(interval).total_seconds())
+        else:
+            return
+
+
+def _next_writes(
+    warehouse: Warehouse, table: Table, offered: list[str], limit: int | None
+) -> list[Write]:
+    if not offered:
+        live = warehouse.live(table)
+        base = max((n + 1 for n, write in enumerate(live) if write.mode != APPEND), default=0)
+        return live[: base or limit] if limit else live
+
+    folders = [warehouse.files.qualified(folder) for folder in warehouse.folders]
+
+    def place(path: str) -> tuple[int, str]:
+        """Orders writes by their paths alone, since the last one offered may have been expired."""
+        for index, folder in enumerate(folders):
+            if path.startswith((f"{folder}/{table.name}.parquet", f"{folder}/{table.name}/")):
+                return index, path
+        raise ValueError(f"this stream has read {path}, which is not in its input folders")
+
+    later = (write for write in warehouse.listed(table) if place(write.path) > place(offered[-1]))
+    return [w for w in later if w.mode == APPEND and warehouse.is_finished(w)][:limit]
+
+
 def new_minimums(stream: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Each key's least row so far by `columns`, emitted only in the batch that brought it.
 

@@ -10,9 +10,9 @@ from viewtrail.analytics.growth import top_gainers
 from viewtrail.analytics.snapshots import daily_summary
 from viewtrail.functions.cadence import RUNS_PER_DAY
 from viewtrail.functions.times import hours_between, micros, micros_between
-from viewtrail.jobs.maintenance import add_to_daily_summary, daily_summary_table, on_dates_of
+from viewtrail.jobs.maintenance import add_to_daily_summary, daily_summary_table
 from viewtrail.operators.joins import key_set
-from viewtrail.sources.warehouse import Run, Warehouse
+from viewtrail.sources.warehouse import Run, Warehouse, dates_of
 from viewtrail.streaming import runner
 from viewtrail.tables import VIDEOS, Table, fields
 
@@ -64,18 +64,15 @@ def start_trending(
     """
 
     def write_batch(run: Run, days: DataFrame) -> None:
-        add_to_daily_summary(run, TRENDING_DAYS, days)
-        is_touched = on_dates_of(days)
-        gains = (
-            warehouse.read(TRENDING_DAYS)
-            .where(is_touched)
-            .selectExpr(
-                "scrape_date",
-                "video_id",
-                "closing.view_count AS views",
-                "closing.view_count - opening.view_count AS view_gain",
-            )
+        dates = dates_of(days, TRENDING_DAYS)
+        add_to_daily_summary(run, TRENDING_DAYS, days, dates)
+        gains = warehouse.read(TRENDING_DAYS, dates=dates).selectExpr(
+            "scrape_date",
+            "video_id",
+            "closing.view_count AS views",
+            "closing.view_count - opening.view_count AS view_gain",
         )
+        is_touched = F.col("scrape_date").isin(dates)
         untouched = run.read(DAILY_TRENDING, missing_ok=True).where(~is_touched)
         run.replace(DAILY_TRENDING, top_gainers(gains, "scrape_date").unionByName(untouched))
 
@@ -96,7 +93,8 @@ def start_milestones(
     ).withColumnRenamed("scraped_at", "reached_at")
 
     def write_batch(run: Run, batch: DataFrame) -> None:
-        known = batch.join(run.read(VIDEOS), "video_id")
+        videos = run.read(VIDEOS).join(key_set(batch, "video_id"), "video_id", "left_semi")
+        known = batch.join(videos, "video_id")
         hours = hours_between("published_at", "reached_at")
         run.upsert(VIEW_MILESTONES, known.withColumn("hours_to_reach", hours))
 

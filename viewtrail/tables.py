@@ -3,6 +3,7 @@
 from dataclasses import dataclass, replace
 
 VIDEO_STATUSES = ("active", "archived", "deleted")
+DEFAULT_INTERVAL_HOURS = 6
 
 
 @dataclass(frozen=True)
@@ -24,9 +25,9 @@ class Field:
 class Table:
     """A stored table.
 
-    With `dated_by`, its files lie in one folder per UTC date of that column. After
-    `max_pending_upserts` upserts it is written whole again: early if upserts keep hitting the same
-    rows, and late if they mostly add to a long history.
+    With `dated_by`, its files lie in one folder per UTC date of that column. Its upserts are folded
+    together once there are `max_pending_upserts`. With `has_running_ids`, jobs give new rows keys
+    above all that it ever held.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Table:
     dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
     max_pending_upserts: int = 24
+    has_running_ids: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -96,7 +98,13 @@ VIDEOS = Table(
         replace(_text("status", 16, required=True), allowed=VIDEO_STATUSES, default="active"),
         Field("last_polled_at", "timestamp"),
         Field("next_poll_at", "timestamp"),
-        Field("current_interval_hours", "decimal(5,2)", required=True, positive=True, default=6),
+        Field(
+            "current_interval_hours",
+            "decimal(5,2)",
+            required=True,
+            positive=True,
+            default=DEFAULT_INTERVAL_HOURS,
+        ),
         _run_time("created_at"),
         _text("title", 255),
         _text("description"),
@@ -123,6 +131,7 @@ SNAPSHOTS = Table(
     ),
     dated_by="scraped_at",
     sorted_by=("video_id", "scraped_at"),
+    has_running_ids=True,
 )
 
 TRENDS = Table(
@@ -155,6 +164,7 @@ TRENDS = Table(
         _run_time("captured_at"),
     ),
     sorted_by=("video_id",),
+    has_running_ids=True,
 )
 
 _ARCHIVE_STAMP = (Field("archive_id", "bigint", required=True), _run_time("archived_at"))
@@ -234,6 +244,12 @@ PLANNED_UPLOADS = Table(
     ),
 )
 
+THUMBNAIL_IMAGES = Table(
+    "thumbnail_images",
+    key=("fetch_id",),
+    fields=fields(fetch_id="bigint", thumbnail_url="string", fetched_at="timestamp", image="binary"),
+)
+
 STORED_TABLES = (
     CHANNELS,
     VIDEOS,
@@ -243,7 +259,7 @@ STORED_TABLES = (
     VIDEOS_ARCHIVE,
     SNAPSHOTS_ARCHIVE,
 )
-INPUT_TABLES = (RESPONSES, MESSAGES, CSV_LINES, WATCH_LISTS, PLANNED_UPLOADS)
+INPUT_TABLES = (RESPONSES, MESSAGES, CSV_LINES, WATCH_LISTS, PLANNED_UPLOADS, THUMBNAIL_IMAGES)
 
 
 def quarantine_of(table: Table) -> Table:
