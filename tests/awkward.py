@@ -59,6 +59,7 @@ def awkward_tables(seed: int = 0) -> dict[tables.Table, list[dict]]:
         tables.CSV_LINES: [maker.csv_line(line_id) for line_id in range(120)],
         tables.WATCH_LISTS: [maker.watch_list(list_id) for list_id in range(12)],
         tables.PLANNED_UPLOADS: [maker.planned_upload(f"p{n}") for n in range(30)],
+        tables.THUMBNAIL_IMAGES: [],
     }
 
 

@@ -132,6 +132,7 @@ def test_titles_forecast_better_than_the_median_curve(spark, sample_dir):
     error = log_error(held_out.views_x, held_out.views_y)
     assert error <= 0.95 * log_error(held_out.views_x, held_out.day.map(medians))
     assert result.report["mean_log_error"] == pytest.approx(error, rel=1e-3)
+    assert result.report["converged"] and result.report["iterations"] > 15
 
     again = forecasting.forecast_with_saved_model(warehouse, requests).rows
     planned = result.rows.where("kind = 'planned'")

@@ -106,3 +106,19 @@ def test_a_lookup_gives_one_id_in_order(spark, awkward_dir, name, known):
     positions = [row.position for row in QUERIES[name](spark, awkward_dir, known).collect()]
     assert positions == list(range(1, len(positions) + 1)) and len(positions) > 20
     assert QUERIES[name](spark, awkward_dir, "never seen").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name, key, known",
+    [("archived_channels", "channel_id", "c0"), ("archived_video_history", "video_id", "unknown")],
+)
+def test_an_archive_lookup_gives_the_newest_rotation_first(spark, awkward_dir, name, key, known):
+    rows = QUERIES[name](spark, awkward_dir, known).collect()
+    assert len(rows) > 5 and {row[key] for row in rows} == {known}
+    assert rows == sorted(rows, key=lambda row: (-row.archived_at.timestamp(), row.archive_id))
+    assert QUERIES[name](spark, awkward_dir, "never seen").isEmpty()
+
+
+def test_trending_aggregates_old_rows_only_of_videos_without_a_base(spark, awkward_dir, plan):
+    tree = plan(videos.trending_videos(spark, awkward_dir)).partition("\n\n")[0]
+    assert re.search(r"Aggregate.*BroadcastHashJoin LeftSemi.*Scan parquet", tree, re.DOTALL)

@@ -29,6 +29,13 @@ def test_csv_fields_survive_a_write_and_read(spark, records):
     assert values(found.where("complete"), *seed_csv.SEED_COLUMNS) == sorted(records)
 
 
+def test_a_quote_that_is_left_open_makes_a_record_incomplete(spark):
+    texts = ['a,t,US,1,2,p,"seventh', 'a,t,US,1,2,"p', 'a,t,US,1,2,"p"']
+    lines = [{"line_id": n, "csv_text": text} for n, text in enumerate(texts)]
+    seeds = seed_csv.cleaned_seeds(seed_csv.records_by_position(frame(spark, CSV_LINES, lines)))
+    assert values(seeds, "line_id", "problem") == [(0, "field_count"), (1, "field_count"), (2, None)]
+
+
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(
         '\ufeffchannel_title,note,channel_id\r\n"සිංහල, ""x""\ny",n, a \r\n\r\nshort,b\r\n'.encode()
@@ -92,6 +99,18 @@ def test_kafka_records_get_ids_that_are_unique_across_partitions(spark):
     assert values(messages.usable_records(found), "message_id") == [5, 6, 2**48 + 5]
 
 
+def test_kafka_clients_take_defaults_and_settings():
+    topic = messages.KafkaTopic("broker:9092", "t", "metrics", client_options={"retries": "9"})
+    assert topic.reader_options(50).items() >= {("kafka.group.id", "metrics"), ("subscribe", "t")}
+    assert topic.writer_options() == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "kafka.acks": "all",
+        "kafka.retries": "9",
+        "kafka.compression.type": "gzip",
+        "topic": "t",
+    }
+
+
 def test_channels_are_enriched_from_and_into_a_database(spark, warehouse_of):
     """Derby is embedded in the test's own process; nothing listens on a port."""
     url = "jdbc:derby:memory:viewtrail;create=true"

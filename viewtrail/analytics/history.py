@@ -32,9 +32,44 @@ def video_trend_history(trends: DataFrame, video_id: str | None = None) -> DataF
     return _listing(rows, "video_id", video_id, [latest_first("captured_at"), "id"])
 
 
-def archived_channels(channels_archive: DataFrame) -> DataFrame:
-    """All archived channels, newest rotation first."""
-    return with_position(channels_archive, [], [latest_first("archived_at"), "archive_id"])
+def archived_channels(channels_archive: DataFrame, channel_id: str | None = None) -> DataFrame:
+    """All archived channels, or one channel's archived rows, newest rotation first."""
+    order = [latest_first("archived_at"), "archive_id"]
+    if channel_id is None:
+        return with_position(channels_archive, [], order)
+    return _listing(channels_archive, "channel_id", channel_id, order)
+
+
+def archived_video_history(
+    channels_archive: DataFrame,
+    videos_archive: DataFrame,
+    snapshots_archive: DataFrame,
+    video_id: str | None = None,
+) -> DataFrame:
+    """A video's queue row in each rotation, newest first, with its channel and last views then."""
+    if video_id is not None:
+        snapshots_archive = snapshots_archive.where(F.col("video_id") == video_id)
+    queue = _listing(videos_archive, "video_id", video_id, [latest_first("archived_at"), "archive_id"])
+    of_channel, of_video = ["channel_id", "archived_at"], ["video_id", "archived_at"]
+    figures = ["channel_title", "subscriber_count"]
+    owners = channels_archive.select(*of_channel, "archive_id", *figures)
+    owners = last_per_key(owners, of_channel, ["archive_id"]).drop("archive_id")
+    histories = snapshots_archive.groupBy(*of_video).agg(
+        F.count("*").alias("snapshots"),
+        F.max(F.struct("scraped_at", "archive_id", "view_count")).alias("last"),
+    )
+    rows = (
+        join_summary(queue, owners, of_channel, "left")
+        .join(histories, of_video, "left")
+        .select(
+            *queue.columns,
+            *figures,
+            F.zeroifnull("snapshots").alias("snapshots"),
+            F.col("last.scraped_at").alias("last_scraped_at"),
+            "last.view_count",
+        )
+    )
+    return rows if video_id is None else rows.orderBy("position")
 
 
 def archived_channel_videos(videos_archive: DataFrame, channel_id: str | None = None) -> DataFrame:

@@ -21,10 +21,12 @@ from viewtrail.jobs import (
     cycle,
     exports,
     extraction,
+    feed,
     forecasting,
     ingestion,
     maintenance,
     polling,
+    recovery,
     requests,
     rotation,
     seeding,
@@ -37,11 +39,21 @@ from viewtrail.sources import seed_csv
 from viewtrail.sources.database import DatabaseTable
 from viewtrail.sources.messages import KafkaTopic
 from viewtrail.sources.responses import read_responses
-from viewtrail.sources.warehouse import Warehouse, stream_files
+from viewtrail.sources.warehouse import ConcurrentWriteError, Warehouse, stream_files
 from viewtrail.streaming import channel_filters, channel_metrics, channel_upserts, mirror, runner
 from viewtrail.streaming import responses as response_streams
 from viewtrail.streaming import snapshots as snapshot_streams
-from viewtrail.tables import CSV_LINES, MESSAGES, PLANNED_UPLOADS, RESPONSES, SNAPSHOTS, Table
+from viewtrail.tables import (
+    CHANNELS,
+    CSV_LINES,
+    MESSAGES,
+    PLANNED_UPLOADS,
+    RESPONSES,
+    SNAPSHOTS,
+    VIDEOS,
+    WATCH_LISTS,
+    Table,
+)
 from viewtrail.views import register_views
 
 Options = argparse.Namespace
@@ -92,13 +104,19 @@ TWO_TIER = {"--two-tier": _switch("poll any status on the two-step cadence and d
 KAFKA = {
     "--kafka": {"metavar": "SERVERS", "help": "use Kafka and not the table channel_messages"},
     "--topic": {"default": MESSAGES.name, "help": "the Kafka topic"},
+    "--kafka-option": {
+        "action": "append",
+        "metavar": "NAME=VALUE",
+        "help": "client setting such as group.id, acks, retries or compression.type; may be repeated",
+    },
 }
 TRIGGER = {
     "--interval": {"default": runner.DEFAULT_INTERVAL, "help": "time between micro-batches"},
-    "--intake": {"type": int, "help": "most messages (Kafka) or files (folder) per micro-batch"},
+    "--intake": {"type": int, "help": "most messages, appends or landed files per micro-batch"},
     "--lateness": {"type": float, "default": 10, "metavar": "MINUTES", "help": "allowed delay"},
     "--until-done": _switch("work through what is there, then end"),
 }
+TO_TABLE = {"--to-table": {"help": f"write to this table at ${DATABASE_URL_VARIABLE}"}}
 
 COMMANDS: dict[str, tuple[Callable[[Warehouse, Options], JobResult | None], dict]] = {}
 
@@ -199,14 +217,49 @@ def _seed(warehouse: Warehouse, options: Options) -> JobResult:
     | {
         "--dry-run": _switch("report what would happen and change nothing"),
         "--lossless": _switch("also archive video metadata"),
+        "--allow-empty": _switch("rotate even if no record is valid, leaving nothing tracked"),
     },
 )
 def _rotate(warehouse: Warehouse, options: Options) -> JobResult:
     """archive everything and start again with the channels in a CSV file"""
     records = _records(warehouse, options, by_header=True)
-    return rotation.rotate_channels(
-        warehouse, records, options.as_of, options.dry_run, options.strict, options.lossless
-    )
+    switches = options.dry_run, options.strict, options.lossless, options.allow_empty
+    return rotation.rotate_channels(warehouse, records, options.as_of, *switches)
+
+
+@command("restore", AS_OF | {"--archived-at": _moment("the rotation (default: the latest)", False)})
+def _restore(warehouse: Warehouse, options: Options) -> JobResult:
+    """rebuild the live tables of a rotation in the empty folder --output"""
+    source, target = _source_and_target(warehouse, options)
+    return recovery.restore_rotation(source, target, options.as_of, options.archived_at)
+
+
+@command(
+    "import",
+    {
+        f"--{name}-table": {"help": f"read the {name} from this table at ${DATABASE_URL_VARIABLE}"}
+        for name in ("channels", "videos", "snapshots")
+    },
+)
+def _import(warehouse: Warehouse, options: Options) -> JobResult:
+    """copy a tracker's live tables from --input or a database into the empty folder --output"""
+    folders, target = _source_and_target(warehouse, options)
+    databases = {
+        CHANNELS: _database(options.channels_table, "created_at"),
+        VIDEOS: _database(options.videos_table, "published_at"),
+        SNAPSHOTS: _database(options.snapshots_table, "id"),
+    }
+    source = {
+        table: database.read(warehouse.spark) if database else folders.read(table)
+        for table, database in databases.items()
+    }
+    return recovery.import_history(source, target)
+
+
+@command("repair")
+def _repair(warehouse: Warehouse, options: Options) -> JobResult:
+    """write a copy of the snapshot history without the zeros of omitted counters"""
+    return recovery.repair_timeseries(warehouse)
 
 
 @command("delete", AS_OF | {"--ids": {"required": True, "help": "text file of channel ids"}})
@@ -269,7 +322,7 @@ def _forecast(warehouse: Warehouse, options: Options) -> JobResult:
     "train",
     REQUESTS
     | {
-        "model": {"choices": ["titles", "day30", "category"]},
+        "model": {"choices": ["titles", "thumbnails", "day30", "category"]},
         "--split-at": _moment("learn from videos published before this, and test on the rest"),
     },
 )
@@ -278,6 +331,9 @@ def _train(warehouse: Warehouse, options: Options) -> JobResult:
     if options.model == "titles":
         planned = _planned(warehouse, options)
         return forecasting.forecast_from_titles(warehouse, planned, options.split_at)
+    if options.model == "thumbnails":
+        planned = _planned(warehouse, options)
+        return forecasting.forecast_from_thumbnails(warehouse, planned, options.split_at)
     if options.model == "day30":
         return forecasting.predict_day30_views(warehouse, options.split_at)
     return forecasting.suggest_categories(warehouse, options.split_at)
@@ -293,20 +349,30 @@ def _cluster_shapes(warehouse: Warehouse, options: Options) -> JobResult:
     "metrics",
     KAFKA
     | TRIGGER
+    | TO_TABLE
     | _modes("streaming", "batch")
     | {
         "--refreshes": _switch("streaming: emit a channel again once the lateness has passed"),
         "--from-table": {"help": f"batch: read this table at ${DATABASE_URL_VARIABLE}"},
-        "--to-table": {"help": f"batch: replace this table at ${DATABASE_URL_VARIABLE}"},
     },
 )
 def _metrics(warehouse: Warehouse, options: Options) -> JobResult | None:
     """add engagement metrics and size tier to the channel topic or table"""
-    if options.mode == "streaming":
-        start = partial(channel_metrics.start_channel_metrics, refreshes=options.refreshes)
-        return _run_stream(warehouse, options, MESSAGES, start)
-    source, target = _database(options.from_table), _database(options.to_table)
-    return exports.enrich_channels(warehouse, source, target)
+    source, target = _database(options.from_table, "created_at"), _database(options.to_table)
+    if options.mode == "batch":
+        return exports.enrich_channels(warehouse, source, target)
+    if source:
+        raise ValueError("--from-table needs --mode batch")
+    start = partial(channel_metrics.start_channel_metrics, refreshes=options.refreshes, target=target)
+    return _run_stream(warehouse, options, channel_metrics.CHANNEL_METRICS.name, MESSAGES, start)
+
+
+@command("feed", AS_OF | LANDED | KAFKA | TO_TABLE | {"--intake": TRIGGER["--intake"]})
+def _feed(warehouse: Warehouse, options: Options) -> JobResult:
+    """extract the watched channels, then stream their metrics to the end of the topic"""
+    given = warehouse.read(WATCH_LISTS), _responses(warehouse, options), options.as_of
+    route = _topic(options), _database(options.to_table), options.intake
+    return feed.run_channel_feed(warehouse, *given, *route)
 
 
 @command("stream", {"job": {"choices": STREAMS}} | KAFKA | LANDED | TRIGGER)
@@ -314,7 +380,7 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     """run one of the other streaming jobs"""
     if options.job == "mirror" and not options.kafka:
         raise ValueError("mirror copies from Kafka; give --kafka")
-    _run_stream(warehouse, options, *STREAMS[options.job])
+    _run_stream(warehouse, options, options.job.replace("-", "_"), *STREAMS[options.job])
 
 
 @command(
@@ -363,7 +429,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     folders = dict.fromkeys([*options.input, options.output or options.input[-1]])
     try:
         result = options.function(Warehouse(build_session(), *folders), options)
-    except (FileNotFoundError, ValueError) as error:
+    except (ConcurrentWriteError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"viewtrail: {error}\n")
     if result:
         if options.show:
@@ -398,19 +464,34 @@ def _policy(options: Options) -> polling.PollPolicy:
 
 
 def _topic(options: Options) -> KafkaTopic | None:
-    return KafkaTopic(options.kafka, options.topic) if options.kafka else None
+    if not options.kafka:
+        return None
+    settings = dict(text.split("=", 1) for text in options.kafka_option or [])
+    return KafkaTopic(options.kafka, options.topic, client_options=settings)
 
 
-def _database(table: str | None) -> DatabaseTable | None:
+def _source_and_target(warehouse: Warehouse, options: Options) -> tuple[Warehouse, Warehouse]:
+    """The input folders, and the output folder as a warehouse that does not build on them."""
+    if not options.output:
+        raise ValueError("give --output, the folder of the new tracker")
+    return Warehouse(warehouse.spark, *options.input), Warehouse(warehouse.spark, options.output)
+
+
+def _database(table: str | None, split_by: str | None = None) -> DatabaseTable | None:
     """The URL may hold a password, so it comes from the environment and not from an argument."""
     if table is None:
         return None
     if DATABASE_URL_VARIABLE not in os.environ:
         raise ValueError(f"set {DATABASE_URL_VARIABLE} to the database's JDBC URL")
-    return DatabaseTable(os.environ[DATABASE_URL_VARIABLE], table, split_by="created_at")
+    return DatabaseTable(os.environ[DATABASE_URL_VARIABLE], table, split_by=split_by)
 
 
-def _run_stream(warehouse: Warehouse, options: Options, table: Table, start: Callable) -> None:
+def _run_stream(
+    warehouse: Warehouse, options: Options, name: str, table: Table, start: Callable
+) -> None:
+    interval = None if options.until_done else options.interval
+    if "lateness" in inspect.signature(start).parameters:
+        start = partial(start, lateness=timedelta(minutes=options.lateness))
     if table is MESSAGES and options.kafka:
         source = _topic(options).read_stream(warehouse.spark, options.intake)
     elif table is RESPONSES and options.responses:
@@ -418,11 +499,8 @@ def _run_stream(warehouse: Warehouse, options: Options, table: Table, start: Cal
             warehouse.spark, table, options.responses, options.intake, options.responses_format
         )
     else:
-        source = warehouse.read_stream(table, options.intake)
-    settings = {"interval": None if options.until_done else options.interval}
-    if "lateness" in inspect.signature(start).parameters:
-        settings["lateness"] = timedelta(minutes=options.lateness)
-    start(source, warehouse, **settings).awaitTermination()
+        return runner.follow(name, table, warehouse, start, interval, options.intake)
+    start(source, warehouse, interval=interval).awaitTermination()
 
 
 def _setting(query: Callable, text: str) -> tuple[str, object]:

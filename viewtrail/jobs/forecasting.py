@@ -5,6 +5,7 @@ ones beside that of a simple baseline.
 """
 
 import uuid
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
@@ -18,8 +19,9 @@ from viewtrail.models import baseline, category, day30, shapes, title_forecast
 from viewtrail.models.baseline import published_before
 from viewtrail.operators.grouping import top
 from viewtrail.session import materialize
+from viewtrail.sources.pictures import link_pictures
 from viewtrail.sources.warehouse import Warehouse
-from viewtrail.tables import SNAPSHOTS, VIDEOS, Table, fields
+from viewtrail.tables import SNAPSHOTS, THUMBNAIL_IMAGES, VIDEOS, Table, fields
 
 BASELINE_CURVE = Table(
     "baseline_view_curve", key=("day",), fields=fields(day="int", views="bigint", videos="bigint")
@@ -51,6 +53,7 @@ TRAJECTORY_SHAPES = Table(
 
 # Each of these one-row tables points to the current saved model, or to none.
 TITLE_MODEL = Table("title_model", key=(), fields=fields(path="string", curve="array<bigint>"))
+THUMBNAIL_MODEL = replace(TITLE_MODEL, name="thumbnail_model")
 DAY30_MODEL = Table("day30_model", key=(), fields=fields(path="string"))
 CATEGORY_MODEL = Table("category_model", key=(), fields=fields(path="string"))
 
@@ -85,8 +88,24 @@ def forecast_from_titles(
     warehouse: Warehouse, requests: DataFrame, split_at: datetime
 ) -> JobResult:
     """Train the title model; forecast each request (`kind` 'planned') and later video ('test')."""
-    videos = warehouse.read(VIDEOS).where(F.col("title").isNotNull())
-    videos = videos.withColumn("is_earlier", published_before(split_at))
+    return _train_and_forecast(warehouse, TITLE_MODEL, warehouse.read(VIDEOS), requests, split_at)
+
+
+def forecast_from_thumbnails(
+    warehouse: Warehouse, requests: DataFrame, split_at: datetime
+) -> JobResult:
+    """As `forecast_from_titles`, with a model that also sees each thumbnail's looks, if readable."""
+    pictures = materialize(link_pictures(warehouse.read(THUMBNAIL_IMAGES)))
+    videos, requests = (
+        items.join(pictures, "thumbnail_url", "left") for items in (warehouse.read(VIDEOS), requests)
+    )
+    return _train_and_forecast(warehouse, THUMBNAIL_MODEL, videos, requests, split_at)
+
+
+def _train_and_forecast(
+    warehouse: Warehouse, pointer: Table, videos: DataFrame, requests: DataFrame, split_at: datetime
+) -> JobResult:
+    videos = videos.where("title IS NOT NULL").withColumn("is_earlier", published_before(split_at))
     trajectories = materialize(
         day_views(videos, warehouse.read(SNAPSHOTS), ["is_earlier"]).withColumn(
             "views", F.greatest("views", F.lit(0))
@@ -94,13 +113,15 @@ def forecast_from_titles(
     )
     known = trajectories.where("is_earlier")
     points = baseline.curve_points(baseline.median_curve(known))
-    save_model(warehouse, TITLE_MODEL, title_forecast.train(videos, known, points), curve=points)
-    model, points = load_model(warehouse, TITLE_MODEL), warehouse.read(TITLE_MODEL).first().curve
+    fit = title_forecast.train(videos, known, points)._asdict()
+    save_model(warehouse, pointer, fit.pop("model"), curve=points)
+    model, points = load_model(warehouse, pointer), warehouse.read(pointer).first().curve
 
-    planned = requests.selectExpr("'planned'", "request_id", "title", "scheduled_upload_time")
-    later = videos.where("NOT is_earlier").selectExpr("'test'", "video_id", "title", "published_at")
-    items = planned.union(later).toDF("kind", "item_id", "title", "published_at")
-    scored = materialize(title_forecast.with_excess(items, model).drop("title", "published_at"))
+    seen = [name for name in ("title", "picture") if name in videos.columns]
+    planned = requests.selectExpr("'planned'", "request_id", "scheduled_upload_time", *seen)
+    later = videos.where("NOT is_earlier").selectExpr("'test'", "video_id", "published_at", *seen)
+    items = planned.union(later).toDF("kind", "item_id", "published_at", *seen)
+    scored = materialize(title_forecast.with_excess(items, model).drop("published_at", *seen))
 
     actual = title_forecast.log_excess(points)
     errors = (
@@ -113,7 +134,7 @@ def forecast_from_titles(
         )
     )
     rows = title_forecast.curves(scored, points).select("kind", "item_id", "day", "views")
-    return JobResult(rows, errors.first().asDict())
+    return JobResult(rows, errors.first().asDict() | fit)
 
 
 def predict_day30_views(warehouse: Warehouse, split_at: datetime) -> JobResult:

@@ -1,12 +1,16 @@
-"""A 30-day forecast from nothing but a title and a time of publication.
+"""A 30-day forecast from a title, a time of publication and, if given, a thumbnail's looks.
 
-The median curve gives the shape. A ridge regression on the title's words, the hour and the weekday
-gives the factor by which a video runs above or below it, so a forecast can never fall with time.
+The median curve gives the shape. A ridge regression on the title's words, the hour, the weekday and
+the looks gives the factor by which a video runs above or below it, so a forecast never falls.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+import logging
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +18,53 @@ from viewtrail.functions.numbers import from_log_count, log_count
 from viewtrail.functions.text import words
 from viewtrail.functions.times import utc_hour, utc_weekday
 from viewtrail.models.baseline import along_curve
+from viewtrail.session import materialize
 
 FEATURES = 2**16
-# A word's effect is shrunk as if this many more videos had carried it and stayed on the median.
-PRIOR_VIDEOS = 15
+# A word's effect is shrunk as if so many more videos had carried it and stayed on the median.
+# A fifth of the training videos choose among these; the first stands where they cannot.
+PRIOR_VIDEOS = (10, 2, 50)
+VALIDATION_FOLDS = 5
+
+# The tolerance ends a fit. One that gets this far instead is reported as not converged.
+MAX_ITERATIONS = 10_000
+
+# Pictures look alike if their brightness, contrast or mean colours fall in one step of these.
+LUMA_STEP, COLOUR_STEP = 32, 64
+
+
+class Fit(NamedTuple):
+    """A model, or None if there was no variation to learn, and how it came about."""
+
+    model: PipelineModel | None
+    prior_videos: int
+    iterations: int = 0
+    converged: bool = True
+
+
+def looks(picture: Column) -> Column:
+    """The tokens that describe a measured `picture`; none if it is null."""
+
+    def token(name: str, step: int, *values: Column) -> Column:
+        return F.concat_ws(":", F.lit(name), *(F.floor(value / step) for value in values))
+
+    tokens = F.array(
+        token("brightness", LUMA_STEP, picture["brightness"]),
+        token("contrast", LUMA_STEP, picture["contrast"]),
+        token("colour", COLOUR_STEP, *(picture["colour"][channel] for channel in range(3))),
+        F.when(picture["height"] > picture["width"], "shape:upright").otherwise("shape:wide"),
+    )
+    return F.when(picture.isNotNull(), tokens).otherwise(F.array())
 
 
 def with_tokens(items: DataFrame) -> DataFrame:
-    """Add the `tokens` that describe a `title` and its `published_at`."""
+    """Add the `tokens` that describe a `title`, its `published_at` and any `picture` column."""
     timing = F.array(
         F.concat(F.lit("hour:"), utc_hour("published_at")),
         F.concat(F.lit("weekday:"), utc_weekday("published_at")),
     )
-    return items.withColumn("tokens", F.concat(words("title"), timing))
+    seen = [looks(F.col("picture"))] if "picture" in items.columns else []
+    return items.withColumn("tokens", F.concat(words("title"), timing, *seen))
 
 
 def log_excess(points: list[int]) -> Column:
@@ -34,22 +72,41 @@ def log_excess(points: list[int]) -> Column:
     return log_count(F.col("views")) - log_count(F.element_at(F.lit(points), F.col("day")))
 
 
-def train(videos: DataFrame, trajectories: DataFrame, points: list[int]) -> PipelineModel | None:
-    """Learn each video's mean `log_excess`. Gives no model if there is no variation to learn."""
+def train(videos: DataFrame, trajectories: DataFrame, points: list[int]) -> Fit:
+    """Learn each video's mean `log_excess`, under the penalty that suits held-back videos best."""
     labels = trajectories.groupBy("video_id").agg(F.avg(log_excess(points)).alias("label"))
-    examples = with_tokens(videos.join(labels, "video_id")).select("tokens", "label").persist()
-    try:
-        count, spread = examples.agg(F.count("*"), F.stddev("label")).first()
-        if not spread:
-            return None
-        # Spark weighs the penalty against the mean loss of labels that it scales to unit spread.
-        ridge = LinearRegression(
-            regParam=PRIOR_VIDEOS * spread / count, standardization=False, maxIter=15
-        )
-        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES)
-        return Pipeline(stages=[hashing, ridge]).fit(examples)
-    finally:
-        examples.unpersist()
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES)
+    is_held_back = F.pmod(F.xxhash64("video_id"), F.lit(VALIDATION_FOLDS)) == 0
+    examples = hashing.transform(with_tokens(videos.join(labels, "video_id")))
+    examples = materialize(examples.select("features", "label", is_held_back.alias("is_held_back")))
+
+    def error_with(prior_videos: int) -> float:
+        ridge = _fit_ridge(examples.where("NOT is_held_back"), prior_videos)
+        if ridge is None:
+            return 0
+        scored = ridge.transform(examples.where("is_held_back"))
+        return scored.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0] or 0
+
+    with ThreadPoolExecutor(len(PRIOR_VIDEOS)) as pool:
+        errors = dict(zip(PRIOR_VIDEOS, pool.map(error_with, PRIOR_VIDEOS)))
+    prior_videos = min(errors, key=errors.get)
+    ridge = _fit_ridge(examples, prior_videos)
+    if ridge is None:
+        return Fit(None, prior_videos)
+    iterations = ridge.summary.totalIterations
+    if iterations >= MAX_ITERATIONS:
+        logging.getLogger(__name__).warning("the title model did not converge")
+    return Fit(PipelineModel([hashing, ridge]), prior_videos, iterations, iterations < MAX_ITERATIONS)
+
+
+def _fit_ridge(examples: DataFrame, prior_videos: int) -> LinearRegressionModel | None:
+    count, spread = examples.agg(F.count("*"), F.stddev("label")).first()
+    if not spread:
+        return None
+    # Spark weighs the penalty against the mean loss of labels that it scales to unit spread.
+    penalty = prior_videos * spread / count
+    ridge = LinearRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS)
+    return ridge.fit(examples)
 
 
 def with_excess(items: DataFrame, model: PipelineModel | None) -> DataFrame:

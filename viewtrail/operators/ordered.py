@@ -79,9 +79,26 @@ def with_earlier_max(
     rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
 ) -> DataFrame:
     """Add the greatest non-null `value` among the group's earlier rows; null if there is none."""
-    slices = _Slices(rows, keys, order)
-    within = {name: F.max(value).over(slices.earlier)}
-    return slices.evaluate(within, F.max(value), F.max, {name: F.greatest(name, "_before")})
+    return with_earlier_maxima(rows, keys, order, {name: value})
+
+
+def with_earlier_maxima(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    values: dict[str, Column],
+    *,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """`with_earlier_max` of several named `values` in one pass."""
+    slices = _Slices(rows, keys, order, sample_from)
+    return slices.evaluate(
+        {name: F.max(value).over(slices.earlier) for name, value in values.items()},
+        F.struct(*(F.max(value).alias(name) for name, value in values.items())),
+        F.max,
+        {name: F.greatest(name, f"_before.{name}") for name in values},
+        parts=list(values),
+    )
 
 
 def with_earlier_min(
@@ -141,16 +158,23 @@ class _Slices:
         summary: Column,
         merge: Callable[[str], Column],
         whole: dict[str, Column],
+        parts: Sequence[str] = (),
     ) -> DataFrame:
         """Compute the columns `within` slices, then correct them to cover the `whole` group.
 
         `summary` aggregates a slice and `merge` aggregates summaries. `whole` may use `_before`
         and `_overall`: the merged summaries of the group's earlier slices and of all its slices.
-        Both are null in a group that was not cut.
+        Both are null in a group that was not cut. A summary with `parts` is merged field by field.
         """
         slices = Window.partitionBy("_group", *self.keys).orderBy("_slice")
         start, end = Window.unboundedPreceding, Window.unboundedFollowing
         slice_key = F.struct(*self.keys, "_slice")
+
+        def merged(last: int) -> Column:
+            frame = slices.rowsBetween(start, last)
+            fields = [merge(f"_summary.{part}").over(frame).alias(part) for part in parts]
+            return F.struct(*fields) if parts else merge("_summary").over(frame)
+
         # One row per slice of a large group, so fewer than MAX_SAMPLED_ROWS at any data size.
         # `_group` spares an ordering without keys Spark's warning about unpartitioned windows.
         carried = (
@@ -159,8 +183,8 @@ class _Slices:
             .agg(summary.alias("_summary"), F.max(self.place["group"]).alias("_group"))
             .select(
                 slice_key.alias("_key"),
-                merge("_summary").over(slices.rowsBetween(start, -1)).alias("_before"),
-                merge("_summary").over(slices.rowsBetween(start, end)).alias("_overall"),
+                merged(-1).alias("_before"),
+                merged(end).alias("_overall"),
             )
         )
         return (

@@ -4,9 +4,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtrail.analytics import operations, quality, trends
+from viewtrail.analytics import operations, quality, thumbnails, trends
 from viewtrail.plans.common import AS_OF, read
-from viewtrail.tables import CHANNELS, MESSAGES, RESPONSES, SNAPSHOTS, TRENDS, VIDEOS
+from viewtrail.tables import (
+    CHANNELS,
+    MESSAGES,
+    PLANNED_UPLOADS,
+    RESPONSES,
+    SNAPSHOTS,
+    THUMBNAIL_IMAGES,
+    TRENDS,
+    VIDEOS,
+)
 
 
 def row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +68,9 @@ def poll_quota_plan(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many videos and channels were polled each day and each trailing week."""
     return operations.daily_coverage(*read(spark, data_dir, VIDEOS, SNAPSHOTS))
+
+
+def audit_thumbnails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each video's and planned upload's thumbnail is usable, its looks, and its reuse."""
+    tables = read(spark, data_dir, VIDEOS, PLANNED_UPLOADS, THUMBNAIL_IMAGES)
+    return thumbnails.audit_thumbnails(*tables)

@@ -23,3 +23,8 @@ def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
 def trial(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse that starts from the tables in `data_dir` and writes to a folder of its own."""
     return Warehouse(spark, data_dir, scratch_folder(spark))
+
+
+def blank(spark: SparkSession) -> Warehouse:
+    """A warehouse without any table, in a folder of its own."""
+    return Warehouse(spark, scratch_folder(spark))

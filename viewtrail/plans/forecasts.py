@@ -63,6 +63,15 @@ def forecast_views_learned(
     return forecasting.forecast_from_titles(warehouse, requests, split_at).rows
 
 
+def forecast_from_thumbnails(
+    spark: SparkSession, data_dir: str, split_at: datetime = SPLIT_AT
+) -> DataFrame:
+    """A 30-day forecast from title, upload time and the thumbnail's brightness and colours."""
+    warehouse = trial(spark, data_dir)
+    requests = warehouse.read(PLANNED_UPLOADS)
+    return forecasting.forecast_from_thumbnails(warehouse, requests, split_at).rows
+
+
 def predict_day30_views(
     spark: SparkSession, data_dir: str, split_at: datetime = SPLIT_AT
 ) -> DataFrame:

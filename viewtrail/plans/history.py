@@ -34,9 +34,19 @@ def video_trend_history(
     return history.video_trend_history(*read(spark, data_dir, TRENDS), video_id)
 
 
-def archived_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_channels(
+    spark: SparkSession, data_dir: str, channel_id: str | None = None
+) -> DataFrame:
     """All archived channels, newest rotation first."""
-    return history.archived_channels(*read(spark, data_dir, CHANNELS_ARCHIVE))
+    return history.archived_channels(*read(spark, data_dir, CHANNELS_ARCHIVE), channel_id)
+
+
+def archived_video_history(
+    spark: SparkSession, data_dir: str, video_id: str | None = None
+) -> DataFrame:
+    """Each video's queue row in every rotation, with its channel's figures and last views then."""
+    archives = read(spark, data_dir, CHANNELS_ARCHIVE, VIDEOS_ARCHIVE, SNAPSHOTS_ARCHIVE)
+    return history.archived_video_history(*archives, video_id)
 
 
 def archived_channel_videos(

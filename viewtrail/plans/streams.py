@@ -1,13 +1,14 @@
 """Trial runs of the streaming jobs: each streams its input to the end and returns its table."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtrail.plans.common import trial
-from viewtrail.session import scratch_folder
+from viewtrail.jobs import feed
+from viewtrail.plans.common import AS_OF, blank, read, trial
 from viewtrail.sources.warehouse import Warehouse
 from viewtrail.streaming import (
     channel_filters,
@@ -17,12 +18,20 @@ from viewtrail.streaming import (
     responses,
     snapshots,
 )
-from viewtrail.tables import CHANNEL_RECORD_COLUMNS, CHANNELS, MESSAGES, RESPONSES, SNAPSHOTS, Table
+from viewtrail.tables import (
+    CHANNEL_RECORD_COLUMNS,
+    CHANNELS,
+    MESSAGES,
+    RESPONSES,
+    SNAPSHOTS,
+    WATCH_LISTS,
+    Table,
+)
 
 
 def read_channel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole topic as a stream copies it into an empty warehouse, with its bytes in hex."""
-    copy = Warehouse(spark, scratch_folder(spark))
+    copy = blank(spark)
     mirror.start_mirror(_stream(spark, data_dir, MESSAGES), copy, interval=None).awaitTermination()
     shown = {name: F.hex(name) for name in ("message_key", "message_value")}
     return copy.read(MESSAGES, missing_ok=True).withColumns(shown)
@@ -34,6 +43,12 @@ def stream_channel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(channel_metrics.CHANNEL_METRICS, missing_ok=True)
 
 
+def run_channel_feed(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The metrics of the watched channels, extracted into an empty topic and streamed from it."""
+    given = read(spark, data_dir, WATCH_LISTS, RESPONSES)
+    return feed.run_channel_feed(blank(spark), *given, as_of).rows.drop("kafka_timestamp")
+
+
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's volume, unusable messages and delay, in sliding one-hour windows."""
     warehouse = _run(spark, data_dir, MESSAGES, channel_metrics.start_feed_health)

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtrail.jobs import maintenance, rotation, seeding
+from viewtrail.jobs import maintenance, recovery, rotation, seeding
 from viewtrail.jobs.ingestion import is_trackable
-from viewtrail.plans.common import AS_OF, read, trial
+from viewtrail.plans.common import AS_OF, blank, read, trial
 from viewtrail.sources.seed_csv import records_by_position
 from viewtrail.sources.warehouse import Warehouse
 from viewtrail.tables import CHANNELS, CSV_LINES, SNAPSHOTS, VIDEOS
@@ -36,7 +36,7 @@ def seed_list_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rotate_channels(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The channel table after everything is archived and the CSV records are loaded."""
-    return rotation.rotate_channels(*_listed(spark, data_dir), as_of).rows
+    return rotation.rotate_channels(*_listed(spark, data_dir), as_of, allow_empty=True).rows
 
 
 def rotate_channels_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,22 @@ def archive_timeseries(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return rotation.archive_timeseries(trial(spark, data_dir), as_of)
 
 
+def restore_rotation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The videos that come back when the live tables are rebuilt from the latest rotation."""
+    return recovery.restore_rotation(Warehouse(spark, data_dir), blank(spark), as_of).rows
+
+
+def import_tracker_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that an empty tracker takes in and turns away when it imports the live tables."""
+    source = dict(zip(recovery.PARENTS, read(spark, data_dir, *recovery.PARENTS)))
+    return recovery.import_history(source, blank(spark)).rows
+
+
+def repair_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading, with the zeros of omitted counters replaced by the last value before them."""
+    return recovery.repair_timeseries(trial(spark, data_dir)).rows
+
+
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """What goes when the channels without an uploads playlist are deleted."""
     warehouse = trial(spark, data_dir)

@@ -1,8 +1,12 @@
 """Tables in a relational database, reached over JDBC."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewtrail.session import materialize
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,24 @@ class DatabaseTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's contents. An existing table keeps its definition and grants."""
+        self._write(rows, "overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows`, creating the table if it is missing."""
+        self._write(rows, "append")
+
+    def append_new(self, rows: DataFrame, key: Sequence[str], moment: str) -> None:
+        """Add the `rows` whose `key` and time `moment` are not stored, so that a replay adds none.
+
+        Only the stored rows within the span of these times are fetched.
+        """
+        self.append(rows.limit(0))
+        span = rows.agg(F.min(F.unix_micros(moment)), F.max(F.unix_micros(moment))).first()
+        first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
+        stored = self.read(rows.sparkSession).where(F.col(moment).between(first, last))
+        self.append(materialize(rows.join(stored, [*key, moment], "left_anti").select(*rows.columns)))
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
         options = {"url": self.url, "truncate": "true", "numPartitions": self.connections}
         writer = rows.write.format("jdbc").options(dbtable=self.name, **(options | self.options))
-        writer.mode("overwrite").save()
+        writer.mode(mode).save()

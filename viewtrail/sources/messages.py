@@ -4,7 +4,7 @@ Messages have the columns of `tables.MESSAGES`, whether they lie in a folder or
 A message is *usable* if it is a JSON object with a channel id and a readable `processed_at`.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,27 +37,47 @@ _JSON_OPTIONS = {
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """The channel topic on Kafka. Needs Spark's `spark-sql-kafka` package."""
+    """The channel topic on Kafka. Needs Spark's `spark-sql-kafka` package.
+
+    `client_options` are further settings of Kafka's own clients, such as `security.protocol`.
+    Kafka orders messages only within a partition. A channel's messages share one, so jobs that go by
+    a channel's order are exact; those that compare channels can depend on where batches are cut.
+    """
 
     servers: str
     name: str
+    consumer_group: str | None = None
+    acknowledgements: str = "all"
+    retries: int = 3
+    compression: str = "gzip"
+    client_options: dict[str, str] = field(default_factory=dict, repr=False)
+
+    def reader_options(self, max_messages: int | None = None) -> dict[str, object]:
+        options = self._for_client({"group.id": self.consumer_group} if self.consumer_group else {})
+        options |= {"subscribe": self.name, "startingOffsets": "earliest"}
+        return options | ({"maxOffsetsPerTrigger": max_messages} if max_messages else {})
+
+    def writer_options(self) -> dict[str, object]:
+        producer = {
+            "acks": self.acknowledgements,
+            "retries": self.retries,
+            "compression.type": self.compression,
+        }
+        return self._for_client(producer) | {"topic": self.name}
 
     def read_stream(self, spark: SparkSession, max_messages: int | None = None) -> DataFrame:
         """The topic from its earliest message, taking `max_messages` per trigger."""
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
-        }
-        if max_messages:
-            options["maxOffsetsPerTrigger"] = max_messages
-        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+        reader = spark.readStream.format("kafka").options(**self.reader_options(max_messages))
+        return from_kafka(reader.load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send `message_key` and `message_value`, at least once."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         records = messages.selectExpr("message_key AS key", "message_value AS value")
-        records.write.format("kafka").options(**options).save()
+        records.write.format("kafka").options(**self.writer_options()).save()
+
+    def _for_client(self, settings: dict[str, object]) -> dict[str, object]:
+        settings = {"bootstrap.servers": self.servers} | settings | self.client_options
+        return {f"kafka.{name}": value for name, value in settings.items()}
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtrail.analytics.channels import METRIC_FIELDS, with_metrics
 from viewtrail.functions.times import SECOND, micros, micros_between
+from viewtrail.sources.database import DatabaseTable
 from viewtrail.sources.messages import ARRIVAL_ORDER, RECORD_FIELDS, decode, usable_records
-from viewtrail.sources.warehouse import Run, Warehouse
+from viewtrail.sources.warehouse import Run, Warehouse, conform
 from viewtrail.streaming import runner
 from viewtrail.tables import CHANNEL_RECORD_COLUMNS, Table, fields
 
@@ -40,11 +41,13 @@ def start_channel_metrics(
     interval: str | None = runner.DEFAULT_INTERVAL,
     lateness: timedelta = LATENESS,
     refreshes: bool = False,
+    target: DatabaseTable | None = None,
 ) -> StreamingQuery:
     """Append each channel's first usable message, with metrics and tier, to `channel_metrics`.
 
     Messages that the watermark on extraction time has passed by `lateness` count as never sent.
     With `refreshes`, a channel is emitted again once the watermark has passed its last row.
+    With `target`, the rows go to that database table instead.
     """
     records = usable_records(messages).withWatermark(
         "processed_at", f"{micros(lateness)} microseconds"
@@ -60,7 +63,10 @@ def start_channel_metrics(
     enriched = with_metrics(emitted.withColumnRenamed("arrived_at", "kafka_timestamp"))
 
     def write_batch(run: Run, batch: DataFrame) -> None:
-        run.append(CHANNEL_METRICS, batch)
+        if target:
+            target.append_new(conform(batch, CHANNEL_METRICS), ["channel_id"], "processed_at")
+        else:
+            run.append(CHANNEL_METRICS, batch)
 
     return runner.start("channel_metrics", enriched, warehouse, write_batch, interval, "update")
 
