@@ -26,9 +26,9 @@ def fit_labeller(
     pages: DataFrame,
     max_pages: int = 200,
     max_page_bytes: int = 250_000,
-    layouts: int = 800,
+    layouts: int = 1_500,
     width: int = 24,
-    epochs: int = 10,
+    epochs: int = 8,
     seed: int = 0,
 ) -> lstm.Weights:
     """Train on a seeded sample of `html`, labelled by its own markup, and on random `layouts`.

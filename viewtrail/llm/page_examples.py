@@ -15,7 +15,9 @@ from viewtrail.llm.page_blocks import CONTENT, Element, Page, parse_page
 from viewtrail.llm.page_features import block_vectors
 
 MAIN, BOILERPLATE, UNKNOWN = 1, 0, -1
-MAX_TRAINING_BLOCKS = 150
+
+# A sampled page gives training at most so many sequences of so many blocks, and so many words.
+SEQUENCES_PER_PAGE, SEQUENCE_BLOCKS, WORDS_PER_PAGE = 4, 150, 2_000
 
 SEMANTIC_TAGS = {"article", "aside", "dialog", "footer", "header", "main", "menu", "nav", "section"}
 FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor".split()
@@ -26,15 +28,18 @@ def training_examples(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Block vectors and labels of `htmls` and of so many random `layouts`; long pages in parts."""
     pages = [parse_page(html) for html in htmls]
-    words = [word for page in pages for block in page.blocks for word in block.text.split()]
+    texts = (" ".join(block.text for block in page.blocks) for page in pages)
+    words = [word for text in texts for word in text.split()[:WORDS_PER_PAGE] if len(word) < 40]
     composer = _Composer(words or FILLER, random)
-    for page in (*pages, *(parse_page(composer.page()) for _ in range(layouts))):
-        labels = labels_from_markup(page)
+    labelled = [(page, _trusted_labels(page)) for page in pages]
+    composed = (parse_page(composer.page()) for _ in range(layouts))
+    for page, labels in labelled + [(page, labels_from_markup(page)) for page in composed]:
         for seen in (page, _stripped(page, random)) if random.random() < 0.5 else (page,):
             vectors = block_vectors(seen)
-            for start in range(0, len(labels), MAX_TRAINING_BLOCKS):
-                part = slice(start, start + MAX_TRAINING_BLOCKS)
-                yield vectors[part], labels[part]
+            starts = range(0, len(labels), SEQUENCE_BLOCKS)
+            for start in random.sample(starts, min(len(starts), SEQUENCES_PER_PAGE)):
+                part = slice(start, start + SEQUENCE_BLOCKS)
+                yield vectors[part].copy(), labels[part]
 
 
 def labels_from_markup(page: Page) -> np.ndarray:
@@ -48,7 +53,23 @@ def labels_from_markup(page: Page) -> np.ndarray:
         zones.append(own if takes_over else around)
     found = [zones[block.element] for block in page.blocks]
     label_of = {CONTENT: MAIN, None: BOILERPLATE if CONTENT in found else UNKNOWN}
-    return np.array([label_of.get(zone, BOILERPLATE) for zone in found])
+    return np.array([label_of.get(zone, BOILERPLATE) for zone in found], int)
+
+
+def _trusted_labels(page: Page) -> np.ndarray:
+    """`labels_from_markup` without those that real pages often get wrong.
+
+    Their content wrappers also hold unannounced menus and teasers. So outside an `article`, a block
+    is not known to be main text if the page has one, or if most of the block is links.
+    """
+    inside = [False]
+    for element in page.elements[1:]:
+        inside.append(inside[element.parent] or element.tag == "article")
+    labels = labels_from_markup(page)
+    is_inside = np.array([inside[block.element] for block in page.blocks], bool)
+    is_links = np.array([2 * block.link_chars > len(block.text) for block in page.blocks], bool)
+    is_doubtful = ~is_inside & (is_links | np.any(is_inside & (labels == MAIN)))
+    return np.where(is_doubtful & (labels == MAIN), UNKNOWN, labels)
 
 
 def _stripped(page: Page, random: Random) -> Page:
@@ -69,17 +90,34 @@ class _Composer:
         self.words, self.random = words, random
 
     def page(self) -> str:
+        layouts = self.sectioned_page, self.table_page, self.bare_page
+        return f"<body>{self.random.choices(layouts, (14, 2, 1))[0]()}</body>"
+
+    def sectioned_page(self) -> str:
         before = self.some(self.notice, self.header, self.menu, self.advert, self.form)
-        after = self.some(self.extras, self.comments, self.advert, self.form)
-        middle = [self.zone("article", "post", "content", body=self.article()) + after]
+        middle = [
+            self.some(self.menu, self.advert, chance=0.15)
+            + self.zone("article", "post", body=self.article())
+            + self.some(self.extras, self.comments, self.advert, self.form)
+        ]
         middle.insert(self.random.randrange(2), self.some(self.sidebar))
-        wrapper = self.random.choice(("main", "div", "span", "span"))
-        body = f"{before}<{wrapper}>{''.join(middle)}</{wrapper}>"
-        if self.random.random() < 0.1:
-            body = f"{before}<table><tr><td>{'</td><td>'.join(middle)}</td></tr></table>"
-        if self.random.random() < 0.06:
-            return f"<body><span class=content>{self.article(0)}</span></body>"
-        return f"<body>{body}{self.some(self.footer, chance=0.9)}{self.some(self.notice)}</body>"
+        wrapper = self.random.choice(("main", "div", "span"))
+        after = self.some(self.footer, chance=0.9) + self.some(self.notice)
+        return f"{before}<{wrapper}>{''.join(middle)}</{wrapper}>{after}"
+
+    def table_page(self) -> str:
+        cells = [f"<td class=content>{self.article()}"]
+        cells.insert(self.random.randrange(2), f"<td class=menu>{self.links()}")
+        rows = (
+            f"<td class=header>{self.some(self.line, self.links)}",
+            "".join(cells) + self.some(lambda: f"<td>{self.sidebar()}"),
+            self.some(lambda: f"<td>{self.comments()}", chance=0.3),
+            f"<td class=footer>{self.some(self.line, self.links, chance=0.7)}",
+        )
+        return f"<table><tr>{'<tr>'.join(rows)}</table>{self.some(self.footer, chance=0.3)}"
+
+    def bare_page(self) -> str:
+        return f"<span class=content>{self.article(interruptions=0)}</span>"
 
     def article(self, interruptions: float = 0.1) -> str:
         title = f"<h1>{self.text(1, 12)}</h1>"
