@@ -33,7 +33,7 @@ def by_brute_force(texts: list[str], threshold: str, width: int = 5) -> list[tup
 
 def changed(original: list[str], count: int, random: Random) -> list[str]:
     places = set(random.sample(range(len(original)), count))
-    return [words(random, 1)[0] if n in places else word for n, word in enumerate(original)]
+    return [random.choice("abc") if n in places else word for n, word in enumerate(original)]
 
 
 def found(groups) -> list[tuple]:
@@ -54,11 +54,13 @@ def test_chains_of_edits_around_the_threshold_equal_brute_force(spark):
 
 
 def test_further_stars_find_the_links_that_miss_the_centre(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "CENTRE_GROWTH", 12)
+    monkeypatch.setattr(near_dedup, "CENTRE_GROWTH", 5)
     random = Random(2)
     vocabulary = words(random, 14)
     texts = [
-        " ".join(random.sample(vocabulary, random.randint(4, 9)) + words(random, random.randrange(2)))
+        " ".join(
+            random.sample(vocabulary, random.randint(4, 9)) + words(random, random.randrange(2))
+        )
         for _ in range(70)
     ]
     expected = by_brute_force(texts, "0.7", width=1)
@@ -97,7 +99,9 @@ def test_bins_agree_as_often_as_sets_overlap_however_few_are_filled(spark, size)
 def test_odd_rows_have_their_stated_results(spark):
     random = Random(4)
     long_text, base = prose(random, 100_000), words(random, 24)
-    rows = [(0, None), (1, ""), (2, " \n"), (3, "Two\twords"), (4, "two words"), (None, "two words")]
+    rows = [
+        (0, None), (1, ""), (2, " \n"), (3, "Two\twords"), (4, "two words"), (None, "two words")
+    ]
     rows += [(5, "É"), (5, "É"), (6, "é"), (7, long_text), (8, f"{long_text} more")]
     rows += [(9, " ".join(base)), (10, " ".join(base[:21])), (11, " ".join(base[4:]))]
     given = table(spark, DOCUMENTS, rows).withColumns(dict.fromkeys(["node", "kept"], F.lit("x")))

@@ -3,18 +3,18 @@
 Documents with equal shingle sets are collapsed first. Each bucket then links its members to one
 centre, so a bucket of n gives n - 1 candidates, and each candidate is confirmed on its full sets.
 
-One star can miss two members that resemble each other but not the centre. So a bucket whose members
-are still in several components gets further stars, around members outside its largest component,
-until it has none left. No bucket is capped. Before that, members leave the bucket if they have too
-many shingles of their own to resemble any other, which empties the buckets that a shared passage
-or a template fills. Only many texts that are alike, unlinked and without shingles of their own
-would take a number of comparisons that grows with the square of their number.
+A star can miss two members that resemble each other but not its centre. No bucket is capped for
+that: the members of buckets that still span several components are decided exactly. They are dealt
+into finer buckets by their rarest shingles, one of which similar sets must share (Xiao et al.,
+"Efficient Similarity Joins for Near Duplicate Detection", 2008). That parts the texts which have
+only a template or a passage in common. These buckets get stars too, around the members outside
+their largest component, until none has such a member left.
 """
 
 from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.llm.common import document_key, packed, settle, without
@@ -22,7 +22,7 @@ from viewtrail.llm.minhash import MinHash
 from viewtrail.operators.components import connected_components
 from viewtrail.operators.joins import join_summary
 
-CENTRE_GROWTH = 32
+CENTRE_GROWTH = 16
 
 
 def find_groups(
@@ -30,19 +30,19 @@ def find_groups(
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of `threshold` or more.
 
-    Returns for each row its `document` key, `doc_id`, `n_shingles`, `component_id` (the least id that
-    links lead to, its own included) and `kept` (whether that is its own). A row without an id or a
-    word is linked with nothing and kept. Repeated rows get equal results, and different texts under
-    one id are linked separately. Other columns are ignored.
+    Returns for each row its `document` key, `doc_id`, `n_shingles`, `component_id` (the least id
+    that links lead to, its own included) and `kept` (whether that is its own). A row without an id
+    or a word is linked with nothing and kept. Repeated rows get equal results, and different texts
+    under one id are linked separately. Other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = documents.select(document_key().alias("node"), "text")
-    sketches = texts.select("node", minhash.sketch("text").alias("sketch")).select("node", "sketch.*")
-    sketches = settle(sketches)
+    sketches = texts.select("node", minhash.sketch("text").alias("sketch"))
+    sketches = settle(sketches.select("node", "sketch.*"))
     is_linkable = F.col("node.doc_id").isNotNull() & (F.col("size") > 0)
     leaders = sketches.where(is_linkable).groupBy("digest")
-    leaders = leaders.agg(F.min(F.struct("node", "size", "buckets")).alias("leader"))
+    leaders = leaders.agg(F.min(F.struct("node", "buckets")).alias("leader"))
     leaders = settle(leaders.select("digest", "leader.*"))
 
     components = _link(leaders, texts, Fraction(str(threshold)), minhash)
@@ -65,7 +65,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `find_groups` keeps, unchanged, and one only of those with equal id and text."""
     groups = find_groups(documents, threshold, minhash)
-    verdicts = groups.groupBy("document").agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
+    verdicts = groups.groupBy("document").agg(
+        F.every("kept").alias("kept"), F.count("*").alias("n")
+    )
     verdicts = settle(verdicts.where("NOT kept OR n > 1"))
     survivors = without(documents, verdicts.select("document"))
     repeated = verdicts.where("kept").select("document")
@@ -77,7 +79,7 @@ def drop_near_duplicates(
 
 def _link(leaders: DataFrame, texts: DataFrame, threshold: Fraction, minhash: MinHash) -> DataFrame:
     """The least node of its `component` for each `node` of `leaders` that shares a bucket."""
-    entries = leaders.select("node", "size", F.explode("buckets").alias("bucket"))
+    entries = leaders.select("node", F.explode("buckets").alias("bucket"))
     crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     members = settle(join_summary(entries, crowds, "bucket"))
     nodes = settle(members.groupBy("node").agg(F.sum("crowd").alias("company")))
@@ -91,10 +93,12 @@ def _link(leaders: DataFrame, texts: DataFrame, threshold: Fraction, minhash: Mi
     candidates = spokes.selectExpr("node", "centre", "node AS low", "centre AS high")
     components = _merge(components, confirm(candidates))
 
-    waiting = _undecided(spokes.select("bucket", "node", "size"), components)
-    if not waiting.isEmpty():
-        waiting = _undecided(_with_reach(waiting, texts, threshold, minhash), components)
-    return _further_stars(waiting, components, confirm)
+    undecided = _undecided(spokes.select("bucket", "node"), components)
+    undecided = settle(undecided.select("node").distinct())
+    if undecided.isEmpty():
+        return components
+    members = _by_rare_shingles(texts.join(undecided, "node"), threshold, minhash)
+    return _further_stars(members, components, confirm)
 
 
 def _first_stars(members: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -107,70 +111,64 @@ def _first_stars(members: DataFrame, nodes: DataFrame) -> DataFrame:
     return join_summary(members, centres, "bucket").where("node != centre")
 
 
-def _further_stars(
-    waiting: DataFrame, components: DataFrame, confirm: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Let outsiders serve as centres, more of them each round, until no bucket has one."""
-    lanes = 1
-    while not waiting.isEmpty():
-        lanes = min(lanes * CENTRE_GROWTH, 2**30)
-        centres = settle(
-            waiting.where("is_outsider")
-            .groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(lanes)))
-            .agg(F.min(F.struct("size", "node", "reach", "component")).alias("centre"))
-            .select("bucket", "centre")
-        )
-        candidates = (
-            waiting.join(centres, "bucket")
-            .where("component != centre.component AND size <= centre.reach AND centre.size <= reach")
-            .selectExpr("node", "centre.node AS centre", "component AS low", "centre.component AS high")
-        )
-        components = _merge(components, confirm(candidates))
-        served = centres.select("bucket", "centre.node")
-        waiting = _undecided(waiting.join(served, ["bucket", "node"], "left_anti"), components)
-    return components
-
-
 def _undecided(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that span several components; `is_outsider` if not in the largest."""
-    members = settle(members.drop("component", "is_outsider").join(components, "node"))
-    largest = (
+    """The members of each bucket that spans components, with its `largest` and `outsiders`."""
+    members = settle(members.join(components, "node"))
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    spans = (
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("spanned"))
-        .where("spanned > 1")
+        .agg(largest, (F.sum("count") - F.max("count")).alias("outsiders"))
+        .where("outsiders > 0")
     )
-    is_outsider = (F.col("component") != F.col("largest.component")).alias("is_outsider")
-    return settle(join_summary(members, largest, "bucket").select(*members.columns, is_outsider))
+    return join_summary(members, spans, "bucket")
 
 
-def _with_reach(
-    members: DataFrame, texts: DataFrame, threshold: Fraction, minhash: MinHash
-) -> DataFrame:
-    """The members that can still be linked in their bucket, with the largest set they can `reach`.
+def _by_rare_shingles(texts: DataFrame, threshold: Fraction, minhash: MinHash) -> DataFrame:
+    """Each `node` in the `bucket` of every shingle that could be its rarest in a link.
 
-    Shingles that no other of these members has are in no intersection. With s of its n shingles
-    left, a set and one of m reach the threshold t only if s >= t * (n + m - s).
+    If s of its n shingles are at least that common, it reaches the threshold t with a set of m only
+    if s >= t * (n + m - s). The greatest such m is its `reach`, and some member must be within it.
     """
-    shingles = texts.join(members.select("node").distinct(), "node", "left_semi").select(
-        "node.*", F.explode(minhash.shingle_hashes("text")).alias("shingle")
-    )
-    owner = F.struct(F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"))
-    private = (
-        shingles.groupBy("shingle")
-        .agg(owner.alias("node"), F.count("*").alias("owners"))
-        .where("owners = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("private"))
-    )
+    hashed = settle(texts.select("node", minhash.shingle_hashes("text").alias("hashes")))
+    shingles = hashed.selectExpr("node", "size(hashes) AS size", "hashes")
+    shingles = shingles.select("node", "size", F.explode("hashes").alias("bucket"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
     part, whole = threshold.as_integer_ratio()
-    reach = f"(size - coalesce(private, 0)) * {part + whole} DIV {part} - size AS reach"
-    members = members.join(private, "node", "left").selectExpr("bucket", "node", "size", reach)
-    members = settle(members.where(f"reach * {whole} >= size * {part}"))
-    limits = members.groupBy("bucket").agg(F.min("size").alias("least"), F.max("reach").alias("most"))
-    possible = join_summary(members, limits, "bucket").where("reach >= least AND size <= most")
-    return possible.select(*members.columns)
+    members = settle(
+        join_summary(shingles, shingles.groupBy("bucket").count().where("count > 1"), "bucket")
+        .withColumn("shared", F.row_number().over(commonest_first).cast("decimal(19)"))
+        .where(F.col("shared") * whole >= F.col("size").cast("decimal(19)") * part)
+        .selectExpr("bucket", "node", "size", f"shared * {part + whole} DIV {part} - size AS reach")
+    )
+    partners = members.groupBy(F.col("bucket").alias("at"), F.col("size").alias("their_size"))
+    partners = partners.agg(F.max("reach").alias("their_reach"))
+    is_mutual = F.expr("bucket = at AND their_size <= reach AND size <= their_reach")
+    return members.join(partners, is_mutual, "left_semi")
+
+
+def _further_stars(
+    members: DataFrame, components: DataFrame, confirm: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Let outsiders serve as centres and leave, more each round, until no bucket has one."""
+    centres_per_bucket = CENTRE_GROWTH
+    while not (waiting := settle(_undecided(members, components))).isEmpty():
+        is_drawn = F.pmod(F.xxhash64("node"), F.col("outsiders")) < centres_per_bucket
+        waiting = waiting.withColumn("is_centre", F.expr("component != largest") & is_drawn)
+        centre = F.struct("node", "size", "reach", "component").alias("centre")
+        candidates = (
+            waiting.join(waiting.where("is_centre").select("bucket", centre), "bucket")
+            .where("component != centre.component AND (NOT is_centre OR centre.node < node)")
+            .where("size <= centre.reach AND centre.size <= reach")
+            .selectExpr(
+                "node", "centre.node AS centre", "component AS low", "centre.component AS high"
+            )
+        )
+        components = _merge(components, confirm(candidates))
+        members = waiting.where("NOT is_centre").select(*members.columns)
+        centres_per_bucket *= CENTRE_GROWTH
+    return components
 
 
 def _confirm(
