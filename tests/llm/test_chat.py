@@ -20,7 +20,8 @@ def test_quotes_decide_the_order_and_leave_the_text(spark):
         "Which oven is best? It must fit a small kitchen.\nThanks!",
         "Ann wrote:\n> which OVEN\n> is best\n\nA narrow one, since 3 > 2.",
         "> It must fit a\n> small kitchen.\r\nHow small?",
-        "> > Which oven is best? It must fit a small kitchen.\n> A narrow one, since 3 > 2.\nAgreed.",
+        "> > Which oven is best? It must fit a small kitchen.\n"
+        "> A narrow one, since 3 > 2.\nAgreed.",
         "> Nobody said this.\n>> How small?\nTwo metres.",
         "> Only a later message says this.\nSo I follow the last one.",
         "Only a later message says this.",
@@ -76,7 +77,9 @@ def test_odd_rows_have_their_stated_results(spark):
         (1, 0, "user", long_text),
         (1, 1, "user", f"> {long_text}"),
     ]
-    messages = table(spark, MESSAGES, rows).withColumns(dict.fromkeys(["number", "lines"], F.lit("x")))
+    messages = table(spark, MESSAGES, rows).withColumns(
+        dict.fromkeys(["number", "lines"], F.lit("x"))
+    )
     transcripts = format_conversations(link_replies(messages))
     shown = ["unknown\nno turn", "assistant\nsame turn", "user\nsent twice< |im_end|>"]
     assert values(transcripts, "conv_id", "n_linked", "parents", "text") == [

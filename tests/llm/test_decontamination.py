@@ -45,7 +45,9 @@ def test_one_index_serves_searches_that_equal_brute_force(spark, tmp_path):
 
     def text(count: int) -> str:
         vocabulary = ["a", "A", "b", "c", "d7", "é", "É", "😀x"]
-        return "".join(word + random.choice(" ,\n_") for word in random.choices(vocabulary, k=count))
+        return "".join(
+            word + random.choice(" ,\n_") for word in random.choices(vocabulary, k=count)
+        )
 
     texts = [text(random.randrange(150)) for _ in range(30)]
     items = [(n, text(count)) for n, count in enumerate([0, 1, 3, 4, 5, 12, 20])]

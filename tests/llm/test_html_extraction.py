@@ -20,11 +20,13 @@ STORY = [
     "The bridge reopens",
     "After two years of repairs the old bridge carries traffic again, the council said on Monday.",
     "Few expected it.",
-    "Engineers replaced every cable and widened the footpath, which had been closed since the flood.",
+    "Engineers replaced every cable and widened the footpath, which was closed since the flood.",
 ]
 ARTICLE = f"<h1>{STORY[0]}</h1>" + "".join(f"<p>{text}</p>" for text in STORY[1:])
-LINKS = "<ul>" + "".join(f"<li><a href=/{name}>{name}</a>" for name in ("Home", "News", "Sport")) + "</ul>"
-ASIDE = "<p>Our readers have told us again and again that they would not start a day without us.</p>"
+LINKS = "<ul>" + "".join(
+    f"<li><a href=/{name}>{name}</a>" for name in ("Home", "News", "Sport")
+) + "</ul>"
+ASIDE = "<p>Our readers have told us many times that they would not start a day without us.</p>"
 
 LAYOUTS = [
     f"<header><h1>Daily</h1><nav>{LINKS}</nav></header><main><article>{ARTICLE}</article>"
@@ -33,8 +35,8 @@ LAYOUTS = [
     f"<body class=has-sidebar><div id=cookieBanner>{ASIDE}</div><div class=top-menu>{LINKS}</div>"
     f"<div class=post-body>{ARTICLE}<div class=ad-slot>{ASIDE}</div></div>"
     f"<form><p>Get our letter.</p><button>Go</button></form><div class=site-footer>© Daily</div>",
-    f"<div class=x1>{LINKS}</div><div class=x2>{ARTICLE}</div><div class=x3><h3>More</h3>{LINKS}</div>"
-    "<div class=x4>© Daily <a href=/terms>Terms</a></div>",
+    f"<div class=x1>{LINKS}</div><div class=x2>{ARTICLE}</div>"
+    f"<div class=x3><h3>More</h3>{LINKS}</div><div class=x4>© Daily <a href=/terms>Terms</a></div>",
     f"<table><tr><td>{LINKS}<td>{ARTICLE}</table>",
     ARTICLE,
 ]
@@ -63,13 +65,17 @@ def test_blocks_hold_the_text_that_a_browser_shows(markup, blocks):
 
 @given(st.lists(st.sampled_from([*"<>/!&#;[]'\"= x", "<p", "<a>", "</a>", "<li>", "<svg>", "--"])))
 def test_no_markup_breaks_the_parser(pieces):
-    assert all(block.text == block.text.strip() != "" for block in parse_page("".join(pieces)).blocks)
+    assert all(
+        block.text == block.text.strip() != "" for block in parse_page("".join(pieces)).blocks
+    )
 
 
 def test_backpropagation_equals_finite_differences():
     generator = np.random.default_rng(0)
     weights = {name: w.astype(float) for name, w in lstm.initial_weights(5, 3, generator).items()}
-    examples = [(generator.normal(size=(n, 5)), generator.integers(-1, 2, n)) for n in (2, 6, 0, 1, 6)]
+    examples = [
+        (generator.normal(size=(n, 5)), generator.integers(-1, 2, n)) for n in (2, 6, 0, 1, 6)
+    ]
     _, gradients = lstm.loss_and_gradients(weights, examples)
     for name, value in weights.items():
         step = 1e-6 * generator.normal(size=value.shape)
@@ -98,7 +104,9 @@ def test_the_article_is_found_in_layouts_that_training_never_saw(spark, labeller
 
 def test_odd_rows_have_their_stated_results(spark, labeller):
     long_page = f"<nav>{LINKS}</nav><article>{ARTICLE * 2_000}</article>"
-    rows = [(0, "u", None), (1, "u", ""), (1, "u", ""), (2, "u", "<p> </p>"), (None, None, long_page)]
+    rows = [
+        (0, "u", None), (1, "u", ""), (1, "u", ""), (2, "u", "<p> </p>"), (None, None, long_page)
+    ]
     pages = table(spark, PAGES, rows).withColumn("TEXT", F.lit("old"))
     assert values(extract_text(pages, labeller), "text") == [""] * 4 + ["\n\n".join(STORY * 2_000)]
     assert extract_text(table(spark, PAGES, []), labeller).collect() == []

@@ -38,11 +38,16 @@ def test_distances_equal_those_of_profiles_made_by_hand(spark, labelled, monkeyp
         lang: ranked_grams(" ".join(text for _, text, own in labelled if own == lang))[:size]
         for lang in ALPHABETS
     }
-    texts = [prose(random, count, letters + "1,") for letters in ALPHABETS.values() for count in (1, 40)]
+    texts = [
+        prose(random, count, letters + "1,") for letters in ALPHABETS.values() for count in (1, 40)
+    ]
     expected = []
     for grams in (ranked_grams(text)[:top] for text in texts):
         distance, lang = min(
-            (sum(abs(known.index(g) - n) if g in known else size for n, g in enumerate(grams)), lang)
+            (
+                sum(abs(known.index(g) - n) if g in known else size for n, g in enumerate(grams)),
+                lang,
+            )
             for lang, known in profiles.items()
         )
         expected.append((len(expected), lang, pytest.approx(1 - distance / (size * len(grams)))))
@@ -61,7 +66,9 @@ def test_odd_rows_have_their_stated_results(spark, labelled):
     long_text = f"{prose(random, 2_000, ALPHABETS['xa'])} {prose(random, 100_000, ALPHABETS['xb'])}"
     texts = [None, "", "12 ?! 😀", labelled[0][1], long_text, "未知の文字"]
     given = documents(spark, texts).withColumn("Score", F.lit("old"))
-    found = values(language_id.identify(given.union(given), profiles), "doc_id", "lang_pred", "score")
+    found = values(
+        language_id.identify(given.union(given), profiles), "doc_id", "lang_pred", "score"
+    )
     assert found[::2] == found[1::2]
     assert [row[1] for row in found[::2]] == ["und", "und", "und", "xa", "xb", "xa"]
     assert [row[2] == 0 for row in found[::2]] == [True, True, True, False, False, True]
@@ -73,7 +80,9 @@ def test_odd_rows_have_their_stated_results(spark, labelled):
 
 def test_nothing_is_identified_without_training_texts(spark):
     profiles = language_id.fit_profiles(documents(spark, []))
-    assert values(language_id.identify(documents(spark, ["text"]), profiles), "lang_pred") == ["und"]
+    assert values(
+        language_id.identify(documents(spark, ["text"]), profiles), "lang_pred"
+    ) == ["und"]
     assert language_id.identify(documents(spark, []), profiles).collect() == []
 
 

@@ -60,7 +60,9 @@ def test_an_edit_is_found_at_every_position_but_a_swap_is_two(spark):
     random, texts = Random(3), []
     for at in range(33):
         line = prose(random, 12)[:33]
-        texts += [line, line[:at] + line[at + 1 :], line[::-1][:at] + "#" + line[::-1][at:], line[::-1]]
+        texts += [
+            line, line[:at] + line[at + 1 :], line[::-1][:at] + "#" + line[::-1][at:], line[::-1]
+        ]
     texts += ["the quick brown fox ab jumps", "the quick brown fox ba jumps"]
     near = dedup_lines(documents(spark, texts)).where("n_near_lines = 1")
     assert values(near, "doc_id") == list(range(1, 132, 2))
@@ -70,7 +72,9 @@ def test_odd_rows_have_their_stated_results(spark):
     long_line = prose(Random(4), 30_000)
     rows = [(5, None), (6, ""), (7, "a\n\na"), (7, "a\n\na"), (None, "b"), (8, "b\nc")]
     rows += [(9, long_line), (10, long_line[:99_999] + "#" + long_line[99_999:])]
-    given = table(spark, DOCUMENTS, rows).withColumns(dict.fromkeys(["near", "N_LINES"], F.lit("x")))
+    given = table(spark, DOCUMENTS, rows).withColumns(
+        dict.fromkeys(["near", "N_LINES"], F.lit("x"))
+    )
     result = dedup_lines(given)
     assert result.columns == ["doc_id", "text", "lang", "source", "near", *RESULTS[2:]]
     assert values(result, *RESULTS) == [
@@ -85,7 +89,9 @@ def test_odd_rows_have_their_stated_results(spark):
 
 
 def test_emptied_documents_go_and_no_edits_means_exact(spark):
-    texts = ["a line that is long enough", "a line that is long enough\n ", "A line that is long enough"]
+    texts = [
+        "a line that is long enough", "a line that is long enough\n ", "A line that is long enough"
+    ]
     given = documents(spark, [*texts, None, ""])
     remaining = drop_repeated_lines(given, max_edits=0)
     assert remaining.columns == given.columns and values(remaining, "doc_id") == [0, 2]

@@ -91,9 +91,13 @@ def test_odd_rows_have_their_stated_results(spark):
 def test_token_counts_equal_those_of_encoding_whole_texts(spark):
     lines = Path(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_VOCABULARY).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("test", pat_str=tokens.PIECES, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=tokens.PIECES, mergeable_ranks=ranks, special_tokens={}
+    )
     random = Random(2)
-    pieces = [" ", "  ", "\n", "\t", " ", "\x1c", "it", "'s", "Été", "12", "?!", "😀", "<|endoftext|>"]
+    pieces = [
+        " ", "  ", "\n", "\t", " ", "\x1c", "it", "'s", "Été", "12", "?!", "😀", "<|endoftext|>"
+    ]
     texts = ["".join(random.choices(pieces, k=random.randrange(25))) for _ in range(300)]
     texts += [None, prose(random, 30_000)]
     counted = documents(spark, [*texts, " " * 2**17]).withColumn("n", tokens.count_tokens("text"))

@@ -19,13 +19,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     random = Random(1)
     footer, leak, story = prose(random, 8), prose(random, 12), prose(random, 200)
     own = [prose(random, 60) for _ in range(4)]
-    texts = [f"{story}\n{footer}", f"{own[0]}\n{footer}!", story, f"{story} and more", f"{own[1]} {leak}"]
+    texts = [
+        f"{story}\n{footer}", f"{own[0]}\n{footer}!", story, f"{story} and more", f"{own[1]} {leak}"
+    ]
     rows = [(n, text, "en", "src0", len(text)) for n, text in enumerate(texts)]
     rows += [(5, None), (6, "12 34"), (7, "未知の文字"), (8, own[2]), (8, own[2]), (None, own[3])]
     mixed = run(spark, tmp_path, rows, [(1, leak)])
 
     given = spark.read.parquet(str(tmp_path / "documents.parquet"))
-    *stages, _ = (spark.read.parquet(f"{tmp_path}/stages/{name}") for name, _ in corpus_pipeline.STAGES)
+    *stages, _ = (
+        spark.read.parquet(f"{tmp_path}/stages/{name}") for name, _ in corpus_pipeline.STAGES
+    )
     assert all(stage.dtypes == given.dtypes for stage in stages)
     assert [values(stage, "doc_id") for stage in stages] == [
         [0, 1, 2, 3, 4, 8, 8, None],

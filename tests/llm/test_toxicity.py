@@ -84,6 +84,8 @@ def test_the_query_finds_held_out_toxic_documents_and_spares_clean_ones(spark, s
     folder = sample_dir.replace("sf0.01", "sf0.1")
     flags = spark.read.parquet(f"{folder}/labels.parquet").where(queries.is_held_out())
     scored = queries.document_severity(spark, folder)
-    pairs = values(scored.join(flags.selectExpr("doc_id", "toxic AS flag"), "doc_id"), "flag", "toxic")
+    pairs = values(
+        scored.join(flags.selectExpr("doc_id", "toxic AS flag"), "doc_id"), "flag", "toxic"
+    )
     assert pairs.count((1, True)) > 19 * pairs.count((1, False))
     assert pairs.count((0, False)) > 199 * pairs.count((0, True))

@@ -22,7 +22,11 @@ ODD_PAGES = [
     (2, None, None),
     (1, "", ""),
     # A made-up address and page that imitate the archive's own syntax.
-    (4, "http://example.com/ü %41\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0"),
+    (
+        4,
+        "http://example.com/ü %41\r\nWARC-Type: x",
+        "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0",
+    ),
     (5, "http://example.com/long", prose(Random(1), 300_000)),
 ]
 
@@ -48,7 +52,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     expected = table(spark, PAGES, ODD_PAGES).fillna("", "html")
     assert values(warc.restore_pages(records), *PAGES.names) == values(expected, *PAGES.names)
     revisits = records.where("record_type = 'revisit'")
-    assert values(revisits, "page_id", "refers_to", "payload_bytes", "payload_digest", "payload") == [
+    found = values(revisits, "page_id", "refers_to", "payload_bytes", "payload_digest", "payload")
+    assert found == [
         (2, 1, 0, digest(""), None),
         (7, 3, 14, digest("<p>same é</p>"), None),
     ]
@@ -61,10 +66,14 @@ def test_small_payloads_can_stay_responses(spark, tmp_path):
 
 def test_any_decoder_reads_one_record_or_a_whole_file_with_its_dictionary(spark, tmp_path):
     pages = templated(300)
-    records = archive(spark, tmp_path, pages, archive_bytes=sum(len(page[2]) for page in pages) // 3 + 1)
+    records = archive(
+        spark, tmp_path, pages, archive_bytes=sum(len(page[2]) for page in pages) // 3 + 1
+    )
     places = values(records, "page_id", "file", "offset", "compressed_bytes")
     assert len({place[1] for place in places}) == 3
-    assert sum(place[3] for place in places) < len(pages) * len(zstandard.compress(pages[0][2].encode())) / 4
+    assert sum(place[3] for place in places) < len(pages) * len(
+        zstandard.compress(pages[0][2].encode())
+    ) / 4
 
     page_id, file, offset, size = places[123]
     content = Path(file.removeprefix("file:")).read_bytes()
@@ -95,6 +104,8 @@ def test_no_page_or_a_blank_one(spark, tmp_path, rows):
 
 def test_the_query_reports_every_sample_page(spark, sample_dir):
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
-    expected = [(page["page_id"], len(page["html"].encode()), digest(page["html"])) for page in pages]
+    expected = [
+        (page["page_id"], len(page["html"].encode()), digest(page["html"])) for page in pages
+    ]
     records = queries.archived_pages(spark, sample_dir)
     assert values(records, "page_id", "payload_bytes", "payload_digest") == sorted(expected)

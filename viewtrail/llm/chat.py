@@ -1,9 +1,9 @@
 """Chat transcripts from messages that answer each other by quoting, as in mail and forums.
 
-A line that starts with `>` marks is quoted, at the depth of their number. Quoted lines and sentences
-are normalised and hashed, and joined to the message that first wrote them. That gives every message
-the one it replies to, and the conversation is put in the order of that tree, without the quotes.
-Only built-in functions are used, and no step holds a whole conversation in one task.
+A line that starts with `>` marks is quoted, at the depth of their number. Quoted lines and
+sentences are normalised and hashed, and joined to the message that first wrote them. That gives
+every message the one it replies to, and the conversation is put in the order of that tree, without
+the quotes. Only built-in functions are used, and no step holds a whole conversation in one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -51,7 +51,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     previous = F.nullif(F.col("number") - 1, F.lit(0))
     links = parsed.select("thread", "number").join(_quoted(parsed), ["thread", "number"], "left")
     links = settle(links.withColumn("parent", F.coalesce("origin", previous)))
-    ordered = links.join(_preorder(links.select("thread", "number", "parent")), ["thread", "number"])
+    ordered = links.join(
+        _preorder(links.select("thread", "number", "parent")), ["thread", "number"]
+    )
     own = F.filter("lines", lambda line: line["depth"] == 0)
     return parsed.join(ordered, ["thread", "number"]).select(
         "thread.conv_id",
@@ -69,10 +71,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
 def format_conversations(linked: DataFrame, part_size: int = 256) -> DataFrame:
     """The result of `link_replies` as transcripts, a long one in parts of `part_size` messages.
 
-    Returns `conv_id`, `part` (from 0), `n_messages`, `n_linked` (by a quote), `numbers` and `parents`
-    in reply order (0 for no parent), and `text` in ChatML. Messages without text of their own are
-    listed but not shown. A null role is `unknown`. A `<|` in a message becomes `< |`, so that no
-    message can end its own turn.
+    Returns `conv_id`, `part` (from 0), `n_messages`, `n_linked` (by a quote), `numbers` and
+    `parents` in reply order (0 for no parent), and `text` in ChatML. Messages without text of their
+    own are listed but not shown. A null role is `unknown`. A `<|` in a message becomes `< |`, so
+    that no message can end its own turn.
     """
 
     def escaped(text: Column) -> Column:
@@ -130,7 +132,9 @@ def _passages(parsed: DataFrame) -> DataFrame:
         parsed.withColumn("depth", F.explode(F.array_distinct("lines.depth")))
         .select("thread", "number", "depth", F.explode(F.array_distinct(plain)).alias("text"))
         .where("text != ''")
-        .selectExpr("thread", "number", "depth", "xxhash64(text) AS passage", "length(text) AS length")
+        .selectExpr(
+            "thread", "number", "depth", "xxhash64(text) AS passage", "length(text) AS length"
+        )
     )
 
 

@@ -27,7 +27,7 @@ def document_key() -> Column:
 
 
 def packed(documents: DataFrame) -> DataFrame:
-    """Each `row` as a struct beside its `document` key, so that no column name can clash in a join."""
+    """Each `row` as a struct beside its `document` key, so that no name can clash in a join."""
     return documents.select(document_key().alias("document"), F.struct("*").alias("row"))
 
 
@@ -42,7 +42,8 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def with_fields(rows: DataFrame, results: Column) -> DataFrame:
     """Add the fields of the costly struct `results`, in place of any columns of the same names.
 
-    They pass through `inline`, because Spark would compute them again for a filter on plain columns.
+    They pass through `inline`, because Spark would compute them again for a filter on plain
+    columns.
     """
     fields = F.inline(F.array(results))
     taken = {name.lower() for name in rows.select(fields).columns}
@@ -90,12 +91,12 @@ def bounded_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `documents` whose `document_key` is not in the column `document` of `unwanted`."""
+    """The rows of `documents` whose `document_key` is no `document` of `unwanted`."""
     return join_summary(packed(documents), unwanted, "document", "left_anti").select("row.*")
 
 
 def runs(items: Iterable, size: int, measure: Callable[..., int] = len) -> Iterator[list]:
-    """`items` in consecutive lists, each ending as soon as it measures `size`. Bounds a task's memory."""
+    """`items` in lists that each end as soon as they measure `size`, to bound a task's memory."""
     run, total = [], 0
     for item in items:
         run.append(item)

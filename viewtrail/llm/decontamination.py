@@ -58,10 +58,10 @@ def search(
     where its words follow each other in order, with at most `slop` other words among them. `lists`
     is how many of its rarest terms are intersected; it changes only the cost.
 
-    Returns the `document` key, `doc_id`, `item_id`, the window's `item_start`, the `start` and `end`
-    of the shortest occurrence from that word (from 0, end excluded), and `gaps`: the words between
-    that are not the window's, so 0 for an exact phrase. Repeated rows match once, and a null or
-    wordless text on either side matches nothing.
+    Returns the `document` key, `doc_id`, `item_id`, the window's `item_start`, the `start` and
+    `end` of the shortest occurrence from that word (from 0, end excluded), and `gaps`: the words
+    between that are not the window's, so 0 for an exact phrase. Repeated rows match once, and a
+    null or wordless text on either side matches nothing.
     """
     if window < 1 or slop < 0 or lists < 1:
         raise ValueError("window and lists must be positive, and slop must not be negative")
@@ -79,10 +79,10 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, **options: int) ->
 def contamination(documents: DataFrame, matches: DataFrame) -> DataFrame:
     """How much of each row of `documents` its `matches` cover; a null text has no words.
 
-    Returns `doc_id`, `n_words`, `n_hit` (words inside exact phrases), `n_near` (further words inside
-    matches with gaps), `items` (the ids behind exact phrases, as sorted strings, without null) and
-    `contaminated` (whether any word is hit). Rows are told apart by id and text, so null and repeated
-    ids get their own text's result. Other columns are ignored.
+    Returns `doc_id`, `n_words`, `n_hit` (words inside exact phrases), `n_near` (further words
+    inside matches with gaps), `items` (the ids behind exact phrases, as sorted strings, without
+    null) and `contaminated` (whether any word is hit). Rows are told apart by id and text, so null
+    and repeated ids get their own text's result. Other columns are ignored.
     """
     sizes = documents.select(
         document_key().alias("document"),
@@ -119,7 +119,9 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     return (
         items.where(F.size("words") > 0)
         .withColumn("item_start", F.explode(starts))
-        .select("item_id", "item_start", phrase.alias("phrase"), F.xxhash64(phrase).alias("phrase_id"))
+        .select(
+            "item_id", "item_start", phrase.alias("phrase"), F.xxhash64(phrase).alias("phrase_id")
+        )
     )
 
 
@@ -191,7 +193,8 @@ def _confirm(
 
     def passages(words: Column) -> Column:
         return F.transform(
-            "places", lambda at: at.withField("passage", F.slice(words, at.start + 1, window + slop))
+            "places",
+            lambda at: at.withField("passage", F.slice(words, at.start + 1, window + slop)),
         )
 
     texts = documents.select(_document_hash(), document_key().alias("document"), "text")
@@ -238,8 +241,9 @@ def _coverage(matches: DataFrame) -> DataFrame:
 
     is_exact, span = F.col("gaps") == 0, F.struct("start", "end")
     n_hit = words_in(F.collect_set(F.when(is_exact, span)))
+    items = F.collect_set(F.when(is_exact, F.col("item_id").cast("string")))
     return matches.groupBy("document").agg(
         n_hit.alias("n_hit"),
         (words_in(F.collect_set(span)) - n_hit).alias("n_near"),
-        F.sort_array(F.collect_set(F.when(is_exact, F.col("item_id").cast("string")))).alias("items"),
+        F.sort_array(items).alias("items"),
     )

@@ -47,7 +47,8 @@ WITH parts AS (
         doc_id,
         coalesce(text, '') AS whole,
         regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
-        [line FOR line IN split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
+            AS lines
     FROM documents
 ),
 windows AS (
@@ -83,7 +84,7 @@ judged AS (
                 THEN 'letterless_word_ratio' END,
             CASE WHEN 5 * len(regexp_extract_all(whole, '\p{{Lu}}')) > 2 * word_chars
                 THEN 'capital_ratio' END,
-            CASE WHEN 25 * len([1 FOR word IN words IF list_contains({list(STOP_WORDS)}, lower(word))])
+            CASE WHEN 25 * len([1 FOR word IN words IF lower(word) IN {list(STOP_WORDS)}])
                 < greatest(n_words, 1) THEN 'stop_word_ratio' END,
             CASE WHEN 10 * n_dup_lines > 3 * len(lines) THEN 'dup_line_ratio' END,
             CASE WHEN 10 * len([1 FOR line IN lines IF regexp_matches(line, '^\s*[-*•‣◦]\s')])

@@ -47,7 +47,9 @@ def extract_text(pages: DataFrame, labeller: lstm.Weights) -> DataFrame:
     space. Also adds `n_blocks` and `n_main_blocks`. A null or blockless page gives an empty text.
     Each row is handled alone. Other columns pass through, unless a result has their name.
     """
-    kind = pa.struct([("text", pa.string()), ("n_blocks", pa.int64()), ("n_main_blocks", pa.int64())])
+    kind = pa.struct(
+        [("text", pa.string()), ("n_blocks", pa.int64()), ("n_main_blocks", pa.int64())]
+    )
 
     @F.arrow_udf("text string, n_blocks bigint, n_main_blocks bigint")
     def extract(htmls: pa.Array) -> pa.Array:

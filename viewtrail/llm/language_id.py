@@ -1,8 +1,8 @@
 """Language identification by rank-order profiles of character n-grams.
 
 After Cavnar and Trenkle, "N-Gram-Based Text Categorization" (1994). A profile lists the most
-frequent 1-, 2- and 3-grams of lower-cased words, which are runs of letters with a space at each end.
-A text gets the language in whose profile its own most frequent n-grams are least out of place.
+frequent 1-, 2- and 3-grams of lower-cased words, which are runs of letters with a space at each
+end. A text gets the language in whose profile its own most frequent n-grams are least out of place.
 """
 
 import sys
@@ -69,7 +69,7 @@ def identify(documents: DataFrame, profiles: Profiles, top: int = 300) -> DataFr
 def keep_identified(
     documents: DataFrame, profiles: Profiles, min_score: float, top: int = 300
 ) -> DataFrame:
-    """The rows that `identify` gives a language with `min_score`, which also fills a null `lang`."""
+    """The rows that `identify` gives a language with `min_score`, which fills a null `lang`."""
     return (
         identify(documents.select(F.struct("*").alias("row"), "text"), profiles, top)
         .where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
@@ -151,7 +151,8 @@ def _add_up(parts: Iterable[Counts]) -> Counts:
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     letters = _letter_table()
     for batch in batches:
-        by_language = pa.table(batch).group_by("lang", use_threads=False).aggregate([("text", "list")])
+        grouped = pa.table(batch).group_by("lang", use_threads=False)
+        by_language = grouped.aggregate([("text", "list")])
         for language, texts in zip(by_language["lang"], by_language["text_list"]):
             joined = map(" ".join, runs((text.as_py() for text in texts.values), CHUNK_CHARS // 2))
             grams, counts = _add_up(_count_grams(run, letters) for run in joined)

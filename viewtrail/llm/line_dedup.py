@@ -2,8 +2,8 @@
 
 Near repeats are found by a deletion-neighbourhood join (Bocek et al., "Fast Similarity Search in
 Large Dictionaries", 2007). Two lines are one edit apart exactly if deleting at most one character
-from each, at the same position, leaves the same variant. So all lines under one variant and position
-are neighbours of each other, and each needs comparing with the earliest of them only.
+from each, at the same position, leaves the same variant. So all lines under one variant and
+position are neighbours of each other, and each needs comparing with the earliest of them only.
 
 A line has as many variants as characters. Two filters, which lose no pair, spare the variants that
 no other line can share: one edit leaves either end of a line whole, and it leaves whole everything
@@ -23,13 +23,14 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1, min_near_chars: int =
     """Remove from `text` each line that lies within `max_edits` (0 or 1) of an earlier line.
 
     Lines end at a line feed. They are ordered by `doc_id`, nulls first, and then by their place in
-    the text; an earlier line counts whether or not it stays. Blank lines always stay. Lines of under
-    `min_near_chars` characters, in which one character can change the sense, match only exactly.
+    the text; an earlier line counts whether or not it stays. Blank lines always stay. Lines of
+    under `min_near_chars` characters, in which one character can change the sense, match only
+    exactly.
 
     Returns every row, with the remaining `text` and the counts `n_lines` (not blank, before the
-    removal), `n_exact_lines` and `n_near_lines` (removed). A null text stays null. Rows with equal id
-    and text are one document and get the same result; different texts under one id are ordered by
-    their hash. Other columns pass through, unless a result has their name.
+    removal), `n_exact_lines` and `n_near_lines` (removed). A null text stays null. Rows with equal
+    id and text are one document and get the same result; different texts under one id are ordered
+    by their hash. Other columns pass through, unless a result has their name.
     """
     numbers = _line_numbers(documents, max_edits, min_near_chars)
     row = F.col("row")
@@ -41,7 +42,7 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1, min_near_chars: int =
 def drop_repeated_lines(
     documents: DataFrame, max_edits: int = 1, min_near_chars: int = 16
 ) -> DataFrame:
-    """As `dedup_lines`, but in the given columns only and without the rows that no line is left of."""
+    """As `dedup_lines`, but in the given columns only, and without the rows that keep no line."""
     numbers = _line_numbers(documents, max_edits, min_near_chars).where("size(first) > size(near)")
     row = F.col("row")
     rebuilt = row.withField("text", _rebuild(row)["text"]).alias("row")
@@ -71,7 +72,9 @@ def _has_content(line: Column) -> Column:
 
 def _first_occurrences(texts: DataFrame, min_near_chars: int) -> DataFrame:
     """The earliest `place` of each distinct line, told by a 128-bit hash, and its hashed `ends`."""
-    line = F.col("line")
+    line, length = F.col("line"), F.col("length")
+    place = F.struct("document", "number").alias("place")
+    ends = F.when(length >= min_near_chars, _ends(line, length)).alias("ends")
     return (
         texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(_has_content(line))
@@ -79,10 +82,7 @@ def _first_occurrences(texts: DataFrame, min_near_chars: int) -> DataFrame:
         .select(
             F.xxhash64(line).alias("hash"),
             F.xxhash64("length", line).alias("second_hash"),
-            F.struct(
-                F.struct("document", "number").alias("place"),
-                F.when(F.col("length") >= min_near_chars, _ends(line, F.col("length"))).alias("ends"),
-            ).alias("occurrence"),
+            F.struct(place, ends).alias("occurrence"),
         )
         .groupBy("hash", "second_hash")
         .agg(F.min("occurrence").alias("first"))
@@ -91,7 +91,7 @@ def _first_occurrences(texts: DataFrame, min_near_chars: int) -> DataFrame:
 
 
 def _ends(line: Column, length: Column) -> Column:
-    """Hashes of the first and the last half of the line's variants, as far as no deletion hits them.
+    """Hashes of the first and the last half of the line's variants, if no deletion hits them.
 
     Halves are rounded down to a multiple of `END_STEP`, so that most lines have the same two for
     both lengths of variant.

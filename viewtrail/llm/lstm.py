@@ -53,7 +53,8 @@ def train(examples: Sequence[Example], width: int, epochs: int, seed: int) -> We
     order = np.concatenate([generator.permutation(len(examples)) for _ in range(epochs)])
     starts = range(0, len(order), BATCH_SEQUENCES)
     for step, start in enumerate(starts, 1):
-        _, gradients = loss_and_gradients(weights, [examples[n] for n in order[start:][:BATCH_SEQUENCES]])
+        batch = [examples[n] for n in order[start : start + BATCH_SEQUENCES]]
+        _, gradients = loss_and_gradients(weights, batch)
         rate = LEARNING_RATE * (1 - (step - 1) / len(starts))
         for name, gradient in gradients.items():
             gradient = gradient.clip(-MAX_GRADIENT, MAX_GRADIENT)
@@ -66,7 +67,7 @@ def train(examples: Sequence[Example], width: int, epochs: int, seed: int) -> We
 
 
 def loss_and_gradients(weights: Weights, examples: Sequence[Example]) -> tuple[float, Weights]:
-    """The mean cross-entropy of the known labels, and its gradient by backpropagation through time."""
+    """The mean cross-entropy of the known labels, and its gradient by backpropagation."""
     trace = _forward(weights, [features for features, _ in examples])
     labels = np.concatenate([labels for _, labels in examples]).astype(trace.log_odds.dtype)
     share = (labels >= 0) / labels.dtype.type(max(np.count_nonzero(labels >= 0), 1))
@@ -140,7 +141,9 @@ def _through_time(
         size = rows.stop - rows.start
         by_state = by_states[:, rows] + carried_state[:, :size]
         by_cell = by_state * gates[..., -width:] * (1 - squashed**2) + carried_cell[:, :size]
-        by_gates = np.concatenate([by_cell * candidate, by_cell * last_cell, by_state * squashed], 2)
+        by_gates = np.concatenate(
+            [by_cell * candidate, by_cell * last_cell, by_state * squashed], 2
+        )
         by_raw[:, rows, :-width] = by_gates * gates * (1 - gates)
         by_raw[:, rows, -width:] = by_cell * gates[..., :width] * (1 - candidate**2)
         carried_state[:, :size] = by_raw[:, rows] @ recurrent.swapaxes(1, 2)

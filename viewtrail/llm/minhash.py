@@ -29,8 +29,9 @@ class MinHash:
     """Shingles of `width` words, sketched into `bands` buckets of `rows` bins each.
 
     A word is a run of characters other than ASCII white space, with A to Z lower-cased. A text of
-    fewer words has one shingle, and a null or wordless text has none. Texts of similarity s share no
-    bucket with a probability of about (1 - s**rows)**bands: by default 5e-6 at 0.8 and 6e-9 at 0.85.
+    fewer words has one shingle, and a null or wordless text has none. Texts of similarity s share
+    no bucket with a probability of about (1 - s**rows)**bands: by default 5e-6 at 0.8 and 6e-9 at
+    0.85.
     """
 
     width: int = 5
@@ -99,7 +100,7 @@ def _combine(columns: list[np.ndarray] | np.ndarray, seed: int | np.ndarray) ->
 
 
 def _each_row(function: Callable, result: pa.DataType, *texts: Column | str) -> Column:
-    """`function` of the words of `texts`, in Arrow batches. On bytes, case and space are ASCII's."""
+    """`function` of the words of `texts`, as bytes so that case and white space are ASCII's."""
 
     def words(column: pa.Array) -> Iterator[list[bytes]]:
         return ((text.as_py() or b"").lower().split() for text in column)

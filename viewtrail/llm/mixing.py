@@ -1,9 +1,10 @@
 """Mixing sources to target weights, by budgets that flow down a domain, language and source tree.
 
 A node divides its tokens among its children by weight. A child that cannot supply its share gives
-all it has, and its siblings make up the rest; only what they all lack together falls to the parent's
-siblings. Each leaf then reads its documents epoch after epoch, each epoch in a seeded order of its
-own, and takes exactly as many tokens from the start of that sequence as its budget says.
+all it has, and its siblings make up the rest; only what they all lack together falls to the
+parent's siblings. Each leaf then reads its documents epoch after epoch, each epoch in a seeded
+order of its own, and takes exactly as many tokens from the start of that sequence as its budget
+says.
 """
 
 from collections.abc import Mapping, Sequence
@@ -53,14 +54,15 @@ class Recipe:
 def plan_mix(documents: DataFrame, tokens: Column, recipe: Recipe) -> DataFrame:
     """One row for each use of a document in the mix; `tokens` gives a document's length.
 
-    Returns the `document` key, `doc_id`, the leaf (`domain`, `lang`, `source`) with its `leaf_tokens`
-    and `leaf_budget`, `epoch` (from 0), `draw` (the order within the epoch), `n_tokens` and
-    `tokens_used`. The last two differ only in a leaf's last row, of which a prefix is used. Together
-    the rows hold exactly the budget, or all that `max_epochs` allows if that is less.
+    Returns the `document` key, `doc_id`, the leaf (`domain`, `lang`, `source`) with its
+    `leaf_tokens` and `leaf_budget`, `epoch` (from 0), `draw` (the order within the epoch),
+    `n_tokens` and `tokens_used`. The last two differ only in a leaf's last row, of which a prefix
+    is used. Together the rows hold exactly the budget, or all that `max_epochs` allows if that is
+    less.
 
     A null language or source counts as `unknown`. Documents without tokens are never used. Rows
-    with equal id and text count once, under their first leaf. Other columns are ignored. The tree is
-    budgeted in memory, so more than `MAX_LEAVES` leaves are an error.
+    with equal id and text count once, under their first leaf. Other columns are ignored. The tree
+    is budgeted in memory, so more than `MAX_LEAVES` leaves are an error.
     """
     described = F.struct(*_leaf(recipe), tokens.cast("long").alias("n_tokens"))
     sized = settle(
@@ -123,7 +125,9 @@ def divide(budget: int, weights: Sequence[Fraction], capacities: Sequence[int])
 
 def _leaf(recipe: Recipe) -> list[Column]:
     lang, source = (F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN)) for name in LEVELS[1:])
-    domains = F.create_map(*(F.lit(name) for pair in recipe.domain_of_source.items() for name in pair))
+    domains = F.create_map(
+        *(F.lit(name) for pair in recipe.domain_of_source.items() for name in pair)
+    )
     listed = F.try_element_at(domains.cast("map<string, string>"), source)
     domain = F.coalesce(listed, F.lit(recipe.default_domain))
     return [level.alias(name) for level, name in zip((domain, lang, source), LEVELS)]

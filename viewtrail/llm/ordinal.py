@@ -13,7 +13,7 @@ TOLERANCE = 1e-4
 
 @dataclass(frozen=True)
 class Examples:
-    """Example `rows[n]` has the feature `columns[n]`. Each has a grade and stands for `counts` texts."""
+    """Example `rows[n]` has the feature `columns[n]`. Each stands for `counts` like texts."""
 
     rows: np.ndarray
     columns: np.ndarray

@@ -9,8 +9,8 @@ CONTENT = "content"
 # Tags that part blocks, tags without an end tag, and tags whose content is never shown as text.
 BLOCK_TAGS = """
     address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre
-    section summary table tbody td tfoot th thead tr ul
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
+    pre section summary table tbody td tfoot th thead tr ul
 """.split()
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSHOWN_TAGS = set(
@@ -61,7 +61,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """A block's text, the index of the innermost element around all of it, and its linked length."""
+    """A block's text, the index of the element that holds it, and its linked length."""
 
     text: str
     element: int
@@ -77,7 +77,7 @@ class Page:
 
 
 def parse_page(html: str | None) -> Page:
-    """All shown text of `html`, however malformed, with references decoded and white space folded."""
+    """All shown text of `html`, however malformed, with references decoded and spaces folded."""
     reader = _BlockReader()
     # Browsers take `<![...>` for a comment, while the standard parser can fail on it.
     reader.feed((html or "").removeprefix("\ufeff").replace("<![", "<!-["))
@@ -141,10 +141,13 @@ class _BlockReader(HTMLParser):
             self.holder = self.stack[self.holder_depth - 1]
 
     def end_implied(self, tag: str) -> None:
-        if self.unshown_from is None or self.page.elements[self.stack[self.unshown_from]].tag == "p":
+        if self.unshown_from is None or self.tag_at(self.unshown_from) == "p":
             self.end_element("p")
-        while (innermost := self.page.elements[self.stack[-1]].tag) in ENDED_BY.get(tag, ()):
-            self.end_element(innermost)
+        while self.tag_at(-1) in ENDED_BY.get(tag, ()):
+            self.end_element(self.tag_at(-1))
+
+    def tag_at(self, depth: int) -> str:
+        return self.page.elements[self.stack[depth]].tag
 
     def end_element(self, tag: str) -> None:
         """End the innermost open `tag`, if there is one, and everything inside it."""

@@ -1,8 +1,9 @@
 """Labelled pages for the block labeller, made without annotation.
 
-Many pages say in their markup which part is which. Those statements are the labels. To teach layouts
-that the sample lacks, its texts are also poured into random ones. And copies of all these pages are
-stripped of what gave their labels away, so that the labeller learns to go by a block's surroundings.
+Many pages say in their markup which part is which. Those statements are the labels. To teach
+layouts that the sample lacks, its texts are also poured into random ones. And copies of all these
+pages are stripped of what gave their labels away, so that the labeller learns to go by a block's
+surroundings.
 """
 
 from collections.abc import Iterator, Sequence
@@ -127,7 +128,9 @@ class _Composer:
         for _ in range(int(self.random.expovariate(1 / 6))):
             is_insert = self.random.random() < interruptions
             parts.append(self.random.choice(inserts)() if is_insert else self.article_part())
-        wrapper = self.random.choice(("span", "span", "span", "div", "section", "div class=content"))
+        wrapper = self.random.choice(
+            ("span", "span", "span", "div", "section", "div class=content")
+        )
         ending = self.some(self.footer, self.extras, self.comments, chance=interruptions)
         return f"{title}<{wrapper}>{''.join(parts)}</{wrapper.split()[0]}>{ending}"
 
@@ -158,13 +161,17 @@ class _Composer:
 
     def header(self) -> str:
         name = self.random.choice((self.link(), f"<h1>{self.text(1, 4)}</h1>", self.line()))
-        return self.zone("header", "masthead", body=name + self.some(self.line, self.menu, self.form))
+        return self.zone(
+            "header", "masthead", body=name + self.some(self.line, self.menu, self.form)
+        )
 
     def menu(self) -> str:
         return self.zone("nav", "menu", body=self.links())
 
     def notice(self) -> str:
-        return self.zone("dialog", "notice", "notice", "notice", body=self.line() + self.some(self.link))
+        return self.zone(
+            "dialog", "notice", "notice", "notice", body=self.line() + self.some(self.link)
+        )
 
     def advert(self) -> str:
         return f"<div class=ad>{self.random.choice((self.line, self.line, self.link))()}</div>"
@@ -188,7 +195,9 @@ class _Composer:
         return f"<{outer} id=comments>{self.some(self.heading)}{entries}</{outer}>"
 
     def footer(self) -> str:
-        return self.zone("footer", "footer", body=self.some(self.links, self.paragraph) + self.line())
+        return self.zone(
+            "footer", "footer", body=self.some(self.links, self.paragraph) + self.line()
+        )
 
     def teasers(self) -> str:
         return self.several(lambda: f"<article><h3>{self.link()}</h3>{self.line()}</article>", 3)
@@ -222,4 +231,6 @@ class _Composer:
     def text(self, least: int, most: int) -> str:
         count = round(least * (most / least) ** self.random.betavariate(2, 1.5))
         start = self.random.randrange(len(self.words))
-        return escape(" ".join(self.words[n % len(self.words)] for n in range(start, start + count)))
+        return escape(
+            " ".join(self.words[n % len(self.words)] for n in range(start, start + count))
+        )

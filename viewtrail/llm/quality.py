@@ -77,7 +77,8 @@ def apply_rules(
 
     `base_failed` says that a base rule is broken, `failed_rules` names the measure of every broken
     rule, and `kept` is true if there is none. Each row is judged alone, so repeated rows get equal
-    results. A null text counts as empty. Other columns pass through, unless a result has their name.
+    results. A null text counts as empty. Other columns pass through, unless a result has their
+    name.
     """
     unknown = {rule.measure for rule in (*base_rules, *rules)} - {*COUNTS, *RATIOS}
     if unknown:
@@ -138,7 +139,9 @@ def _judge(counts: Column, base_rules: Sequence[Rule], rules: Sequence[Rule]) ->
     }
 
     def broken(table: Sequence[Rule]) -> Column:
-        names = (F.when(~measures[r.measure].between(r.minimum, r.maximum), r.measure) for r in table)
+        names = (
+            F.when(~measures[r.measure].between(r.minimum, r.maximum), r.measure) for r in table
+        )
         return F.filter(F.array(*names).cast("array<string>"), lambda name: name.isNotNull())
 
     failed = broken([*base_rules, *rules])

@@ -56,7 +56,7 @@ def source_mix(
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word benchmark passages, and of which items."""
     documents = read_table(spark, data_dir, "documents")
     matches = decontamination.find_matches(documents, read_table(spark, data_dir, "benchmark"))
     return decontamination.contamination(documents, matches).select(
@@ -109,7 +109,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(
-    spark: SparkSession, data_dir: str, folder: str | None = None, captured_at: datetime = CAPTURED_AT
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    captured_at: datetime = CAPTURED_AT,
 ) -> DataFrame:
     """Each page's record, as read back from the archives that this writes to a new `folder`."""
     folder = folder or scratch_folder(spark)
@@ -120,7 +123,7 @@ def archived_pages(
 
 
 def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected toxicity from 0 to 3, learned from the labels that are not held out."""
+    """Each document's expected toxicity from 0 to 3, learned from labels not held out."""
     documents = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
     grades = labels.select("doc_id", F.col("toxic").alias("grade"))

@@ -26,8 +26,8 @@ def count_tokens(text: Column | str, vocabulary: str | None = None) -> Column:
 
     `vocabulary` is a rank file in tiktoken's format, by default `DEFAULT_VOCABULARY` in the folder
     that the environment variable TOKENIZER_DIR names. It is read here and travels with the tasks.
-    Counts are exact, except that a run of over `MAX_RUN_CHARS` characters in which no space starts a
-    word is encoded in parts of that length, since the encoder cannot take runs of any length.
+    Counts are exact, except that a run of over `MAX_RUN_CHARS` characters in which no space starts
+    a word is encoded in parts of that length, since the encoder cannot take runs of any length.
     """
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     entries = map(bytes.split, path.read_bytes().splitlines())
@@ -49,7 +49,9 @@ class _WordCounts(dict):
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        encoding = tiktoken.Encoding("bpe", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding(
+            "bpe", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}
+        )
         self.encode = encoding.encode_ordinary
 
     def __missing__(self, word: str) -> int:

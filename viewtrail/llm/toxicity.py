@@ -26,7 +26,7 @@ MIN_MARKER_PRECISION = 0.9
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Term `weights`, the ascending `grades`, and a threshold between each two neighbouring ones."""
+    """Term `weights`, the ascending `grades`, and a threshold between each two of them."""
 
     weights: dict[str, float]
     grades: list[int]
@@ -110,7 +110,9 @@ def _terms(text: Column) -> Column:
 
     def with_stems(words: Column) -> Column:
         long_words = F.filter(words, lambda word: F.length(word) >= STEM_CHARS)
-        stems = F.transform(long_words, lambda word: F.concat(word.substr(1, STEM_CHARS), F.lit("*")))
+        stems = F.transform(
+            long_words, lambda word: F.concat(word.substr(1, STEM_CHARS), F.lit("*"))
+        )
         return F.concat(words, F.array_distinct(stems))
 
     return bind(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)), with_stems)

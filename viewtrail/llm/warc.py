@@ -70,9 +70,9 @@ def write_archives(
     """Archive each row of `pages` (page_id, url, html) in the new `folder`; null html is empty.
 
     Of the pages with one payload of at least `min_revisit_bytes`, that with the least id is stored
-    as a response and the others as revisits of it. Rows that repeat that id, and rows without an id,
-    are responses too. A file holds about `archive_bytes` of payloads or less, and an empty table
-    gives no archive. Other columns are ignored.
+    as a response and the others as revisits of it. Rows that repeat that id, and rows without an
+    id, are responses too. A file holds about `archive_bytes` of payloads or less, and an empty
+    table gives no archive. Other columns are ignored.
     """
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit("")).cast("binary")
