@@ -14,7 +14,7 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, letterless or in no labelled language, and fill in a null `lang`."""
+    """Drop texts that are null, letterless or in no labelled language, and fill a null `lang`."""
     profiles = language_id.fit_profiles(docs)
     return language_id.keep_identified(docs, profiles, MIN_LANGUAGE_SCORE)
 
@@ -28,7 +28,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group with a five-word shingle similarity of 0.8, and no row twice."""
+    """Keep one row, that of the least id, of each group with a shingle similarity of 0.8."""
     return near_dedup.drop_near_duplicates(docs)
 
 
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the table `documents`. Each writes `<output>/<name>` for the next to read.
+    """Apply the stages to the table `documents`. Each writes `<output>/<name>` for the next.
 
     `output` is a new folder, by default under `spark.checkpoint.dir`. An empty table stays empty.
     """
