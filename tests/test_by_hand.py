@@ -1,4 +1,4 @@
-"""Analyses on a few rows that lie on their boundaries, against results that were worked out by hand."""
+"""Analyses on a few rows that lie on their boundaries, against results worked out by hand."""
 
 from datetime import date, timedelta
 
@@ -82,7 +82,9 @@ def test_a_spike_gains_a_hundred_at_over_three_times_the_rate(query):
         "ninety_nine": [5, 5, 5, 0, 104],
         "too_early": [0, 0, 0, 999],
     }
-    snapshots = history(**{v: [(at(days=n), x) for n, x in enumerate(xs)] for v, xs in daily.items()})
+    snapshots = history(
+        **{v: [(at(days=n), x) for n, x in enumerate(xs)] for v, xs in daily.items()}
+    )
     found = query("view_spikes", {SNAPSHOTS: snapshots}, "video_id view_gain prior_per_hour")
     assert found == [("hundred", 100, 0), ("spike", 145, 2)]
 
@@ -126,7 +128,8 @@ def test_a_gap_is_overdue_past_its_wait_and_one_run(query):
         **{v: [(t, 1), (t, 1), (t + timedelta(seconds=gap), 1)] for v, (t, gap) in gaps.items()}
     )
     tables = {VIDEOS: [video(name, published_at=NOW) for name in gaps], SNAPSHOTS: snapshots}
-    assert query("poll_gap_audit", tables, "scrape_date cadence gaps overdue_gaps max_gap_seconds") == [
+    found = query("poll_gap_audit", tables, "scrape_date cadence gaps overdue_gaps max_gap_seconds")
+    assert found == [
         (date(2024, 1, 31), "15min", 1, 0, 1200),
         (date(2024, 1, 31), "5min", 2, 1, 598.9),
         (date(2024, 2, 1), "1h", 1, 1, 3901),
@@ -151,7 +154,9 @@ def test_the_quota_plan_follows_a_video_through_its_cadence_steps(query):
 
 def test_quota_resets_at_pacific_midnight(query):
     def call(name: str, moment, status: int, body: str) -> dict:
-        return response(name, "poll", "videos", [], [], fetched_at=moment, http_status=status, body=body)
+        return response(
+            name, "poll", "videos", [], [], fetched_at=moment, http_status=status, body=body
+        )
 
     midnight = at(hours=8)
     calls = [
@@ -173,7 +178,8 @@ def test_a_topic_gains_from_the_previous_capture_with_views(query):
         topics | {"id": n, "captured_at": at(hours=hours), "view_count": views}
         for n, (hours, views) in enumerate(captures)
     ]
-    assert query("trend_growth", {TRENDS: trends}, "captured_at position topic videos view_gain") == [
+    found = query("trend_growth", {TRENDS: trends}, "captured_at position topic videos view_gain")
+    assert found == [
         (NOW, 1, "B", 1, 0),
         (NOW, 2, "b", 1, 0),
         (at(hours=12), 1, "B", 1, -3),
@@ -188,9 +194,12 @@ def test_the_backtest_floors_the_median_and_includes_a_factor_of_two(query):
         snapshot(n, str(n), published[n] + timedelta(days=1), views)
         for n, views in enumerate([10, 11, 4, 5, 20, 21])
     ]
-    columns = "day forecast_views test_videos mean_absolute_error median_absolute_error within_factor_two"
+    columns = "day forecast_views test_videos"
+    columns += " mean_absolute_error median_absolute_error within_factor_two"
     found = query("forecast_backtest", {VIDEOS: videos, SNAPSHOTS: snapshots}, columns)
-    assert found == [(1, 10, 4, 8, 8, 0.5), *((day, 10, 0, None, None, None) for day in range(2, 31))]
+    assert found == [
+        (1, 10, 4, 8, 8, 0.5), *((day, 10, 0, None, None, None) for day in range(2, 31))
+    ]
 
 
 def test_a_tie_between_categories_goes_to_the_lesser_text(query):

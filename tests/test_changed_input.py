@@ -23,7 +23,9 @@ from viewtrail.tables import (
 def answers(spark, *polled: tuple):
     """One good response for each (video, views, minutes after now)."""
     rows = [
-        response(f"{v}{minutes}", "poll", "videos", [v], [counted(v, views)], run_at=at(minutes=minutes))
+        response(
+            f"{v}{minutes}", "poll", "videos", [v], [counted(v, views)], run_at=at(minutes=minutes)
+        )
         for v, views, minutes in polled
     ]
     return frame(spark, RESPONSES, rows)
@@ -64,8 +66,12 @@ def test_a_replay_applies_late_responses_and_no_old_run_again(spark, warehouse_o
 
     steps, apply = [], polling._replay_step
     monkeypatch.setattr(polling, "RUNS_PER_REPLAY_STEP", 1)
-    monkeypatch.setattr(polling, "_replay_step", lambda *given: steps.append(given[2]) or apply(*given))
-    result = polling.replay_poll_runs(warehouse, answers(spark, *landed, ("b", 3, 60), ("a", 4, 120)))
+    monkeypatch.setattr(
+        polling, "_replay_step", lambda *given: steps.append(given[2]) or apply(*given)
+    )
+    result = polling.replay_poll_runs(
+        warehouse, answers(spark, *landed, ("b", 3, 60), ("a", 4, 120))
+    )
 
     assert steps == [[at(hours=1)], [at(hours=2)]] and result.report["polled"] == 2
     assert values(warehouse.read(SNAPSHOTS), "id", "view_count") == [(n, n) for n in range(1, 5)]
@@ -82,11 +88,19 @@ def test_only_a_well_formed_body_can_delete_a_video(spark, warehouse_of):
 
 
 @pytest.mark.parametrize("writes", [1, 2, 3, 4, 5, 6])
-def test_a_restarted_rotation_archives_a_poll_and_loads_corrected_records(spark, warehouse_of, writes):
+def test_a_restarted_rotation_archives_a_poll_and_loads_corrected_records(
+    spark, warehouse_of, writes
+):
     warehouse = warehouse_of(
-        {CHANNELS: [channel("c")], VIDEOS: [video("v")], SNAPSHOTS: [snapshot(1, "v", at(days=-1), 1)]}
+        {
+            CHANNELS: [channel("c")],
+            VIDEOS: [video("v")],
+            SNAPSHOTS: [snapshot(1, "v", at(days=-1), 1)],
+        }
+    )
+    stop_after(
+        writes, lambda: rotation.rotate_channels(warehouse, records(spark, "x,t,,1,1,"), NOW)
     )
-    stop_after(writes, lambda: rotation.rotate_channels(warehouse, records(spark, "x,t,,1,1,"), NOW))
     polled = polling.collect_timeseries(warehouse, answers(spark, ("v", 2, 5)), at(minutes=5))
     result = rotation.rotate_channels(warehouse, records(spark, "y,t,,1,1,"), NOW)
 
@@ -101,7 +115,7 @@ def test_a_restarted_rotation_archives_a_poll_and_loads_corrected_records(spark,
     assert list(result.report["rows_archived"].values()) == [1, 1, snapshots]
 
 
-def test_a_finished_rotation_leaves_later_work_alone_and_an_empty_one_is_refused(spark, warehouse_of):
+def test_a_finished_rotation_spares_later_work_and_an_empty_one_is_refused(spark, warehouse_of):
     warehouse, listed = warehouse_of({CHANNELS: [channel("c")]}), records(spark, "x,t,,1,1,")
     with pytest.raises(ValueError, match="no record is valid"):
         rotation.rotate_channels(warehouse, records(spark, "x;t;;1;1;"), NOW)
@@ -113,13 +127,17 @@ def test_a_finished_rotation_leaves_later_work_alone_and_an_empty_one_is_refused
 
 def uploads(spark, *video_ids: str):
     entries = [{"snippet": {"resourceId": {"videoId": video_id}}} for video_id in video_ids]
-    return frame(spark, RESPONSES, [response(video_ids[-1], "ingest", "playlistItems", ["p"], entries)])
+    return frame(
+        spark, RESPONSES, [response(video_ids[-1], "ingest", "playlistItems", ["p"], entries)]
+    )
 
 
 def test_an_ingestion_in_mid_poll_makes_the_poll_fail_and_loses_nothing(
     spark, warehouse_of, monkeypatch
 ):
-    warehouse = warehouse_of({CHANNELS: [channel("c", uploads_playlist_id="p")], VIDEOS: [video("a")]})
+    warehouse = warehouse_of(
+        {CHANNELS: [channel("c", uploads_playlist_id="p")], VIDEOS: [video("a")]}
+    )
     landed, store = answers(spark, ("a", 1, 0)), polling._store_states
 
     def ingest_and_store(*given) -> None:

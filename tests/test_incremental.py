@@ -95,7 +95,9 @@ def test_a_late_row_and_a_fold_leave_other_dates_of_the_rollup_alone(tracker, mo
     assert [write.mode for write in later] == ["upsert", "dates", "upsert"]
     touched = [at(days=-3).date(), NOW.date()]
     assert all(list(tracker.date_folders(write)) == touched for write in later)
-    assert values(tracker.read(rollup, dates=touched), "scrape_date", "snapshots") == [*zip(touched, (3, 2))]
+    assert values(
+        tracker.read(rollup, dates=touched), "scrape_date", "snapshots"
+    ) == [*zip(touched, (3, 2))]
 
 
 def test_small_upserts_are_folded_without_rewriting_a_large_table(spark, warehouse_of):

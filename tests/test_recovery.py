@@ -30,7 +30,9 @@ def database_url(monkeypatch, tmp_path) -> str:
 
 
 def test_a_stopped_import_stores_each_row_once_and_passes_rejections_down(spark, warehouse_of):
-    source, target = {table: frame(spark, table, rows) for table, rows in TRACKER.items()}, blank(spark)
+    source, target = {
+        table: frame(spark, table, rows) for table, rows in TRACKER.items()
+    }, blank(spark)
     result, stops = restart_until_done(lambda: recovery.import_history(source, target))
     assert stops == 6
     assert [tuple(counts.values()) for counts in result.report.values()] == [(1, 1), (1, 1), (1, 2)]
@@ -40,14 +42,18 @@ def test_a_stopped_import_stores_each_row_once_and_passes_rejections_down(spark,
         recovery.import_history(source, warehouse_of(TRACKER))
 
 
-def test_the_history_is_imported_from_a_database(spark, warehouse_of, database_url, tmp_path, capsys):
+def test_the_history_is_imported_from_a_database(
+    spark, warehouse_of, database_url, tmp_path, capsys
+):
     source = warehouse_of({table: TRACKER[table] for table in (CHANNELS, VIDEOS)})
     history = frame(spark, SNAPSHOTS, TRACKER[SNAPSHOTS])
     DatabaseTable(database_url, "history").replace(history.withColumnRenamed("id", "ID"))
     folders = ["--input", source.output, "--output", str(tmp_path / "new")]
     cli.main(["import", *folders, "--snapshots-table", "history"])
     assert json.loads(capsys.readouterr().out)[SNAPSHOTS.name] == {"imported": 1, "quarantined": 2}
-    assert values(Warehouse(spark, tmp_path / "new").read(SNAPSHOTS), "id", "scraped_at") == [(9, NOW)]
+    assert values(
+        Warehouse(spark, tmp_path / "new").read(SNAPSHOTS), "id", "scraped_at"
+    ) == [(9, NOW)]
 
 
 def test_a_stopped_restore_undoes_a_rotation(spark, warehouse_of):

@@ -33,7 +33,9 @@ def test_a_quote_that_is_left_open_makes_a_record_incomplete(spark):
     texts = ['a,t,US,1,2,p,"seventh', 'a,t,US,1,2,"p', 'a,t,US,1,2,"p"']
     lines = [{"line_id": n, "csv_text": text} for n, text in enumerate(texts)]
     seeds = seed_csv.cleaned_seeds(seed_csv.records_by_position(frame(spark, CSV_LINES, lines)))
-    assert values(seeds, "line_id", "problem") == [(0, "field_count"), (1, "field_count"), (2, None)]
+    assert values(seeds, "line_id", "problem") == [
+        (0, "field_count"), (1, "field_count"), (2, None)
+    ]
 
 
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):

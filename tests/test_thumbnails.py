@@ -16,7 +16,9 @@ def fetches(*landed: tuple) -> list[dict]:
 
 
 def planned(request_id: str, link: str) -> dict:
-    return {"request_id": request_id, "title": "t", "thumbnail_url": link, "scheduled_upload_time": NOW}
+    return {
+        "request_id": request_id, "title": "t", "thumbnail_url": link, "scheduled_upload_time": NOW
+    }
 
 
 def test_the_audit_takes_each_links_last_readable_picture(spark, tmp_path):
@@ -69,7 +71,9 @@ def test_a_forecast_learns_that_bright_thumbnails_draw_more_views(warehouse_of):
             ),
         }
     )
-    result = forecasting.forecast_from_thumbnails(warehouse, warehouse.read(PLANNED_UPLOADS), SPLIT_AT)
+    result = forecasting.forecast_from_thumbnails(
+        warehouse, warehouse.read(PLANNED_UPLOADS), SPLIT_AT
+    )
     views = dict(values(result.rows.where("kind = 'planned' AND day = 1"), "item_id", "views"))
     assert 5 * views["dark"] < views["unknown"] < views["bright"] / 5
     assert result.report["mean_log_error"] < result.report["median_curve_mean_log_error"] / 5

@@ -49,7 +49,9 @@ def archived_video_history(
     """A video's queue row in each rotation, newest first, with its channel and last views then."""
     if video_id is not None:
         snapshots_archive = snapshots_archive.where(F.col("video_id") == video_id)
-    queue = _listing(videos_archive, "video_id", video_id, [latest_first("archived_at"), "archive_id"])
+    queue = _listing(
+        videos_archive, "video_id", video_id, [latest_first("archived_at"), "archive_id"]
+    )
     of_channel, of_video = ["channel_id", "archived_at"], ["video_id", "archived_at"]
     figures = ["channel_title", "subscriber_count"]
     owners = channels_archive.select(*of_channel, "archive_id", *figures)

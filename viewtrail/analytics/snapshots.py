@@ -1,10 +1,10 @@
 """The reductions of the snapshot history that the other analyses build on.
 
-The history is by far the largest table, and one video can dominate it. Most functions here aggregate
-it before any shuffle, to a number of rows per video that the calendar bounds or to one row per
-moment. Those that go by a video's age must first join it to the videos, where adaptive execution
-splits a hot one. A video's *readings* are its snapshots, one per `scraped_at`: that with the
-greatest id.
+The history is by far the largest table, and one video can dominate it. Most functions here
+aggregate it before any shuffle, to a number of rows per video that the calendar bounds or to one
+row per moment. Those that go by a video's age must first join it to the videos, where adaptive
+execution splits a hot one. A video's *readings* are its snapshots, one per `scraped_at`: that with
+the greatest id.
 """
 
 from collections.abc import Sequence

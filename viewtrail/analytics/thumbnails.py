@@ -10,7 +10,7 @@ from viewtrail.sources.pictures import link_pictures
 
 
 def audit_thumbnails(videos: DataFrame, planned: DataFrame, images: DataFrame) -> DataFrame:
-    """Each item's thumbnail `state` and, if 'ok', its measures and how many items use its pixels."""
+    """Each item's thumbnail `state` and, if 'ok', its measures and how many use the same pixels."""
     items = videos.selectExpr("'video' AS kind", "video_id AS item_id", "thumbnail_url").union(
         planned.selectExpr("'planned'", "request_id", "thumbnail_url")
     )

@@ -107,7 +107,7 @@ KAFKA = {
     "--kafka-option": {
         "action": "append",
         "metavar": "NAME=VALUE",
-        "help": "client setting such as group.id, acks, retries or compression.type; may be repeated",
+        "help": "client setting, such as group.id, acks or compression.type; may be repeated",
     },
 }
 TRIGGER = {
@@ -363,7 +363,9 @@ def _metrics(warehouse: Warehouse, options: Options) -> JobResult | None:
         return exports.enrich_channels(warehouse, source, target)
     if source:
         raise ValueError("--from-table needs --mode batch")
-    start = partial(channel_metrics.start_channel_metrics, refreshes=options.refreshes, target=target)
+    start = partial(
+        channel_metrics.start_channel_metrics, refreshes=options.refreshes, target=target
+    )
     return _run_stream(warehouse, options, channel_metrics.CHANNEL_METRICS.name, MESSAGES, start)
 
 

@@ -62,7 +62,9 @@ def backfill_metadata(
         quarantine(run, having("rejected"), VIDEOS)
     run.replace(BACKFILL_FAILURES, having("failed"))
     found = having("updated").drop("problem")
-    run.upsert(VIDEOS, untitled_videos(videos).drop(*VIDEO_METADATA_COLUMNS).join(found, "video_id"))
+    run.upsert(
+        VIDEOS, untitled_videos(videos).drop(*VIDEO_METADATA_COLUMNS).join(found, "video_id")
+    )
 
     rows = outcomes.select("video_id", "outcome").join(
         warehouse.read(VIDEOS).select("video_id", *VIDEO_METADATA_COLUMNS), "video_id"

@@ -44,7 +44,7 @@ def run_for_input(warehouse: Warehouse, job: str, given: DataFrame, as_of: datet
 def run_for_responses(
     warehouse: Warehouse, job: str, responses: DataFrame, fetched_for: str, as_of: datetime
 ) -> Run:
-    """A run named for the requests `fetched_for` a job, so that one that lands late starts another."""
+    """A run named for the requests `fetched_for` a job, so that a late one starts another."""
     requests = responses.where(F.col("job") == fetched_for).select("request_id").distinct()
     return run_for_input(warehouse, job, requests, as_of)
 
@@ -94,7 +94,10 @@ def quarantine(run: Run, rejected: DataFrame, table: Table, across_runs: bool =
     target = quarantine_of(table)
     record = F.struct(*(name for name in rejected.columns if name != "problem"))
     rows = rejected.select("problem", F.to_json(record, _RECORD_FORMAT).alias("record"))
-    kept = run.warehouse.read(target, missing_ok=True) if across_runs else run.written_so_far(target)
+    if across_runs:
+        kept = run.warehouse.read(target, missing_ok=True)
+    else:
+        kept = run.written_so_far(target)
     if kept is not None:
         rows = rows.join(kept, rows.columns, "left_anti")
         if rows.isEmpty():

@@ -55,7 +55,8 @@ def extract_to_messages(
     messages = materialize(encode(records).select("landing", "message_key", "message_value"))
     if topic:
         # One task sends all of a channel's messages, so they reach their partition in order.
-        published = messages.repartition("message_key").sortWithinPartitions("landing").drop("landing")
+        ordered = messages.repartition("message_key").sortWithinPartitions("landing")
+        published = ordered.drop("landing")
         topic.publish(published)
     else:
         arriving = messages.withColumn("arrived_at", instant(as_of))

@@ -94,10 +94,11 @@ def forecast_from_titles(
 def forecast_from_thumbnails(
     warehouse: Warehouse, requests: DataFrame, split_at: datetime
 ) -> JobResult:
-    """As `forecast_from_titles`, with a model that also sees each thumbnail's looks, if readable."""
+    """As `forecast_from_titles`, with a model that also sees each readable thumbnail's looks."""
     pictures = materialize(link_pictures(warehouse.read(THUMBNAIL_IMAGES)))
     videos, requests = (
-        items.join(pictures, "thumbnail_url", "left") for items in (warehouse.read(VIDEOS), requests)
+        items.join(pictures, "thumbnail_url", "left")
+        for items in (warehouse.read(VIDEOS), requests)
     )
     return _train_and_forecast(warehouse, THUMBNAIL_MODEL, videos, requests, split_at)
 

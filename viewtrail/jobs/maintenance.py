@@ -32,8 +32,9 @@ ROLLUP_PROGRESS = Table("video_daily_rollup_progress", key=(), fields=fields(las
 def delete_channels(warehouse: Warehouse, channel_ids: DataFrame, as_of: datetime) -> JobResult:
     """Delete the channels in the column `channel_id`, with their videos and those snapshots.
 
-    Children go before their parents, so a stop in between leaves no new orphans. Of the history, only
-    the dates that hold such snapshots are written anew. Returns what went with each deleted channel.
+    Children go before their parents, so a stop in between leaves no new orphans. Of the history,
+    only the dates that hold such snapshots are written anew. Returns what went with each deleted
+    channel.
     """
     attempt = warehouse.attempt("delete_channels", as_of)
     channels, videos, snapshots = map(attempt.read, (CHANNELS, VIDEOS, SNAPSHOTS))

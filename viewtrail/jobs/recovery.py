@@ -135,7 +135,9 @@ def repair_timeseries(warehouse: Warehouse) -> JobResult:
     columns = {name: mended(name) for name in VIDEO_COUNTERS} | {"repaired_counters": changed}
     written = warehouse.replace(REPAIRED_SNAPSHOTS, rows.withColumns(columns))
 
-    repairs = (F.count_if(F.array_contains("repaired_counters", n)).alias(n) for n in VIDEO_COUNTERS)
+    repairs = (
+        F.count_if(F.array_contains("repaired_counters", n)).alias(n) for n in VIDEO_COUNTERS
+    )
     rows = written.select(*SNAPSHOTS.columns, F.size("repaired_counters").alias("repaired"))
     return JobResult(rows, {"values_repaired": written.agg(*repairs).first().asDict()})
 

@@ -83,7 +83,9 @@ def rotate_channels(
         for table in (SNAPSHOTS, VIDEOS):
             if not _is_reset(warehouse, as_of, table):
                 attempt.replace(table, empty(warehouse.spark, table))
-        attempt.replace(CHANNELS, with_seeds(empty(warehouse.spark, CHANNELS), admitted.rows, as_of))
+        attempt.replace(
+            CHANNELS, with_seeds(empty(warehouse.spark, CHANNELS), admitted.rows, as_of)
+        )
 
     channels = warehouse.combine(CHANNELS, _resets(warehouse, as_of, CHANNELS)[-1:])
     archived = {live.name: _archived(warehouse, as_of, live, to) for live, to in ARCHIVES.items()}
@@ -158,7 +160,7 @@ def _archive(
 def _archive_remainder(
     attempt: Attempt, archive: Table, rows: DataFrame, earlier: DataFrame, key: str
 ) -> None:
-    """Append the `rows` that came since the `earlier` ones were archived, and renew changed ones."""
+    """Append the `rows` that came after the `earlier` ones, and renew changed ones."""
     current = conform(rows.withColumn("archive_id", F.lit(None)), archive).drop("archive_id")
     remainder = materialize(
         current.subtract(earlier.drop("archive_id")).join(earlier[key, "archive_id"], key, "left")

@@ -96,7 +96,9 @@ def train(videos: DataFrame, trajectories: DataFrame, points: list[int]) -> Fit:
     iterations = ridge.summary.totalIterations
     if iterations >= MAX_ITERATIONS:
         logging.getLogger(__name__).warning("the title model did not converge")
-    return Fit(PipelineModel([hashing, ridge]), prior_videos, iterations, iterations < MAX_ITERATIONS)
+    return Fit(
+        PipelineModel([hashing, ridge]), prior_videos, iterations, iterations < MAX_ITERATIONS
+    )
 
 
 def _fit_ridge(examples: DataFrame, prior_videos: int) -> LinearRegressionModel | None:

@@ -55,7 +55,9 @@ class DatabaseTable:
         span = rows.agg(F.min(F.unix_micros(moment)), F.max(F.unix_micros(moment))).first()
         first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
         stored = self.read(rows.sparkSession).where(F.col(moment).between(first, last))
-        self.append(materialize(rows.join(stored, [*key, moment], "left_anti").select(*rows.columns)))
+        self.append(
+            materialize(rows.join(stored, [*key, moment], "left_anti").select(*rows.columns))
+        )
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         options = {"url": self.url, "truncate": "true", "numPartitions": self.connections}

@@ -39,9 +39,9 @@ _JSON_OPTIONS = {
 class KafkaTopic:
     """The channel topic on Kafka. Needs Spark's `spark-sql-kafka` package.
 
-    `client_options` are further settings of Kafka's own clients, such as `security.protocol`.
-    Kafka orders messages only within a partition. A channel's messages share one, so jobs that go by
-    a channel's order are exact; those that compare channels can depend on where batches are cut.
+    `client_options` are further settings of Kafka's own clients, such as `security.protocol`. Kafka
+    orders messages only within a partition. A channel's messages share one, so jobs that go by a
+    channel's order are exact; those that compare channels can depend on where batches are cut.
     """
 
     servers: str

@@ -106,7 +106,7 @@ def _scanlines(file: bytes) -> np.ndarray | None:
 
 
 def _unfilter(scanlines: np.ndarray) -> np.ndarray:
-    """The pixels of images of one size. A pixel needs only earlier diagonals, so each is one step."""
+    """The pixels of images of one size. A diagonal needs only earlier ones, so each is a step."""
     count, height, _ = scanlines.shape
     filters, differences = scanlines[:, :, :1], scanlines[:, :, 1:].reshape(count, height, -1, 3)
     width = differences.shape[2]
@@ -114,7 +114,9 @@ def _unfilter(scanlines: np.ndarray) -> np.ndarray:
     for diagonal in range(height + width - 1):
         y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
         x = diagonal - y
-        left, up, corner = around = np.stack([framed[:, y + 1, x], framed[:, y, x + 1], framed[:, y, x]])
+        left, up, corner = around = np.stack(
+            [framed[:, y + 1, x], framed[:, y, x + 1], framed[:, y, x]]
+        )
         paeth = np.choose(np.abs(left + up - corner - around).argmin(axis=0), around)
         predicted = np.choose(filters[:, y], [0, left, up, (left + up) // 2, paeth])
         framed[:, y + 1, x + 1] = (differences[:, y, x] + predicted) % 256

@@ -11,7 +11,7 @@ suits object stores. Of two jobs whose writes to a table overlap, the later one
 
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 from functools import reduce
@@ -280,7 +280,7 @@ class Run:
         return self._write(table, rows, UPSERT if live else REPLACE)
 
     def delete(self, table: Table, keys: DataFrame) -> None:
-        """Remove the rows that match `keys`. Of a dated table, only their dates are written anew."""
+        """Remove the rows that match `keys`. Of a dated table, only their dates are rewritten."""
         gone = self.read(table).join(keys, keys.columns, "left_semi")
 
         def remaining(dates: Dates | None) -> DataFrame:
@@ -335,7 +335,9 @@ class Run:
             write = self._commit(table, rows, mode, self.name, dates)
         return self.warehouse.combine(table, [write])
 
-    def _commit(self, table: Table, rows: DataFrame, mode: str, run: str, dates: Dates = ()) -> Write:
+    def _commit(
+        self, table: Table, rows: DataFrame, mode: str, run: str, dates: Dates = ()
+    ) -> Write:
         warehouse, files = self.warehouse, self.warehouse.files
         listed = warehouse.listed(table)
         prefix = f"{files.qualified(warehouse.output)}/{table.name}/write="
@@ -423,7 +425,7 @@ def _is_among(day: Column | str, dates: Dates) -> Column:
 
 
 def _is_on(table: Table, dates: Dates) -> Column:
-    """A filter for files without date folders, with a time range that lets a scan skip row groups."""
+    """A filter for files without date folders, with a time range to skip row groups by."""
     if not dates or table.dated_by == DATE_COLUMN:
         return _is_among(_date(table), dates)
     span = datetime.combine(min(dates), time.min, UTC), datetime.combine(max(dates), time.max, UTC)

@@ -57,12 +57,12 @@ def follow(
     interval: str | None = DEFAULT_INTERVAL,
     max_appends: int | None = None,
 ) -> None:
-    """Feed a streaming job a warehouse table as it stands, and then each append once it is finished.
+    """Feed a streaming job a warehouse table as it stands, and then each finished append.
 
     Spark's file source would take files that are still being written, repeat compacted ones and cut
-    a write anywhere. So it is offered whole writes, at most `max_appends` at a time, and the job runs
-    from its checkpoint until it has them. The offer is noted under `name` first and is made again
-    after a stop. With `interval` None this ends once the job has caught up.
+    a write anywhere. So it is offered whole writes, at most `max_appends` at a time, and the job
+    runs from its checkpoint until it has them. The offer is noted under `name` first and is made
+    again after a stop. With `interval` None this ends once the job has caught up.
     """
     offers = Table(f"{name}_stream_offer", key=(), fields=fields(paths="array<string>"))
     noted = warehouse.read(offers, missing_ok=True).first()

@@ -247,7 +247,9 @@ PLANNED_UPLOADS = Table(
 THUMBNAIL_IMAGES = Table(
     "thumbnail_images",
     key=("fetch_id",),
-    fields=fields(fetch_id="bigint", thumbnail_url="string", fetched_at="timestamp", image="binary"),
+    fields=fields(
+        fetch_id="bigint", thumbnail_url="string", fetched_at="timestamp", image="binary"
+    ),
 )
 
 STORED_TABLES = (
