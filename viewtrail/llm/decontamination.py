@@ -204,7 +204,7 @@ def _confirm(
         .join(windows, "phrase_id")
         .where(F.get("passage", 0) == F.get("phrase", 0))
         .withColumn("length", _occurrence_length(F.col("passage"), F.col("phrase")))
-        .where("length IS NOT NULL")
+        .where(F.col("length") <= F.size("phrase") + slop)
         .selectExpr(
             "document",
             "document.doc_id",

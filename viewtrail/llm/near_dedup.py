@@ -63,7 +63,7 @@ def find_groups(
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = 0.8, minhash: MinHash = MinHash()
 ) -> DataFrame:
-    """The rows that `find_groups` keeps, unchanged, and one only of those with equal id and text."""
+    """The rows that `find_groups` keeps, unchanged, but only one of equal id and text."""
     groups = find_groups(documents, threshold, minhash)
     verdicts = groups.groupBy("document").agg(
         F.every("kept").alias("kept"), F.count("*").alias("n")
