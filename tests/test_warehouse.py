@@ -6,7 +6,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.rows import NOW, at, channel, frame, snapshot, values
-from viewtrail.sources.warehouse import Warehouse
+from viewtrail.sources import warehouse as storage
+from viewtrail.sources.warehouse import ConcurrentWriteError, Warehouse
 from viewtrail.tables import CHANNELS, SNAPSHOTS, VIDEOS
 
 
@@ -42,6 +43,25 @@ def test_a_failed_write_leaves_the_old_table_and_can_be_retried(spark, warehouse
     assert [Path(path).name for path in warehouse.superseded(CHANNELS)] == ["channel_stats.parquet"]
 
 
+def test_an_append_outlives_a_rewrite_under_way_and_fails_one_that_missed_it(
+    spark, warehouse_of, monkeypatch
+):
+    warehouse, save = warehouse_of({CHANNELS: [channel("a")]}), storage._save
+    slow, stale = warehouse.run("slow", NOW), warehouse.run("stale", NOW)
+    before = stale.read(CHANNELS)
+
+    def append_and_save(*given: object) -> None:
+        monkeypatch.undo()
+        warehouse.run("quick", NOW).append(CHANNELS, channels(spark, "b"))
+        save(*given)
+
+    monkeypatch.setattr(storage, "_save", append_and_save)
+    slow.replace(CHANNELS, slow.read(CHANNELS))
+    with pytest.raises(ConcurrentWriteError):
+        stale.replace(CHANNELS, before)
+    assert values(warehouse.read(CHANNELS), "channel_id") == ["a", "b"]
+
+
 def test_an_output_folder_builds_on_an_untouched_input(spark, warehouse_of, tmp_path):
     given = warehouse_of({CHANNELS: [channel("a")]})
     layered = Warehouse(spark, given.output, tmp_path / "out put")

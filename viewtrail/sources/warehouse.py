@@ -343,14 +343,16 @@ class Run:
         prefix = f"{files.qualified(warehouse.output)}/{table.name}/write="
         taken = [int(w.path.removeprefix(prefix)[:8]) for w in listed if w.path.startswith(prefix)]
         write = Write.at(f"{prefix}{max(taken, default=0) + 1:08d}-{mode}-{run}")
+        files.make_folder(write.path)
         was_read = table.name in self._seen
         seen = self._seen[table.name] if was_read else set(warehouse.live(table, listed))
 
         def is_harmless(other: Write) -> bool:
-            """An append stays in effect after ours, unless ours took its ids from the table too."""
+            """A later append stays in effect after a rewrite; appends must finish in order."""
             if other.mode != APPEND:
                 return False
-            return not was_read if mode == APPEND else other not in listed
+            is_later = other.path > write.path
+            return not (is_later or was_read) if mode == APPEND else is_later
 
         def finish() -> None:
             for day in dates:
@@ -447,5 +449,5 @@ def _arranged(rows: DataFrame, table: Table, is_laid_out: bool) -> DataFrame:
 
 def _save(rows: DataFrame, table: Table, path: str, finish: Callable[[], None]) -> None:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.partitionBy([DATE_COLUMN] if table.dated_by else []).parquet(path)
+    writer.partitionBy([DATE_COLUMN] if table.dated_by else []).parquet(path, mode="append")
     finish()
