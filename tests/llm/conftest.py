@@ -1,4 +1,5 @@
-from collections.abc import Iterator
+import os
+from pathlib import Path
 
 import pytest
 
@@ -6,13 +7,19 @@ from tests.llm.corpus import physical_plan
 from viewtrail.llm import common
 
 
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    """Sample tables with enough labelled rows to measure a model on those that it did not see."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(autouse=True)
 def few_partitions(settings) -> None:
     settings({"spark.sql.shuffle.partitions": "3"})
 
 
 @pytest.fixture
-def checkpointed_plans(monkeypatch) -> Iterator[list[str]]:
+def checkpointed_plans(monkeypatch) -> list[str]:
     """The physical plan of every intermediate result that the operators checkpoint."""
     plans, materialize = [], common.materialize
 
@@ -21,4 +28,4 @@ def checkpointed_plans(monkeypatch) -> Iterator[list[str]]:
         return materialize(rows)
 
     monkeypatch.setattr(common, "materialize", record)
-    yield plans
+    return plans

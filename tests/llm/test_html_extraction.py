@@ -112,13 +112,12 @@ def test_odd_rows_have_their_stated_results(spark, labeller):
     assert extract_text(table(spark, PAGES, []), labeller).collect() == []
 
 
-def test_the_query_gives_the_article_of_every_sample_page(spark, sample_dir):
+def test_the_query_gives_the_article_of_every_sample_page(spark, larger_dir):
     def article(page: str) -> str:
         pieces = re.split(r"<[^>]*>", page.partition("<article>")[2].partition("</article>")[0])
         return "\n\n".join(filter(None, (" ".join(html.unescape(p).split()) for p in pieces)))
 
-    folder = sample_dir.replace("sf0.01", "sf0.1")
-    pages = pq.read_table(f"{folder}/pages.parquet").to_pylist()
+    pages = pq.read_table(f"{larger_dir}/pages.parquet").to_pylist()
     expected = [(page["page_id"], page["url"], article(page["html"])) for page in pages]
-    found = values(queries.page_texts(spark, folder), "page_id", "url", "text", "n_chars")
+    found = values(queries.page_texts(spark, larger_dir), "page_id", "url", "text", "n_chars")
     assert found == sorted((*row, len(row[2])) for row in expected)

@@ -80,10 +80,9 @@ def test_without_two_grades_the_prediction_is_constant(spark, given, severity):
     assert score_severity(documents(spark, []), model).collect() == []
 
 
-def test_the_query_finds_held_out_toxic_documents_and_spares_clean_ones(spark, sample_dir):
-    folder = sample_dir.replace("sf0.01", "sf0.1")
-    flags = spark.read.parquet(f"{folder}/labels.parquet").where(queries.is_held_out())
-    scored = queries.document_severity(spark, folder)
+def test_the_query_finds_held_out_toxic_documents_and_spares_clean_ones(spark, larger_dir):
+    flags = spark.read.parquet(f"{larger_dir}/labels.parquet").where(queries.is_held_out())
+    scored = queries.document_severity(spark, larger_dir)
     pairs = values(
         scored.join(flags.selectExpr("doc_id", "toxic AS flag"), "doc_id"), "flag", "toxic"
     )
