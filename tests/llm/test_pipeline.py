@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         f"{story}\n{footer}", f"{own[0]}\n{footer}!", story, f"{story} and more", f"{own[1]} {leak}"
     ]
     rows = [(n, text, "en", "src0", len(text)) for n, text in enumerate(texts)]
-    rows += [(5, None), (6, "12 34"), (7, "未知の文字"), (8, own[2]), (8, own[2]), (None, own[3])]
+    rows += [(5, None), (6, "12 34"), (7, "未知の文字")]
+    rows += [(8, own[2], None, "src0")] * 2 + [(None, own[3], None, "src0")]
     mixed = run(spark, tmp_path, rows, [(1, leak)])
 
     given = spark.read.parquet(str(tmp_path / "documents.parquet"))

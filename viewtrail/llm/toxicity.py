@@ -18,6 +18,7 @@ from viewtrail.llm.ordinal import Examples, fit_ordinal
 
 WORD = r"[\p{L}\p{M}]+"
 STEM_CHARS = 5
+STEM_LEVELS = 3
 
 MIN_TOXIC_TEXTS = 2
 MIN_LIFT = 4
@@ -39,7 +40,7 @@ def fit_severity(
     escalate_at: Sequence[int] = (),
     max_examples: int = 30_000,
     max_terms: int = 1_000,
-    lasso: float = 1.0,
+    lasso: float = 0.3,
     ridge: float = 0.01,
     seed: int = 0,
 ) -> SeverityModel:
@@ -106,14 +107,25 @@ def _predict(score: Column, model: SeverityModel) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    """The distinct lower-cased words, and the stems of the longer ones with a `*` after them."""
+    """The distinct lower-cased words, and their stems with a `*` for each word that has them.
+
+    A stem of three words gives the terms with one, two and three stars, so a family of insults can
+    weigh more than a harmless word that only looks like one of them.
+    """
+
+    def starred(ordered: Column, level: int) -> Column:
+        shared = F.filter(ordered, lambda stem, at: stem == F.get(ordered, at + (level - 1)))
+        return F.transform(
+            F.array_distinct(shared), lambda stem: F.concat(stem, F.lit("*" * level))
+        )
+
+    def all_levels(ordered: Column) -> Column:
+        return F.concat(*(starred(ordered, level) for level in range(1, STEM_LEVELS + 1)))
 
     def with_stems(words: Column) -> Column:
         long_words = F.filter(words, lambda word: F.length(word) >= STEM_CHARS)
-        stems = F.transform(
-            long_words, lambda word: F.concat(word.substr(1, STEM_CHARS), F.lit("*"))
-        )
-        return F.concat(words, F.array_distinct(stems))
+        stems = F.transform(long_words, lambda word: word.substr(1, STEM_CHARS))
+        return F.concat(words, bind(F.sort_array(stems), all_levels))
 
     return bind(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)), with_stems)
 
