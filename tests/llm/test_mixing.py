@@ -17,7 +17,7 @@ from viewtrail.llm import queries, tokens
 from viewtrail.llm.mixing import Recipe, divide, mix, plan_mix
 
 SUPPLY = {("en", "a"): 6000, ("en", "b"): 50, ("fr", "a"): 40, ("en", "wiki"): 700}
-TREE = {"domain_of_source": {"wiki": "reference"}, "domain_weights": {"general": 3}}
+TREE = {"domain_of_source": {"wiki": "curated"}, "domain_weights": {"general": 3}}
 
 
 @pytest.fixture

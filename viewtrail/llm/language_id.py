@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from viewtrail.llm.common import runs, with_fields
 
 UNDETERMINED = "und"
+MAX_PROFILE_GRAMS = 1_000_000
 
 SPACE = ord(" ")
 CODE_POINT_BITS = 21
@@ -38,6 +39,7 @@ def fit_profiles(labelled: DataFrame, size: int = 1000) -> Profiles:
 
     Rows without a language or a letter teach nothing. Equally frequent n-grams rank by length, then
     by code point. Tasks sum their own counts first, so a dominant language is no hot key.
+    The profiles are held in memory, so more than `MAX_PROFILE_GRAMS` in all are an error.
     """
     texts = labelled.select("lang", "text").dropna()
     counts = texts.mapInArrow(_count_by_language, "lang string, gram bigint, count bigint")
@@ -48,8 +50,11 @@ def fit_profiles(labelled: DataFrame, size: int = 1000) -> Profiles:
         .select("lang", rank.alias("rank"), "gram")
         .where(F.col("rank") <= size)
     )
+    ranked = top.take(MAX_PROFILE_GRAMS + 1)
+    if len(ranked) > MAX_PROFILE_GRAMS:
+        raise ValueError(f"lang has too many values for profiles of {size} n-grams")
     grams = {}
-    for language, _, gram in sorted(top.collect()):
+    for language, _, gram in sorted(ranked):
         grams.setdefault(language, []).append(gram)
     return Profiles(grams, size)
 

@@ -29,11 +29,11 @@ SEVERITY_STEPS = (4, 8)
 # Curated sources and the smaller languages weigh more than their share of the corpus.
 DEFAULT_RECIPE = mixing.Recipe(
     domain_of_source={
-        **dict.fromkeys(["src1", "src2", "src3", "src4", "src5", "src6"], "reference"),
+        **dict.fromkeys(["src1", "src2", "src3", "src4", "src5", "src6"], "curated"),
         **dict.fromkeys(["src7", "src8", "src9"], "books"),
     },
     default_domain="web",
-    domain_weights={"web": 0.5, "reference": 0.3, "books": 0.2},
+    domain_weights={"web": 0.5, "curated": 0.3, "books": 0.2},
     language_weights={"en": 2},
     max_epochs=2,
 )
