@@ -41,6 +41,9 @@ MIN_DICTIONARY_BYTES = 2**10
 BATCH_BYTES = 4 * 2**20
 READ_BYTES = 2**13
 
+# Pages are dealt to files and meet their originals by the same key, so payloads are shuffled once.
+PAGE = ["page_id", "content"]
+
 RECORDS = pa.schema(
     [
         ("page_id", pa.int64()),
@@ -78,8 +81,8 @@ def write_archives(
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     # SHA-1 names a payload in the archive, but its collisions can be made, so it decides nothing.
-    pages = pages.withColumn("page", F.struct("page_id", F.sha2("payload", 256).alias("content")))
-    summary = settle(pages.select("page.*", F.octet_length("payload").alias("size")))
+    pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
+    summary = settle(pages.select(*PAGE, F.octet_length("payload").alias("size")))
     (total,) = summary.agg(F.zeroifnull(F.sum("size"))).first()
     busy_cores = min(ceil(total / BATCH_BYTES), spark.sparkContext.defaultParallelism)
     files = max(ceil(total / archive_bytes), busy_cores, 1)
@@ -91,8 +94,8 @@ def write_archives(
             yield pa.record_batch([pa.array([b"".join(frames)], pa.binary())], names=["frames"])
 
     (
-        pages.repartition(files, "page")
-        .join(_revisits(summary, min_revisit_bytes).repartition(files, "page"), "page", "left")
+        pages.repartition(files, *PAGE)
+        .join(_revisits(summary, min_revisit_bytes).repartition(files, *PAGE), PAGE, "left")
         .select("page_id", "url", "payload", "original_id")
         .mapInArrow(archive, "frames binary")
         .select(F.col("frames").cast("string"))
@@ -130,13 +133,13 @@ def restore_pages(records: DataFrame) -> DataFrame:
 
 
 def _revisits(summary: DataFrame, min_bytes: int) -> DataFrame:
-    """The `original_id` of each `page` that repeats the payload of one with a lesser id."""
+    """The `original_id` of each page that repeats the payload of one with a lesser id."""
     eligible = summary.where(F.col("size") >= min_bytes)
     originals = eligible.groupBy("content").agg(F.min("page_id").alias("original_id"))
     return (
         join_summary(eligible, originals, "content")
         .where("page_id > original_id")
-        .select(F.struct("page_id", "content").alias("page"), "original_id")
+        .select(*PAGE, "original_id")
         .distinct()
     )
 
