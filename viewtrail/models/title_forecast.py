@@ -26,7 +26,8 @@ FEATURES = 2**16
 PRIOR_VIDEOS = (10, 2, 50)
 VALIDATION_FOLDS = 5
 
-# The tolerance ends a fit. One that gets this far instead is reported as not converged.
+# A tolerance ends each fit. One that reaches the iteration limit is reported as not converged.
+TOLERANCE, TRIAL_TOLERANCE = 1e-6, 1e-4
 MAX_ITERATIONS = 10_000
 
 # Pictures look alike if their brightness, contrast or mean colours fall in one step of these.
@@ -81,7 +82,7 @@ def train(videos: DataFrame, trajectories: DataFrame, points: list[int]) -> Fit:
     examples = materialize(examples.select("features", "label", is_held_back.alias("is_held_back")))
 
     def error_with(prior_videos: int) -> float:
-        ridge = _fit_ridge(examples.where("NOT is_held_back"), prior_videos)
+        ridge = _fit_ridge(examples.where("NOT is_held_back"), prior_videos, TRIAL_TOLERANCE)
         if ridge is None:
             return 0
         scored = ridge.transform(examples.where("is_held_back"))
@@ -90,7 +91,7 @@ def train(videos: DataFrame, trajectories: DataFrame, points: list[int]) -> Fit:
     with ThreadPoolExecutor(len(PRIOR_VIDEOS)) as pool:
         errors = dict(zip(PRIOR_VIDEOS, pool.map(error_with, PRIOR_VIDEOS)))
     prior_videos = min(errors, key=errors.get)
-    ridge = _fit_ridge(examples, prior_videos)
+    ridge = _fit_ridge(examples, prior_videos, TOLERANCE)
     if ridge is None:
         return Fit(None, prior_videos)
     iterations = ridge.summary.totalIterations
@@ -101,13 +102,17 @@ def train(videos: DataFrame, trajectories: DataFrame, points: list[int]) -> Fit:
     )
 
 
-def _fit_ridge(examples: DataFrame, prior_videos: int) -> LinearRegressionModel | None:
+def _fit_ridge(
+    examples: DataFrame, prior_videos: int, tolerance: float
+) -> LinearRegressionModel | None:
     count, spread = examples.agg(F.count("*"), F.stddev("label")).first()
     if not spread:
         return None
     # Spark weighs the penalty against the mean loss of labels that it scales to unit spread.
     penalty = prior_videos * spread / count
-    ridge = LinearRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS)
+    ridge = LinearRegression(
+        regParam=penalty, standardization=False, tol=tolerance, maxIter=MAX_ITERATIONS
+    )
     return ridge.fit(examples)
 
 
