@@ -24,7 +24,7 @@ def results(spark, request):
         return QUERIES[name](spark, data_dir).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=spark.sparkContext.defaultParallelism)
     yield {
         (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
         for name, tables in ((case["name"], case["tables"]) for case in selected)
