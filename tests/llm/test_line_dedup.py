@@ -1,4 +1,5 @@
 import re
+from os.path import commonprefix
 from random import Random
 
 import pytest
@@ -11,13 +12,15 @@ from viewtrail.llm.line_dedup import dedup_lines, drop_repeated_lines
 RESULTS = ["doc_id", "text", "n_lines", "n_exact_lines", "n_near_lines"]
 
 
-def is_one_edit(one: str, other: str) -> bool:
-    shorter, longer = sorted((one, other), key=len)
-    same = next((n for n, pair in enumerate(zip(one, other)) if len(set(pair)) > 1), len(shorter))
-    return longer[same + 1 :] == shorter[same + (len(one) == len(other)) :]
+def is_within(one: str, other: str, edits: int) -> bool:
+    if one == other or not edits or abs(len(one) - len(other)) > edits:
+        return one == other
+    same = len(commonprefix([one, other]))
+    steps = [(1, 1), (1, 0), (0, 1)]
+    return any(is_within(one[same + m :], other[same + n :], edits - 1) for m, n in steps)
 
 
-def by_brute_force(texts: list[str], min_chars: int) -> list[tuple]:
+def by_brute_force(texts: list[str], edits: int, min_chars: int) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in enumerate(texts):
         kept, exact, near = [], 0, 0
@@ -25,7 +28,7 @@ def by_brute_force(texts: list[str], min_chars: int) -> list[tuple]:
             others = [one for one in seen if min(len(one), len(line)) >= min_chars]
             if line in seen:
                 exact += 1
-            elif line.strip() and any(is_one_edit(line, other) for other in others):
+            elif line.strip() and any(is_within(line, other, edits) for other in others):
                 near += 1
             else:
                 kept.append(line)
@@ -40,8 +43,8 @@ def edited(line: str, random: Random) -> str:
     return line[:at] + random.choice(["", "a", "é", "😀"]) + line[at + random.randrange(2) :]
 
 
-@pytest.mark.parametrize("min_chars", [1, 16])
-def test_results_equal_brute_force(spark, min_chars):
+@pytest.mark.parametrize("edits, min_chars", [(1, 1), (1, 16), (2, 1), (3, 16)])
+def test_results_equal_brute_force(spark, edits, min_chars):
     random = Random(min_chars)
     lines = ["", " \t"] * 5
     for length in [*range(1, 70), 200, 1000]:
@@ -51,9 +54,10 @@ def test_results_equal_brute_force(spark, min_chars):
             lines.append(random.choice([once, edited(once, random)]))
     random.shuffle(lines)
     texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
-    expected = by_brute_force(texts, min_chars)
+    expected = by_brute_force(texts, edits, min_chars)
     assert sum(row[-1] for row in expected) > 80
-    assert values(dedup_lines(documents(spark, texts), 1, min_chars), *RESULTS) == expected
+    assert expected != by_brute_force(texts, edits - 1, min_chars)
+    assert values(dedup_lines(documents(spark, texts), edits, min_chars), *RESULTS) == expected
 
 
 def test_an_edit_is_found_at_every_position_but_a_swap_is_two(spark):
@@ -68,6 +72,14 @@ def test_an_edit_is_found_at_every_position_but_a_swap_is_two(spark):
     assert values(near, "doc_id") == list(range(1, 132, 2))
 
 
+def test_two_edits_are_found_in_long_and_in_periodic_lines(spark):
+    line = prose(Random(5), 4_000)
+    texts = [line, f"#{line[1:]}#", line[:9_000] + "###" + line[9_003:]]
+    texts += ["=" * 20_000, "=" * 20_002, "=" * 20_005]
+    near = dedup_lines(documents(spark, texts), max_edits=2).where("n_near_lines = 1")
+    assert values(near, "doc_id") == [1, 4]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long_line = prose(Random(4), 30_000)
     rows = [(5, None), (6, ""), (7, "a\n\na"), (7, "a\n\na"), (None, "b"), (8, "b\nc")]
@@ -96,7 +108,7 @@ def test_emptied_documents_go_and_no_edits_means_exact(spark):
     remaining = drop_repeated_lines(given, max_edits=0)
     assert remaining.columns == given.columns and values(remaining, "doc_id") == [0, 2]
     with pytest.raises(ValueError, match="max_edits"):
-        dedup_lines(given, max_edits=2)
+        dedup_lines(given, max_edits=-1)
 
 
 def test_an_empty_table_stays_empty(spark):

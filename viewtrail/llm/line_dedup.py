@@ -1,15 +1,18 @@
-"""Removal of lines that repeat an earlier line exactly or but for one character.
+"""Removal of lines that repeat an earlier line exactly or but for a few characters.
 
 Near repeats are found by a deletion-neighbourhood join (Bocek et al., "Fast Similarity Search in
-Large Dictionaries", 2007). Two lines are one edit apart exactly if deleting at most one character
-from each, at the same position, leaves the same variant. So all lines under one variant and
-position are neighbours of each other, and each needs comparing with the earliest of them only.
-
-A line has as many variants as characters. Two filters, which lose no pair, spare the variants that
-no other line can share: one edit leaves either end of a line whole, and it leaves whole everything
-outside one short block. Variants are emitted for the blocks whose surroundings occur in two lines.
+Large Dictionaries", 2007). Two lines are within k edits exactly if deleting at most one character
+from each, at each of the same k positions, leaves the same variant. So all lines under one variant
+and its positions are neighbours of each other, and each needs comparing with the earliest only.
+
+A line of n characters has about n**k variants. Two filters, which lose no pair, spare those that no
+other line can share. One edit leaves either end of a line whole. And k edits leave whole everything
+outside k blocks, so the positions are narrowed down from wide blocks to single characters, going on
+only where some lines agree around the blocks and differ within each.
 """
 
+from itertools import accumulate, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +23,9 @@ END_STEP = 8
 
 
 def dedup_lines(documents: DataFrame, max_edits: int = 1, min_near_chars: int = 16) -> DataFrame:
-    """Remove from `text` each line that lies within `max_edits` (0 or 1) of an earlier line.
+    """Remove from `text` each line that lies within `max_edits` of an earlier line.
+
+    An edit inserts, deletes or replaces a character. Each further one multiplies the cost.
 
     Lines end at a line feed. They are ordered by `doc_id`, nulls first, and then by their place in
     the text; an earlier line counts whether or not it stays. Blank lines always stay. Lines of
@@ -51,14 +56,15 @@ def drop_repeated_lines(
 
 def _line_numbers(documents: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
     """Which lines of each `document` are `first` occurrences, and which of those `near` repeats."""
-    if max_edits not in (0, 1):
-        raise ValueError("max_edits must be 0 or 1")
+    if max_edits < 0:
+        raise ValueError("max_edits must not be negative")
     texts = documents.select(document_key().alias("document"), "text")
     firsts = settle(_first_occurrences(texts, min_near_chars))
     marks = firsts.select("place.*", F.lit(False).alias("is_near"))
-    if max_edits:
-        lines = settle(_fetch_lines(texts, _sharing_an_end(firsts)))
-        marks = marks.union(_near_repeats(lines).select("place.*", F.lit(True)))
+    for edits in range(1, max_edits + 1):
+        places = _sharing_an_end(firsts) if edits == 1 else firsts.where("ends IS NOT NULL")
+        lines = settle(_fetch_lines(texts, places))
+        marks = marks.union(_near_repeats(lines, edits).select("place.*", F.lit(True)))
     numbers = marks.groupBy("document").agg(
         F.collect_set("number").alias("first"),
         F.collect_set(F.when(F.col("is_near"), F.col("number"))).alias("near"),
@@ -111,13 +117,9 @@ def _ends(line: Column, length: Column) -> Column:
 
 
 def _sharing_an_end(firsts: DataFrame) -> DataFrame:
-    return _shared(firsts.select("place", F.explode("ends").alias("key")))
-
-
-def _shared(rows: DataFrame) -> DataFrame:
-    """The rows whose `key` occurs more than once."""
-    repeated = rows.groupBy("key").count().where("count > 1").select("key")
-    return join_summary(rows, repeated, "key", "left_semi")
+    ends = firsts.select("place", F.explode("ends").alias("key"))
+    repeated = ends.groupBy("key").count().where("count > 1").select("key")
+    return join_summary(ends, repeated, "key", "left_semi")
 
 
 def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -134,48 +136,86 @@ def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _near_repeats(lines: DataFrame) -> DataFrame:
-    """The `place` of each of the distinct `lines` that is one edit from an earlier one."""
-    whole = lines.select(
-        "place",
-        F.lit(0).alias("key"),
-        F.col("line").alias("open"),
-        F.explode(F.array(F.lit(0), F.lit(1))).alias("deletions"),
-    ).withColumn("size", F.length("open") - F.col("deletions"))
-    size = F.col("size")
-    width = F.greatest(F.ceil(2 * F.sqrt(size)), F.lit(1)).cast("int")
-    blocks = _cut(whole, F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), width), width)
-    variants = _cut(settle(_shared(blocks)), F.sequence(F.lit(0), size), F.lit(0))
-    variants = settle(_shared(variants.select("place", "key")))
+def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
+    """The `place` of each of the distinct `lines` that is `edits` from an earlier one.
+
+    Lines that are nearer than that may or may not be listed.
+    """
+    variants = _variants(lines, edits)
     earliest = variants.groupBy("key").agg(F.min("place").alias("earlier"))
     return (
         join_summary(variants, earliest, "key")
         .where("earlier < place")
-        .select("place", "earlier")
+        .selectExpr("place", "earlier", "start_0 AS head", f"size - start_{edits - 1} AS tail")
         .distinct()
         .join(lines.selectExpr("place AS earlier", "line AS earlier_line"), "earlier")
         .join(lines, "place")
-        .where(F.levenshtein("line", "earlier_line", 1) >= 0)
+        .where(_is_within(F.col("line"), F.col("earlier_line"), edits))
         .select("place")
     )
 
 
-def _cut(pieces: DataFrame, starts: Column, width: Column) -> DataFrame:
-    """Confine the `deletions` in the text `open` to each block of `width` at `starts` in turn.
+def _is_within(one: Column, other: Column, edits: int) -> Column:
+    """Whether two lines share `head` and `tail` characters, and are within `edits` between them.
 
-    The text around the block is hashed into `key`, and the block stays open. `size`, `starts` and
-    `width` count characters after the deletion. So a width of 0 leaves open only the deleted
-    character, and `key` then stands for a whole variant and the position of its deletion.
+    Spark's edit distance takes quadratic time even with a threshold, so the ends stay out of it.
     """
-    text, start, span = F.col("open"), F.col("start"), width + F.col("deletions")
-    before, after = F.substr(text, F.lit(1), start), F.substr(text, start + span + 1)
-    return pieces.withColumn("start", F.explode(starts)).select(
-        "place",
-        F.xxhash64("key", "size", start, before, after).alias("key"),
-        F.substr(text, start + 1, span).alias("open"),
-        "deletions",
-        F.least(width, F.col("size") - start).alias("size"),
-    )
+    head, tail = F.col("head"), F.col("tail")
+    ends = [F.concat(F.left(line, head), F.right(line, tail)) for line in (one, other)]
+    middles = (F.substr(line, head + 1, F.length(line) - head - tail) for line in (one, other))
+    return (ends[0] == ends[1]) & (F.levenshtein(*middles, edits) >= 0)
+
+
+def _variants(lines: DataFrame, edits: int) -> DataFrame:
+    """The `key` of every variant, with its positions, that can tie a `place` to another line.
+
+    `shifts` counts the characters that a line deletes before each position, and in all. Two rounds
+    an edit keep the ways to narrow a row's blocks near the square root of the line's length.
+    """
+    ways = [list(accumulate(deleted, initial=0)) for deleted in product((0, 1), repeat=edits)]
+    starts = [f"start_{edit}" for edit in range(edits)]
+    rows = lines.withColumn("shifts", F.explode(F.lit(ways)))
+    rows = rows.withColumn("size", F.length("line") - F.col("shifts")[edits]).where("size >= 0")
+    rows = rows.withColumns(dict.fromkeys(starts, F.lit(0)))
+    rounds = 2 * edits
+    parts = F.ceil(F.pow(F.col("size") + 1, 1 / rounds))
+    for rounds_left in reversed(range(rounds)):
+        width = F.pow(parts, rounds_left).cast("int")
+        blocks = settle(_contested(_narrowed(rows, starts, parts, width), starts, width))
+        rows = blocks.drop("key").join(lines, "place")
+    return blocks
+
+
+def _narrowed(rows: DataFrame, starts: list[str], parts: Column, width: Column) -> DataFrame:
+    """Every way to move the ascending `starts` on to one of their blocks' `parts` of `width`."""
+    previous = F.lit(0)
+    for start in starts:
+        last = F.least(F.col(start) + (parts - 1) * width, "size").cast("int")
+        choices = F.sequence(F.greatest(start, previous), last, width)
+        rows, previous = rows.withColumn(start, F.explode(choices)), F.col(start)
+    return rows
+
+
+def _contested(rows: DataFrame, starts: list[str], width: Column) -> DataFrame:
+    """The rows whose `key`, a hash of the variant around its blocks, has lines that differ in each.
+
+    Some shortest way from one line to another edits only where they differ, so no pair needs the
+    other keys. `size`, `starts` and `width` count characters of the variant. A block's last
+    character follows its deletion, so at a width of 1 the key covers the whole variant.
+    """
+
+    def stretch(edit: int, start: Column, length: Column) -> Column:
+        return F.substr("line", start + F.col("shifts")[edit] + 1, length)
+
+    opens = [F.col(start) for start in starts]
+    gaps = zip([F.lit(0), *(start + width - 1 for start in opens)], [*opens, F.col("size")])
+    around = (stretch(edit, start, end - start) for edit, (start, end) in enumerate(gaps))
+    within = {f"block_{n}": F.xxhash64(stretch(n, start, width)) for n, start in enumerate(opens)}
+    keyed = rows.withColumns({"key": F.xxhash64("size", *starts, *around), **within})
+    differ = F.array_min(F.array(*(F.min(block) != F.max(block) for block in within)))
+    keys = keyed.groupBy("key").agg(differ.alias("differ")).where("differ").select("key")
+    slim = keyed.select("place", "shifts", "size", *starts, "key")
+    return join_summary(slim, keys, "key", "left_semi")
 
 
 def _rebuild(row: Column) -> dict[str, Column]:
