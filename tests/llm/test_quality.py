@@ -13,6 +13,7 @@ from viewtrail.llm.definitions import DOCUMENT_QUALITY_SQL
 from viewtrail.llm.quality import Rule, apply_rules
 
 BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+SORTS_PER_TEXT = 2
 
 
 def counted_by_hand(text: str) -> tuple[int, ...]:
@@ -38,6 +39,14 @@ def test_counts_equal_those_made_by_hand(spark):
     assert found == [(n, *counted_by_hand(text or "")) for n, text in enumerate(texts)]
 
 
+def test_windows_that_share_only_a_hash_are_no_repeats(spark):
+    count = 300_000
+    window = [(F.col("id") + step).cast("string") for step in range(3)]
+    assert spark.range(count - 2).select(F.hash(*window)).distinct().count() < count - 2
+    judged = apply_rules(documents(spark, [" ".join(map(str, range(count)))]))
+    assert values(judged, "n_repeat_words", "n_letterless_words") == [(0, count)]
+
+
 def test_each_rule_names_the_text_that_breaks_it(spark):
     clean = sentence(60)
     lines = [" ".join(clean[start : start + 6]) for start in range(0, 60, 6)]
@@ -80,7 +89,7 @@ def test_repeated_rows_and_clashing_names_and_no_rows(spark):
 def test_filtering_measures_each_text_once_without_python_or_shuffle(spark, sample_dir):
     plan = physical_plan(queries.document_quality(spark, sample_dir).where("kept AND n_words > 9"))
     assert not re.search("Python|Arrow|Exchange", plan)
-    assert plan.count("sort_array") == 1
+    assert plan.count("sort_array") == SORTS_PER_TEXT
 
 
 def test_the_query_matches_its_definition(spark, sample_dir):

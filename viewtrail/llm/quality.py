@@ -5,7 +5,7 @@ A word is a run of characters other than ASCII white space. Lines end at a line
 with a word count. Nothing is shuffled, and a text of n words takes O(n log n) time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from viewtrail.llm.common import bind, with_fields
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
-LETTERLESS_WORD = r"(?<!\S)[^\s\p{L}]++(?!\S)"
+SPACE_AND_LETTERLESS_WORD = r"\s[^\s\p{L}]++(?!\S)"
 BULLET_LINE = r"^\s*+[-*•‣◦]\s"
 ELLIPSIS_LINE = r"(\.\.\.|…)\s*+$"
 
+POSITION_BITS = 32
+
 # The commonest function words of English, French, German and Spanish.
 STOP_WORDS = tuple(
     """
@@ -97,11 +99,12 @@ def _split(text: Column) -> Column:
 
 def _count(text: Column, parts: Column, stop_words: Sequence[str]) -> Column:
     words, lines = parts["words"], parts["lines"]
+    padded = F.concat(F.lit(" "), text)
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-        "n_letterless_words": F.regexp_count(text, F.lit(LETTERLESS_WORD)),
+        "n_letterless_words": F.regexp_count(padded, F.lit(SPACE_AND_LETTERLESS_WORD)),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
         "n_repeat_words": _count_repeat_words(words),
@@ -114,24 +117,40 @@ def _count(text: Column, parts: Column, stop_words: Sequence[str]) -> Column:
 
 
 def _count_repeat_words(words: Column) -> Column:
-    """The words that lie in a three-word window which occurs more than once."""
+    """The words that lie in a three-word window which occurs more than once.
 
-    def window(last: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", F.get(words, start), F.get(words, start + 1), last)
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Windows are sorted as numbers, each a hash above a position, which is far cheaper than as text.
+    Only those that share a hash are then compared by their words.
+    """
 
-    def repeated(ordered: Column) -> Column:
-        def equals_neighbour(one: Column, index: Column) -> Column:
-            before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
-            return (one["phrase"] == before["phrase"]) | (one["phrase"] == after["phrase"])
+    def hashed(last: Column, start: Column) -> Column:
+        digest = F.hash(F.get(words, start), F.get(words, start + 1), last).cast("long")
+        return F.shiftleft(digest, POSITION_BITS).bitwiseOR(start)
 
-        return F.filter(ordered, equals_neighbour)["start"]
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**POSITION_BITS - 1).cast("int")
+        phrase = F.concat_ws(" ", *(F.get(words, start + step) for step in range(3)))
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
-    starts = bind(F.sort_array(F.transform(F.slice(words, 3, F.size(words)), window)), repeated)
+    numbers = F.transform(F.slice(words, 3, F.size(words)), hashed)
+    suspects = _repeated(numbers, lambda number: F.shiftright(number, POSITION_BITS))
+    starts = _repeated(F.transform(suspects, spelled), lambda window: window["phrase"])["start"]
     covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
     return F.size(F.array_distinct(covered))
 
 
+def _repeated(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The `items` whose `key`, by which they sort first, occurs more than once."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def equals_neighbour(one: Column, index: Column) -> Column:
+            return key(one).isin(key(F.get(ordered, index - 1)), key(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, equals_neighbour)
+
+    return bind(F.sort_array(items), beside_an_equal)
+
+
 def _judge(counts: Column, base_rules: Sequence[Rule], rules: Sequence[Rule]) -> Column:
     measures = {name: counts[name] for name in COUNTS} | {
         name: counts[part] / F.greatest(counts[whole], F.lit(1))
