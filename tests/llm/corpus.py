@@ -11,6 +11,9 @@ DOCUMENTS = pa.schema(
 )
 PAGES = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("html", pa.string())])
 BENCHMARK = pa.schema([("item_id", pa.int64()), ("text", pa.string())])
+EMBEDDINGS = pa.schema(
+    [("vec_id", pa.int64()), ("embedding", pa.list_(pa.float32())), ("label", pa.int32())]
+)
 
 
 def table(spark: SparkSession, schema: pa.Schema, rows: list[tuple]) -> DataFrame:

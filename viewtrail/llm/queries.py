@@ -1,6 +1,7 @@
 """The corpus operators, ready to run over the tables of a data folder."""
 
 from datetime import UTC, datetime
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,15 @@ from viewtrail.llm import (
     line_dedup,
     mixing,
     near_dedup,
+    pieces,
     quality,
     toxicity,
+    vector_codes,
     warc,
+    whitening,
 )
-from viewtrail.llm.common import read_table
+from viewtrail.llm.common import lookup_table, read_table
+from viewtrail.llm.piece_model import read_model
 from viewtrail.llm.tokens import count_tokens
 from viewtrail.session import scratch_folder
 
@@ -136,3 +141,63 @@ def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one but for at most one character."""
     return line_dedup.dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's eight-byte code, with its own error and that of all with its label."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    rows, codebooks = vector_codes.compress(embeddings)
+    rows = rows.withColumn("label", F.struct("label"))
+    by_label = lookup_table(rows.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return rows.join(by_label, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+        "n_compared",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened value on each of the four leading components.
+
+    `deviation` is n² times its squared distance from the centre; null if that exceeds 64 bits.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fitted = whitening.fit_whitening(embeddings)
+    n = F.lit(fitted.n).cast("long")
+    offsets = F.zip_with(
+        fitted.grid.integers(),
+        F.lit(fitted.sums).cast("array<bigint>"),
+        lambda x, total: F.try_subtract(F.try_multiply(n, x), total),
+    )
+    deviation = F.aggregate(
+        offsets, F.lit(0).cast("long"), lambda so_far, x: F.try_add(so_far, F.try_multiply(x, x))
+    )
+    explained = F.get(F.lit(fitted.explained).cast("array<double>"), F.col("index"))
+    return (
+        whitening.whiten(embeddings.withColumn("deviation", deviation), fitted)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("index") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            explained.alias("explained"),
+            F.lit(fitted.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of the ids and of their text."""
+    model = read_model(model_path)
+    return pieces.encode(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(pieces.as_bytes("ids"), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode("ids", model), 256).alias("decoded_sha256"),
+    )
