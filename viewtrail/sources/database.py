@@ -1,12 +1,31 @@
-"""Tables in a relational database, reached over JDBC."""
+"""Tables in a relational database, reached over JDBC.
 
-from collections.abc import Sequence
+Spark commits each task's rows on their own, so a failed write would leave a table half changed.
+Replacements and upserts therefore load a staging table from all tasks in parallel, and the database
+then applies it in one transaction. No row passes through the process that gives that order.
+"""
+
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.session import materialize
+from viewtrail.tables import Field, Table
+
+POSTGRESQL, DERBY = "jdbc:postgresql:", "jdbc:derby:"
+# Some databases can neither index nor compare their type for text of any length.
+TEXT_KEY = "VARCHAR(700)"
+# The class of SQLSTATE codes that holds "no such table".
+UNKNOWN_NAME = "42"
+
+# The SQL that applies a staging table, from its name and each column's quoted name.
+Statements = Callable[[str, dict[str, str]], list[str]]
 
 
 @dataclass(frozen=True)
@@ -14,6 +33,7 @@ class DatabaseTable:
     """A database table. `options` are Spark's JDBC options, such as `user` or `batchsize`.
 
     With `split_by`, a numeric or time column, the table is read over `connections` ranges of it.
+    Column names match in any case. Outside PostgreSQL, arrays are stored as JSON text.
     """
 
     url: str = field(repr=False)
@@ -23,28 +43,69 @@ class DatabaseTable:
     connections: int = 16
 
     def read(self, spark: SparkSession) -> DataFrame:
-        options = {"url": self.url, "fetchsize": "10000"} | self.options
-        if self.split_by:
-            column = self.split_by
-            span = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}"
-            bounds = spark.read.format("jdbc").options(query=span, **options).load()
-            low, high = bounds.selectExpr("string(low)", "string(high)").first()
-            if low is not None:
-                options |= {
-                    "partitionColumn": column,
-                    "lowerBound": low,
-                    "upperBound": high,
-                    "numPartitions": self.connections,
-                }
-        return spark.read.format("jdbc").options(dbtable=self.name, **options).load()
+        if not self.split_by:
+            return self._load(spark, dbtable=self.name)
+        column = self.split_by
+        span = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}"
+        low, high = self._load(spark, query=span).selectExpr("string(low)", "string(high)").first()
+        ranges = {
+            "partitionColumn": column,
+            "lowerBound": low,
+            "upperBound": high,
+            "numPartitions": self.connections,
+        }
+        return self._load(spark, dbtable=self.name, **({} if low is None else ranges))
+
+    def read_as(self, spark: SparkSession, table: Table) -> DataFrame:
+        """The rows in the columns of `table`, with its arrays as arrays."""
+        rows = self.read(spark)
+        texts = {name.lower() for name, kind in rows.dtypes if kind == "string"}
+
+        def typed(column: Field) -> Column:
+            if column.type.startswith("array") and column.name in texts:
+                return F.from_json(column.name, column.type)
+            return F.col(column.name)
+
+        return rows.select(*(typed(column).alias(column.name) for column in table.fields))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the table's contents. An existing table keeps its definition and grants."""
-        self._write(rows, "overwrite")
+        """Make `rows` the table's contents, or fail and leave the old ones.
+
+        An existing table keeps its definition and grants. PostgreSQL and Derby truncate it, which
+        they can undo, and refuse if others refer to it. Elsewhere its rows are deleted.
+        """
+        empty = "TRUNCATE TABLE" if self.url.startswith((POSTGRESQL, DERBY)) else "DELETE FROM"
+        self._apply(rows, (), lambda *staged: [f"{empty} {self.name}", self._insert(*staged)])
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()) -> None:
+        """Insert the `rows` with a new `key` and update the others: all of them, or none.
+
+        `rows` has one row per key. An update writes nulls too, but keeps the `insert_only` columns
+        and those that `rows` lacks. A missing table is created with a unique index on the key.
+        """
+        self._apply(rows, key, lambda *staged: self.merge_sql(*staged, key, insert_only))
+
+    def merge_sql(
+        self, staging: str, quoted: dict[str, str], key: Sequence[str], insert_only: Sequence[str]
+    ) -> list[str]:
+        """The upsert from `staging`: standard MERGE, which PostgreSQL lacks before version 15."""
+        keys = [quoted[name] for name in key]
+        updated = (column for name, column in quoted.items() if name not in (*key, *insert_only))
+        settings = ", ".join(f"{column} = excluded.{column}" for column in updated)
+        if self.url.startswith(POSTGRESQL):
+            action = f"UPDATE SET {settings}" if settings else "NOTHING"
+            return [f"{self._insert(staging, quoted)} ON CONFLICT ({', '.join(keys)}) DO {action}"]
+        match = " AND ".join(f"known.{column} = excluded.{column}" for column in keys)
+        known, staged = f"{self.name} known", f"{staging} excluded"
+        update = f"MERGE INTO {known} USING {staged} ON {match} WHEN MATCHED THEN UPDATE SET "
+        # Of the rows that a MERGE inserts, Derby holds only the last to the table's checks.
+        is_new = f"NOT EXISTS (SELECT 1 FROM {known} WHERE {match})"
+        insert = f"{self._insert(staged, quoted)} WHERE {is_new}"
+        return [update + settings, insert] if settings else [insert]
 
     def append(self, rows: DataFrame) -> None:
-        """Add `rows`, creating the table if it is missing."""
-        self._write(rows, "append")
+        """Add `rows` task by task, creating the table if it is missing."""
+        self._save(self._storable(rows), self.name)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], moment: str) -> None:
         """Add the `rows` whose `key` and time `moment` are not stored, so that a replay adds none.
@@ -59,7 +120,86 @@ class DatabaseTable:
             materialize(rows.join(stored, [*key, moment], "left_anti").select(*rows.columns))
         )
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        options = {"url": self.url, "truncate": "true", "numPartitions": self.connections}
-        writer = rows.write.format("jdbc").options(dbtable=self.name, **(options | self.options))
-        writer.mode(mode).save()
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run `statements` in the table's database, as one transaction."""
+        with self._transaction(spark) as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
+    def _apply(self, rows: DataFrame, key: Sequence[str], statements: Statements) -> None:
+        """Load `rows` into a staging table of their own, run the `statements`, and drop it."""
+        spark, rows = rows.sparkSession, materialize(self._storable(rows))
+        suffix = uuid.uuid4().hex[:12]
+        staging = "".join(self.name.rpartition(".")[:2]) + f"viewtrail_stage_{suffix}"
+        with self._transaction(spark) as connection:
+            mark = connection.getMetaData().getIdentifierQuoteString()
+        if not self._exists(spark):
+            self._save(rows.limit(0), self.name, key)
+            if key:
+                on = f"{self.name} ({', '.join(mark + name + mark for name in key)})"
+                self.execute(spark, f"CREATE UNIQUE INDEX viewtrail_key_{suffix} ON {on}")
+        spelling = {name.lower(): name for name in self._load(spark, dbtable=self.name).columns}
+        stored = {name: spelling.get(name.lower(), name) for name in rows.columns}
+        staged = rows.toDF(*stored.values())
+
+        self._save(staged.limit(0), staging, [stored[name] for name in key])
+        try:
+            self._save(staged, staging)
+            (loaded,) = self._load(spark, query=f"SELECT COUNT(*) AS n FROM {staging}").first()
+            # A task whose executor is lost just after its commit loads its rows a second time.
+            if loaded != rows.count():
+                raise RuntimeError(f"rows for {self.name} were staged twice; run the job again")
+            quoted = {name: mark + column + mark for name, column in stored.items()}
+            self.execute(spark, *statements(staging, quoted))
+        finally:
+            self.execute(spark, f"DROP TABLE {staging}")
+
+    def _insert(self, staging: str, quoted: dict[str, str]) -> str:
+        columns = ", ".join(quoted.values())
+        return f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+
+    def _exists(self, spark: SparkSession) -> bool:
+        try:
+            self.execute(spark, f"SELECT 1 FROM {self.name} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            if (error.java_exception.getSQLState() or "").startswith(UNKNOWN_NAME):
+                return False
+            raise
+        return True
+
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        if self.url.startswith(POSTGRESQL):
+            return rows
+        arrays = (name for name, kind in rows.dtypes if kind.startswith("array"))
+        return rows.withColumns({name: F.to_json(name) for name in arrays})
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A connection as Spark's own tasks would open it, committed if the block ends well."""
+        sql, settings = spark._jvm.org.apache.spark.sql, self._settings(dbtable=self.name)
+        settings = spark._jvm.PythonUtils.toScalaMap({k: str(v) for k, v in settings.items()})
+        options = sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+    def _settings(self, **own: object) -> dict:
+        return {"url": self.url, "fetchsize": 10_000} | self.options | own
+
+    def _load(self, spark: SparkSession, **source: object) -> DataFrame:
+        return spark.read.format("jdbc").options(**self._settings(**source)).load()
+
+    def _save(self, rows: DataFrame, name: str, key: Sequence[str] = ()) -> None:
+        texts = [column for column, kind in rows.dtypes if column in key and kind == "string"]
+        defaults = {"numPartitions": self.connections}
+        if texts:
+            defaults["createTableColumnTypes"] = ", ".join(f"`{c}` {TEXT_KEY}" for c in texts)
+        writer = rows.write.format("jdbc").options(**(defaults | self._settings(dbtable=name)))
+        writer.mode("append").save()
