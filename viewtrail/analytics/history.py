@@ -3,15 +3,17 @@
 Each listing numbers its rows with `position`. Given an id, it keeps to that id and comes sorted.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.functions.times import instant
-from viewtrail.operators.grouping import last_per_key
+from viewtrail.operators.grouping import last_per_key, top
 from viewtrail.operators.joins import join_summary
 from viewtrail.operators.ordered import Order, latest_first, with_position
+from viewtrail.session import materialize
 from viewtrail.tables import VIDEO_COUNTERS, VIDEO_QUEUE_COLUMNS
 
 
@@ -26,6 +28,21 @@ def video_timeseries(snapshots: DataFrame, video_id: str | None = None) -> DataF
     return _listing(snapshots, "video_id", video_id, ["scraped_at", "id"])
 
 
+def lookup_timeseries(snapshots: DataFrame, video_ids: Sequence[str]) -> DataFrame:
+    """`video_timeseries` of some videos, in a single scan.
+
+    The ids reach the files as a filter, so a row group is read only if its id range, and its Bloom
+    filter or dictionary, allow for one of them.
+    """
+    return video_timeseries(materialize(snapshots.where(F.col("video_id").isin(list(video_ids)))))
+
+
+def most_viewed(snapshots: DataFrame, count: int) -> list[str]:
+    """The ids of the `count` videos that have had most views; ties go by id."""
+    peaks = snapshots.groupBy("video_id").agg(F.max("view_count").alias("peak"))
+    return [row.video_id for row in top(peaks, [F.desc("peak"), "video_id"], count).collect()]
+
+
 def video_trend_history(trends: DataFrame, video_id: str | None = None) -> DataFrame:
     """A video's trend captures, newest first."""
     rows = trends.select("id", "video_id", "channel_title", "title", "captured_at", *VIDEO_COUNTERS)

@@ -14,27 +14,30 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtrail.functions.times import in_utc, utc_date
+from viewtrail.functions.times import in_utc
 from viewtrail.session import configure
 from viewtrail.sources.files import Files
+from viewtrail.sources.layout import DATE_COLUMN, row_date, write_files
 from viewtrail.tables import Table
 
 log = logging.getLogger(__name__)
 
-DATE_COLUMN = "scrape_date"
 FINISHED, LAST_ID = "_SUCCESS", "_LAST_ID-"
 
 INITIAL, REPLACE, APPEND, UPSERT = "initial", "replace", "append", "upsert"
 # Both stand for all upserts before them: DATES holds some dates whole, MERGED just those upserts.
 DATES, MERGED = "dates", "merged"
+FOLD = "fold"
 
 Dates = Collection[date]
+# Puts a table's files in the folder that it is given.
+Filler = Callable[[str], None]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -263,7 +266,7 @@ class Run:
         """Make `rows` the whole table, and return them as read back."""
         return self._write(table, rows, REPLACE)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame | Filler) -> DataFrame:
         """Add `rows` to the table, and return them as read back."""
         return self._write(table, rows, APPEND)
 
@@ -319,16 +322,18 @@ class Run:
         live = self._look_at(table)
         if table.dated_by:
             dates = self._upserted_dates(table)
-            self._commit(table, self.read(table, dates=dates), DATES, "fold", dates)
+            self._commit(table, self.read(table, dates=dates), DATES, FOLD, dates)
             return
         upserts = [write for write in live if write.mode in (UPSERT, MERGED)]
         sizes = {write: self.warehouse.files.size(write.path) for write in live}
         if 2 * sum(map(sizes.get, upserts)) >= sum(sizes.values()):
-            self._commit(table, self.read(table), REPLACE, "fold")
+            self._commit(table, self.read(table), REPLACE, FOLD)
         else:
-            self._commit(table, self.warehouse.combine(table, upserts), MERGED, "fold")
+            self._commit(table, self.warehouse.combine(table, upserts), MERGED, FOLD)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, dates: Dates = ()) -> DataFrame:
+    def _write(
+        self, table: Table, rows: DataFrame | Filler, mode: str, dates: Dates = ()
+    ) -> DataFrame:
         if write := self._finished_write(table):
             log.warning("%s has already written %s; keeping that", self.name, table.name)
         else:
@@ -336,7 +341,7 @@ class Run:
         return self.warehouse.combine(table, [write])
 
     def _commit(
-        self, table: Table, rows: DataFrame, mode: str, run: str, dates: Dates = ()
+        self, table: Table, rows: DataFrame | Filler, mode: str, run: str, dates: Dates = ()
     ) -> Write:
         warehouse, files = self.warehouse, self.warehouse.files
         listed = warehouse.listed(table)
@@ -368,7 +373,9 @@ class Run:
             files.touch(f"{write.path}/{FINISHED}")
 
         is_laid_out = mode == DATES and all(w.mode not in (INITIAL, UPSERT) for w in seen)
-        _save(_arranged(rows, table, is_laid_out), table, write.path, finish)
+        if isinstance(rows, DataFrame):
+            rows = partial(write_files, conform(rows, table), table, is_laid_out=is_laid_out)
+        _save(rows, write.path, finish)
         seen.add(write)
         return write
 
@@ -415,11 +422,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
 def dates_of(rows: DataFrame, table: Table) -> set[date]:
     """The dates of a dated table that `rows` belong to; the calendar bounds their number."""
-    return {day for (day,) in rows.select(_date(table)).dropna().distinct().collect()}
-
-
-def _date(table: Table) -> Column:
-    return F.col(DATE_COLUMN) if table.dated_by == DATE_COLUMN else utc_date(table.dated_by)
+    return {day for (day,) in rows.select(row_date(table)).dropna().distinct().collect()}
 
 
 def _is_among(day: Column | str, dates: Dates) -> Column:
@@ -429,25 +432,15 @@ def _is_among(day: Column | str, dates: Dates) -> Column:
 def _is_on(table: Table, dates: Dates) -> Column:
     """A filter for files without date folders, with a time range to skip row groups by."""
     if not dates or table.dated_by == DATE_COLUMN:
-        return _is_among(_date(table), dates)
+        return _is_among(row_date(table), dates)
     span = datetime.combine(min(dates), time.min, UTC), datetime.combine(max(dates), time.max, UTC)
-    return F.col(table.dated_by).between(*span) & _is_among(_date(table), dates)
+    return F.col(table.dated_by).between(*span) & _is_among(row_date(table), dates)
 
 
 def _without_dates(rows: DataFrame, table: Table, dates: Dates) -> DataFrame:
-    return rows.where(~_is_among(_date(table), dates).eqNullSafe(True)) if dates else rows
-
-
-def _arranged(rows: DataFrame, table: Table, is_laid_out: bool) -> DataFrame:
-    """Sorted, so that a lookup skips row groups. Rebalancing gathers dates and splits busy ones."""
-    rows, folders = conform(rows, table), [DATE_COLUMN] if table.dated_by else []
-    if folders:
-        rows = rows.withColumn(DATE_COLUMN, _date(table))
-        rows = rows if is_laid_out else rows.hint("rebalance", DATE_COLUMN)
-    return rows.sortWithinPartitions(*folders, *table.sorted_by) if table.sorted_by else rows
+    return rows.where(~_is_among(row_date(table), dates).eqNullSafe(True)) if dates else rows
 
 
-def _save(rows: DataFrame, table: Table, path: str, finish: Callable[[], None]) -> None:
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.partitionBy([DATE_COLUMN] if table.dated_by else []).parquet(path, mode="append")
+def _save(fill: Filler, path: str, finish: Callable[[], None]) -> None:
+    fill(path)
     finish()

@@ -27,7 +27,7 @@ class Table:
 
     With `dated_by`, its files lie in one folder per UTC date of that column. Its upserts are folded
     together once there are `max_pending_upserts`. With `has_running_ids`, jobs give new rows keys
-    above all that it ever held.
+    above all that it ever held. Its files carry a Bloom filter on each column in `looked_up_by`.
     """
 
     name: str
@@ -35,6 +35,7 @@ class Table:
     fields: tuple[Field, ...]
     dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
+    looked_up_by: tuple[str, ...] = ()
     max_pending_upserts: int = 24
     has_running_ids: bool = False
 
@@ -131,9 +132,19 @@ SNAPSHOTS = Table(
     ),
     dated_by="scraped_at",
     sorted_by=("video_id", "scraped_at"),
+    looked_up_by=("video_id",),
     has_running_ids=True,
 )
 
+REPAIRED_SNAPSHOTS = replace(
+    SNAPSHOTS,
+    name="view_timeseries_repaired",
+    fields=SNAPSHOTS.fields + fields(repaired_counters="array<string>"),
+)
+
+# The further column by which the bucketed copy of the snapshots spreads a busy video.
+LANE = "lane"
+
 TRENDS = Table(
     "video_trends",
     key=("id",),
@@ -164,13 +175,17 @@ TRENDS = Table(
         _run_time("captured_at"),
     ),
     sorted_by=("video_id",),
+    looked_up_by=("video_id",),
     has_running_ids=True,
 )
 
 _ARCHIVE_STAMP = (Field("archive_id", "bigint", required=True), _run_time("archived_at"))
 
 CHANNELS_ARCHIVE = Table(
-    "channel_stats_archive", key=("archive_id",), fields=(*_ARCHIVE_STAMP, *CHANNELS.fields)
+    "channel_stats_archive",
+    key=("archive_id",),
+    fields=(*_ARCHIVE_STAMP, *CHANNELS.fields),
+    looked_up_by=("channel_id",),
 )
 
 VIDEOS_ARCHIVE = Table(
@@ -187,6 +202,7 @@ VIDEOS_ARCHIVE = Table(
         current_interval_hours="int",
         created_at="timestamp",
     ),
+    looked_up_by=("video_id", "channel_id"),
 )
 
 VIDEOS_FULL_ARCHIVE = Table(
@@ -197,6 +213,7 @@ SNAPSHOTS_ARCHIVE = Table(
     "view_timeseries_archive",
     key=("archive_id",),
     fields=(*_ARCHIVE_STAMP, Field("original_id", "bigint"), *SNAPSHOTS.fields[1:]),
+    looked_up_by=("video_id",),
 )
 
 RESPONSES = Table(
