@@ -21,7 +21,7 @@ from tests.rows import (
     video,
 )
 from tests.stops import restart_until_done
-from viewtrail.jobs import maintenance, polling
+from viewtrail.jobs import deletion, maintenance, polling
 from viewtrail.streaming import channel_filters, channel_metrics, runner, snapshots
 from viewtrail.tables import CHANNELS, MESSAGES, RESPONSES, SNAPSHOTS, VIDEOS
 
@@ -69,11 +69,11 @@ def test_a_poll_writes_its_own_videos_only_and_opens_no_old_date(spark, warehous
 
 
 def test_a_delete_rewrites_only_the_dates_that_lose_rows(spark, tracker):
-    maintenance.delete_channels(tracker, columns(spark, channel_id=["unknown"]), NOW)
+    deletion.delete_channels(tracker, columns(spark, channel_id=["unknown"]), NOW)
     assert all(len(tracker.writes(table)) == 1 for table in (CHANNELS, VIDEOS, SNAPSHOTS))
 
     maintenance.compact_timeseries(tracker, NOW)
-    maintenance.delete_channels(tracker, columns(spark, channel_id=["gone"]), NOW)
+    deletion.delete_channels(tracker, columns(spark, channel_id=["gone"]), NOW)
     assert last_write(tracker, SNAPSHOTS) == ("dates", [29, 30])
     expired = tracker.superseded(SNAPSHOTS)
     assert [path[-5:] for path in expired[1:]] == ["01-29", "01-30"]
@@ -117,7 +117,7 @@ def test_a_stream_sees_the_table_as_it_stands_and_then_only_finished_appends(spa
         return values(tracker.read(snapshots.TRACKING_SESSIONS), "video_id", "snapshots")
 
     append(tracker, SNAPSHOTS, [snapshot(4, "gone", NOW, 1), snapshot(5, "a", at(days=-4), 1)])
-    maintenance.delete_channels(tracker, columns(spark, channel_id=["gone"]), NOW)
+    deletion.delete_channels(tracker, columns(spark, channel_id=["gone"]), NOW)
     unfinished = Path(tracker.output, SNAPSHOTS.name, "write=00000009-append-stopped")
     unfinished.mkdir()
     pq.write_table(arrow(SNAPSHOTS, [snapshot(6, "uncommitted", NOW, 1)]), unfinished / "0.parquet")

@@ -19,7 +19,16 @@ from tests.rows import (
     values,
     video,
 )
-from viewtrail.jobs import backfill, extraction, ingestion, maintenance, polling, requests, rotation
+from viewtrail.jobs import (
+    backfill,
+    deletion,
+    extraction,
+    ingestion,
+    maintenance,
+    polling,
+    requests,
+    rotation,
+)
 from viewtrail.jobs.common import RejectedRowsError
 from viewtrail.jobs.seeding import check_seeds, copy_seeds, upsert_seeds
 from viewtrail.jobs.trend_capture import capture_video_trends
@@ -245,7 +254,7 @@ def test_deleting_channels_spares_rows_that_were_orphans_before(spark, warehouse
         }
     )
     unwanted = columns(spark, channel_id=["gone", "gone", "unknown"])
-    assert maintenance.delete_channels(warehouse, unwanted, NOW).rows.collect() == [("gone", 1, 2)]
+    assert deletion.delete_channels(warehouse, unwanted, NOW).rows.collect() == [("gone", 1, 2)]
     assert values(warehouse.read(CHANNELS), "channel_id") == ["kept"]
     assert values(warehouse.read(VIDEOS), "video_id") == ["k", "u"]
     assert values(warehouse.read(SNAPSHOTS), "video_id") == ["k", "u", "x"]

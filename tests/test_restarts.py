@@ -8,7 +8,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.rows import NOW, values
 from tests.stops import Stopped, restart_until_done, stopping_after_each_write
 from viewtrail.analytics.quality import orphan_rows
-from viewtrail.jobs import cycle, maintenance, polling, rotation
+from viewtrail.jobs import cycle, deletion, maintenance, polling, rotation
 from viewtrail.plans import upkeep
 from viewtrail.plans.common import trial
 from viewtrail.plans.definitions import definition
@@ -80,10 +80,10 @@ def test_a_stopped_delete_leaves_no_new_orphans(warehouse):
 
     def check_and_delete() -> None:
         assert orphans() == before
-        maintenance.delete_channels(warehouse, unwanted, NOW)
+        deletion.delete_channels(warehouse, unwanted, NOW)
 
     before, unwanted = orphans(), warehouse.read(CHANNELS).where("channel_id < 'c5'")
-    assert restart_until_done(check_and_delete)[1] == 3
+    assert restart_until_done(check_and_delete)[1] == 4
 
 
 def test_the_rollup_counts_nothing_twice_when_rows_come_during_a_stop(warehouse, awkward_dir):

@@ -51,7 +51,8 @@ def test_a_window_spreads_a_hot_video_over_tasks(skewed):
     assert max(rows for _, rows, _ in tasks) < skewed.count() / 8
 
 
-def test_a_join_to_videos_splits_a_hot_video(spark, skewed, plan):
+def test_a_shuffled_join_to_videos_splits_a_hot_video(spark, skewed, plan, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     known = spark.range(1001).selectExpr(
         "if(id = 1000, 'live', string(id)) AS video_id", "timestamp_seconds(id) AS published_at"
     )

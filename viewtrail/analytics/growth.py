@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtrail.analytics.snapshots import daily_summary, latest_readings, readings
+from viewtrail.analytics.snapshots import daily_summary, join_videos, latest_readings, readings
 from viewtrail.functions.numbers import ceil_div, quotient, ratio
 from viewtrail.functions.text import empty_if_null
 from viewtrail.functions.times import HOUR, hours_between, instant, micros_between
@@ -81,7 +81,7 @@ def early_velocity(
         return F.when(before["age"] == moment, start).otherwise(between)
 
     return (
-        snapshots.join(videos, "video_id")
+        join_videos(snapshots, videos, ["channel_id"])
         .groupBy("video_id", "channel_id")
         .agg(*(views_at(hour * HOUR).alias(f"views_{hour}h") for hour in hours))
     )

@@ -18,7 +18,7 @@ from viewtrail.functions.times import (
     utc_date,
     wall_clock,
 )
-from viewtrail.sources.responses import IDS_PER_REQUEST, body_items, is_good
+from viewtrail.sources.responses import IDS_PER_REQUEST, with_items
 
 UNITS_PER_KEY = 10_000
 QUOTA_RESET_ZONE = "America/Los_Angeles"
@@ -32,10 +32,10 @@ SKETCH_BITS = 14
 def run_summary(responses: DataFrame) -> DataFrame:
     """Requests, failures, ids asked for, items returned and ids missing, per run and endpoint."""
     run = ["job", "run_at", "endpoint"]
-    returned = F.when(is_good(), body_items("id string")["id"])
     missing = F.array_size(F.array_except(F.array_compact("requested_ids"), "returned"))
     requests = (
-        responses.withColumn("returned", returned)
+        with_items(responses)
+        .withColumn("returned", F.col("items.id"))
         .select(
             *run,
             "request_id",

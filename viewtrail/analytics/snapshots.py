@@ -2,9 +2,9 @@
 
 The history is by far the largest table, and one video can dominate it. Most functions here
 aggregate it before any shuffle, to a number of rows per video that the calendar bounds or to one
-row per moment. Those that go by a video's age must first join it to the videos, where adaptive
-execution splits a hot one. A video's *readings* are its snapshots, one per `scraped_at`: that with
-the greatest id.
+row per moment. Those that go by a video's age need its publish time first, which `join_videos`
+brings to where the snapshots lie. A video's *readings* are its snapshots, one per `scraped_at`:
+that with the greatest id.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.numbers import ceil_div, floor_div
 from viewtrail.functions.times import DAY, micros_between, utc_date
-from viewtrail.tables import VIDEO_COUNTERS, fields
+from viewtrail.operators.joins import join_in_place
+from viewtrail.tables import LANE, VIDEO_COUNTERS, fields
 
 FORECAST_DAYS = 30
 
@@ -85,6 +86,20 @@ def merged_daily_summary(news: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def join_videos(snapshots: DataFrame, videos: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The snapshots of known videos with `published_at`, and the `keep` columns of `videos`.
+
+    Any snapshot could be the last of some day of age, so none can be dropped before the publish
+    times reach it. The bucketed copy of the history takes them bucket by bucket, and is never
+    shuffled. Plain files take as many as fit in a broadcast, those of the busiest videos first.
+    """
+    videos = videos.select(*dict.fromkeys(["video_id", "published_at", *keep]))
+    if LANE not in snapshots.columns:
+        return join_in_place(snapshots, videos, "video_id")
+    lanes = snapshots.select("video_id", LANE).distinct().join(videos, "video_id")
+    return snapshots.join(lanes, ["video_id", LANE]).drop(LANE)
+
+
 def day_views(videos: DataFrame, snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each video's cumulative `views` at the end of each `day` from 1 to 30 after publication.
 
@@ -94,7 +109,7 @@ def day_views(videos: DataFrame, snapshots: DataFrame, keep: Sequence[str] = ())
     age = micros_between("published_at", "scraped_at")
     counts_from = F.least(F.greatest(ceil_div(age, DAY), F.lit(1)), F.lit(FORECAST_DAYS + 1))
     closings = (
-        snapshots.join(videos, "video_id")
+        join_videos(snapshots, videos, keep)
         .groupBy("video_id", *keep, counts_from.cast("int").alias("first_day"))
         .agg(F.max(F.struct(age.alias("age"), "id", "view_count")).alias("closing"))
     )
@@ -112,6 +127,12 @@ def day_views(videos: DataFrame, snapshots: DataFrame, keep: Sequence[str] = ())
     )
 
 
+def with_day_gains(days: DataFrame) -> DataFrame:
+    """Add to `day_views` each day's `gain` over the day before; null on a video's first day."""
+    in_order = Window.partitionBy("video_id").orderBy("day")
+    return days.withColumn("gain", F.try_subtract("views", F.lag("views").over(in_order)))
+
+
 def views_on_day(day: int) -> Column:
     """`views_<day>d`, one day of `day_views` or null, as an aggregate over a video's snapshots."""
     age = micros_between("published_at", "scraped_at")
@@ -121,5 +142,5 @@ def views_on_day(day: int) -> Column:
 
 def with_first_week(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The videos whose day-7 views are known, with `views_7d`."""
-    first_weeks = snapshots.join(videos, "video_id").groupBy("video_id").agg(views_on_day(7))
+    first_weeks = join_videos(snapshots, videos).groupBy("video_id").agg(views_on_day(7))
     return videos.join(first_weeks.where(F.col("views_7d").isNotNull()), "video_id")

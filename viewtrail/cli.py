@@ -19,6 +19,7 @@ from viewtrail.functions.times import instant
 from viewtrail.jobs import (
     backfill,
     cycle,
+    deletion,
     exports,
     extraction,
     feed,
@@ -28,8 +29,10 @@ from viewtrail.jobs import (
     polling,
     recovery,
     requests,
+    retirement,
     rotation,
     seeding,
+    sync,
     trend_capture,
 )
 from viewtrail.jobs.common import JobResult
@@ -37,6 +40,7 @@ from viewtrail.plans.catalog import QUERIES
 from viewtrail.session import build_session
 from viewtrail.sources import seed_csv
 from viewtrail.sources.database import DatabaseTable
+from viewtrail.sources.histories import HISTORIES, LIVE, WarehouseWithHistory
 from viewtrail.sources.messages import KafkaTopic
 from viewtrail.sources.responses import read_responses
 from viewtrail.sources.warehouse import ConcurrentWriteError, Warehouse, stream_files
@@ -117,6 +121,11 @@ TRIGGER = {
     "--until-done": _switch("work through what is there, then end"),
 }
 TO_TABLE = {"--to-table": {"help": f"write to this table at ${DATABASE_URL_VARIABLE}"}}
+HISTORY = {"--history": {"choices": HISTORIES, "help": "the snapshots to read (default: live)"}}
+LIVE_TABLES = {
+    f"--{name}-table": {"help": f"the other tracker's {name} are here at ${DATABASE_URL_VARIABLE}"}
+    for name in ("channels", "videos", "snapshots")
+}
 
 COMMANDS: dict[str, tuple[Callable[[Warehouse, Options], JobResult | None], dict]] = {}
 
@@ -143,12 +152,15 @@ def _check_responses(warehouse: Warehouse, options: Options) -> JobResult:
     return requests.check_responses(warehouse, _responses(warehouse, options), options.as_of)
 
 
-@command("extract", AS_OF | LANDED | STRICT | KAFKA | _modes("messages", "table"))
+@command("extract", AS_OF | LANDED | STRICT | KAFKA | TO_TABLE | _modes("messages", "table"))
 def _extract(warehouse: Warehouse, options: Options) -> JobResult:
     """send the watched channels' records to the channel topic or table"""
     responses = _responses(warehouse, options)
     if options.mode == "table":
-        return extraction.extract_to_table(warehouse, responses, options.as_of, options.strict)
+        given = warehouse, responses, options.as_of, options.strict
+        return extraction.extract_to_table(*given, _database(options.to_table))
+    if options.to_table:
+        raise ValueError("--to-table needs --mode table")
     return extraction.extract_to_messages(warehouse, responses, options.as_of, _topic(options))
 
 
@@ -234,28 +246,31 @@ def _restore(warehouse: Warehouse, options: Options) -> JobResult:
     return recovery.restore_rotation(source, target, options.as_of, options.archived_at)
 
 
-@command(
-    "import",
-    {
-        f"--{name}-table": {"help": f"read the {name} from this table at ${DATABASE_URL_VARIABLE}"}
-        for name in ("channels", "videos", "snapshots")
-    },
-)
+@command("import", LIVE_TABLES)
 def _import(warehouse: Warehouse, options: Options) -> JobResult:
     """copy a tracker's live tables from --input or a database into the empty folder --output"""
     folders, target = _source_and_target(warehouse, options)
-    databases = {
-        CHANNELS: _database(options.channels_table, "created_at"),
-        VIDEOS: _database(options.videos_table, "published_at"),
-        SNAPSHOTS: _database(options.snapshots_table, "id"),
-    }
     source = {
-        table: database.read(warehouse.spark) if database else folders.read(table)
-        for table, database in databases.items()
+        table: database.read_as(warehouse.spark, table) if database else folders.read(table)
+        for table, database in _live_databases(options).items()
     }
     return recovery.import_history(source, target)
 
 
+@command(
+    "sync",
+    LIVE_TABLES
+    | {"--keep": {"nargs": "*", "default": sync.KEPT_COLUMNS, "help": "columns that updates keep"}},
+)
+def _sync(warehouse: Warehouse, options: Options) -> JobResult:
+    """give a tracker in a database, or in the folder --output, the new and changed rows"""
+    targets = _live_databases(options)
+    if not all(targets.values()):
+        _, folder = _source_and_target(warehouse, options)
+        targets = {table: database or folder for table, database in targets.items()}
+    return sync.sync_tracker(Warehouse(warehouse.spark, *options.input), targets, options.keep)
+
+
 @command("repair")
 def _repair(warehouse: Warehouse, options: Options) -> JobResult:
     """write a copy of the snapshot history without the zeros of omitted counters"""
@@ -266,7 +281,7 @@ def _repair(warehouse: Warehouse, options: Options) -> JobResult:
 def _delete(warehouse: Warehouse, options: Options) -> JobResult:
     """delete channels with their videos and snapshots"""
     channel_ids = warehouse.spark.read.text(options.ids).toDF("channel_id")
-    return maintenance.delete_channels(warehouse, channel_ids, options.as_of)
+    return deletion.delete_channels(warehouse, channel_ids, options.as_of)
 
 
 @command("compact", AS_OF)
@@ -275,6 +290,29 @@ def _compact(warehouse: Warehouse, options: Options) -> JobResult:
     return maintenance.compact_timeseries(warehouse, options.as_of)
 
 
+@command("bucket", HISTORY | {"--buckets": {"type": int, "help": "default: shuffle partitions"}})
+def _bucket(warehouse: Warehouse, options: Options) -> JobResult:
+    """write a copy of the snapshot history that joins to the videos without a shuffle"""
+    return maintenance.bucket_timeseries(warehouse, options.buckets)
+
+
+@command(
+    "retire",
+    AS_OF
+    | HISTORY
+    | {
+        "--least-age": {"type": float, "default": 30, "metavar": "DAYS", "help": "spare younger"},
+        "--period": {"type": float, "default": 7, "metavar": "DAYS", "help": "measure growth over"},
+        "--growth": {"type": float, "default": 1, "metavar": "PERCENT", "help": "retire up to"},
+    },
+)
+def _retire(warehouse: Warehouse, options: Options) -> JobResult:
+    """take old videos whose views have stopped growing out of the poll queue"""
+    spans = (timedelta(days=days) for days in (options.least_age, options.period))
+    dormancy = retirement.Dormancy(*spans, options.growth)
+    return retirement.retire_dormant_videos(warehouse, options.as_of, dormancy)
+
+
 @command("upgrade", AS_OF)
 def _upgrade(warehouse: Warehouse, options: Options) -> JobResult:
     """rewrite channels and videos in the current schema"""
@@ -289,7 +327,8 @@ def _roll_up(warehouse: Warehouse, options: Options) -> JobResult:
 
 @command(
     "export",
-    {
+    HISTORY
+    | {
         "report": {"choices": ["channels", "trajectories"]},
         "--zone": {"default": "UTC", "help": "time zone of the labels"},
     },
@@ -304,6 +343,7 @@ def _export(warehouse: Warehouse, options: Options) -> JobResult:
 @command(
     "forecast",
     REQUESTS
+    | HISTORY
     | {
         "--curve": {"help": "your own 30-day curve in Parquet (default: the baseline curve)"},
         "--learned": _switch("use the model that `train titles` saved, and no curve"),
@@ -321,6 +361,7 @@ def _forecast(warehouse: Warehouse, options: Options) -> JobResult:
 @command(
     "train",
     REQUESTS
+    | HISTORY
     | {
         "model": {"choices": ["titles", "thumbnails", "day30", "category"]},
         "--split-at": _moment("learn from videos published before this, and test on the rest"),
@@ -339,7 +380,7 @@ def _train(warehouse: Warehouse, options: Options) -> JobResult:
     return forecasting.suggest_categories(warehouse, options.split_at)
 
 
-@command("cluster-shapes")
+@command("cluster-shapes", HISTORY)
 def _cluster_shapes(warehouse: Warehouse, options: Options) -> JobResult:
     """find the typical growth shapes"""
     return forecasting.cluster_shapes(warehouse)
@@ -407,7 +448,7 @@ def _query(warehouse: Warehouse, options: Options) -> None:
     _deliver(query(warehouse.spark, options.input[0], **settings), options)
 
 
-@command("sql", {"statement": {}, "--as-of": _moment("ages count up to this", required=False)})
+@command("sql", HISTORY | {"statement": {}, "--as-of": _moment("ages count up to this", False)})
 def _sql(warehouse: Warehouse, options: Options) -> None:
     """show the result of SQL over the tables, or save it as Parquet at --output"""
     register_views(warehouse, options.as_of or datetime.now(UTC))
@@ -429,8 +470,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("viewtrail").setLevel(logging.INFO)
     folders = dict.fromkeys([*options.input, options.output or options.input[-1]])
+    history = getattr(options, "history", None) or LIVE
     try:
-        result = options.function(Warehouse(build_session(), *folders), options)
+        warehouse = WarehouseWithHistory(build_session(), *folders, history=history)
+        result = options.function(warehouse, options)
     except (ConcurrentWriteError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"viewtrail: {error}\n")
     if result:
@@ -475,7 +518,7 @@ def _topic(options: Options) -> KafkaTopic | None:
 def _source_and_target(warehouse: Warehouse, options: Options) -> tuple[Warehouse, Warehouse]:
     """The input folders, and the output folder as a warehouse that does not build on them."""
     if not options.output:
-        raise ValueError("give --output, the folder of the new tracker")
+        raise ValueError("give --output, the folder of the other tracker")
     return Warehouse(warehouse.spark, *options.input), Warehouse(warehouse.spark, options.output)
 
 
@@ -488,6 +531,14 @@ def _database(table: str | None, split_by: str | None = None) -> DatabaseTable |
     return DatabaseTable(os.environ[DATABASE_URL_VARIABLE], table, split_by=split_by)
 
 
+def _live_databases(options: Options) -> dict[Table, DatabaseTable | None]:
+    return {
+        CHANNELS: _database(options.channels_table, "created_at"),
+        VIDEOS: _database(options.videos_table, "published_at"),
+        SNAPSHOTS: _database(options.snapshots_table, "id"),
+    }
+
+
 def _run_stream(
     warehouse: Warehouse, options: Options, name: str, table: Table, start: Callable
 ) -> None:
@@ -511,8 +562,8 @@ def _setting(query: Callable, text: str) -> tuple[str, object]:
     parameters = dict(list(inspect.signature(query).parameters.items())[2:])
     if name not in parameters:
         raise ValueError(f"{query.__name__} takes {', '.join(parameters) or 'no parameter'}")
-    convert = {datetime: datetime.fromisoformat, float: float}.get(parameters[name].annotation, str)
-    return name, convert(value)
+    converters = {datetime: datetime.fromisoformat, float: float, int: int}
+    return name, converters.get(parameters[name].annotation, str)(value)
 
 
 def _deliver(rows: DataFrame, options: Options) -> None:

@@ -25,6 +25,34 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^\s*\{") & (after_first == seal), F.lit(False))
 
 
+def array_in_object(text: Column, name: str, element_type: str) -> Column:
+    """The array `name` of the JSON object `text`: empty if it has none, null if it is no object.
+
+    One typed parse both reads a sound text and checks it, by seals as in `is_json_object`. Only a
+    text in which that parse meets an error is parsed into a VARIANT. That takes twice as long, but
+    there a part of the wrong type voids nothing but itself.
+    """
+    seal = F.xxhash64(text)
+    mark = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"parts":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    parts_type = f"array<struct<seal bigint, {name} array<{element_type}>>>"
+
+    def parts(typed: Column) -> Column:
+        tolerant = F.try_variant_get(F.try_parse_json(sealed), "$.parts", parts_type)
+        return F.when(typed["error"].isNull(), typed["parts"]).otherwise(tolerant)
+
+    def content(found: Column) -> Column:
+        before, value, after = (F.get(found, index) for index in range(3))
+        is_whole = (before["seal"] == seal) & (after["seal"] == before["seal"])
+        return F.when(is_whole, F.coalesce(value[name], F.array()))
+
+    options = _STRICT | {"columnNameOfCorruptRecord": "error"}
+    typed = F.from_json(sealed, f"parts {parts_type}, error string", options)
+    # A step's input is an array element, which is computed once however often it is used.
+    read = F.get(F.transform(F.transform(F.array(typed), parts), content), 0)
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), read)
+
+
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 time with Z or an offset. Anything else is null, as its zone would be a guess."""
     with_seconds = F.regexp_replace(text, _TIME_WITHOUT_SECONDS, "$1:00$2")

@@ -1,15 +1,18 @@
 """What all batch jobs share: their result, and the gate that incoming rows pass before a write."""
 
+import uuid
+from collections.abc import Callable
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from viewtrail.operators.grouping import counts_by
 from viewtrail.operators.merge import assign_ids
 from viewtrail.operators.ordered import Order
-from viewtrail.session import materialize
+from viewtrail.session import materialize, scratch_folder
+from viewtrail.sources.layout import write_files
 from viewtrail.sources.warehouse import Attempt, Run, Warehouse, empty
 from viewtrail.tables import Table, quarantine_of
 
@@ -68,21 +71,60 @@ def append_once(
 def admit(run: Run, screened: DataFrame, table: Table, strict: bool = False) -> Admission:
     """Let the rows without a `problem` through and quarantine the rest; if `strict`, stop instead.
 
-    The rows are materialized, so a job parses its input once however often it uses the result.
+    One Parquet write to the shared folder parts the two kinds and counts them. So a job parses its
+    input once, and each later use reads only the rows and columns that it needs.
     """
-    screened = materialize(screened)
-    is_clean = F.col("problem").isNull()
+    spark, verdicts = run.warehouse.spark, Observation()
+    folder, is_clean = scratch_folder(spark), F.col("problem").isNull()
+    observed = screened.observe(
+        verdicts, F.count_if(is_clean).alias("accepted"), F.count("problem").alias("rejected")
+    )
     verdict = F.when(is_clean, "accepted").otherwise("rejected")
-    counts = counts_by(screened, verdict, ["accepted", "rejected"])
+    observed.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(folder)
+    counts = verdicts.get
+
+    def having(name: str) -> DataFrame:
+        if not counts[name]:
+            return screened.limit(0)
+        return spark.read.schema(screened.schema).parquet(f"{folder}/verdict={name}")
+
     if counts["rejected"]:
-        rejected = screened.where(~is_clean)
         if strict:
             raise RejectedRowsError(
                 f"{counts['rejected']} rows may not enter {table.name}, "
-                f"one because of: {rejected.first().problem}"
+                f"one because of: {having('rejected').first().problem}"
             )
-        quarantine(run, rejected, table)
-    return Admission(screened.where(is_clean).drop("problem"), **counts)
+        quarantine(run, having("rejected"), table)
+    return Admission(having("accepted").drop("problem"), **counts)
+
+
+def append_screened(attempt: Attempt, screened: DataFrame, table: Table) -> None:
+    """`admit` for rows that are stored as they come: the gate's write is the table's own.
+
+    It puts the accepted rows straight into the new write of `table`, and the others into a folder
+    beside it that never counts as one. Only those are read again, to be quarantined.
+    """
+    is_clean = F.col("problem").isNull()
+    warehouse, aside = attempt.warehouse, f"00000000-rejected-{uuid.uuid4().hex}"
+    root = f"{warehouse.files.qualified(warehouse.output)}/{table.name}"
+
+    def split(path: str) -> None:
+        values = (F.when(is_clean, F.col(f.name).cast(f.type)).alias(f.name) for f in table.fields)
+        folder = F.when(is_clean, path.removeprefix(f"{root}/write=")).otherwise(aside)
+        as_given = F.when(~is_clean, F.struct(*screened.columns))
+        rows = screened.select(*values, as_given.alias("rejected"), folder.alias("write"))
+        write_files(rows, table, root, split_by=["write"])
+
+    attempt.append(table, split)
+    if warehouse.files.exists(f"{root}/write={aside}"):
+        rejected = warehouse.spark.read.parquet(f"{root}/write={aside}").select("rejected.*")
+        quarantine(attempt, rejected, table)
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """`rows` to write, and a function that afterwards tells how many the write has seen."""
+    seen = Observation()
+    return rows.observe(seen, F.count("*").alias("rows")), lambda: seen.get["rows"]
 
 
 def quarantine(run: Run, rejected: DataFrame, table: Table, across_runs: bool = False) -> None:

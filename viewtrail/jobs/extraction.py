@@ -1,6 +1,7 @@
 """Extraction: the watched channels' lookups, sent to the channel topic or straight to the table."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +9,23 @@ from pyspark.sql import functions as F
 from viewtrail.functions.payload import parse_instant
 from viewtrail.functions.times import instant
 from viewtrail.jobs.common import JobResult, admit, append_once, run_for_responses
+from viewtrail.jobs.merging import write_changes
 from viewtrail.operators.constraints import with_problem
 from viewtrail.operators.joins import join_summary
-from viewtrail.operators.merge import collapse_changes, upsert
+from viewtrail.operators.merge import apply_defaults, collapse_changes, merged_rows
 from viewtrail.session import materialize
+from viewtrail.sources.database import DatabaseTable
 from viewtrail.sources.messages import KafkaTopic, encode
 from viewtrail.sources.responses import CHANNEL_ITEM, channel_fields, good_responses, landed_items
 from viewtrail.sources.warehouse import Warehouse
 from viewtrail.sources.watch_lists import watch_entries
-from viewtrail.tables import CHANNEL_RECORD_COLUMNS, CHANNELS, MESSAGES, WATCH_LISTS
+from viewtrail.tables import (
+    CHANNEL_CORE_COLUMNS,
+    CHANNEL_RECORD_COLUMNS,
+    CHANNELS,
+    MESSAGES,
+    WATCH_LISTS,
+)
 
 # An extracted record sets these for a new channel and never changes them afterwards.
 INSERT_ONLY_COLUMNS = ["published_at", "country"]
@@ -29,7 +38,7 @@ def channel_records(watch_lists: DataFrame, responses: DataFrame, as_of: datetim
     watched = watch_entries(watch_lists).select("channel_id").distinct()
     wanted = join_summary(asked, watched, "channel_id", "left_semi").select("request_id").distinct()
     return (
-        landed_items(good_responses(lookups, "extract"), CHANNEL_ITEM)
+        landed_items(good_responses(lookups, CHANNEL_ITEM, "extract"))
         .withColumns(channel_fields() | {"processed_at": instant(as_of)})
         .select("request_id", "landing", *CHANNEL_RECORD_COLUMNS)
         .distinct()
@@ -65,9 +74,16 @@ def extract_to_messages(
 
 
 def extract_to_table(
-    warehouse: Warehouse, responses: DataFrame, as_of: datetime, strict: bool = False
+    warehouse: Warehouse,
+    responses: DataFrame,
+    as_of: datetime,
+    strict: bool = False,
+    target: DatabaseTable | None = None,
 ) -> JobResult:
-    """Upsert the records into the channel table in landing order, creating it if it is missing."""
+    """Upsert the records into the channel table in landing order, creating it if it is missing.
+
+    That is the database table `target`, or else the warehouse's. Returns the whole table.
+    """
     run = run_for_responses(warehouse, "extract", responses, "extract", as_of)
     records = channel_records(run.read(WATCH_LISTS), responses, as_of).withColumn(
         "published_at", parse_instant(F.col("published_at"))
@@ -76,8 +92,11 @@ def extract_to_table(
     screened = with_problem(records, CHANNELS).withColumn("problem", problem)
     admitted = admit(run, screened, CHANNELS, strict)
     changes = collapse_changes(admitted.rows, CHANNELS.key, "landing", INSERT_ONLY_COLUMNS)
-    stored = run.read(CHANNELS, missing_ok=True)
-    channels = run.replace(CHANNELS, upsert(stored, changes, CHANNELS, as_of, INSERT_ONLY_COLUMNS))
-    return JobResult(
-        channels, {"records_upserted": admitted.accepted, "records_rejected": admitted.rejected}
-    )
+    report = {"records_upserted": admitted.accepted, "records_rejected": admitted.rejected}
+    if target:
+        rows = apply_defaults(changes, CHANNELS, as_of).select(*CHANNEL_CORE_COLUMNS)
+        target.upsert(rows, CHANNELS.key, [*INSERT_ONLY_COLUMNS, "created_at"])
+        return JobResult(target.read(warehouse.spark), report)
+    merge = partial(merged_rows, table=CHANNELS, as_of=as_of, insert_only=INSERT_ONLY_COLUMNS)
+    write_changes(run, CHANNELS, changes, merge)
+    return JobResult(warehouse.read(CHANNELS), report)

@@ -1,6 +1,7 @@
 """Ingestion: refresh the tracked channels, discover their uploads and queue those for polling."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from viewtrail.functions.payload import parse_instant
 from viewtrail.functions.text import empty_if_null, playlist_id, strip
 from viewtrail.functions.times import instant
 from viewtrail.jobs.common import JobResult, admit, run_for_responses
+from viewtrail.jobs.merging import write_changes
 from viewtrail.operators.constraints import with_problem
 from viewtrail.operators.grouping import last_per_key
-from viewtrail.operators.merge import upsert
+from viewtrail.operators.merge import merged_rows
 from viewtrail.sources import responses as api
 from viewtrail.sources.warehouse import Run, Warehouse
 from viewtrail.tables import CHANNELS, VIDEOS
@@ -28,7 +30,7 @@ def channel_lookups(responses: DataFrame) -> DataFrame:
     """Each channel's last item in the ingestion responses."""
     fields = api.channel_fields()
     items = (
-        api.landed_items(api.good_responses(responses, "ingest", "channels"), api.CHANNEL_ITEM)
+        api.landed_items(api.good_responses(responses, api.CHANNEL_ITEM, "ingest", "channels"))
         .withColumns(fields | {"published_at": parse_instant(fields["published_at"])})
         .select(*fields, "landing")
         .where(F.col("channel_id") != "")
@@ -38,8 +40,8 @@ def channel_lookups(responses: DataFrame) -> DataFrame:
 
 def playlist_entries(responses: DataFrame, as_of: datetime) -> DataFrame:
     """The videos among the first 50 items of each playlist's last response, newest first."""
-    first_page = F.slice(api.body_items(api.PLAYLIST_ITEM)["snippet"], 1, api.UPLOADS_PER_CHANNEL)
-    good = api.good_responses(responses, "ingest", "playlistItems")
+    first_page = F.slice("items.snippet", 1, api.UPLOADS_PER_CHANNEL)
+    good = api.good_responses(responses, api.PLAYLIST_ITEM, "ingest", "playlistItems")
     added_at = F.coalesce(parse_instant(F.col("entry.publishedAt")), instant(as_of))
     return (
         api.last_answers(good, "playlist_id", first_page.alias("entries"))
@@ -79,7 +81,7 @@ def with_metadata(uploads: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def enqueue(videos: DataFrame, uploads: DataFrame, as_of: datetime) -> DataFrame:
-    """`videos` with every upload active and due at once. A deleted video found again revives."""
+    """Each upload's new row in `videos`: active and due at once, even if it was deleted."""
     queued = uploads.withColumns(
         {
             "status": F.lit("active"),
@@ -88,7 +90,7 @@ def enqueue(videos: DataFrame, uploads: DataFrame, as_of: datetime) -> DataFrame
             "current_interval_hours": F.lit(FIRST_INTERVAL_HOURS).cast("decimal(5,2)"),
         }
     )
-    return upsert(videos, queued, VIDEOS, as_of, insert_only=["current_interval_hours"])
+    return merged_rows(videos, queued, VIDEOS, as_of, insert_only=["current_interval_hours"])
 
 
 def ingestion_run(warehouse: Warehouse, responses: DataFrame, as_of: datetime) -> Run:
@@ -99,21 +101,26 @@ def refresh_channels(
     warehouse: Warehouse, responses: DataFrame, as_of: datetime, strict: bool = False
 ) -> JobResult:
     """Merge the channel lookups into the channel table, opening date and country included."""
-    return _store_lookups(ingestion_run(warehouse, responses, as_of), responses, as_of, strict)
+    report = _store_lookups(ingestion_run(warehouse, responses, as_of), responses, as_of, strict)
+    return JobResult(warehouse.read(CHANNELS), report)
 
 
 def ingest_channels(
     warehouse: Warehouse, responses: DataFrame, as_of: datetime, strict: bool = False
 ) -> JobResult:
-    """Refresh the channels, then upsert their latest uploads with fresh metadata."""
-    run = ingestion_run(warehouse, responses, as_of)
+    """Refresh the channels, then upsert their latest uploads with fresh metadata.
+
+    Only the rows of these channels and videos are written, on top of any poll that commits
+    meanwhile. Returns the whole videos table.
+    """
+    run, channels = ingestion_run(warehouse, responses, as_of), warehouse.read(CHANNELS)
     refreshed = _store_lookups(run, responses, as_of, strict)
     uploads = with_metadata(
-        discovered_uploads(refreshed.rows, responses, as_of),
+        discovered_uploads(channels, responses, as_of),
         api.video_metadata(responses, "ingest"),
     )
     queued = _store_uploads(run, uploads, as_of, strict)
-    return JobResult(queued.rows, refreshed.report | queued.report)
+    return JobResult(queued.rows, refreshed | queued.report)
 
 
 def queue_uploads(
@@ -127,18 +134,18 @@ def queue_uploads(
     )
 
 
-def _store_lookups(run: Run, responses: DataFrame, as_of: datetime, strict: bool) -> JobResult:
+def _store_lookups(run: Run, responses: DataFrame, as_of: datetime, strict: bool) -> dict:
     admitted = admit(run, with_problem(channel_lookups(responses), CHANNELS), CHANNELS, strict)
     changes = admitted.rows.withColumn("processed_at", instant(as_of))
-    channels = run.replace(CHANNELS, upsert(run.read(CHANNELS), changes, CHANNELS, as_of))
-    return JobResult(
-        channels, {"channels_refreshed": admitted.accepted, "channels_rejected": admitted.rejected}
-    )
+    write_changes(run, CHANNELS, changes, partial(merged_rows, table=CHANNELS, as_of=as_of))
+    return {"channels_refreshed": admitted.accepted, "channels_rejected": admitted.rejected}
 
 
 def _store_uploads(run: Run, uploads: DataFrame, as_of: datetime, strict: bool) -> JobResult:
     admitted = admit(run, with_problem(uploads, VIDEOS), VIDEOS, strict)
-    videos = run.replace(VIDEOS, enqueue(run.read(VIDEOS, missing_ok=True), admitted.rows, as_of))
-    return JobResult(
-        videos, {"videos_upserted": admitted.accepted, "videos_rejected": admitted.rejected}
-    )
+    report = {
+        "videos_upserted": admitted.accepted,
+        "videos_rejected": admitted.rejected,
+        "merges_redone": write_changes(run, VIDEOS, admitted.rows, partial(enqueue, as_of=as_of)),
+    }
+    return JobResult(run.warehouse.read(VIDEOS), report)

@@ -1,4 +1,4 @@
-"""Upkeep of the stored tables: deletes, compaction, schema upgrades and the daily summary."""
+"""Upkeep of the stored tables: compaction, bucketing, schema upgrades and the daily summary."""
 
 from datetime import datetime
 
@@ -10,12 +10,11 @@ from viewtrail.analytics.snapshots import (
     daily_summary,
     merged_daily_summary,
     readings,
-    videos_with_snapshot_counts,
 )
 from viewtrail.functions.times import utc_date
 from viewtrail.jobs.common import JobResult
-from viewtrail.operators.joins import key_set
 from viewtrail.session import materialize
+from viewtrail.sources.histories import BUCKETED_FOLDER, write_bucketed
 from viewtrail.sources.warehouse import Dates, Run, Warehouse, dates_of
 from viewtrail.tables import CHANNELS, SNAPSHOTS, VIDEO_COUNTERS, VIDEOS, Table, fields
 
@@ -29,32 +28,6 @@ DAILY_ROLLUP = daily_summary_table("video_daily_rollup")
 ROLLUP_PROGRESS = Table("video_daily_rollup_progress", key=(), fields=fields(last_id="bigint"))
 
 
-def delete_channels(warehouse: Warehouse, channel_ids: DataFrame, as_of: datetime) -> JobResult:
-    """Delete the channels in the column `channel_id`, with their videos and those snapshots.
-
-    Children go before their parents, so a stop in between leaves no new orphans. Of the history,
-    only the dates that hold such snapshots are written anew. Returns what went with each deleted
-    channel.
-    """
-    attempt = warehouse.attempt("delete_channels", as_of)
-    channels, videos, snapshots = map(attempt.read, (CHANNELS, VIDEOS, SNAPSHOTS))
-    known = channel_ids.join(channels.select("channel_id"), "channel_id", "left_semi")
-    gone_channels = key_set(known, "channel_id")
-    gone_videos = videos.join(gone_channels, "channel_id", "left_semi")
-    video_ids = key_set(gone_videos, "video_id")
-    for table, keys in ((SNAPSHOTS, video_ids), (VIDEOS, video_ids), (CHANNELS, gone_channels)):
-        attempt.delete(table, keys)
-
-    removed = (
-        videos_with_snapshot_counts(gone_videos, snapshots.join(video_ids, "video_id", "left_semi"))
-        .groupBy("channel_id")
-        .agg(F.count("*").alias("videos_removed"), F.sum("snapshots").alias("snapshots_removed"))
-    )
-    deleted = channels.select("channel_id").join(gone_channels, "channel_id", "left_semi")
-    rows = deleted.join(removed, "channel_id", "left").fillna(0)
-    return JobResult(rows, {"channels_removed": gone_channels.count()})
-
-
 def compact_timeseries(warehouse: Warehouse, as_of: datetime) -> JobResult:
     """Rewrite the history as one sorted folder per date, without repeated snapshots.
 
@@ -74,6 +47,16 @@ def compact_timeseries(warehouse: Warehouse, as_of: datetime) -> JobResult:
     return JobResult(before.join(after, "scrape_date"), {"table": SNAPSHOTS.name})
 
 
+def bucket_timeseries(warehouse: Warehouse, buckets: int | None = None) -> JobResult:
+    """Write the history as the bucketed copy, which analyses by a video's age need not shuffle.
+
+    A bucket is one task for them. By default there are as many as shuffle partitions.
+    """
+    buckets = buckets or int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = write_bucketed(warehouse, warehouse.read(SNAPSHOTS), buckets)
+    return JobResult(rows, {"table": BUCKETED_FOLDER, "buckets": buckets})
+
+
 def upgrade_tables(warehouse: Warehouse, as_of: datetime) -> JobResult:
     """Rewrite channels and videos in the current schema, and fill each empty channel `title`.
 

@@ -75,7 +75,7 @@ def poll_answers(responses: DataFrame, policy: PollPolicy = STANDARD) -> DataFra
     responses asked for and none returned is 'deleted'. Failed requests say nothing about anything,
     and items that their request did not ask for are ignored.
     """
-    last_first = F.reverse(api.body_items(api.STATISTICS_ITEM))
+    last_first = F.reverse("items")
     index = F.array_position("item_ids", F.col("video_id")).cast("int") - 1
     landing = F.when(F.col("item").isNotNull(), F.struct("fetched_at", "request_id"))
     outcome = (
@@ -84,7 +84,7 @@ def poll_answers(responses: DataFrame, policy: PollPolicy = STANDARD) -> DataFra
         .otherwise("polled")
     )
     answers = (
-        api.good_responses(responses, "poll")
+        api.good_responses(responses, api.STATISTICS_ITEM, "poll")
         .select("run_at", "fetched_at", "request_id", "requested_ids", last_first.alias("items"))
         .withColumn("item_ids", F.col("items.id"))
         .withColumn("video_id", F.explode("requested_ids"))
@@ -162,20 +162,21 @@ def replay_poll_runs(
     """
     polls = responses.where(F.col("job") == "poll")
     replayed = warehouse.read(REPLAYED_REQUESTS, missing_ok=True)
-    runs = (
+    runs = materialize(
         polls.join(replayed.where(F.col("policy") == policy.name), "request_id", "left")
         .groupBy(F.unix_micros("run_at").alias("moment"))
         .agg(F.some(F.col("policy").isNull()).alias("is_open"))
         .dropna()
     )
-    is_open = {EPOCH + timedelta(microseconds=row.moment): row.is_open for row in runs.collect()}
-    open_runs, last_run = sorted(filter(is_open.get, is_open)), max(is_open, default=EPOCH)
+    (latest,) = runs.agg(F.zeroifnull(F.max("moment"))).first()
+    attempt = warehouse.attempt(f"replay_{policy.name}", EPOCH + timedelta(microseconds=latest))
 
-    attempt = warehouse.attempt(f"replay_{policy.name}", last_run)
     report = Counter(dict.fromkeys(OUTCOMES[:3], 0))
-    for start in range(0, len(open_runs), RUNS_PER_REPLAY_STEP):
-        step = open_runs[start : start + RUNS_PER_REPLAY_STEP]
-        report.update(_replay_step(attempt, polls, step, policy))
+    waiting = open_runs = runs.where("is_open").select("moment")
+    while step := waiting.orderBy("moment").take(RUNS_PER_REPLAY_STEP):
+        moments = [EPOCH + timedelta(microseconds=run.moment) for run in step]
+        report.update(_replay_step(attempt, polls, moments, policy))
+        waiting = open_runs.where(F.col("moment") > step[-1].moment)
 
     appended = attempt.written_so_far(SNAPSHOTS) or empty(warehouse.spark, SNAPSHOTS)
     added = appended.groupBy("video_id").agg(F.count("*").alias("snapshots_added"))

@@ -1,7 +1,6 @@
 """Jobs that rebuild the tracker's tables: from another tracker, from its archives, or repaired."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.analytics.snapshots import latest_readings, readings
 from viewtrail.functions.times import EPOCH, instant
-from viewtrail.jobs.common import JobResult, admit, quarantined_rows
+from viewtrail.jobs.common import JobResult, admit, append_screened, quarantined_rows
 from viewtrail.operators.constraints import with_problem
 from viewtrail.operators.grouping import last_per_key, row_counts, union_all
 from viewtrail.operators.merge import apply_defaults, assign_ids
@@ -20,6 +19,7 @@ from viewtrail.tables import (
     CHANNELS,
     CHANNELS_ARCHIVE,
     DEFAULT_INTERVAL_HOURS,
+    REPAIRED_SNAPSHOTS,
     SNAPSHOTS,
     SNAPSHOTS_ARCHIVE,
     VIDEO_COUNTERS,
@@ -27,19 +27,12 @@ from viewtrail.tables import (
     VIDEOS,
     VIDEOS_ARCHIVE,
     Table,
-    fields,
 )
 
 # Each live table after the one that it refers to.
 PARENTS = {CHANNELS: None, VIDEOS: CHANNELS, SNAPSHOTS: VIDEOS}
 NO_PARENT = "no_parent"
 
-REPAIRED_SNAPSHOTS = replace(
-    SNAPSHOTS,
-    name="view_timeseries_repaired",
-    fields=SNAPSHOTS.fields + fields(repaired_counters="array<string>"),
-)
-
 # Whom a row of each table belongs to, its time and its views, for the summary of an import.
 _SUMMARY_COLUMNS = {
     CHANNELS: ("channel_id", "processed_at", "total_views"),
@@ -70,6 +63,16 @@ def import_history(source: Mapping[Table, DataFrame], target: Warehouse) -> JobR
     return JobResult(summary, report)
 
 
+def import_rejections(target: Warehouse) -> DataFrame:
+    """The `table_name`, `row_key` and `problem` of each row that the import quarantined."""
+    return union_all(
+        quarantined_rows(Attempt(target, "import"), table).selectExpr(
+            f"'{table.name}' AS table_name", f"string({table.key[0]}) AS row_key", "problem"
+        )
+        for table in PARENTS
+    )
+
+
 def restore_rotation(
     source: Warehouse, target: Warehouse, as_of: datetime, archived_at: datetime | None = None
 ) -> JobResult:
@@ -117,7 +120,8 @@ def repair_timeseries(warehouse: Warehouse) -> JobResult:
     """Write the readings to `view_timeseries_repaired`, without the zeros of omitted counters.
 
     A counter of 0 or less takes the video's last positive value before it, or 0 if there is none.
-    Returns the readings, each with the number of its counters that were `repaired`.
+    Returns the readings, each with the number of its counters that were `repaired`. Analyses read
+    them as the history 'repaired'.
     """
     snapshots = warehouse.read(SNAPSHOTS)
 
@@ -149,10 +153,14 @@ def _import_table(attempt: Attempt, rows: DataFrame, table: Table, parent: Table
         problem = F.coalesce("problem", F.when(F.col("has_parent").isNull(), NO_PARENT))
         screened = screened.join(parents, list(parent.key), "left")
         screened = screened.select(*table.columns, problem.alias("problem"))
-    accepted = admit(attempt, screened, table).rows
-    new = accepted.join(attempt.read(table, missing_ok=True), list(table.key), "left_anti")
-    if not attempt.has_written(table) or not new.isEmpty():
-        attempt.append(table, new)
+    if not attempt.has_written(table):
+        append_screened(attempt, screened, table)
+        return
+    stored = attempt.read(table).select(F.col(*table.key).alias("stored_key"))
+    is_stored = (F.col(*table.key) == F.col("stored_key")) & F.col("problem").isNull()
+    remainder = admit(attempt, screened.join(stored, is_stored, "left_anti"), table)
+    if remainder.accepted:
+        attempt.append(table, remainder.rows)
 
 
 def _import_summary(attempt: Attempt, table: Table) -> DataFrame:

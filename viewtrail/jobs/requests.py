@@ -13,7 +13,7 @@ from viewtrail.jobs.polling import due_videos
 from viewtrail.operators.grouping import union_all
 from viewtrail.operators.ordered import with_position
 from viewtrail.session import materialize
-from viewtrail.sources.responses import IDS_PER_REQUEST, item_index, unreadable_responses
+from viewtrail.sources.responses import IDS_PER_REQUEST, inspected, listed_items
 from viewtrail.sources.warehouse import Warehouse
 from viewtrail.sources.watch_lists import watch_entries
 from viewtrail.tables import CHANNELS, RESPONSES, VIDEOS, WATCH_LISTS, Table, fields
@@ -74,7 +74,8 @@ def plan_requests(warehouse: Warehouse, as_of: datetime) -> JobResult:
 
 def check_responses(warehouse: Warehouse, responses: DataFrame, as_of: datetime) -> JobResult:
     """List the items of all good responses, and quarantine the bodies that cannot be read."""
-    unreadable = unreadable_responses(responses).withColumn("problem", F.lit("unreadable_body"))
-    unreadable = materialize(unreadable)
+    requests = materialize(inspected(responses))
+    unreadable = requests.where(F.col("item_ids").isNull()).drop("item_ids")
+    unreadable = unreadable.withColumn("problem", F.lit("unreadable_body"))
     quarantine(warehouse.attempt("check_responses", as_of), unreadable, RESPONSES)
-    return JobResult(item_index(responses), {"unreadable_responses": unreadable.count()})
+    return JobResult(listed_items(requests), {"unreadable_responses": unreadable.count()})

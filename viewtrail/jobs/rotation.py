@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.analytics.snapshots import videos_with_snapshot_counts
 from viewtrail.functions.times import instant
-from viewtrail.jobs.common import JobResult, admit, run_for_input
+from viewtrail.jobs.common import JobResult, admit, counted, run_for_input
 from viewtrail.jobs.seeding import count_records, with_seeds
 from viewtrail.operators.grouping import row_counts, top, union_all
 from viewtrail.operators.merge import assign_ids
@@ -27,12 +27,18 @@ from viewtrail.tables import (
 
 LIVE_TABLES = {"channel_rows": CHANNELS, "video_rows": VIDEOS, "snapshot_rows": SNAPSHOTS}
 ARCHIVES = {CHANNELS: CHANNELS_ARCHIVE, VIDEOS: VIDEOS_ARCHIVE, SNAPSHOTS: SNAPSHOTS_ARCHIVE}
+# The columns in which an archive differs from its live table.
+ARCHIVED_AS = {
+    VIDEOS_ARCHIVE: {"current_interval_hours": "round(current_interval_hours)"},
+    SNAPSHOTS_ARCHIVE: {"original_id": "id"},
+}
 PREVIEW_RECORDS = 5
 
 
 def archive_channels(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Copy the channel table into its archive, and return the archived rows."""
-    return _archive(warehouse, as_of, CHANNELS, CHANNELS_ARCHIVE)
+    _archive(warehouse, as_of, CHANNELS, CHANNELS_ARCHIVE)
+    return _archived(warehouse, as_of, CHANNELS)
 
 
 def archive_videos(warehouse: Warehouse, as_of: datetime, lossless: bool = False) -> DataFrame:
@@ -42,13 +48,14 @@ def archive_videos(warehouse: Warehouse, as_of: datetime, lossless: bool = False
     """
     if lossless:
         _archive(warehouse, as_of, VIDEOS, VIDEOS_FULL_ARCHIVE)
-    whole_hours = F.round("current_interval_hours")
-    return _archive(warehouse, as_of, VIDEOS, VIDEOS_ARCHIVE, current_interval_hours=whole_hours)
+    _archive(warehouse, as_of, VIDEOS, VIDEOS_ARCHIVE)
+    return _archived(warehouse, as_of, VIDEOS)
 
 
 def archive_timeseries(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Copy every snapshot into the archive, without a shuffle, and return the archived rows."""
-    return _archive(warehouse, as_of, SNAPSHOTS, SNAPSHOTS_ARCHIVE, original_id=F.col("id"))
+    _archive(warehouse, as_of, SNAPSHOTS, SNAPSHOTS_ARCHIVE)
+    return _archived(warehouse, as_of, SNAPSHOTS)
 
 
 def rotate_channels(
@@ -65,6 +72,8 @@ def rotate_channels(
     Records are checked before any write, and no live table is emptied before all are archived.
     A restart also archives what other jobs wrote since the stop. Other records for the same `as_of`
     take the place of those loaded before. Without a valid record, it needs `allow_empty`.
+
+    Rows are counted as they are written. Only what an earlier attempt wrote is read to be counted.
     """
     if dry_run:
         return preview_rotation(warehouse, records)
@@ -73,23 +82,27 @@ def rotate_channels(
     if not admitted.accepted and not allow_empty:
         raise ValueError("no record is valid, so the rotation would leave no channel to track")
 
-    seedings = _resets(warehouse, as_of, CHANNELS)
+    seedings, counts = _resets(warehouse, as_of, CHANNELS), {}
     if not seedings or seedings[-1].run != attempt.name:
         live = [attempt.read(table, missing_ok=True) for table in LIVE_TABLES.values()]
         if not all(rows.isEmpty() for rows in live):
-            archive_channels(warehouse, as_of)
-            archive_videos(warehouse, as_of, lossless)
-            archive_timeseries(warehouse, as_of)
+            if lossless:
+                _archive(warehouse, as_of, VIDEOS, VIDEOS_FULL_ARCHIVE)
+            counts = {t.name: _archive(warehouse, as_of, t, to) for t, to in ARCHIVES.items()}
         for table in (SNAPSHOTS, VIDEOS):
             if not _is_reset(warehouse, as_of, table):
                 attempt.replace(table, empty(warehouse.spark, table))
-        attempt.replace(
-            CHANNELS, with_seeds(empty(warehouse.spark, CHANNELS), admitted.rows, as_of)
-        )
+        seeded, loaded = counted(with_seeds(empty(warehouse.spark, CHANNELS), admitted.rows, as_of))
+        attempt.replace(CHANNELS, seeded)
+        counts["loaded"] = loaded()
 
     channels = warehouse.combine(CHANNELS, _resets(warehouse, as_of, CHANNELS)[-1:])
-    archived = {live.name: _archived(warehouse, as_of, live, to) for live, to in ARCHIVES.items()}
-    counts = row_counts(archived | {"loaded": channels})
+    uncounted = (live for live in ARCHIVES if counts.get(live.name) is None)
+    earlier = {live.name: _archived(warehouse, as_of, live) for live in uncounted}
+    if "loaded" not in counts:
+        earlier["loaded"] = channels
+    if earlier:
+        counts |= row_counts(earlier)
     report = {
         "channels_loaded": counts.pop("loaded"),
         "rows_archived": counts,
@@ -98,6 +111,14 @@ def rotate_channels(
     return JobResult(channels, report)
 
 
+def report_rows(spark: SparkSession, report: dict) -> DataFrame:
+    """A rotation's report as one row for each live table."""
+    seeded = {CHANNELS.name: (report["channels_loaded"], report["invalid_records"])}
+    rows = [(name, n, *seeded.get(name, (0, 0))) for name, n in report["rows_archived"].items()]
+    schema = "table_name string, rows_archived bigint, rows_loaded bigint, rows_rejected bigint"
+    return spark.createDataFrame(rows, schema)
+
+
 def preview_rotation(warehouse: Warehouse, records: DataFrame) -> JobResult:
     """The first valid records and the totals that a rotation would load and archive."""
     seeds = cleaned_seeds(records)
@@ -140,21 +161,25 @@ def seed_list_diff(
     )
 
 
-def _archive(
-    warehouse: Warehouse, as_of: datetime, live: Table, archive: Table, **changed: Column
-) -> DataFrame:
-    """Bring this rotation's part of `archive` up to date with `live`, and return that part."""
-    if not _is_reset(warehouse, as_of, live):
-        attempt = _archiving(warehouse, as_of, len(_resets(warehouse, as_of, live)))
-        rows = attempt.read(live, missing_ok=True)
-        rows = rows.withColumns(changed | {"archived_at": instant(as_of)})
-        earlier = attempt.written_so_far(archive)
-        if earlier is None:
-            attempt.append(archive, assign_ids(rows, "archive_id", attempt.last_id(archive)))
-        else:
-            key = "original_id" if "original_id" in changed else live.key[0]
-            _archive_remainder(attempt, archive, rows, earlier, key)
-    return _archived(warehouse, as_of, live, archive)
+def _archive(warehouse: Warehouse, as_of: datetime, live: Table, archive: Table) -> int | None:
+    """Bring this rotation's part of `archive` up to date with `live`.
+
+    Returns how many rows that part has, if they were all written just now.
+    """
+    if _is_reset(warehouse, as_of, live):
+        return None
+    resets = len(_resets(warehouse, as_of, live))
+    attempt = _archiving(warehouse, as_of, resets)
+    changed = {name: F.expr(value) for name, value in ARCHIVED_AS.get(archive, {}).items()}
+    rows = attempt.read(live, missing_ok=True)
+    rows = rows.withColumns(changed | {"archived_at": instant(as_of)})
+    if earlier := attempt.written_so_far(archive):
+        key = "original_id" if "original_id" in changed else live.key[0]
+        _archive_remainder(attempt, archive, rows, earlier, key)
+        return None
+    numbered, archived = counted(assign_ids(rows, "archive_id", attempt.last_id(archive)))
+    attempt.append(archive, numbered)
+    return None if resets else archived()
 
 
 def _archive_remainder(
@@ -188,7 +213,8 @@ def _archiving(warehouse: Warehouse, as_of: datetime, resets: int) -> Attempt:
     return warehouse.attempt(f"archive_{resets}", as_of)
 
 
-def _archived(warehouse: Warehouse, as_of: datetime, live: Table, archive: Table) -> DataFrame:
-    rounds = range(len(_resets(warehouse, as_of, live)) + 1)
-    parts = (_archiving(warehouse, as_of, resets).written_so_far(archive) for resets in rounds)
+def _archived(warehouse: Warehouse, as_of: datetime, live: Table) -> DataFrame:
+    """This rotation's part of the archive of `live`."""
+    archive, stages = ARCHIVES[live], range(len(_resets(warehouse, as_of, live)) + 1)
+    parts = (_archiving(warehouse, as_of, resets).written_so_far(archive) for resets in stages)
     return union_all(list(filter(None, parts)) or [empty(warehouse.spark, archive)])

@@ -45,15 +45,15 @@ ITEM_FIELDS = {
 
 def watched_videos(watch_lists: DataFrame, responses: DataFrame) -> DataFrame:
     """Follow each watch-list entry to its uploads playlist and that playlist's first 50 videos."""
-    uploads = F.get(api.body_items(api.CHANNEL_ITEM), 0).contentDetails.relatedPlaylists.uploads
+    uploads = F.get("items", 0).contentDetails.relatedPlaylists.uploads
     playlists = api.last_answers(
-        api.good_responses(responses, "trends", "channels"),
+        api.good_responses(responses, api.CHANNEL_ITEM, "trends", "channels"),
         "channel_id",
         uploads.alias("playlist_id"),
     )
-    video_ids = api.body_items(api.PLAYLIST_ITEM).contentDetails.videoId
+    video_ids = F.col("items.contentDetails.videoId")
     pages = api.last_answers(
-        api.good_responses(responses, "trends", "playlistItems"),
+        api.good_responses(responses, api.PLAYLIST_ITEM, "trends", "playlistItems"),
         "playlist_id",
         F.slice(video_ids, 1, api.UPLOADS_PER_CHANNEL).alias("video_ids"),
     )
@@ -77,7 +77,7 @@ def video_details(responses: DataFrame) -> DataFrame:
     for name, (path, absent) in ITEM_FIELDS.items():
         columns[name] = F.coalesce(f"item.{path}", F.lit(absent))
     items = (
-        api.landed_items(api.good_responses(responses, "trends", "videos"), api.VIDEO_ITEM)
+        api.landed_items(api.good_responses(responses, api.VIDEO_ITEM, "trends", "videos"))
         .withColumns(columns)
         .select(*columns, "landing")
         .where(F.col("video_id").isNotNull())

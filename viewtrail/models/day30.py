@@ -10,7 +10,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.analytics.snapshots import views_on_day
+from viewtrail.analytics.snapshots import join_videos, views_on_day
 from viewtrail.functions.numbers import from_log_count, log_count
 from viewtrail.functions.times import hours_between
 
@@ -48,7 +48,7 @@ def early_signals(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
             growth, F.log(last_age) - F.log(highest(age, hours))
         )
     return (
-        snapshots.join(videos, "video_id")
+        join_videos(snapshots, videos)
         .groupBy("video_id", "published_at")
         .agg(
             views_on_day(2),

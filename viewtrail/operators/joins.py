@@ -11,16 +11,38 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 HASH_ENTRY_BYTES = 64
 
 
+def if_small(rows: DataFrame) -> DataFrame:
+    """Stored `rows` to join a large table to: measured and, if small, marked for broadcast.
+
+    Spark cannot tell beforehand that a micro-batch or a list of changes has few keys, and would
+    start to shuffle the large table. Beyond the limit the join is a shuffle, in which adaptive
+    execution splits hot keys.
+    """
+    size, _ = _measure(rows)
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
 def key_set(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct values of a text or binary column, to semi-join or anti-join a large table to.
+    """The distinct values of a column, as `if_small` gives them, for a semi-join or anti-join."""
+    return if_small(materialize(rows.select(key).distinct()))
 
-    Spark cannot tell beforehand that a micro-batch or a list of deletions has few keys, and would
-    start to shuffle the large table. So the keys are measured and, if small, marked for broadcast.
-    Otherwise the join is a shuffle, in which adaptive execution splits hot keys.
+
+def join_in_place(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join that leaves as many of the large `rows` unshuffled as a broadcast allows.
+
+    `lookup` is narrow and has one row per key. If it is too large as a whole, the broadcast takes
+    the keys with most rows, and only the rows of the others are shuffled. So a hot key stays spread
+    over the tasks that read it, and an aggregation that follows reduces it there.
     """
-    keys = materialize(rows.select(key).distinct())
-    (size,) = keys.agg(F.zeroifnull(F.sum(F.octet_length(key) + HASH_ENTRY_BYTES))).first()
-    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
+    size, widest = _measure(lookup)
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key)
+    if not (room := MAX_BROADCAST_BYTES // widest):
+        return rows.join(lookup, key)
+    # Fewer than `room` keys can each have more than that share of the rows.
+    busy = rows.groupBy(key).count().where(F.col("count") > rows.count() / room)
+    near = F.broadcast(materialize(lookup.join(busy, key, "left_semi")))
+    return rows.join(near, key).unionByName(rows.join(near, key, "left_anti").join(lookup, key))
 
 
 def join_summary(
@@ -33,3 +55,10 @@ def join_summary(
     A join to a plain table needs no such help.
     """
     return rows.join(summary.hint("rebalance"), on, how)
+
+
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """About how many bytes all `rows`, and the widest of them, would take in a hash table."""
+    texts = (F.col(name).cast("string") for name in rows.columns)
+    size = F.octet_length(F.concat_ws("", *texts)) + HASH_ENTRY_BYTES
+    return tuple(rows.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first())

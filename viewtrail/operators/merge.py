@@ -6,10 +6,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtrail.functions.text import null_if_empty
 from viewtrail.functions.times import instant
 from viewtrail.operators.ordered import Order, with_position
 from viewtrail.tables import Field, Table
 
+INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
+
 
 def apply_defaults(rows: DataFrame, table: Table, as_of: datetime) -> DataFrame:
     """`rows` in the table's columns. Omitted columns take their default; explicit nulls stay."""
@@ -53,6 +56,46 @@ def upsert(
     return known.unionByName(apply_defaults(new, table, as_of))
 
 
+def merged_rows(
+    stored: DataFrame,
+    changes: DataFrame,
+    table: Table,
+    as_of: datetime,
+    insert_only: Sequence[str] = (),
+) -> DataFrame:
+    """Just the rows that `upsert` would insert or update. Of `stored` it reads the kept columns."""
+    kept = [name for name in table.columns if name in insert_only or name not in changes.columns]
+    new = apply_defaults(changes, table, as_of)
+    return with_stored(new, stored.select(*table.key, *kept), table, kept).drop("stored")
+
+
+def with_stored(
+    rows: DataFrame, stored: DataFrame, table: Table, kept: Sequence[str] = ()
+) -> DataFrame:
+    """Add the `stored` row of the same key as a struct, and take the `kept` columns from it.
+
+    For a new key the struct is null and all values stay.
+    """
+    old = F.col("stored")
+    before = stored.select(*table.key, F.struct(*stored.columns).alias("stored"))
+    return rows.join(before, list(table.key), "left").withColumns(
+        {name: F.when(old.isNull(), F.col(name)).otherwise(old[name]) for name in kept}
+    )
+
+
+def with_action(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the `action` that leads from the `stored` row to each row, and its `changed_columns`.
+
+    Those are sorted and joined by commas, and null unless the row is updated. Null equals null.
+    """
+    old = F.col("stored")
+    differing = (F.when(~F.col(name).eqNullSafe(old[name]), name) for name in sorted(table.columns))
+    changed = F.when(old.isNotNull(), null_if_empty(F.concat_ws(",", *differing)))
+    is_same = F.col("changed_columns").isNull()
+    action = F.when(old.isNull(), INSERTED).when(is_same, UNCHANGED).otherwise(UPDATED)
+    return rows.withColumn("changed_columns", changed).withColumn("action", action)
+
+
 def collapse_changes(
     changes: DataFrame, key: Sequence[str], order: str, insert_only: Sequence[str]
 ) -> DataFrame:

@@ -5,8 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail.session import scratch_folder
+from viewtrail.sources.histories import LIVE, WarehouseWithHistory
 from viewtrail.sources.warehouse import Warehouse
-from viewtrail.tables import Table
+from viewtrail.tables import SNAPSHOTS, VIDEOS, Table
 
 # The moment that queries stand at, and the one that parts training from test videos, unless the
 # caller gives others. They are fixed so that the same tables always give the same result.
@@ -14,15 +15,22 @@ AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
 SPLIT_AT = datetime(2023, 12, 10, tzinfo=UTC)
 
 
-def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """The named tables of a folder."""
-    warehouse = Warehouse(spark, data_dir)
+def read(
+    spark: SparkSession, data_dir: str, *tables: Table, history: str = LIVE
+) -> list[DataFrame]:
+    """The named tables of a folder, with the chosen `history` as its snapshots."""
+    warehouse = WarehouseWithHistory(spark, data_dir, history=history)
     return [warehouse.read(table) for table in tables]
 
 
-def trial(spark: SparkSession, data_dir: str) -> Warehouse:
+def tracked(spark: SparkSession, data_dir: str, history: str = LIVE) -> list[DataFrame]:
+    """The videos of a folder and their snapshots: 'live', or the 'repaired' or 'bucketed' copy."""
+    return read(spark, data_dir, VIDEOS, SNAPSHOTS, history=history)
+
+
+def trial(spark: SparkSession, data_dir: str, history: str = LIVE) -> Warehouse:
     """A warehouse that starts from the tables in `data_dir` and writes to a folder of its own."""
-    return Warehouse(spark, data_dir, scratch_folder(spark))
+    return WarehouseWithHistory(spark, data_dir, scratch_folder(spark), history=history)
 
 
 def blank(spark: SparkSession) -> Warehouse:

@@ -6,77 +6,78 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail.jobs import forecasting
 from viewtrail.models import baseline, hour_effects, saturation, similar_titles
-from viewtrail.plans.common import SPLIT_AT, read, trial
+from viewtrail.plans.common import SPLIT_AT, read, tracked, trial
+from viewtrail.sources.histories import LIVE
 from viewtrail.tables import PLANNED_UPLOADS, SNAPSHOTS, VIDEOS
 
 
-def baseline_view_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_view_curve(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """The typical 30-day cumulative view curve of all tracked videos."""
-    return forecasting.build_baseline_curve(trial(spark, data_dir)).rows
+    return forecasting.build_baseline_curve(trial(spark, data_dir, history)).rows
 
 
-def forecast_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_views(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """A 30-day forecast from the baseline curve for every planned upload."""
-    warehouse = trial(spark, data_dir)
+    warehouse = trial(spark, data_dir, history)
     return forecasting.forecast_views(warehouse, warehouse.read(PLANNED_UPLOADS)).rows
 
 
 def forecast_backtest(
-    spark: SparkSession, data_dir: str, split_at: datetime = SPLIT_AT
+    spark: SparkSession, data_dir: str, split_at: datetime = SPLIT_AT, history: str = LIVE
 ) -> DataFrame:
     """The baseline curve's error on later videos, for each forecast day."""
-    return baseline.backtest(*read(spark, data_dir, VIDEOS, SNAPSHOTS), split_at)
+    return baseline.backtest(*tracked(spark, data_dir, history), split_at)
 
 
-def approx_view_curve_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_view_curve_bands(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """Low, typical and high 30-day curves per category."""
-    return baseline.category_bands(*read(spark, data_dir, VIDEOS, SNAPSHOTS))
+    return baseline.category_bands(*tracked(spark, data_dir, history))
 
 
-def similar_past_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_past_videos(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """For each planned upload, the videos with the most similar titles and their first week."""
-    tables = read(spark, data_dir, PLANNED_UPLOADS, VIDEOS, SNAPSHOTS)
+    tables = read(spark, data_dir, PLANNED_UPLOADS, VIDEOS, SNAPSHOTS, history=history)
     return similar_titles.similar_past_videos(*tables)
 
 
-def fit_view_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_view_curves(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """Each video's final audience and how fast it gets there, from a fitted growth curve."""
-    return saturation.fit_view_curves(*read(spark, data_dir, VIDEOS, SNAPSHOTS))
+    return saturation.fit_view_curves(*tracked(spark, data_dir, history))
 
 
-def upload_hour_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_hour_effects(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """The effect of the publishing hour on first-week views, apart from that of the channel."""
-    return hour_effects.upload_hour_effects(*read(spark, data_dir, VIDEOS, SNAPSHOTS))
+    return hour_effects.upload_hour_effects(*tracked(spark, data_dir, history))
 
 
-def cluster_trajectory_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_trajectory_shapes(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """Each video's place among four typical growth shapes."""
-    return forecasting.cluster_shapes(trial(spark, data_dir)).rows
+    return forecasting.cluster_shapes(trial(spark, data_dir, history)).rows
 
 
 def forecast_views_learned(
-    spark: SparkSession, data_dir: str, split_at: datetime = SPLIT_AT
+    spark: SparkSession, data_dir: str, split_at: datetime = SPLIT_AT, history: str = LIVE
 ) -> DataFrame:
     """A 30-day forecast from title and upload time, for planned uploads and test videos."""
-    warehouse = trial(spark, data_dir)
+    warehouse = trial(spark, data_dir, history)
     requests = warehouse.read(PLANNED_UPLOADS)
     return forecasting.forecast_from_titles(warehouse, requests, split_at).rows
 
 
 def forecast_from_thumbnails(
-    spark: SparkSession, data_dir: str, split_at: datetime = SPLIT_AT
+    spark: SparkSession, data_dir: str, split_at: datetime = SPLIT_AT, history: str = LIVE
 ) -> DataFrame:
     """A 30-day forecast from title, upload time and the thumbnail's brightness and colours."""
-    warehouse = trial(spark, data_dir)
+    warehouse = trial(spark, data_dir, history)
     requests = warehouse.read(PLANNED_UPLOADS)
     return forecasting.forecast_from_thumbnails(warehouse, requests, split_at).rows
 
 
 def predict_day30_views(
-    spark: SparkSession, data_dir: str, split_at: datetime = SPLIT_AT
+    spark: SparkSession, data_dir: str, split_at: datetime = SPLIT_AT, history: str = LIVE
 ) -> DataFrame:
     """Views on day 30, predicted from the first 48 hours."""
-    return forecasting.predict_day30_views(trial(spark, data_dir), split_at).rows
+    return forecasting.predict_day30_views(trial(spark, data_dir, history), split_at).rows
 
 
 def predict_missing_category(

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail.analytics import history
-from viewtrail.plans.common import AS_OF, read
+from viewtrail.jobs import maintenance
+from viewtrail.plans.common import AS_OF, read, trial
 from viewtrail.tables import (
     CHANNELS,
     CHANNELS_ARCHIVE,
@@ -27,6 +28,14 @@ def video_timeseries(spark: SparkSession, data_dir: str, video_id: str | None =
     return history.video_timeseries(*read(spark, data_dir, SNAPSHOTS), video_id)
 
 
+def top_video_timeseries(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The readings of the most viewed videos, looked up by id across the compacted history."""
+    warehouse = trial(spark, data_dir)
+    maintenance.compact_timeseries(warehouse, AS_OF)
+    compacted = warehouse.read(SNAPSHOTS)
+    return history.lookup_timeseries(compacted, history.most_viewed(compacted, count))
+
+
 def video_trend_history(
     spark: SparkSession, data_dir: str, video_id: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Trial runs of the jobs that turn landed API responses into table rows."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.payload import parse_instant
 from viewtrail.jobs import backfill, cycle, extraction, ingestion, polling, requests, trend_capture
+from viewtrail.operators.merge import with_action, with_stored
 from viewtrail.plans.common import AS_OF, trial
 from viewtrail.sources.messages import with_record_text
-from viewtrail.sources.warehouse import Warehouse
-from viewtrail.tables import CHANNEL_RECORD_COLUMNS, RESPONSES, VIDEOS
+from viewtrail.sources.warehouse import FOLD, Warehouse
+from viewtrail.tables import CHANNEL_RECORD_COLUMNS, CHANNELS, RESPONSES, VIDEOS, Table
 
 
 def request_batches(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -42,6 +44,13 @@ def extract_channels_to_table(
     return extraction.extract_to_table(*_landed(spark, data_dir), as_of).rows
 
 
+def upsert_channel_records(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The channel rows that extraction writes, each with its action and changed columns."""
+    return _written_by(extraction.extract_to_table, CHANNELS, *_landed(spark, data_dir), as_of)
+
+
 def upsert_channel_refresh(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -61,6 +70,16 @@ def ingest_channels_queue_only(
     return ingestion.queue_uploads(*_landed(spark, data_dir), as_of).rows
 
 
+def upsert_videos(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The video rows that ingestion writes, each with its action and changed columns."""
+    return _written_by(ingestion.ingest_channels, VIDEOS, *_landed(spark, data_dir), as_of)
+
+
+def upsert_video_queue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The video rows that queueing alone writes, each with its action and changed columns."""
+    return _written_by(ingestion.queue_uploads, VIDEOS, *_landed(spark, data_dir), as_of)
+
+
 def collect_timeseries(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The outcome of one poll run for each due video."""
     return polling.collect_timeseries(*_landed(spark, data_dir), as_of).rows
@@ -113,6 +132,17 @@ def apply_video_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(VIDEOS)
 
 
+def _written_by(
+    job: Callable, table: Table, warehouse: Warehouse, responses: DataFrame, as_of: datetime
+) -> DataFrame:
+    """The rows in the files that `job` adds to `table`, compared with the table before."""
+    before, earlier = warehouse.read(table), warehouse.writes(table)
+    job(warehouse, responses, as_of)
+    added = [w for w in warehouse.writes(table) if w not in earlier and w.run != FOLD]
+    compared = with_action(with_stored(warehouse.combine(table, added), before, table), table)
+    return compared.select(*table.columns, "action", "changed_columns")
+
+
 def _landed(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
     warehouse = trial(spark, data_dir)
     return warehouse, warehouse.read(RESPONSES)

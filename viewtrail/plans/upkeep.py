@@ -5,12 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtrail.jobs import maintenance, recovery, rotation, seeding
+from viewtrail.jobs import (
+    cycle,
+    deletion,
+    maintenance,
+    recovery,
+    retirement,
+    rotation,
+    seeding,
+    sync,
+)
 from viewtrail.jobs.ingestion import is_trackable
 from viewtrail.plans.common import AS_OF, blank, read, trial
 from viewtrail.sources.seed_csv import records_by_position
 from viewtrail.sources.warehouse import Warehouse
-from viewtrail.tables import CHANNELS, CSV_LINES, SNAPSHOTS, VIDEOS
+from viewtrail.tables import CHANNELS, CSV_LINES, RESPONSES, SNAPSHOTS, VIDEOS
 
 
 def read_seed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +48,12 @@ def rotate_channels(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return rotation.rotate_channels(*_listed(spark, data_dir), as_of, allow_empty=True).rows
 
 
+def rotation_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The rows that a rotation archives and loads in each live table, as its writes count them."""
+    report = rotation.rotate_channels(*_listed(spark, data_dir), as_of, allow_empty=True).report
+    return rotation.report_rows(spark, report)
+
+
 def rotate_channels_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first channels that a rotation would load, and how much it would archive."""
     return rotation.rotate_channels(*_listed(spark, data_dir), AS_OF, dry_run=True).rows
@@ -66,8 +81,14 @@ def restore_rotation(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 def import_tracker_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that an empty tracker takes in and turns away when it imports the live tables."""
-    source = dict(zip(recovery.PARENTS, read(spark, data_dir, *recovery.PARENTS)))
-    return recovery.import_history(source, blank(spark)).rows
+    return recovery.import_history(_live_tables(spark, data_dir), blank(spark)).rows
+
+
+def import_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row that the import's gate turns away, with the reason, as the quarantine holds it."""
+    target = blank(spark)
+    recovery.import_history(_live_tables(spark, data_dir), target)
+    return recovery.import_rejections(target)
 
 
 def repair_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +98,26 @@ def repair_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """What goes when the channels without an uploads playlist are deleted."""
+    return _delete_untrackable(trial(spark, data_dir))
+
+
+def removal_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of that deletion: every channel and video that it takes, with the snapshots."""
     warehouse = trial(spark, data_dir)
-    untrackable = warehouse.read(CHANNELS).where(~is_trackable())
-    return maintenance.delete_channels(warehouse, untrackable, AS_OF).rows
+    _delete_untrackable(warehouse)
+    return warehouse.read(deletion.REMOVALS)
+
+
+def retire_dormant_videos(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each active video past day 30, archived if its views grew by at most 1% in the last week."""
+    return retirement.retire_dormant_videos(trial(spark, data_dir), as_of).rows
+
+
+def sync_tracker_database(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The rows that a sync inserts and updates in a copy of the tables, after a tracking cycle."""
+    source, target = trial(spark, data_dir), trial(spark, data_dir)
+    cycle.run_tracking_cycle(source, source.read(RESPONSES), as_of)
+    return sync.sync_tracker(source, dict.fromkeys(sync.PARENTS_FIRST, target)).rows
 
 
 def compact_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +134,15 @@ def incremental_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.roll_up_snapshots(warehouse).rows
 
 
+def _live_tables(spark: SparkSession, data_dir: str) -> dict:
+    return dict(zip(recovery.PARENTS, read(spark, data_dir, *recovery.PARENTS)))
+
+
+def _delete_untrackable(warehouse: Warehouse) -> DataFrame:
+    untrackable = warehouse.read(CHANNELS).where(~is_trackable())
+    return deletion.delete_channels(warehouse, untrackable, AS_OF).rows
+
+
 def _listed(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
     warehouse = trial(spark, data_dir)
     return warehouse, records_by_position(warehouse.read(CSV_LINES))

@@ -5,74 +5,86 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtrail.analytics import content, growth, snapshots, trends
-from viewtrail.jobs import exports
-from viewtrail.plans.common import AS_OF, read, trial
+from viewtrail.jobs import exports, maintenance
+from viewtrail.plans.common import AS_OF, read, tracked, trial
+from viewtrail.sources.histories import LIVE
 from viewtrail.tables import SNAPSHOTS, TRENDS, VIDEOS
 
 
-def latest_video_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_video_stats(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """Every video's latest counters, with its like and comment rates."""
-    return growth.latest_video_stats(*read(spark, data_dir, VIDEOS, SNAPSHOTS))
+    return growth.latest_video_stats(*tracked(spark, data_dir, history))
 
 
-def daily_view_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_view_trajectory(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """Each video's cumulative views on days 1 to 30 after publication."""
-    return snapshots.day_views(*read(spark, data_dir, VIDEOS, SNAPSHOTS))
+    return snapshots.day_views(*tracked(spark, data_dir, history))
 
 
-def snapshot_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucketed_view_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily views and gains of each video, from a bucketed copy that no join has to shuffle."""
+    warehouse = trial(spark, data_dir)
+    bucketed = maintenance.bucket_timeseries(warehouse).rows
+    return snapshots.with_day_gains(snapshots.day_views(warehouse.read(VIDEOS), bucketed))
+
+
+def snapshot_velocity(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """Gains and views per hour between consecutive polls."""
-    return growth.snapshot_velocity(*read(spark, data_dir, SNAPSHOTS))
+    return growth.snapshot_velocity(*read(spark, data_dir, SNAPSHOTS, history=history))
 
 
-def early_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_velocity(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """Each video's views at exactly 1, 2 and 24 hours of age."""
-    return growth.early_velocity(*read(spark, data_dir, VIDEOS, SNAPSHOTS))
+    return growth.early_velocity(*tracked(spark, data_dir, history))
 
 
-def trending_videos(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def trending_videos(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, history: str = LIVE
+) -> DataFrame:
     """The ten active videos per category that gained most views in the last 24 hours."""
-    return growth.trending_videos(*read(spark, data_dir, VIDEOS, SNAPSHOTS), as_of)
+    return growth.trending_videos(*tracked(spark, data_dir, history), as_of)
 
 
-def channel_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_daily_views(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """Each channel's view gain per day, with a trailing seven-day total."""
-    return growth.channel_daily_views(*read(spark, data_dir, VIDEOS, SNAPSHOTS))
+    return growth.channel_daily_views(*tracked(spark, data_dir, history))
 
 
-def view_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_spikes(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """The days on which a video surged after its launch."""
-    return growth.view_spikes(*read(spark, data_dir, SNAPSHOTS))
+    return growth.view_spikes(*read(spark, data_dir, SNAPSHOTS, history=history))
 
 
-def trajectory_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def trajectory_chart_points(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """Every video's history thinned to at most 60 points for a chart."""
-    return growth.chart_points(*read(spark, data_dir, SNAPSHOTS))
+    return growth.chart_points(*read(spark, data_dir, SNAPSHOTS, history=history))
 
 
-def trajectory_report(spark: SparkSession, data_dir: str, zone: str = "+05:30") -> DataFrame:
+def trajectory_report(
+    spark: SparkSession, data_dir: str, zone: str = "+05:30", history: str = LIVE
+) -> DataFrame:
     """The detail page's export: every snapshot with display-ready times and views."""
-    return exports.export_trajectory_report(trial(spark, data_dir), zone).rows
+    return exports.export_trajectory_report(trial(spark, data_dir, history), zone).rows
 
 
-def upload_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_time_performance(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """First-week views by weekday and hour of publication."""
-    return content.upload_time_performance(*read(spark, data_dir, VIDEOS, SNAPSHOTS))
+    return content.upload_time_performance(*tracked(spark, data_dir, history))
 
 
-def duration_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_performance(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """Reach and like rate by category and video length."""
-    return content.duration_performance(*read(spark, data_dir, VIDEOS, SNAPSHOTS))
+    return content.duration_performance(*tracked(spark, data_dir, history))
 
 
-def tag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_performance(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """How widely each tag is used, and the views of its videos."""
-    return content.tag_performance(*read(spark, data_dir, VIDEOS, SNAPSHOTS))
+    return content.tag_performance(*tracked(spark, data_dir, history))
 
 
-def breakout_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def breakout_videos(spark: SparkSession, data_dir: str, history: str = LIVE) -> DataFrame:
     """Each video's first week against its channel's previous uploads."""
-    return content.breakout_videos(*read(spark, data_dir, VIDEOS, SNAPSHOTS))
+    return content.breakout_videos(*tracked(spark, data_dir, history))
 
 
 def trend_growth(spark: SparkSession, data_dir: str) -> DataFrame:

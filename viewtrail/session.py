@@ -13,6 +13,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # JSON allows a name twice in one object, and such a response must not count as failed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A Python worker holds several copies of a batch, and texts or images fill the default 64 MB.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streams keep state per video and per channel, which would outgrow the default store's heap.

@@ -3,14 +3,17 @@
 Jobs read landed responses and never call the API, so a retried task spends no quota.
 A response is *good* if its status is 200 and its body is a JSON object. *Landing order* is
 `fetched_at`, `request_id` and the item's position; it decides which of several answers is last.
+
+A sound body is parsed once, which tells both whether it is good and what its items are.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtrail.functions.payload import is_json_object, parse_counter, parse_instant, parse_json
+from viewtrail.functions.payload import array_in_object, parse_counter, parse_instant
 from viewtrail.functions.text import empty_if_null, null_if_empty
 from viewtrail.operators.grouping import last_per_key
+from viewtrail.session import configure
 from viewtrail.tables import RESPONSES
 
 IDS_PER_REQUEST = 50
@@ -59,34 +62,32 @@ def read_responses(spark: SparkSession, path: str, file_format: str = "parquet")
     return spark.read.schema(RESPONSES.schema).format(file_format).load(path)
 
 
-def is_good() -> Column:
-    return F.col("http_status").eqNullSafe(200) & is_json_object(F.col("body"))
-
-
-def good_responses(responses: DataFrame, job: str, endpoint: str | None = None) -> DataFrame:
-    wanted = responses.where(F.col("job") == job)
-    return (wanted.where(F.col("endpoint") == endpoint) if endpoint else wanted).where(is_good())
+def with_items(responses: DataFrame, item_schema: str = "id string") -> DataFrame:
+    """Add the body's `items`, each a struct or else null. A failed response has null for them all.
 
+    They come out of a generator, because Spark would parse again for a filter on a plain column.
+    """
+    configure(responses.sparkSession)
+    items = array_in_object(F.col("body"), "items", f"struct<{item_schema}>")
+    if_answered = F.when(F.col("http_status") == 200, items)
+    return responses.withColumn("items", F.explode(F.array(if_answered)))
 
-def unreadable_responses(responses: DataFrame) -> DataFrame:
-    """The requests that claim success but whose body is not a JSON object, each once."""
-    return responses.where(F.col("http_status") == 200).where(~is_good()).distinct()
 
+def is_good() -> Column:
+    """Whether a response of `with_items` is good."""
+    return F.col("items").isNotNull()
 
-def body_items(item_schema: str) -> Column:
-    """The body's `items` as structs; none if it has no such array.
 
-    One element that is not an object voids Spark's reading of the whole array, which would look
-    like a batch of deleted videos. Such bodies are read again, element by element.
-    """
-    body = F.col("body")
-    at_once = parse_json(body, f"items array<struct<{item_schema}>>")["items"]
-    elements = parse_json(body, "items array<string>")["items"]
-    one_by_one = F.transform(elements, lambda element: parse_json(element, item_schema))
-    return F.coalesce(at_once, one_by_one, F.array())
+def good_responses(
+    responses: DataFrame, item_schema: str, job: str, endpoint: str | None = None
+) -> DataFrame:
+    """A job's good responses with their `items`. No other job's bodies are parsed."""
+    wanted = responses.where((F.col("job") == job) & (F.col("http_status") == 200))
+    wanted = wanted.where(F.col("endpoint") == endpoint) if endpoint else wanted
+    return with_items(wanted, item_schema).where(is_good())
 
 
-def landed_items(good: DataFrame, item_schema: str) -> DataFrame:
+def landed_items(good: DataFrame) -> DataFrame:
     """One row per `item` of each response, with its `position` from 1 and its `landing` order.
 
     Copies of a request repeat their items. That is harmless wherever the last item wins, and
@@ -95,9 +96,9 @@ def landed_items(good: DataFrame, item_schema: str) -> DataFrame:
     position = (F.col("position") + 1).alias("position")
     landing = F.struct("fetched_at", "request_id", position)
     return (
-        good.select("*", F.posexplode(body_items(item_schema)).alias("position", "item"))
+        good.select("*", F.posexplode("items").alias("position", "item"))
         .withColumns({"position": position, "landing": landing})
-        .drop("body")
+        .drop("body", "items")
     )
 
 
@@ -110,16 +111,32 @@ def last_answers(good: DataFrame, asked_as: str, answer: Column) -> DataFrame:
     return last.drop("fetched_at", "request_id")
 
 
+def inspected(responses: DataFrame) -> DataFrame:
+    """Each request that claims success, once: with its `item_ids`, or else its unreadable body."""
+
+    def item_id(item: Column) -> Column:
+        in_playlist = F.coalesce(item.snippet.resourceId.videoId, item.contentDetails.videoId)
+        return F.when(F.col("endpoint") == "playlistItems", in_playlist).otherwise(item.id)
+
+    found = {
+        "item_ids": F.transform("items", item_id),
+        "body": F.when(~is_good(), F.col("body")),
+    }
+    parsed = with_items(responses.where(F.col("http_status") == 200), PLAYLIST_ITEM)
+    return parsed.withColumns(found).drop("items").distinct()
+
+
+def listed_items(requests: DataFrame) -> DataFrame:
+    """One row for each of the `item_ids` of the `inspected` requests."""
+    items = requests.select("*", F.posexplode("item_ids").alias("index", "item_id"))
+    return items.selectExpr(
+        "request_id", "index + 1 AS position", "job", "run_at", "endpoint", "fetched_at", "item_id"
+    )
+
+
 def item_index(responses: DataFrame) -> DataFrame:
     """The id of every item of every good response, for all jobs; copies count once."""
-    in_playlist = F.coalesce("item.snippet.resourceId.videoId", "item.contentDetails.videoId")
-    item_id = F.when(F.col("endpoint") == "playlistItems", in_playlist).otherwise(F.col("item.id"))
-    return (
-        landed_items(responses.where(is_good()), PLAYLIST_ITEM)
-        .withColumn("item_id", item_id)
-        .select("request_id", "position", "job", "run_at", "endpoint", "fetched_at", "item_id")
-        .distinct()
-    )
+    return listed_items(inspected(responses))
 
 
 def channel_fields() -> dict[str, Column]:
@@ -148,7 +165,7 @@ def video_counters() -> dict[str, Column]:
 def video_metadata(responses: DataFrame, job: str) -> DataFrame:
     """Publish time and the six metadata columns from each video's last item; null where absent."""
     urls = (null_if_empty(f"item.snippet.thumbnails.{q}.url") for q in THUMBNAIL_QUALITIES)
-    items = landed_items(good_responses(responses, job, "videos"), VIDEO_ITEM).select(
+    items = landed_items(good_responses(responses, VIDEO_ITEM, job, "videos")).select(
         F.col("item.id").alias("video_id"),
         parse_instant(F.col("item.snippet.publishedAt")).alias("published_at"),
         "item.snippet.title",

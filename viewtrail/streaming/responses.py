@@ -75,7 +75,7 @@ REQUEST_RECOVERY = Table(
 def polled_items(responses: DataFrame) -> DataFrame:
     """The counters of every poll item that its request asked for, from a table or a stream."""
     return (
-        api.landed_items(api.good_responses(responses, "poll"), api.STATISTICS_ITEM)
+        api.landed_items(api.good_responses(responses, api.STATISTICS_ITEM, "poll"))
         .where(F.array_contains("requested_ids", F.col("item.id")))
         .withColumns(api.video_counters())
         .selectExpr("item.id AS video_id", "run_at AS scraped_at", *VIDEO_COUNTERS, "landing")
@@ -153,7 +153,7 @@ def start_request_recovery(
         run.append(REQUEST_LOG, batch)
 
     asked = F.struct("job", F.unix_micros("run_at"), "endpoint", "requested_ids")
-    requests = responses.withColumns(
+    requests = api.with_items(responses).withColumns(
         {"question": F.unhex(F.sha2(F.to_json(asked), 256)), "is_good": api.is_good()}
     ).select(*REQUEST_LOG.columns)
     return runner.start("request_recovery", requests, warehouse, write_batch, interval)
