@@ -1,17 +1,21 @@
 import base64
 import os
-from collections import Counter
+import struct
+from collections import ChainMap, Counter, defaultdict
 from fractions import Fraction
+from functools import reduce
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCUMENTS, documents, prose, table
+from tests.llm.corpus import DOCUMENTS, documents, prose, table, words
 from tests.rows import values
 from viewtrail.llm import queries, tokens
 from viewtrail.llm.mixing import Recipe, divide, mix, plan_mix
@@ -26,6 +30,39 @@ def corpus(spark):
     return table(spark, DOCUMENTS, [(n, "x" * 10, *leaf) for n, leaf in enumerate(leaves)])
 
 
+@pytest.fixture(scope="module")
+def encoding() -> tiktoken.Encoding:
+    lines = Path(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_VOCABULARY).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("bpe", pat_str=tokens.PIECES, mergeable_ranks=ranks, special_tokens={})
+
+
+def poured(budget: float, room: dict[tuple, int], weights: tuple, level: int = 0) -> dict:
+    """Each leaf's tokens, by raising one level over the children until the budget is spent."""
+    if level == len(weights):
+        return dict.fromkeys(room, budget)
+    children = {
+        name: {leaf: size for leaf, size in room.items() if leaf[level] == name}
+        for name in {leaf[level] for leaf in room}
+    }
+    low, high = 0, 1e12
+    for _ in range(80):
+        middle = (low + high) / 2
+        shares = {
+            name: min(middle * weights[level].get(name, 1), sum(below.values()))
+            for name, below in children.items()
+        }
+        low, high = (middle, high) if sum(shares.values()) < budget else (low, middle)
+    parts = (poured(shares[name], below, weights, level + 1) for name, below in children.items())
+    return dict(ChainMap(*parts))
+
+
+def chained_hash(*parts: bytes) -> int:
+    """Spark's `xxhash64` of values with these bytes."""
+    state = reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+    return state - 2**64 * (state >= 2**63)
+
+
 def used_by_leaf(plan) -> list[int]:
     used = Counter()
     for lang, source, count in values(plan, "lang", "source", "tokens_used"):
@@ -88,21 +125,19 @@ def test_odd_rows_have_their_stated_results(spark):
         Recipe(source_weights={"a": -1})
 
 
-def test_token_counts_equal_those_of_encoding_whole_texts(spark):
-    lines = Path(os.environ["TOKENIZER_DIR"], tokens.DEFAULT_VOCABULARY).read_bytes().splitlines()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding(
-        "test", pat_str=tokens.PIECES, mergeable_ranks=ranks, special_tokens={}
-    )
+def test_token_counts_equal_those_of_encoding_whole_texts(spark, encoding):
     random = Random(2)
     pieces = [
         " ", "  ", "\n", "\t", " ", "\x1c", "it", "'s", "Été", "12", "?!", "😀", "<|endoftext|>"
     ]
     texts = ["".join(random.choices(pieces, k=random.randrange(25))) for _ in range(300)]
     texts += [None, prose(random, 30_000)]
-    counted = documents(spark, [*texts, " " * 2**17]).withColumn("n", tokens.count_tokens("text"))
-    *found, blank = (count for _, count in values(counted, "doc_id", "n"))
-    assert found == [len(encoding.encode_ordinary(text or "")) for text in texts] and blank > 0
+    texts += ["\n".join(words(random, 20_000)), "".join(random.choices(pieces[2:], k=20_000))]
+    texts += ["".join(words(random, 8_000)), " " * 2**17]
+    texts += ["x" + unit * 30_001 for unit in ("a", "=", "\n", "0", "漢", "abc")]
+    counted = documents(spark, texts).withColumn("n", tokens.count_tokens("text"))
+    found = [count for _, count in values(counted, "doc_id", "n")]
+    assert found == [len(encoding.encode_ordinary(text or "")) for text in texts]
 
 
 def test_the_query_meets_the_domain_weights_to_the_token(spark, sample_dir):
@@ -110,3 +145,26 @@ def test_the_query_meets_the_domain_weights_to_the_token(spark, sample_dir):
     used = dict(plan.groupBy("domain").sum("tokens_used").collect())
     for domain, weight in queries.DEFAULT_RECIPE.domain_weights.items():
         assert used[domain] == pytest.approx(weight * sum(used.values()), abs=1)
+
+
+def test_the_query_equals_a_plain_budget_tree_and_prefix(spark, sample_dir, encoding):
+    recipe, streams = queries.DEFAULT_RECIPE, defaultdict(list)
+    for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
+        domain = recipe.domain_of_source.get(row["source"], recipe.default_domain)
+        size = len(encoding.encode_ordinary(row["text"]))
+        for epoch in range(recipe.max_epochs if size else 0):
+            longs = (epoch, row["doc_id"], chained_hash(row["text"].encode()))
+            draw = chained_hash(bytes(4), *(struct.pack("<q", value) for value in longs))
+            streams[domain, row["lang"], row["source"]].append((epoch, draw, row["doc_id"], size))
+    room = {leaf: sum(use[3] for use in stream) for leaf, stream in streams.items()}
+    exact = poured(sum(room.values()) / recipe.max_epochs, room, recipe.weights)
+
+    plan = queries.source_mix(spark, sample_dir).collect()
+    budgets = {(use.domain, use.lang, use.source): use.leaf_budget for use in plan}
+    assert budgets == pytest.approx(exact, abs=2)
+    expected = []
+    for leaf, left in budgets.items():
+        for epoch, _, doc_id, size in sorted(streams[leaf]):
+            expected += [(doc_id, epoch, min(size, left))] if left > 0 else []
+            left -= size
+    assert sorted((use.doc_id, use.epoch, use.tokens_used) for use in plan) == sorted(expected)

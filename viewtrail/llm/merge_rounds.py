@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 from viewtrail.llm.piece_model import NORMAL, SPACE_MARK, PieceModel
+from viewtrail.llm.seams import stitched
 
 NO_PAIR = 2**30
 # A word takes as many rounds as it has symbols, so a longer one is merged in chunks and stitched.
@@ -131,30 +132,14 @@ class Merger:
         chunks = self._rounds(Ragged(words.values, borders))
 
         first = np.searchsorted(borders, offsets)
-        stitched = [self._stitch(chunks, range(first[n], first[n + 1])) for n in long_words]
+        wholes = [self._stitch(chunks, range(first[n], first[n + 1])) for n in long_words]
         first[long_words] = len(borders) - 1 + np.arange(len(long_words))
-        sizes = np.append(np.diff(chunks.offsets), np.fromiter(map(len, stitched), np.int64))
-        return Ragged.of_sizes(np.concatenate([chunks.values, *stitched]), sizes).take(first[:-1])
+        sizes = np.append(np.diff(chunks.offsets), np.fromiter(map(len, wholes), np.int64))
+        return Ragged.of_sizes(np.concatenate([chunks.values, *wholes]), sizes).take(first[:-1])
 
     def _stitch(self, chunks: Ragged, numbers: range) -> np.ndarray:
-        """Exactly the symbols of a whole word, from those of its chunks.
-
-        Pieces are their text's encoding if every two neighbours are the encoding of theirs. So the
-        pieces around each seam are merged anew, ever more of them until the outermost ones stay.
-        """
-        done = chunks.row(numbers[0]).tolist()
-        for number in numbers[1:]:
-            following, back, ahead = chunks.row(number).tolist(), 2, 2
-            while True:
-                before = (*done[-back:], *following[:ahead])
-                after = self._merge_again(before)
-                start_holds = back >= len(done) or after[0] == before[0]
-                end_holds = ahead >= len(following) or after[-1] == before[-1]
-                if start_holds and end_holds:
-                    break
-                back, ahead = back * (1 if start_holds else 2), ahead * (1 if end_holds else 2)
-            done[-back:] = after + following[ahead:]
-        return np.array(done, np.int32)
+        rows = (chunks.row(number).tolist() for number in numbers)
+        return np.array(stitched(rows, self._merge_again), np.int32)
 
     def _merge_again(self, ids: tuple[int, ...]) -> list[int]:
         symbols = self._symbols("".join(self.pieces[n] for n in ids))

@@ -7,10 +7,13 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from viewtrail.llm.seams import stitched
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level vocabularies cut a text into pieces before they merge bytes within each.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -18,7 +21,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 CACHED_WORDS = 2**20
 CACHED_WORD_CHARS = 32
-MAX_RUN_CHARS = 2**14
+# The encoder fails or takes quadratic time on very long runs, so they reach it in chunks.
+CHUNK = 2**10
 
 
 def count_tokens(text: Column | str, vocabulary: str | None = None) -> Column:
@@ -26,8 +30,7 @@ def count_tokens(text: Column | str, vocabulary: str | None = None) -> Column:
 
     `vocabulary` is a rank file in tiktoken's format, by default `DEFAULT_VOCABULARY` in the folder
     that the environment variable TOKENIZER_DIR names. It is read here and travels with the tasks.
-    Counts are exact, except that a run of over `MAX_RUN_CHARS` characters in which no space starts
-    a word is encoded in parts of that length, since the encoder cannot take runs of any length.
+    Counts are exact for texts of any length, with or without spaces.
     """
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     entries = map(bytes.split, path.read_bytes().splitlines())
@@ -49,10 +52,9 @@ class _WordCounts(dict):
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        encoding = tiktoken.Encoding(
+        self.encoding = tiktoken.Encoding(
             "bpe", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}
         )
-        self.encode = encoding.encode_ordinary
 
     def __missing__(self, word: str) -> int:
         count = self.of_run(" " + word)
@@ -63,10 +65,16 @@ class _WordCounts(dict):
         return count
 
     def of_run(self, run: str) -> int:
-        if len(run) <= MAX_RUN_CHARS:
-            return len(self.encode(run))
-        starts = range(0, len(run), MAX_RUN_CHARS)
-        return sum(self.of_run(run[start : start + MAX_RUN_CHARS]) for start in starts)
+        if len(run) <= CHUNK:
+            return len(self.encoding.encode_ordinary(run))
+        return sum(self.of_piece(piece[0].encode()) for piece in regex.finditer(PIECES, run))
+
+    def of_piece(self, piece: bytes) -> int:
+        merge, spell = self.encoding._encode_single_piece, self.encoding.decode_bytes
+        if len(piece) <= CHUNK:
+            return len(merge(piece))
+        chunks = (merge(piece[start : start + CHUNK]) for start in range(0, len(piece), CHUNK))
+        return len(stitched(chunks, lambda ids: merge(spell(ids))))
 
     def of_text(self, text: str) -> int:
         first, *words = SPACE_BEFORE_WORD.split(text)
