@@ -2,11 +2,13 @@ import re
 from os.path import commonprefix
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import DOCUMENTS, documents, physical_plan, prose, table
+from tests.llm.corpus import DOCUMENTS, arrow, documents, physical_plan, prose, table
 from tests.rows import values
+from viewtrail.llm import queries
 from viewtrail.llm.line_dedup import dedup_lines, drop_repeated_lines
 
 RESULTS = ["doc_id", "text", "n_lines", "n_exact_lines", "n_near_lines"]
@@ -60,6 +62,15 @@ def test_results_equal_brute_force(spark, edits, min_chars):
     assert values(dedup_lines(documents(spark, texts), edits, min_chars), *RESULTS) == expected
 
 
+def test_the_query_holds_lines_of_every_length_to_the_bound(spark, tmp_path):
+    random = Random(6)
+    texts = ["Read more here!", "Read more here!!", "x", "y", "xyz", "xy"]
+    texts += ["".join(random.choices("abc", k=random.randint(1, 7))) for _ in range(200)]
+    pq.write_table(arrow(DOCUMENTS, list(enumerate(texts))), tmp_path / "documents.parquet")
+    found = queries.deduplicated_lines(spark, str(tmp_path))
+    assert values(found, *RESULTS) == by_brute_force(texts, edits=1, min_chars=1)
+
+
 def test_an_edit_is_found_at_every_position_but_a_swap_is_two(spark):
     random, texts = Random(3), []
     for at in range(33):
@@ -82,7 +93,7 @@ def test_two_edits_are_found_in_long_and_in_periodic_lines(spark):
 
 def test_odd_rows_have_their_stated_results(spark):
     long_line = prose(Random(4), 30_000)
-    rows = [(5, None), (6, ""), (7, "a\n\na"), (7, "a\n\na"), (None, "b"), (8, "b\nc")]
+    rows = [(5, None), (6, ""), (7, "aa\n\naa"), (7, "aa\n\naa"), (None, "b"), (8, "b\nc\ndd")]
     rows += [(9, long_line), (10, long_line[:99_999] + "#" + long_line[99_999:])]
     given = table(spark, DOCUMENTS, rows).withColumns(
         dict.fromkeys(["near", "N_LINES"], F.lit("x"))
@@ -92,8 +103,8 @@ def test_odd_rows_have_their_stated_results(spark):
     assert values(result, *RESULTS) == [
         (5, None, 0, 0, 0),
         (6, "", 0, 0, 0),
-        *[(7, "a\n", 2, 1, 0)] * 2,
-        (8, "c", 2, 1, 0),
+        *[(7, "aa\n", 2, 1, 0)] * 2,
+        (8, "dd", 3, 1, 1),
         (9, long_line, 1, 0, 0),
         (10, "", 1, 0, 1),
         (None, "b", 1, 0, 0),

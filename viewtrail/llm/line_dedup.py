@@ -22,14 +22,14 @@ from viewtrail.operators.joins import join_summary
 END_STEP = 8
 
 
-def dedup_lines(documents: DataFrame, max_edits: int = 1, min_near_chars: int = 16) -> DataFrame:
+def dedup_lines(documents: DataFrame, max_edits: int = 1, min_near_chars: int = 1) -> DataFrame:
     """Remove from `text` each line that lies within `max_edits` of an earlier line.
 
     An edit inserts, deletes or replaces a character. Each further one multiplies the cost.
 
     Lines end at a line feed. They are ordered by `doc_id`, nulls first, and then by their place in
-    the text; an earlier line counts whether or not it stays. Blank lines always stay. Lines of
-    under `min_near_chars` characters, in which one character can change the sense, match only
+    the text; an earlier line counts whether or not it stays. Blank lines always stay. The edit
+    bound holds for lines of every length, unless `min_near_chars` asks that shorter ones match only
     exactly.
 
     Returns every row, with the remaining `text` and the counts `n_lines` (not blank, before the
@@ -45,7 +45,7 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1, min_near_chars: int =
 
 
 def drop_repeated_lines(
-    documents: DataFrame, max_edits: int = 1, min_near_chars: int = 16
+    documents: DataFrame, max_edits: int = 1, min_near_chars: int = 1
 ) -> DataFrame:
     """As `dedup_lines`, but in the given columns only, and without the rows that keep no line."""
     numbers = _line_numbers(documents, max_edits, min_near_chars).where("size(first) > size(near)")
@@ -54,6 +54,26 @@ def drop_repeated_lines(
     return packed(documents).join(numbers, "document").select(rebuilt).select("row.*")
 
 
+def original_texts(remaining: DataFrame, documents: DataFrame) -> DataFrame:
+    """For each `document` of `remaining` that has lost lines, its whole `text` in `documents`.
+
+    That is a text of the same id which holds the document's first line and is longer.
+    """
+    first_line = F.get(F.filter(F.split("text", "\n"), _has_content), 0)
+    remnants = remaining.where(first_line.isNotNull()).select(
+        "doc_id",
+        document_key().alias("document"),
+        F.xxhash64(first_line).alias("first_line"),
+        F.octet_length("text").alias("remaining_bytes"),
+    )
+    holds_it = F.exists(F.split("text", "\n"), lambda line: F.xxhash64(line) == F.col("first_line"))
+    return (
+        join_summary(documents.select("doc_id", "text"), remnants.distinct(), "doc_id")
+        .where((F.octet_length("text") > F.col("remaining_bytes")) & holds_it)
+        .select("document", "text")
+    )
+
+
 def _line_numbers(documents: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
     """Which lines of each `document` are `first` occurrences, and which of those `near` repeats."""
     if max_edits < 0:
