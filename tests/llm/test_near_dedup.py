@@ -84,6 +84,27 @@ def test_a_large_family_takes_few_comparisons_for_each_member(spark, monkeypatch
     assert sum(compared) < 10 * len(texts)
 
 
+def test_templated_texts_take_linear_comparisons_and_none_twice(spark, monkeypatch):
+    compared, confirm = [], near_dedup._confirm
+
+    def note_and_confirm(candidates, *others):
+        pairs = values(candidates.distinct(), "node.doc_id", "centre.doc_id")
+        compared[-1] += map(frozenset, pairs)
+        return confirm(candidates, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirm", note_and_confirm)
+    monkeypatch.setattr(near_dedup, "CENTRES_PER_TILE", 50)
+    random = Random(5)
+    slots = [words(random, 2 if n % 10 == 5 else 1) for n in range(200)]
+    for count in (300, 600):
+        compared.append([])
+        texts = [" ".join(map(random.choice, slots)) for _ in range(count)]
+        groups = near_dedup.find_groups(documents(spark, texts), 0.85)
+        assert found(groups) == by_brute_force(texts, "0.85")
+        assert len(set(compared[-1])) == len(compared[-1]) < 30 * count
+    assert len(compared[1]) < 2.5 * len(compared[0])
+
+
 @pytest.mark.parametrize("size", [8, 400])
 def test_bins_agree_as_often_as_sets_overlap_however_few_are_filled(spark, size):
     random, texts = Random(size), []

@@ -21,6 +21,8 @@ GOLDEN, MIX_1, MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111E
 
 HASHES = pa.list_(pa.int64())
 SKETCH = pa.struct([("size", pa.int64()), ("digest", pa.binary()), ("buckets", HASHES)])
+PARITY_WORDS = 8
+HASHED_SET = pa.struct([("hashes", HASHES), ("parity", HASHES)])
 OVERLAP = pa.struct([("intersection", pa.int64()), ("union", pa.int64())])
 
 
@@ -46,9 +48,15 @@ class MinHash:
         turns = np.random.default_rng(self.seed).permuted(turns, axis=1).T.copy()
         return _each_row(lambda words: self._sketch(words, turns), SKETCH, text)
 
-    def shingle_hashes(self, text: Column | str) -> Column:
-        """The distinct 64-bit hashes of the shingles."""
-        return _each_row(lambda words: self._hashes(words).view(np.int64), HASHES, text)
+    def hashed_set(self, text: Column | str) -> Column:
+        """The shingles' distinct 64-bit `hashes`, and their `parity` for `least_difference`."""
+
+        def describe(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            hashes, bits = self._hashes(words).view(np.int64), 64 * PARITY_WORDS
+            is_odd = np.bincount(hashes % bits, minlength=bits) % 2
+            return hashes, np.packbits(is_odd).view(np.int64)
+
+        return _each_row(describe, HASHED_SET, text)
 
     def overlap(self, one: Column | str, other: Column | str) -> Column:
         """The exact sizes of the `intersection` and `union` of two texts' shingles, unhashed."""
@@ -89,6 +97,15 @@ class MinHash:
         return len(hashes), xxhash.xxh3_128_digest(hashes), buckets.view(np.int64)
 
 
+def least_difference(parity: Column, other: Column) -> Column:
+    """How many shingles at least only one of two sets has.
+
+    Each shingle flips one bit of its set's parity, so shared ones cancel (Sandes, Teodoro and Melo,
+    "Bitmap filter: Speeding up exact set similarity joins with bitwise operations", 2020).
+    """
+    return sum(F.bit_count(parity[word].bitwiseXOR(other[word])) for word in range(PARITY_WORDS))
+
+
 def _combine(columns: list[np.ndarray] | np.ndarray, seed: int | np.ndarray) -> np.ndarray:
     """One well-mixed hash for each position of the equally long `columns` of hashes."""
     value = columns[0] ^ seed

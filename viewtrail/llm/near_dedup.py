@@ -8,7 +8,8 @@ that: the members of buckets that still span several components are decided exac
 into finer buckets by their rarest shingles, one of which similar sets must share (Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection", 2008). That parts the texts which have
 only a template or a passage in common. These buckets get stars too, around the members outside
-their largest component, until none has such a member left.
+their largest component, until none has such a member left. There a member and a centre become a
+candidate only if 64 bytes of parity bits leave room for a link, and only once.
 """
 
 from collections.abc import Callable
@@ -18,11 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.llm.common import document_key, packed, settle, without
-from viewtrail.llm.minhash import MinHash
+from viewtrail.llm.minhash import MinHash, least_difference
 from viewtrail.operators.components import connected_components
 from viewtrail.operators.joins import join_summary
 
 CENTRE_GROWTH = 16
+CENTRES_PER_TILE = 4096
 
 
 def find_groups(
@@ -61,10 +63,24 @@ def find_groups(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, threshold: float = 0.8, minhash: MinHash = MinHash()
+    documents: DataFrame,
+    threshold: float = 0.8,
+    minhash: MinHash = MinHash(),
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows that `find_groups` keeps, unchanged, but only one of equal id and text."""
-    groups = find_groups(documents, threshold, minhash)
+    """The rows that `find_groups` keeps, unchanged, but only one of equal id and text.
+
+    Stored `originals` give the `text` that a `document` had before it was shortened. It then also
+    goes if that text links it to a lesser id, so that no remnant of a copy passes for new.
+    """
+    versions = documents.select(document_key().alias("document"), "text")
+    versions = versions.unionByName(originals) if originals else versions
+    groups = find_groups(versions.select("document.doc_id", "text"), threshold, minhash)
+    if originals:
+        earlier = originals.select(F.col("document").alias("remnant"), "document.doc_id", "text")
+        earlier = earlier.select("remnant", document_key().alias("document"))
+        copies = groups.where("NOT kept").join(earlier, "document").select("remnant", "kept")
+        groups = groups.select("document", "kept").union(copies)
     verdicts = groups.groupBy("document").agg(
         F.every("kept").alias("kept"), F.count("*").alias("n")
     )
@@ -98,7 +114,7 @@ def _link(leaders: DataFrame, texts: DataFrame, threshold: Fraction, minhash: Mi
     if undecided.isEmpty():
         return components
     members = _by_rare_shingles(texts.join(undecided, "node"), threshold, minhash)
-    return _further_stars(members, components, confirm)
+    return _further_stars(members, components, spokes, threshold, confirm)
 
 
 def _first_stars(members: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -131,7 +147,8 @@ def _by_rare_shingles(texts: DataFrame, threshold: Fraction, minhash: MinHash) -
     If s of its n shingles are at least that common, it reaches the threshold t with a set of m only
     if s >= t * (n + m - s). The greatest such m is its `reach`, and some member must be within it.
     """
-    hashed = settle(texts.select("node", minhash.shingle_hashes("text").alias("hashes")))
+    hashed = texts.select("node", minhash.hashed_set("text").alias("hashed"))
+    hashed = settle(hashed.select("node", "hashed.*"))
     shingles = hashed.selectExpr("node", "size(hashes) AS size", "hashes")
     shingles = shingles.select("node", "size", F.explode("hashes").alias("bucket"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
@@ -145,32 +162,52 @@ def _by_rare_shingles(texts: DataFrame, threshold: Fraction, minhash: MinHash) -
     partners = members.groupBy(F.col("bucket").alias("at"), F.col("size").alias("their_size"))
     partners = partners.agg(F.max("reach").alias("their_reach"))
     is_mutual = F.expr("bucket = at AND their_size <= reach AND size <= their_reach")
-    return members.join(partners, is_mutual, "left_semi")
+    return members.join(partners, is_mutual, "left_semi").join(hashed.drop("hashes"), "node")
 
 
 def _further_stars(
-    members: DataFrame, components: DataFrame, confirm: Callable[[DataFrame], DataFrame]
+    members: DataFrame,
+    components: DataFrame,
+    spokes: DataFrame,
+    threshold: Fraction,
+    confirm: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Let outsiders serve as centres and leave, more each round, until no bucket has one."""
-    centres_per_bucket = CENTRE_GROWTH
+    pair = F.array(F.least("node", "centre"), F.greatest("node", "centre")).alias("pair")
+    decided, centres_per_bucket = spokes.select(pair), CENTRE_GROWTH
     while not (waiting := settle(_undecided(members, components))).isEmpty():
         is_drawn = F.pmod(F.xxhash64("node"), F.col("outsiders")) < centres_per_bucket
         waiting = waiting.withColumn("is_centre", F.expr("component != largest") & is_drawn)
-        centre = F.struct("node", "size", "reach", "component").alias("centre")
-        candidates = (
-            waiting.join(waiting.where("is_centre").select("bucket", centre), "bucket")
-            .where("component != centre.component AND (NOT is_centre OR centre.node < node)")
-            .where("size <= centre.reach AND centre.size <= reach")
-            .selectExpr(
-                "node", "centre.node AS centre", "component AS low", "centre.component AS high"
-            )
-        )
+        candidates = _plausible_spokes(waiting, centres_per_bucket, threshold).select("*", pair)
+        candidates = settle(candidates.dropDuplicates(["pair"]).join(decided, "pair", "left_anti"))
         components = _merge(components, confirm(candidates))
+        decided = decided.union(candidates.select("pair"))
         members = waiting.where("NOT is_centre").select(*members.columns)
         centres_per_bucket *= CENTRE_GROWTH
     return components
 
 
+def _plausible_spokes(waiting: DataFrame, centres: int, threshold: Fraction) -> DataFrame:
+    """Each `node` and `centre` of one bucket whose sizes and parity bits allow a link.
+
+    A bucket with many `centres` is cut into tiles of them, which run in separate tasks.
+    """
+    tiles = F.ceil(F.least("outsiders", F.lit(centres)) / CENTRES_PER_TILE)
+    centre = F.struct("node", "size", "reach", "parity", "component").alias("centre")
+    tile = F.pmod(F.hash("node"), tiles).alias("tile")
+    part, whole = threshold.as_integer_ratio()
+    difference = least_difference(F.col("parity"), F.col("centre.parity"))
+    allowed = F.ceil((F.col("size") + F.col("centre.size")) * ((whole - part) / (whole + part)))
+    return (
+        waiting.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .join(waiting.where("is_centre").select("bucket", tile, centre), ["bucket", "tile"])
+        .where("component != centre.component AND (NOT is_centre OR centre.node < node)")
+        .where("size <= centre.reach AND centre.size <= reach")
+        .where(difference <= allowed)
+        .selectExpr("node", "centre.node AS centre", "component AS low", "centre.component AS high")
+    )
+
+
 def _confirm(
     candidates: DataFrame, texts: DataFrame, threshold: Fraction, minhash: MinHash
 ) -> DataFrame:
