@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, documents, prose, table
+from tests.metrics import measured
 from tests.rows import values
 from viewtrail.llm import decontamination, queries
 from viewtrail.session import shared_folder
@@ -55,7 +56,7 @@ def test_one_index_serves_searches_that_equal_brute_force(spark, tmp_path):
     index = decontamination.write_index(corpus, str(tmp_path / "index"))
     assert index.count() == sum(len(split(one)) for one in texts)
     for window, slop, lists in [(4, 0, 1), (5, 3, 3)]:
-        matches = decontamination.search(index, corpus, benchmark, window, slop, lists)
+        matches = decontamination.search(index, corpus, benchmark, window, slop, lists).by_window()
         found = values(matches, "doc_id", "item_id", "item_start", "start", "end", "gaps")
         assert found == by_brute_force(texts, items, window, slop)
 
@@ -83,6 +84,18 @@ def test_odd_rows_have_their_stated_results(spark, checkpointed_plans):
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", "".join(checkpointed_plans))
 
 
+@pytest.mark.parametrize("scale", [1, 2])
+def test_repeats_on_both_sides_do_not_multiply(spark, monkeypatch, scale):
+    monkeypatch.setattr(decontamination, "POSITIONS_PER_STRETCH", 512)
+    corpus = documents(spark, ["0 " * 2000 * scale])
+    items = table(spark, BENCHMARK, [(n, "0 " * 100 * scale) for n in range(3)])
+    matches = decontamination.find_matches(corpus, items)
+    assert matches.occurrences.count() == 2000 * scale - 9
+    result = decontamination.contamination(corpus, matches)
+    assert max(measured(result, "BroadcastHashJoin", "numOutputRows")) < 2000 * scale
+    assert values(result, "n_hit", "items") == [(2000 * scale, ["0", "1", "2"])]
+
+
 def test_a_benchmark_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch, settings):
     monkeypatch.setattr("viewtrail.llm.common.MAX_BROADCAST_BYTES", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

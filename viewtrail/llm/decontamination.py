@@ -10,6 +10,7 @@ A word is a run of ASCII letters, digits and characters beyond ASCII. Only A to
 """
 
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,26 @@ from viewtrail.operators.joins import join_summary
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 POSTINGS = "term bigint, doc_hash bigint, position int"
 POSITIONS_PER_BLOCK = 64
+# Candidates are confirmed in stretches of a document, so that no row gathers a long one's all.
+POSITIONS_PER_STRETCH = 2**16
+
+
+class Matches(NamedTuple):
+    """Where phrases occur in the documents, and where in the benchmark.
+
+    `occurrences` has the `document` key, `phrase_id`, the `start` and `end` of the shortest
+    occurrence from that word (from 0, end excluded), and `gaps`: the words between that are not the
+    phrase's, so 0 for an exact one. `windows` has the `item_id` and `item_start` of each phrase.
+    They are kept apart, because the repeats on both sides would multiply.
+    """
+
+    occurrences: DataFrame
+    windows: DataFrame
+
+    def by_window(self) -> DataFrame:
+        """Every occurrence with each window that has its phrase, and with its `doc_id`."""
+        places = self.windows.select("phrase_id", "item_id", "item_start").distinct()
+        return join_summary(self.occurrences, places, "phrase_id").select("*", "document.doc_id")
 
 
 def write_index(documents: DataFrame, path: str) -> DataFrame:
@@ -51,32 +72,32 @@ def search(
     window: int = 10,
     slop: int = 2,
     lists: int = 2,
-) -> DataFrame:
+) -> Matches:
     """Every occurrence of a window of `benchmark` (item_id, text) in the indexed `documents`.
 
     A window is `window` consecutive words of an item, or all the words of a shorter item. It occurs
     where its words follow each other in order, with at most `slop` other words among them. `lists`
     is how many of its rarest terms are intersected; it changes only the cost.
 
-    Returns the `document` key, `doc_id`, `item_id`, the window's `item_start`, the `start` and
-    `end` of the shortest occurrence from that word (from 0, end excluded), and `gaps`: the words
-    between that are not the window's, so 0 for an exact phrase. Repeated rows match once, and a
-    null or wordless text on either side matches nothing.
+    Repeated rows match once, and a null or wordless text on either side matches nothing.
     """
     if window < 1 or slop < 0 or lists < 1:
         raise ValueError("window and lists must be positive, and slop must not be negative")
     windows = lookup_table(_windows(benchmark, window))
     probes = lookup_table(_rarest_terms(index, windows, lists))
-    return _confirm(_intersect(index, probes, lists, slop), documents, windows, window, slop)
+    phrases = lookup_table(windows.select("phrase_id", "phrase").distinct())
+    candidates = _intersect(index, probes, lists, slop)
+    return Matches(_confirm(candidates, documents, phrases, window, slop), windows)
 
 
-def find_matches(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+def find_matches(documents: DataFrame, benchmark: DataFrame, **options: int) -> Matches:
     """`search` with its `options`, through an index that is kept for this search only."""
     with temporary_folder(documents.sparkSession) as folder:
-        return settle(search(write_index(documents, folder), documents, benchmark, **options))
+        found = search(write_index(documents, folder), documents, benchmark, **options)
+        return Matches(settle(found.occurrences), found.windows)
 
 
-def contamination(documents: DataFrame, matches: DataFrame) -> DataFrame:
+def contamination(documents: DataFrame, matches: Matches) -> DataFrame:
     """How much of each row of `documents` its `matches` cover; a null text has no words.
 
     Returns `doc_id`, `n_words`, `n_hit` (words inside exact phrases), `n_near` (further words
@@ -101,7 +122,7 @@ def contamination(documents: DataFrame, matches: DataFrame) -> DataFrame:
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of `documents`, unchanged, that hold no window of `benchmark` as an exact phrase."""
     matches = find_matches(documents, benchmark, window=window, slop=0)
-    return without(documents, matches.select("document").distinct())
+    return without(documents, matches.occurrences.select("document").distinct())
 
 
 def _words(text: Column) -> Column:
@@ -181,13 +202,13 @@ def _intersect(index: DataFrame, probes: DataFrame, lists: int, slop: int) -> Da
 
 
 def _confirm(
-    candidates: DataFrame, documents: DataFrame, windows: DataFrame, window: int, slop: int
+    candidates: DataFrame, documents: DataFrame, phrases: DataFrame, window: int, slop: int
 ) -> DataFrame:
     """Read the words at each candidate and keep the real occurrences."""
     wanted = settle(
         candidates.withColumn("start", F.explode(F.sequence(F.col("origin") - slop, "origin")))
         .where("start >= 0")
-        .groupBy("doc_hash")
+        .groupBy("doc_hash", F.floor(F.col("start") / POSITIONS_PER_STRETCH))
         .agg(F.collect_set(F.struct("phrase_id", "start")).alias("places"))
     )
 
@@ -201,15 +222,13 @@ def _confirm(
     return (
         texts.join(wanted, "doc_hash")
         .select("document", F.inline(bind(_words(F.col("text")), passages)))
-        .join(windows, "phrase_id")
+        .join(phrases, "phrase_id")
         .where(F.get("passage", 0) == F.get("phrase", 0))
         .withColumn("length", _occurrence_length(F.col("passage"), F.col("phrase")))
         .where(F.col("length") <= F.size("phrase") + slop)
         .selectExpr(
             "document",
-            "document.doc_id",
-            "item_id",
-            "item_start",
+            "phrase_id",
             "start",
             "start + length AS end",
             "length - size(phrase) AS gaps",
@@ -234,16 +253,36 @@ def _occurrence_length(passage: Column, phrase: Column) -> Column:
     return F.aggregate(passage, progress(F.lit(0), F.lit(0)), step, finish)
 
 
-def _coverage(matches: DataFrame) -> DataFrame:
+def _coverage(matches: Matches) -> DataFrame:
     def words_in(spans: Column) -> Column:
         positions = F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1))
         return F.size(F.array_distinct(F.flatten(positions))).cast("long")
 
     is_exact, span = F.col("gaps") == 0, F.struct("start", "end")
     n_hit = words_in(F.collect_set(F.when(is_exact, span)))
-    items = F.collect_set(F.when(is_exact, F.col("item_id").cast("string")))
-    return matches.groupBy("document").agg(
-        n_hit.alias("n_hit"),
-        (words_in(F.collect_set(span)) - n_hit).alias("n_near"),
-        F.sort_array(items).alias("items"),
+    covered = matches.occurrences.groupBy("document").agg(
+        n_hit.alias("n_hit"), (words_in(F.collect_set(span)) - n_hit).alias("n_near")
+    )
+    exact = Matches(matches.occurrences.where(is_exact), matches.windows)
+    return covered.join(_items(exact), "document", "left")
+
+
+def _items(matches: Matches) -> DataFrame:
+    """The sorted `items` of each document.
+
+    Phrases that the same items have, such as those of a shared prompt, form a `family`. A document
+    meets the items once for each family, however many of its phrases it has and however often.
+    """
+    owners = matches.windows.selectExpr("phrase_id", "string(item_id) AS item").dropna().distinct()
+    families = owners.groupBy("phrase_id").agg(F.bit_xor(F.xxhash64("item")).alias("family"))
+    families = lookup_table(families)
+
+    def by_family(rows: DataFrame, column: str) -> DataFrame:
+        return rows.join(families, "phrase_id").select(column, "family").distinct()
+
+    return (
+        by_family(matches.occurrences, "document")
+        .join(lookup_table(by_family(owners, "item")), "family")
+        .groupBy("document")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
     )
