@@ -78,7 +78,7 @@ def test_any_decoder_reads_one_record_or_a_whole_file_with_its_dictionary(spark,
     page_id, file, offset, size = places[123]
     content = Path(file.removeprefix("file:")).read_bytes()
     magic, length = struct.unpack_from("<II", content)
-    assert file.endswith(".warc.zst") and magic == 0x184D2A5D
+    assert magic == 0x184D2A5D
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + length]))
     decoder = zstandard.ZstdDecompressor(dictionary)
     record = decoder.decompress(content[offset : offset + size])
@@ -88,11 +88,14 @@ def test_any_decoder_reads_one_record_or_a_whole_file_with_its_dictionary(spark,
     assert whole.count(b"WARC/1.1\r\n") == sum(place[1] == file for place in places)
 
 
-def test_a_cut_off_archive_is_an_error(spark, tmp_path):
+def test_an_unfinished_or_cut_off_archive_is_an_error(spark, tmp_path):
     archive(spark, tmp_path, templated(3))
-    (written,) = tmp_path.glob("archives/*.warc.zst")
+    (written,) = tmp_path.glob("archives/part-*")
     (tmp_path / "cut").mkdir()
     (tmp_path / "cut" / written.name).write_bytes(written.read_bytes()[:-20])
+    with pytest.raises(FileNotFoundError, match="no finished archives"):
+        warc.read_archives(spark, str(tmp_path / "cut"))
+    (tmp_path / "cut" / warc.FINISHED).touch()
     with pytest.raises(PySparkException, match="ends inside"):
         warc.read_archives(spark, str(tmp_path / "cut")).collect()
 
@@ -104,8 +107,10 @@ def test_no_page_or_a_blank_one(spark, tmp_path, rows):
 
 def test_the_query_reports_every_sample_page(spark, sample_dir):
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
-    expected = [
-        (page["page_id"], len(page["html"].encode()), digest(page["html"])) for page in pages
-    ]
+    expected, first = [], {}
+    for page_id, html in sorted((page["page_id"], page["html"]) for page in pages):
+        kind = ("revisit", first[html]) if html in first else ("response", None)
+        expected.append((page_id, len(html.encode()), digest(html), *kind))
+        first.setdefault(html, page_id)
     records = queries.archived_pages(spark, sample_dir)
-    assert values(records, "page_id", "payload_bytes", "payload_digest") == sorted(expected)
+    assert values(records, *records.columns[:5]) == expected

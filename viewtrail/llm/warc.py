@@ -3,6 +3,9 @@
 The layout is that of the IIPC's "Zstandard Compression for WARC Files 1.0". A file starts with a
 skippable frame that holds a dictionary, trained on the file's own first records. Every record is a
 frame of its own, so it can be read from its offset with that dictionary alone.
+
+The files are complete `.warc.zst` archives under the names that Spark commits them by, which end in
+`.txt`. Renaming them would be a second commit, and on an object store a copy of every file.
 """
 
 import base64
@@ -25,8 +28,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from viewtrail.functions.times import in_utc
 from viewtrail.llm.common import runs, settle
 from viewtrail.operators.joins import join_summary
+from viewtrail.sources.files import Files
 
-SUFFIX = ".warc.zst"
+FINISHED = "_SUCCESS"
 FRAME_HEAD = "<II"
 DICTIONARY_MAGIC = 0x184D2A5D
 # A skippable frame without content. Readers pass over it, so it can end the "lines" of Spark's text
@@ -100,16 +104,17 @@ def write_archives(
         .mapInArrow(archive, "frames binary")
         .select(F.col("frames").cast("string"))
         .write.options(lineSep=EMPTY_FRAME, compression="none", maxRecordsPerFile=0)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .text(folder)
     )
-    _name_archives(spark, folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row in the columns of `RECORDS` for each record that `write_archives` put in `folder`.
 
     `payload_bytes` and `payload_digest` (base32 SHA-1) are those of the full payload. A revisit has
-    no `payload`, and `refers_to` is its response's page. A damaged frame or payload is an error.
+    no `payload`, and `refers_to` is its response's page. A damaged frame or payload is an error,
+    and so is a folder whose write did not finish.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +123,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         for run in runs(records, BATCH_BYTES, lambda record: 256 + len(record["payload"] or b"")):
             yield pa.RecordBatch.from_pylist(run, RECORDS)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
+    if not Files(spark).exists(f"{folder}/{FINISHED}"):
+        raise FileNotFoundError(f"{folder} holds no finished archives")
+    files = spark.read.format("binaryFile").load(folder)
     return files.select("path", "content").mapInArrow(parse, from_arrow_schema(RECORDS))
 
 
@@ -144,17 +151,6 @@ def _revisits(summary: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
-def _name_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files that were just committed the ending that other tools expect."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    system = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for file in system.listStatus(path(folder)):
-        name = file.getPath().getName()
-        if name.endswith(".txt") and file.getLen():
-            if not system.rename(file.getPath(), path(folder, name.removesuffix(".txt") + SUFFIX)):
-                raise OSError(f"could not rename {name} in {folder}")
-
-
 def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
