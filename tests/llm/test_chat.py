@@ -1,13 +1,17 @@
 """All messages here are made up."""
 
 import re
+from collections import Counter
 from random import Random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import physical_plan, prose, table
+from tests.llm.corpus import physical_plan, prose, table, words
 from tests.rows import values
+from viewtrail.llm import queries
 from viewtrail.llm.chat import format_conversations, link_replies
 
 MESSAGES = pa.schema(
@@ -90,3 +94,72 @@ def test_odd_rows_have_their_stated_results(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert format_conversations(link_replies(table(spark, MESSAGES, []))).collect() == []
+
+
+def test_fenced_code_is_no_quote(spark):
+    texts = [
+        "Try:\n```python\n>>> 1 + 2\n3\n```\nDone.",
+        "````\n```\n> inner\n````\n> Done.\n~~~\n> never closed",
+        "```inline``` code\n> > > 1 + 2\nWhy?",
+    ]
+    linked = link_replies(table(spark, MESSAGES, [(1, n, "user", t) for n, t in enumerate(texts)]))
+    assert values(linked, "number", "parent", "text") == [
+        (1, None, texts[0]),
+        (2, 1, texts[1].replace("> Done.\n", "")),
+        (3, 1, "```inline``` code\nWhy?"),
+    ]
+
+
+def plain_parents(texts: list[str]) -> list[int | None]:
+    """The number that each message replies to, by a search through the earlier ones."""
+
+    def passages(text: str, depth: int) -> set[str]:
+        lines = [line.lstrip(">") for line in text.split("\n") if line.count(">") == depth]
+        pieces = lines + re.split(r"\.\s", " ".join(lines))
+        return {re.sub(r"\W", "", piece).lower() for piece in pieces} - {""}
+
+    parents = []
+    for index, text in enumerate(texts):
+        quoted = Counter()
+        for depth in (1, 2, 3):
+            for passage in passages(text, depth):
+                writers = (n for n in range(index) if passage in passages(texts[n], 0))
+                if (first := next(writers, None)) is not None:
+                    quoted[-depth, first + 1] += len(passage)
+        ranked = ((shallowness, length, n) for (shallowness, n), length in quoted.items())
+        parents.append(max(ranked, default=[index or None])[-1])
+    return parents
+
+
+def test_links_equal_those_of_a_plain_search(spark):
+    random = Random(3)
+    phrases = [word + ending for word in words(random, 25) for ending in ("", ".")]
+
+    def text() -> str:
+        marks = random.choices(["", "", ">", ">", ">>", ">>>"], k=random.randint(1, 5))
+        return "\n".join(mark + " ".join(random.sample(phrases, 2)) for mark in marks)
+
+    threads = [[text() for _ in range(size)] for size in (1, 3, 12, 60)]
+    rows = [(n, turn, "user", t) for n, texts in enumerate(threads) for turn, t in enumerate(texts)]
+    found = values(link_replies(table(spark, MESSAGES, rows)), "conv_id", "number", "parent")
+    assert [row[2] for row in found] == [n for texts in threads for n in plain_parents(texts)]
+
+
+@pytest.mark.parametrize("is_quoting", [False, True])
+def test_the_query_keeps_every_sample_conversation_in_order(
+    spark, sample_dir, tmp_path, is_quoting
+):
+    stored = pq.read_table(f"{sample_dir}/conversations.parquet").sort_by("turn").to_pylist()
+    shown, sent = {}, {}
+    for row in stored:
+        conv_id = row["conv_id"]
+        shown.setdefault(conv_id, []).append(f"<|im_start|>{row['role']}\n{row['text']}<|im_end|>")
+        if is_quoting and conv_id in sent:
+            row["text"] = re.sub(r"(?m)^", "> ", sent[conv_id]) + "\n" + row["text"]
+        sent[conv_id] = row["text"]
+    pq.write_table(pa.Table.from_pylist(stored), tmp_path / "conversations.parquet")
+    found = queries.threaded_conversations(spark, str(tmp_path))
+    assert values(found, "conv_id", "n_linked", "text") == [
+        (conv_id, is_quoting * (len(turns) - 1), "\n".join(turns))
+        for conv_id, turns in sorted(shown.items())
+    ]

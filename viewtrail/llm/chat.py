@@ -1,18 +1,25 @@
 """Chat transcripts from messages that answer each other by quoting, as in mail and forums.
 
-A line that starts with `>` marks is quoted, at the depth of their number. Quoted lines and
-sentences are normalised and hashed, and joined to the message that first wrote them. That gives
-every message the one it replies to, and the conversation is put in the order of that tree, without
-the quotes. Only built-in functions are used, and no step holds a whole conversation in one task.
+A line outside fenced code that starts with `>` marks is quoted, at the depth of their number.
+Quoted lines and sentences are normalised and hashed, and joined to the message that first wrote
+them. That gives every message the one it replies to, and the conversation is put in the order of
+that tree, without the quotes. Linking and ordering move hashes and numbers only, and the texts join
+them at the end. Only built-in functions are used, and no task holds a whole conversation.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtrail.llm.common import bind, settle
+from viewtrail.llm.common import bind, lookup_table, settle, with_fields
+from viewtrail.operators.grouping import union_all
 from viewtrail.operators.joins import join_summary
 from viewtrail.operators.ordered import with_position
 
+# A line, or all the lines of fenced code up to its closing fence or the end of the text.
+FENCED_CODE = r" {0,3}(`{3,}+(?![^\n]*`)|~{3,}+).*?(?:\n {0,3}\1[`~]*+[ \t]*+$|\z)"
+LINE = rf"(?dms)^(?:{FENCED_CODE}|[^\n]*+)"
 QUOTE_MARKS = r"^[ \t]*+>[> \t]*+"
 ATTRIBUTION = r"(?i)^.{0,200}\b(wrote|writes|said|schrieb|a écrit|escribió) ?:\s*$"
 SENTENCE_END = r"[.!?。]\s"
@@ -28,6 +35,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     A message replies to the earlier one of its conversation from which it quotes most, at the
     shallowest depth that can be traced; ties go to the later one. Without such a quote it replies
     to the message before it. A line such as "Ann wrote:" just above a quote goes with the quote.
+    Fenced code stays as it is, whatever its lines start with.
 
     Returns the four columns, with the remaining `text`, and: `number` (from 1, by turn), `parent`
     (the number replied to; null on the first), `position` (from 1; each message is followed by its
@@ -37,32 +45,29 @@ def link_replies(messages: DataFrame) -> DataFrame:
     of the text. A null text counts as empty, and rows without a `conv_id` form one conversation.
     Other columns are ignored.
     """
-    distinct = settle(messages.select("conv_id", "turn", "role", "text").distinct())
-    numbered = with_position(distinct, ["conv_id"], ["turn", "role", F.xxhash64("text")], "number")
-    parsed = settle(
-        numbered.select(
-            F.struct("conv_id").alias("thread"),
-            "number",
-            "turn",
-            "role",
-            _parse(F.coalesce("text", F.lit(""))).alias("lines"),
-        )
-    )
+    identity = F.struct("turn", "role", F.xxhash64("text").alias("text_hash"))
+    texts = messages.select(F.struct("conv_id").alias("thread"), identity.alias("message"), "text")
+    key = ["thread", "message"]
+    distinct = settle(texts.select(*key).distinct())
+    numbered = settle(with_position(distinct, ["thread"], ["message"], "number"))
+    quoted = settle(_quoted(texts, numbered))
     previous = F.nullif(F.col("number") - 1, F.lit(0))
-    links = parsed.select("thread", "number").join(_quoted(parsed), ["thread", "number"], "left")
-    links = settle(links.withColumn("parent", F.coalesce("origin", previous)))
-    ordered = links.join(
-        _preorder(links.select("thread", "number", "parent")), ["thread", "number"]
-    )
+    links = numbered.join(quoted, key, "left").withColumn("parent", F.coalesce("origin", previous))
+
+    # A thread in which every message answers the one before it is in reply order as it stands.
+    branching = lookup_table(links.where("parent != number - 1").select("thread").distinct())
+    tree = settle(links.join(branching, "thread", "left_semi").select(*key, "number", "parent"))
+    positions = tree.join(_preorder(tree.drop("message")), ["thread", "number"])
+    ordered = links.join(positions.select(*key, "position"), key, "left")
     own = F.filter("lines", lambda line: line["depth"] == 0)
-    return parsed.join(ordered, ["thread", "number"]).select(
+    return _with_lines(texts.dropDuplicates(key).join(ordered, key)).select(
         "thread.conv_id",
-        "turn",
-        "role",
+        "message.turn",
+        "message.role",
         F.btrim(F.concat_ws("\n", own["text"]), F.lit(" \t\r\n")).alias("text"),
         "number",
         "parent",
-        "position",
+        F.coalesce("position", "number").alias("position"),
         (F.size("lines") - F.size(own)).alias("n_quoted_lines"),
         "quote_depth",
     )
@@ -103,6 +108,10 @@ def format_conversations(linked: DataFrame, part_size: int = 256) -> DataFrame:
     )
 
 
+def _with_lines(texts: DataFrame) -> DataFrame:
+    return with_fields(texts, F.struct(_parse(F.coalesce("text", F.lit(""))).alias("lines")))
+
+
 def _parse(text: Column) -> Column:
     """The lines as `depth` and `text` without marks, less those that only introduce a quote."""
 
@@ -117,41 +126,54 @@ def _parse(text: Column) -> Column:
 
         return F.filter(lines, stays)
 
-    return bind(F.transform(F.split(text, r"\r?\n"), measured), without_attributions)
+    lines = F.regexp_extract_all(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit(LINE), 0)
+    return bind(F.transform(lines, measured), without_attributions)
 
 
-def _passages(parsed: DataFrame) -> DataFrame:
-    """The `passage` hash and `length` of each distinct line and sentence at each `depth`.
+def _passages(texts: DataFrame, depths: Column) -> DataFrame:
+    """The `passage` hash and `length` of each distinct line and sentence at the wanted `depths`.
 
     Sentences run across lines, so a quote is still found after it was wrapped anew or cut short.
     """
     lines = F.filter("lines", lambda line: line["depth"] == F.col("depth"))["text"]
-    pieces = bind(lines, lambda at: F.concat(at, F.split(F.concat_ws(" ", at), SENTENCE_END)))
+    pieces = bind(
+        F.concat_ws("\n", lines), lambda at: F.concat(F.split(at, "\n"), F.split(at, SENTENCE_END))
+    )
     plain = F.transform(pieces, lambda piece: F.lower(F.regexp_replace(piece, NOT_WORD, "")))
     return (
-        parsed.withColumn("depth", F.explode(F.array_distinct("lines.depth")))
-        .select("thread", "number", "depth", F.explode(F.array_distinct(plain)).alias("text"))
+        _with_lines(texts)
+        .withColumn("depth", F.explode(F.array_distinct("lines.depth")))
+        .where(depths)
+        .select("thread", "message", "depth", F.explode(F.array_distinct(plain)).alias("text"))
         .where("text != ''")
         .selectExpr(
-            "thread", "number", "depth", "xxhash64(text) AS passage", "length(text) AS length"
+            "thread", "message", "depth", "xxhash64(text) AS passage", "length(text) AS length"
         )
     )
 
 
-def _quoted(parsed: DataFrame) -> DataFrame:
+def _quoted(texts: DataFrame, numbered: DataFrame) -> DataFrame:
     """The `origin` and `quote_depth` of the deciding quote of each message that has one."""
-    passages = settle(_passages(parsed))
-    origins = passages.where("depth = 0").groupBy("thread", "passage")
-    origins = origins.agg(F.min("number").alias("origin"))
-    preference = F.struct((-F.col("depth")).alias("shallowness"), "length", "origin", "depth")
+    key, depth = ["thread", "passage"], F.col("depth")
+    quotes = settle(_passages(texts.where(F.col("text").contains(">")), depth > 0).distinct())
+    originals = (
+        _passages(texts, depth == 0)
+        .join(lookup_table(quotes.select(*key).distinct()), key, "left_semi")
+        .groupBy(*key)
+        .agg(F.min("message").alias("original"))
+    )
+    preference = F.struct((-depth).alias("shallowness"), "length", "original", "depth")
+    origins = numbered.selectExpr("thread", "message AS original", "number AS origin")
     return (
-        join_summary(passages.where("depth > 0"), origins, ["thread", "passage"])
-        .where("origin < number")
-        .groupBy("thread", "number", "depth", "origin")
+        join_summary(quotes, originals, key)
+        .where("original < message")
+        .groupBy("thread", "message", "depth", "original")
         .agg(F.sum("length").alias("length"))
-        .groupBy("thread", "number")
+        .groupBy("thread", "message")
         .agg(F.max(preference).alias("best"))
-        .selectExpr("thread", "number", "best.origin", "best.depth AS quote_depth")
+        .selectExpr("thread", "message", "best.original", "best.depth AS quote_depth")
+        .join(origins, ["thread", "original"])
+        .drop("original")
     )
 
 
@@ -162,22 +184,33 @@ def _preorder(tree: DataFrame) -> DataFrame:
     are summed upwards and these steps downwards, both over jumps of 1, 2, 4... generations, so the
     number of passes is the logarithm of the longest chain of replies.
     """
-    key = ["thread", "number"]
-    jumps = _jumps(tree)
-    sizes = tree.select(*key, F.lit(1).alias("size"))
-    for jump in jumps:
-        lifted = sizes.join(jump, key).selectExpr("thread", "ancestor AS number", "size")
-        sizes = settle(sizes.union(lifted).groupBy(*key).agg(F.sum("size").alias("size")))
+    key, jumps = ["thread", "number"], _jumps(tree)
+
+    def lifted(sizes: DataFrame, jump: DataFrame) -> DataFrame:
+        return sizes.join(jump, key).selectExpr("thread", "ancestor AS number", "total")
 
+    def lowered(steps: DataFrame, jump: DataFrame) -> DataFrame:
+        above = steps.withColumnRenamed("number", "ancestor")
+        return jump.join(above, ["thread", "ancestor"]).drop("ancestor")
+
+    sizes = _summed(tree.select(*key, F.lit(1).alias("total")), jumps, lifted)
     sized = settle(tree.join(sizes, key))
-    steps = with_position(sized, ["thread", "parent"], ["number"], "through", weight="size")
-    positions = settle(steps.selectExpr(*key, "through - size + 1 AS position"))
+    steps = with_position(sized, ["thread", "parent"], ["number"], "through", weight="total")
+    steps = settle(steps.selectExpr(*key, "through - total + 1 AS total"))
+    return _summed(steps, jumps, lowered).withColumnRenamed("total", "position")
+
+
+def _summed(
+    totals: DataFrame, jumps: list[DataFrame], carry: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Add to each `total` what `carry` brings it over each jump. Shallower threads leave early."""
+    finished = []
     for jump in jumps:
-        above = positions.selectExpr("thread", "number AS ancestor", "position")
-        lowered = jump.join(above, ["thread", "ancestor"]).select(*key, "position")
-        positions = positions.union(lowered).groupBy(*key).agg(F.sum("position").alias("position"))
-        positions = settle(positions)
-    return positions
+        deep = lookup_table(jump.select("thread").distinct())
+        finished.append(totals.join(deep, "thread", "left_anti"))
+        both = totals.join(deep, "thread", "left_semi").unionByName(carry(totals, jump))
+        totals = settle(both.groupBy("thread", "number").agg(F.sum("total").alias("total")))
+    return union_all([*finished, totals])
 
 
 def _jumps(tree: DataFrame) -> list[DataFrame]:

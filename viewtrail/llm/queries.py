@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.llm import (
+    chat,
     decontamination,
     html_extraction,
     language_id,
@@ -127,6 +128,12 @@ def archived_pages(
     )
 
 
+def threaded_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a transcript in reply order, without its quotes."""
+    messages = read_table(spark, data_dir, "conversations")
+    return chat.format_conversations(chat.link_replies(messages))
+
+
 def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected toxicity from 0 to 3, learned from labels not held out."""
     documents = read_table(spark, data_dir, "documents")
