@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import compress, product
 from random import Random
 
 import numpy as np
@@ -67,6 +68,34 @@ def test_unseen_texts_get_their_grade(spark, flags_only):
         assert expected == pytest.approx(grade, abs=0.2) and toxic == (grade > 0) == (p_toxic > 0.5)
 
 
+def test_fit_and_scores_equal_a_dense_fit_over_all_terms(spark, monkeypatch):
+    monkeypatch.setattr("viewtrail.llm.toxicity.FIRST_ENTRANTS", 2)
+    vocabulary = ["".join(pair) for pair in product("abcde", "vwxyz")]
+    truth = simulated(np.r_[np.linspace(0.3, 2, 10), np.zeros(15)], np.array([3, 5]), 200)
+    features, grades = np.zeros((200, 25)), truth.grades
+    features[truth.rows, truth.columns] = 1
+
+    def probabilities(point: np.ndarray) -> np.ndarray:
+        at_most = 1 / (1 + np.exp((features @ point[:25])[:, None] - point[25:]))
+        return np.diff(at_most, prepend=0, append=1)
+
+    def cost(point: np.ndarray) -> float:
+        penalty = point[:25].sum() + 0.01 * point[:25] @ point[:25] / 2
+        return penalty - np.log(probabilities(point)[np.arange(200), grades]).sum()
+
+    point = np.r_[np.zeros(25), 0, 1]
+    for _ in range(4000):
+        point -= 0.003 * np.array([cost(point + h) - cost(point) for h in 1e-7 * np.eye(27)]) / 1e-7
+        point[:25] = point[:25].clip(0)
+
+    corpus = documents(spark, [" ".join(compress(vocabulary, row)) for row in features])
+    model = fit_severity(corpus, labels(spark, list(enumerate(grades.tolist()))))
+    fitted = [*(model.weights.get(term, 0) for term in vocabulary), *model.thresholds]
+    assert fitted == pytest.approx(point, abs=0.01)
+    scored = values(score_severity(corpus, model), "doc_id", "expected_severity")
+    assert [row[1] for row in scored] == pytest.approx(probabilities(point) @ [0, 1, 2], abs=0.01)
+
+
 def test_expected_severity_weighs_each_grade_by_its_probability(spark):
     model = SeverityModel({"zork": np.log(3), "wyxel*": 99.0}, [0, 1, 5], [0.0, float(np.log(9))])
     scored = score_severity(documents(spark, ["zork zork", "wyxeling"]), model)

@@ -1,12 +1,15 @@
 """Severity of toxic language, by ordinal regression on the words and word stems of a text.
 
-Spark counts every term of the labelled texts and keeps those that lean towards toxic ones. Their
-weights cannot be negative, so no amount of harmless text hides an insult. The fitted model becomes
-a column expression, and scoring needs neither Python nor a shuffle.
+Every term of the labelled texts is a feature, and the lasso penalty alone selects among them. The
+fit works on an active set: Spark takes the likelihood's slope for all terms, those that would gain
+more than the penalty join the set, and the set is fitted again until no term would. Weights cannot
+be negative, so no amount of harmless text hides an insult. The fitted model becomes a column
+expression, and scoring needs neither Python nor a shuffle.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -15,13 +18,15 @@ from pyspark.sql import functions as F
 
 from viewtrail.llm.common import bind, bounded_sample, settle, with_fields
 from viewtrail.llm.ordinal import Examples, fit_ordinal
+from viewtrail.operators.joins import join_summary
 
 WORD = r"[\p{L}\p{M}]+"
 STEM_CHARS = 5
 STEM_LEVELS = 3
 
-MIN_TOXIC_TEXTS = 2
-MIN_LIFT = 4
+# So many terms join the active set in the first pass, and twice as many in each that follows.
+FIRST_ENTRANTS = 256
+SLOPE_TOLERANCE = 1e-3
 MIN_MARKER_PRECISION = 0.9
 
 
@@ -39,16 +44,16 @@ def fit_severity(
     labels: DataFrame,
     escalate_at: Sequence[int] = (),
     max_examples: int = 30_000,
-    max_terms: int = 1_000,
-    lasso: float = 0.3,
+    lasso: float = 1.0,
     ridge: float = 0.01,
     seed: int = 0,
 ) -> SeverityModel:
     """Learn from `labels` (doc_id, grade), in which 0 is harmless and a higher grade is worse.
 
-    The fit takes the whole texts of a seeded sample of at most `max_examples` labelled documents,
-    and at most `max_terms` terms. Labels that only flag a text can be refined with `escalate_at`: a
-    toxic text rises a grade at each of these numbers of distinct words that mark toxic texts.
+    The fit takes the whole texts of a seeded sample of at most `max_examples` labelled documents.
+    One text pulls on a weight by less than 1, so at that `lasso` no term is learned from one alone.
+    Labels that only flag a text can be refined with `escalate_at`: a toxic text rises a grade at
+    each of these numbers of distinct words that mark toxic texts.
 
     Labels without an id, a grade or a text are skipped. An id counts once, with its worst grade and
     its last text in sort order. With one grade only the model always predicts it; with none, 0.
@@ -61,18 +66,23 @@ def fit_severity(
         .join(F.broadcast(bounded_sample(graded, max_examples, seed)), "doc_id")
         .groupBy("doc_id", "grade")
         .agg(F.max("text").alias("text"))
-        .select("grade", _terms(F.col("text")).alias("terms"))
+        .select("doc_id", "grade", _terms(F.col("text")).alias("terms"))
     )
-    terms = _telling_terms(sample, max_terms)
-    examples = _examples(sample, terms)
     if escalate_at:
-        examples = _escalated(examples, terms, escalate_at)
-    weights, thresholds = fit_ordinal(examples, lasso, ridge)
-    return SeverityModel(
-        {term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0},
-        np.unique(examples.grades).tolist() or [0],
-        thresholds.tolist(),
-    )
+        sample = _escalated(sample, escalate_at)
+    active, entrants = [], FIRST_ENTRANTS
+    while True:
+        examples = _examples(sample, active)
+        weights, thresholds = fit_ordinal(examples, lasso, ridge)
+        model = SeverityModel(
+            {term: weight for term, weight in zip(active, weights.tolist()) if weight > 0},
+            np.unique(examples.grades).tolist() or [0],
+            thresholds.tolist(),
+        )
+        gaining = _gaining_terms(sample, model, lasso).where(~F.col("term").isin(active))
+        if not (joining := [row.term for row in gaining.take(entrants)]):
+            return model
+        active, entrants = [*active, *joining], 2 * entrants
 
 
 def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
@@ -81,15 +91,16 @@ def score_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     Each row is judged alone, on its whole `text`; a null one counts as empty. Other columns pass
     through, unless a result has their name.
     """
-    weights = F.map_from_arrays(
-        F.lit(list(model.weights)).cast("array<string>"),
-        F.lit(list(model.weights.values())).cast("array<double>"),
-    )
-    terms = _among(_terms(F.coalesce("text", F.lit(""))), list(model.weights))
-    score = F.aggregate(terms, F.lit(0.0), lambda total, term: total + weights[term])
+    score = _score(_terms(F.coalesce("text", F.lit(""))), model)
     return with_fields(documents, bind(score, lambda bound: _predict(bound, model)))
 
 
+def _score(terms: Column, model: SeverityModel) -> Column:
+    weights = F.from_json(F.lit(json.dumps(model.weights)), "map<string, double>")
+    known = _among(terms, list(model.weights))
+    return F.aggregate(known, F.lit(0.0), lambda total, term: total + weights[term])
+
+
 def _predict(score: Column, model: SeverityModel) -> Column:
     lowest = model.grades[0]
     expected, grade, p_toxic = F.lit(float(lowest)), F.lit(lowest), F.lit(float(lowest > 0))
@@ -134,27 +145,25 @@ def _among(terms: Column, vocabulary: list[str]) -> Column:
     return F.filter(terms, lambda term: term.isin(vocabulary))
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
-    """The terms that toxic texts have `MIN_LIFT` times as often, by falling likelihood ratio."""
-    by_class = F.count_if(F.col("grade") > 0).alias("toxic"), F.count("*").alias("all")
-    n_toxic, n_all = sample.agg(*by_class).first()
-    if not 0 < n_toxic < n_all:
-        return []
-    toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
+def _gaining_terms(sample: DataFrame, model: SeverityModel, lasso: float) -> DataFrame:
+    """Each `term` by whose weight the log-likelihood rises faster than `lasso`; surest first."""
 
-    def surprise(observed: Column, share: float) -> Column:
-        return F.zeroifnull(observed * F.log(observed / (F.col("all") * share)))
+    def slope(score: Column) -> Column:
+        """The derivative of a text's log-likelihood by its score: P(lower) - P(higher grade)."""
+        at_most = [F.lit(0), *(1 / (1 + F.exp(score - cut)) for cut in model.thresholds), F.lit(1)]
+        by_grade = F.array(*(below + through - 1 for below, through in pairwise(at_most)))
+        return F.element_at(by_grade, F.array_position(F.lit(model.grades), grade).cast("int"))
 
-    evidence = surprise(toxic, n_toxic / n_all) + surprise(clean, 1 - n_toxic / n_all)
-    telling = (
-        sample.select("grade", F.explode("terms").alias("term"))
+    grade = F.col("grade")
+    slopes = F.struct(bind(_score(F.col("terms"), model), slope).alias("slope"))
+    gaining = settle(
+        with_fields(sample, slopes)
+        .select("slope", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(*by_class)
-        .where(toxic >= MIN_TOXIC_TEXTS)
-        .where(toxic * (n_all - n_toxic) >= MIN_LIFT * clean * n_toxic)
-        .orderBy(evidence.desc(), "term")
+        .agg(F.sum("slope").alias("slope"), F.count("*").alias("texts"))
+        .where(F.col("slope") > lasso + SLOPE_TOLERANCE)
     )
-    return [row.term for row in telling.take(limit)]
+    return gaining.orderBy(((F.col("slope") - lasso) / F.sqrt("texts")).desc(), "term")
 
 
 def _examples(sample: DataFrame, terms: list[str]) -> Examples:
@@ -171,10 +180,15 @@ def _examples(sample: DataFrame, terms: list[str]) -> Examples:
     )
 
 
-def _escalated(examples: Examples, terms: list[str], steps: Sequence[int]) -> Examples:
-    is_toxic = examples.grades > 0
-    is_word = np.array([not term.endswith("*") for term in terms], bool)
-    precision = examples.totals(is_toxic) / (examples.totals(1) + 1)
-    markers = examples.scores(is_word & (precision >= MIN_MARKER_PRECISION))
-    rise = np.searchsorted(sorted(steps), markers, side="right")
-    return replace(examples, grades=examples.grades + is_toxic * rise)
+def _escalated(sample: DataFrame, steps: Sequence[int]) -> DataFrame:
+    """`sample` with each toxic text a grade higher for each of `steps` that its markers reach."""
+    is_toxic = F.col("grade") > 0
+    words = sample.select("doc_id", "grade", F.explode("terms").alias("term"))
+    words = words.where(~F.col("term").endswith("*"))
+    precision = (F.count_if(is_toxic) / (F.count("*") + 1)).alias("precision")
+    markers = words.groupBy("term").agg(precision).where(F.col("precision") >= MIN_MARKER_PRECISION)
+    rise = sum((F.count("*") >= step).cast("int") for step in steps).alias("rise")
+    rises = settle(join_summary(words.where(is_toxic), markers, "term").groupBy("doc_id").agg(rise))
+    # At most one row for each sampled text.
+    raised = sample.join(F.broadcast(rises), "doc_id", "left")
+    return raised.select((F.col("grade") + F.zeroifnull("rise")).alias("grade"), "terms")
