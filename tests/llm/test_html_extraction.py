@@ -42,6 +42,11 @@ LAYOUTS = [
 ]
 
 
+def steps(dense: np.ndarray) -> lstm.Steps:
+    """`dense` rows, with the places of their positive numbers as keys."""
+    return lstm.Steps(dense, [np.flatnonzero(row > 0).tolist() for row in dense])
+
+
 @pytest.fixture(scope="module")
 def labeller(spark):
     return fit_labeller(table(spark, PAGES, []))
@@ -72,9 +77,11 @@ def test_no_markup_breaks_the_parser(pieces):
 
 def test_backpropagation_equals_finite_differences():
     generator = np.random.default_rng(0)
-    weights = {name: w.astype(float) for name, w in lstm.initial_weights(5, 3, generator).items()}
+    initial = lstm.initial_weights(5, 5, 3, generator)
+    weights = {name: value.astype(float) for name, value in initial.items()}
     examples = [
-        (generator.normal(size=(n, 5)), generator.integers(-1, 2, n)) for n in (2, 6, 0, 1, 6)
+        (steps(generator.normal(size=(n, 5))), generator.integers(-1, 2, n))
+        for n in (2, 6, 0, 1, 6)
     ]
     _, gradients = lstm.loss_and_gradients(weights, examples)
     for name, value in weights.items():
@@ -88,12 +95,13 @@ def test_backpropagation_equals_finite_differences():
 
 def test_a_label_depends_on_both_sides_of_its_own_page_only():
     generator = np.random.default_rng(1)
-    weights = lstm.initial_weights(5, 3, generator)
+    weights = lstm.initial_weights(5, 5, 3, generator)
     page, other = generator.normal(size=(5, 5)), generator.normal(size=(9, 5))
-    (alone,) = lstm.log_odds(weights, [page])
-    assert lstm.log_odds(weights, [other, page, other[:2]])[1] == pytest.approx(alone)
+    (alone,) = lstm.log_odds(weights, [steps(page)])
+    among_others = list(map(steps, (other, page, other[:2])))
+    assert lstm.log_odds(weights, among_others)[1] == pytest.approx(alone)
     for changed in (np.vstack([other[:1], page[1:]]), np.vstack([page[:-1], other[:1]])):
-        assert lstm.log_odds(weights, [changed])[0][2] != pytest.approx(alone[2])
+        assert lstm.log_odds(weights, [steps(changed)])[0][2] != pytest.approx(alone[2])
 
 
 def test_the_article_is_found_in_layouts_that_training_never_saw(spark, labeller):
@@ -102,6 +110,24 @@ def test_the_article_is_found_in_layouts_that_training_never_saw(spark, labeller
     assert found == [(n, "\n\n".join(STORY)) for n in range(len(LAYOUTS))]
 
 
+def test_misleading_names_cost_no_paragraph_and_real_comments_still_go(spark, sample_dir):
+    half = "".join(f"<p>{text}</p>" for text in STORY[1:])
+    articles = [
+        f"<article class='post comments-open'>{half * 2}</article>",
+        f"<article class='post legal-news'>{half * 2}</article>",
+        f"<article>{half}<section id=discussion>{half}</section></article>",
+        f"<article>{half}<section id=related-work>{half}</section></article>",
+        f"<article>{half * 2}<section id=comments><div>{ASIDE}</div></section></article>",
+        f"<article>{half * 2}</article><div id=discussion><div class=reply>{ASIDE}</div></div>",
+        f"<article>{half}<div class=ad>{ASIDE}</div>{half}</article><div id=sidebar>{ASIDE}</div>",
+    ]
+    pages = [f"<nav>{LINKS}</nav>{article}<footer>© Daily</footer>" for article in articles]
+    trained = fit_labeller(spark.read.parquet(f"{sample_dir}/pages.parquet"))
+    given_pages = table(spark, PAGES, [(n, None, page) for n, page in enumerate(pages)])
+    found = values(extract_text(given_pages, trained), "page_id", "text")
+    assert found == [(n, "\n\n".join(STORY[1:] * 2)) for n in range(len(pages))]
+
+
 def test_odd_rows_have_their_stated_results(spark, labeller):
     long_page = f"<nav>{LINKS}</nav><article>{ARTICLE * 2_000}</article>"
     rows = [

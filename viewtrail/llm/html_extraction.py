@@ -6,7 +6,7 @@ so judges each block in the light of the whole page. Extraction is one pass with
 """
 
 from collections.abc import Iterator
-from itertools import compress
+from itertools import accumulate, compress
 from random import Random
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from viewtrail.llm import lstm
 from viewtrail.llm.common import bounded_sample, runs, with_fields
 from viewtrail.llm.page_blocks import Page, parse_page
 from viewtrail.llm.page_examples import training_examples
-from viewtrail.llm.page_features import block_vectors
+from viewtrail.llm.page_features import NAME_BUCKETS, block_vectors
 
 BATCH_BLOCKS = 4_000
 
@@ -26,6 +26,7 @@ def fit_labeller(
     pages: DataFrame,
     max_pages: int = 200,
     max_page_bytes: int = 250_000,
+    max_blocks: int = 50_000,
     layouts: int = 1_500,
     width: int = 24,
     epochs: int = 8,
@@ -33,11 +34,14 @@ def fit_labeller(
 ) -> lstm.Weights:
     """Train on a seeded sample of `html`, labelled by its own markup, and on random `layouts`.
 
-    The sample holds at most `max_pages` pages of at most `max_page_bytes`. It may be empty.
+    The sample holds whole pages only: at most `max_pages` of at most `max_page_bytes` each, and no
+    more of them than have `max_blocks` labelled blocks together. It may be empty.
     """
     fitting = pages.select("html").where(F.octet_length("html") <= max_page_bytes)
-    htmls = [row.html for row in bounded_sample(fitting, max_pages, seed).collect()]
-    return lstm.train(list(training_examples(htmls, layouts, Random(seed))), width, epochs, seed)
+    drawn = [parse_page(row.html) for row in bounded_sample(fitting, max_pages, seed).collect()]
+    has_room = (total <= max_blocks for total in accumulate(len(page.blocks) for page in drawn))
+    examples = list(training_examples(list(compress(drawn, has_room)), layouts, Random(seed)))
+    return lstm.train(examples, NAME_BUCKETS, width, epochs, seed)
 
 
 def extract_text(pages: DataFrame, labeller: lstm.Weights) -> DataFrame:

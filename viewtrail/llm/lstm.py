@@ -1,17 +1,27 @@
 """A small bidirectional LSTM in numpy that gives every element of a sequence a binary label.
 
-A dense layer embeds the inputs. One LSTM reads them forwards and one backwards, and an element's
-log-odds are linear in its embedding and both states. Sequences are processed together without
-padding: step t holds the t-th element of every sequence that is long enough.
+One layer embeds each element's dense features and sparse keys. One LSTM reads them forwards and one
+backwards, and an element's log-odds are linear in its embedding and both states. Sequences are
+processed together without padding: step t holds the t-th element of each that is long enough.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 
+
+class Steps(NamedTuple):
+    """A sequence: for each element a row of `dense` features, and a list of `keys`."""
+
+    dense: np.ndarray
+    keys: list[list[int]]
+
+
 Weights = dict[str, np.ndarray]
-Example = tuple[np.ndarray, np.ndarray]
+Example = tuple[Steps, np.ndarray]
 
 BATCH_SEQUENCES = 48
 LEARNING_RATE = 0.02
@@ -19,7 +29,9 @@ WEIGHT_DECAY = 0.02
 MAX_GRADIENT = 1.0
 
 
-def initial_weights(features: int, width: int, generator: np.random.Generator) -> Weights:
+def initial_weights(
+    features: int, keys: int, width: int, generator: np.random.Generator
+) -> Weights:
     """Random weights. Those of the LSTMs have a first axis for the two directions."""
 
     def random(*shape: int) -> np.ndarray:
@@ -29,6 +41,8 @@ def initial_weights(features: int, width: int, generator: np.random.Generator) -
     gate_bias = np.repeat(np.float32([0, 1, 0, 0]), width)
     return {
         "embed": random(features, width),
+        # A key that training never meets stays at 0, and so says nothing.
+        "keys": np.zeros((keys, width), np.float32),
         "embed_bias": np.zeros(width, np.float32),
         "input": random(2, width, 4 * width),
         "recurrent": random(2, width, 4 * width),
@@ -38,16 +52,30 @@ def initial_weights(features: int, width: int, generator: np.random.Generator) -
     }
 
 
-def log_odds(weights: Weights, sequences: Sequence[np.ndarray]) -> list[np.ndarray]:
+def log_odds(weights: Weights, sequences: Sequence[Steps]) -> list[np.ndarray]:
     """For each sequence of feature rows, the log-odds that each row has the label 1."""
-    ends = np.cumsum([len(sequence) for sequence in sequences])
+    ends = np.cumsum([len(sequence.dense) for sequence in sequences])
     return np.split(_forward(weights, sequences).log_odds, ends[:-1])
 
 
-def train(examples: Sequence[Example], width: int, epochs: int, seed: int) -> Weights:
+def train(examples: Sequence[Example], keys: int, width: int, epochs: int, seed: int) -> Weights:
     """Fit to (features, labels) pairs by Adam, at a falling rate. A negative label is unknown."""
+    # Few of the keys occur, and each step is cheaper if only those have weights.
+    met: dict[int, int] = {}
+
+    def renumbered(steps: Steps) -> Steps:
+        rows = [[met.setdefault(key, len(met)) for key in row] for row in steps.keys]
+        return Steps(steps.dense, rows)
+
+    compact = [(renumbered(steps), labels) for steps, labels in examples]
+    weights, by_key = _descend(compact, len(met), width, epochs, seed), np.zeros((keys, width), "f")
+    by_key[list(met)] = weights["keys"]
+    return weights | {"keys": by_key}
+
+
+def _descend(examples: Sequence[Example], keys: int, width: int, epochs: int, seed: int) -> Weights:
     generator = np.random.default_rng(seed)
-    weights = initial_weights(examples[0][0].shape[1], width, generator)
+    weights = initial_weights(examples[0][0].dense.shape[1], keys, width, generator)
     means = {name: np.zeros_like(value) for name, value in weights.items()}
     squares = {name: np.zeros_like(value) for name, value in weights.items()}
     order = np.concatenate([generator.permutation(len(examples)) for _ in range(epochs)])
@@ -80,7 +108,10 @@ def loss_and_gradients(weights: Weights, examples: Sequence[Example]) -> tuple[f
     for side in range(2):
         by_embedded[trace.order[side]] += by_gates[side] @ weights["input"][side].T
     by_embedded *= 1 - trace.embedded**2
+    by_keys = np.zeros_like(weights["keys"])
+    np.add.at(by_keys, trace.keys, by_embedded[trace.key_rows])
     return loss, {
+        "keys": by_keys,
         "embed": trace.features.T @ by_embedded,
         "embed_bias": by_embedded.sum(axis=0),
         "input": trace.embedded[trace.order].swapaxes(1, 2) @ by_gates,
@@ -96,6 +127,8 @@ class _Trace:
     """What a forward pass computed. `order` lists the rows as each direction reads them."""
 
     features: np.ndarray
+    keys: np.ndarray
+    key_rows: np.ndarray
     embedded: np.ndarray
     order: np.ndarray
     steps: list[tuple]
@@ -103,11 +136,16 @@ class _Trace:
     log_odds: np.ndarray
 
 
-def _forward(weights: Weights, sequences: Sequence[np.ndarray]) -> _Trace:
-    features = np.concatenate(sequences)
-    embedded = np.tanh(features @ weights["embed"] + weights["embed_bias"])
+def _forward(weights: Weights, sequences: Sequence[Steps]) -> _Trace:
+    features = np.concatenate([sequence.dense for sequence in sequences])
+    listed = [keys for sequence in sequences for keys in sequence.keys]
+    keys = np.fromiter(chain.from_iterable(listed), int)
+    key_rows = np.repeat(np.arange(len(listed)), np.fromiter(map(len, listed), int))
+    summed = features @ weights["embed"] + weights["embed_bias"]
+    np.add.at(summed, key_rows, weights["keys"][keys])
+    embedded = np.tanh(summed)
     width = embedded.shape[1]
-    order, step_sizes = _reading_order(np.array([len(sequence) for sequence in sequences]))
+    order, step_sizes = _reading_order(np.array([len(sequence.dense) for sequence in sequences]))
     inputs = embedded[order] @ weights["input"] + weights["gate_bias"]
 
     states = np.empty((2, *embedded.shape), embedded.dtype)
@@ -126,7 +164,7 @@ def _forward(weights: Weights, sequences: Sequence[np.ndarray]) -> _Trace:
     in_row_order = (states[side][np.argsort(order[side])] for side in range(2))
     summary = np.hstack([embedded, *in_row_order])
     odds = summary @ weights["output"] + weights["output_bias"]
-    return _Trace(features, embedded, order, steps, summary, odds)
+    return _Trace(features, keys, key_rows, embedded, order, steps, summary, odds)
 
 
 def _through_time(

@@ -4,8 +4,6 @@ import re
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-CONTENT = "content"
-
 # Tags that part blocks, tags without an end tag, and tags whose content is never shown as text.
 BLOCK_TAGS = """
     address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -29,34 +27,18 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# The parts of a page, and the tags, roles and words in class names and ids that announce each.
-ZONE_WORDS = {
-    "comments": "comment comments commentlist disqus replies reply respond discussion",
-    "advert": "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo",
-    "notice": "cookie cookies consent gdpr notice alert popup modal dialog overlay paywall banner",
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar",
-    "extras": "share sharing social related recommended popular trending newsletter subscribe",
-    "sidebar": "aside sidebar side widget widgets complementary rail",
-    "footer": "footer foot contentinfo copyright legal colophon",
-    "form": "form search login signup",
-    "header": "header masthead topbar logo",
-    CONTENT: "article articlebody main content post entry story",
-}
-
-_ZONE_OF_WORD = {word: zone for zone, words in ZONE_WORDS.items() for word in words.split()}
 _BLOCK_TAGS = set(BLOCK_TAGS)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_CLASS = re.compile(r"\b(has|with|no|is|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True)
 class Element:
-    """`parent` is an index into the page's elements; `zone` is what its own markup announces."""
+    """`parent` is an index into the page's elements; `names` are its classes, id and roles."""
 
     tag: str
     parent: int
-    zone: str | None
+    names: tuple[str, ...] = ()
 
 
 @dataclass(slots=True)
@@ -86,21 +68,22 @@ def parse_page(html: str | None) -> Page:
     return reader.page
 
 
-def _zone(tag: str, attributes: dict[str, str | None]) -> str | None:
-    if tag in ("html", "body"):
-        return None
-    if not attributes or tag == "main":
-        return _ZONE_OF_WORD.get(tag)
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-    words = _NAME_WORD.findall(_STATE_CLASS.sub("", names))
-    zones = {_ZONE_OF_WORD.get(word.lower()) for word in (tag, *words)}
-    return next((zone for zone in ZONE_WORDS if zone in zones), None)
+def name_words(name: str) -> list[str]:
+    """The lower-cased words of a name such as `cookieBanner` or `site-footer`."""
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
+def _names(tag: str, attributes: dict[str, str | None]) -> tuple[str, ...]:
+    if not attributes or tag in ("html", "body"):
+        return ()
+    values = (attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+    return tuple(" ".join(values).split())
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.page = Page([Element("body", 0, None)], [])
+        self.page = Page([Element("body", 0)], [])
         self.stack = [0]
         self.open_tags = {}
         self.unshown_from = None
@@ -121,7 +104,7 @@ class _BlockReader(HTMLParser):
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         if self.unshown_from is None and (tag in UNSHOWN_TAGS or is_hidden):
             self.unshown_from = len(self.stack)
-        self.page.elements.append(Element(tag, self.stack[-1], _zone(tag, attributes)))
+        self.page.elements.append(Element(tag, self.stack[-1], _names(tag, attributes)))
         self.stack.append(len(self.page.elements) - 1)
         self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
 

@@ -1,9 +1,9 @@
 """Labelled pages for the block labeller, made without annotation.
 
-Many pages say in their markup which part is which. Those statements are the labels. To teach
-layouts that the sample lacks, its texts are also poured into random ones. And copies of all these
-pages are stripped of what gave their labels away, so that the labeller learns to go by a block's
-surroundings.
+Many pages say in their markup which part is which, and those statements are their labels. To teach
+layouts that the sample lacks, its texts are also poured into random ones. There the truth is known
+from how the page was made, so names can mislead as real ones do. And copies of all these pages are
+stripped of their names and telling tags, so that the labeller learns to go by surroundings.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,80 +12,58 @@ from random import Random
 
 import numpy as np
 
-from viewtrail.llm.page_blocks import CONTENT, Element, Page, parse_page
+from viewtrail.llm.lstm import Example
+from viewtrail.llm.page_blocks import Element, Page, parse_page
 from viewtrail.llm.page_features import block_vectors
+from viewtrail.llm.page_labels import CONTENT, ZONE_WORDS, labels_from_markup
 
-MAIN, BOILERPLATE, UNKNOWN = 1, 0, -1
-
-# A sampled page gives training at most so many sequences of so many blocks, and so many words.
-SEQUENCES_PER_PAGE, SEQUENCE_BLOCKS, WORDS_PER_PAGE = 4, 150, 2_000
+# The composer puts this before all text, and takes it out of whatever it makes boilerplate.
+MAIN_MARK = "\ue000"
 
 SEMANTIC_TAGS = {"article", "aside", "dialog", "footer", "header", "main", "menu", "nav", "section"}
 FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor".split()
+# Words that the names of any part of a page are padded with.
+PADDING = """
+    area block body bottom box col container inner item left list page right row section site slot
+    text top wrap wrapper
+""".split()
+# Names that mean boilerplate even on a section of an article, where others may be its subject.
+NEVER_A_SUBJECT = "ad ads advert comment comments newsletter sidebar".split()
+
+
+def training_examples(pages: Sequence[Page], layouts: int, random: Random) -> Iterator[Example]:
+    """Block vectors and labels of the whole `pages`, and of so many random `layouts`."""
+    words = [word for page in pages for block in page.blocks for word in block.text.split()]
+    composer = _Composer([word for word in words if len(word) < 40] or FILLER, random)
+    labelled = [(page, labels_from_markup(page)) for page in pages]
+    for page, labels in labelled + [_unmarked(composer.page()) for _ in range(layouts)]:
+        for seen in (page, _stripped(page, random)) if random.random() < 0.5 else (page,):
+            yield block_vectors(seen), labels
 
 
-def training_examples(
-    htmls: Sequence[str], layouts: int, random: Random
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Block vectors and labels of `htmls` and of so many random `layouts`; long pages in parts."""
-    pages = [parse_page(html) for html in htmls]
-    texts = (" ".join(block.text for block in page.blocks) for page in pages)
-    words = [word for text in texts for word in text.split()[:WORDS_PER_PAGE] if len(word) < 40]
-    composer = _Composer(words or FILLER, random)
-    labelled = [(page, _trusted_labels(page)) for page in pages]
-    composed = (parse_page(composer.page()) for _ in range(layouts))
-    for page, labels in labelled + [(page, labels_from_markup(page)) for page in composed]:
-        for seen in (page, _stripped(page, random)) if random.random() < 0.5 else (page,):
-            vectors = block_vectors(seen)
-            starts = range(0, len(labels), SEQUENCE_BLOCKS)
-            for start in random.sample(starts, min(len(starts), SEQUENCES_PER_PAGE)):
-                part = slice(start, start + SEQUENCE_BLOCKS)
-                yield vectors[part].copy(), labels[part]
-
-
-def labels_from_markup(page: Page) -> np.ndarray:
-    """What the markup says of each block; `UNKNOWN` outside all zones of a page without content."""
-    zones = [None]
-    for element in page.elements[1:]:
-        around, own = zones[element.parent], element.zone
-        is_headline = own == "header" and around == CONTENT
-        is_wrapped = own == CONTENT and (element.tag == "main" or around == "form")
-        takes_over = own and not is_headline and (around in (None, CONTENT) or is_wrapped)
-        zones.append(own if takes_over else around)
-    found = [zones[block.element] for block in page.blocks]
-    label_of = {CONTENT: MAIN, None: BOILERPLATE if CONTENT in found else UNKNOWN}
-    return np.array([label_of.get(zone, BOILERPLATE) for zone in found], int)
-
-
-def _trusted_labels(page: Page) -> np.ndarray:
-    """`labels_from_markup` without those that real pages often get wrong.
-
-    Their content wrappers also hold unannounced menus and teasers. So outside an `article`, a block
-    is not known to be main text if the page has one, or if most of the block is links.
-    """
-    inside = [False]
-    for element in page.elements[1:]:
-        inside.append(inside[element.parent] or element.tag == "article")
-    labels = labels_from_markup(page)
-    is_inside = np.array([inside[block.element] for block in page.blocks], bool)
-    is_links = np.array([2 * block.link_chars > len(block.text) for block in page.blocks], bool)
-    is_doubtful = ~is_inside & (is_links | np.any(is_inside & (labels == MAIN)))
-    return np.where(is_doubtful & (labels == MAIN), UNKNOWN, labels)
+def _unmarked(html: str) -> tuple[Page, np.ndarray]:
+    """A composed page without its marks, and which blocks had one."""
+    page = parse_page(html)
+    labels = np.array([MAIN_MARK in block.text for block in page.blocks], int)
+    for block in page.blocks:
+        block.text = block.text.replace(MAIN_MARK, "") or "-"
+        block.link_chars = min(block.link_chars, len(block.text))
+    return page, labels
 
 
 def _stripped(page: Page, random: Random) -> Page:
-    """`page` with all or some of its zones unannounced, and their tags turned into `div`."""
+    """`page` with all or some of its elements unnamed, and their telling tags turned into `div`."""
     share = random.choice((0.3, 1.0, 1.0))
 
     def plain(element: Element) -> Element:
-        return Element("div" if element.tag in SEMANTIC_TAGS else element.tag, element.parent, None)
+        return Element("div" if element.tag in SEMANTIC_TAGS else element.tag, element.parent)
 
     elements = [plain(one) if random.random() < share else one for one in page.elements]
     return Page(elements, page.blocks)
 
 
 class _Composer:
-    """Writes pages of random layout whose markup announces every part."""
+    """Writes pages of random layout, whose main text carries `MAIN_MARK`."""
 
     def __init__(self, words: list[str], random: Random):
         self.words, self.random = words, random
@@ -98,27 +76,28 @@ class _Composer:
         before = self.some(self.notice, self.header, self.menu, self.advert, self.form)
         middle = [
             self.some(self.menu, self.advert, chance=0.15)
-            + self.zone("article", "post", body=self.article())
+            + self.zone(CONTENT, "article", "article", "div", body=self.article())
             + self.some(self.extras, self.comments, self.advert, self.form)
         ]
         middle.insert(self.random.randrange(2), self.some(self.sidebar))
-        wrapper = self.random.choice(("main", "div", "span"))
-        after = self.some(self.footer, chance=0.9) + self.some(self.notice)
-        return f"{before}<{wrapper}>{''.join(middle)}</{wrapper}>{after}"
+        tag = self.random.choice(("main", "div", "span"))
+        names = self.random.choice(("", self.neutral(), self.name(CONTENT)))
+        wrapped = self.element(tag, names + self.some(self.state, chance=0.2), "".join(middle))
+        return before + wrapped + self.some(self.footer, chance=0.9) + self.some(self.notice)
 
     def table_page(self) -> str:
-        cells = [f"<td class=content>{self.article()}"]
-        cells.insert(self.random.randrange(2), f"<td class=menu>{self.links()}")
+        cells = [self.zone(CONTENT, "td", body=self.article())]
+        cells.insert(self.random.randrange(2), self.zone("menu", "td", body=self.links()))
         rows = (
-            f"<td class=header>{self.some(self.line, self.links)}",
+            self.zone("header", "td", body=self.some(self.line, self.links)),
             "".join(cells) + self.some(lambda: f"<td>{self.sidebar()}"),
             self.some(lambda: f"<td>{self.comments()}", chance=0.3),
-            f"<td class=footer>{self.some(self.line, self.links, chance=0.7)}",
+            self.zone("footer", "td", body=self.some(self.line, self.links, chance=0.7)),
         )
         return f"<table><tr>{'<tr>'.join(rows)}</table>{self.some(self.footer, chance=0.3)}"
 
     def bare_page(self) -> str:
-        return f"<span class=content>{self.article(interruptions=0)}</span>"
+        return self.article(interruptions=0)
 
     def article(self, interruptions: float = 0.1) -> str:
         title = f"<h1>{self.text(1, 12)}</h1>"
@@ -128,11 +107,16 @@ class _Composer:
         for _ in range(int(self.random.expovariate(1 / 6))):
             is_insert = self.random.random() < interruptions
             parts.append(self.random.choice(inserts)() if is_insert else self.article_part())
-        wrapper = self.random.choice(
-            ("span", "span", "span", "div", "section", "div class=content")
-        )
+        tag = self.random.choice(("span", "span", "span", "div", "div", "section"))
+        names = self.random.choice(("", "", "", self.neutral(), self.name(CONTENT)))
         ending = self.some(self.footer, self.extras, self.comments, chance=interruptions)
-        return f"{title}<{wrapper}>{''.join(parts)}</{wrapper.split()[0]}>{ending}"
+        return title + self.element(tag, names, "".join(parts)) + ending
+
+    def chapter(self) -> str:
+        """A section of an article, named for its subject."""
+        subjects = [w for w in " ".join(ZONE_WORDS.values()).split() if w not in NEVER_A_SUBJECT]
+        name = self.padded(self.random.choice(subjects))
+        return self.element("section", name, self.some(self.heading) + self.several(self.paragraph))
 
     def article_part(self) -> str:
         match self.random.randrange(20):
@@ -153,6 +137,8 @@ class _Composer:
                 return f"<{tag}>{self.text(2, 80)}</{tag}>"
             case 6:
                 return f"<figure><figcaption>{self.text(2, 20)}</figcaption></figure>"
+            case 7 | 8:
+                return self.chapter()
         return self.paragraph()
 
     def paragraph(self) -> str:
@@ -161,43 +147,42 @@ class _Composer:
 
     def header(self) -> str:
         name = self.random.choice((self.link(), f"<h1>{self.text(1, 4)}</h1>", self.line()))
-        return self.zone(
-            "header", "masthead", body=name + self.some(self.line, self.menu, self.form)
-        )
+        body = name + self.some(self.line, self.menu, self.form)
+        return self.zone("header", "header", "div", body=body)
 
     def menu(self) -> str:
-        return self.zone("nav", "menu", body=self.links())
+        return self.zone("menu", "nav", "div", body=self.links())
 
     def notice(self) -> str:
-        return self.zone(
-            "dialog", "notice", "notice", "notice", body=self.line() + self.some(self.link)
-        )
+        return self.zone("notice", "dialog", "div", "div", body=self.line() + self.some(self.link))
 
     def advert(self) -> str:
-        return f"<div class=ad>{self.random.choice((self.line, self.line, self.link))()}</div>"
+        body = self.random.choice((self.line, self.line, self.link))()
+        return self.zone("advert", "div", body=body)
 
     def form(self) -> str:
-        return f"<form>{self.some(self.heading, self.line)}<label>{self.text(1, 4)}</label></form>"
+        body = f"{self.some(self.heading, self.line)}<label>{self.text(1, 4)}</label>"
+        return self.zone("form", "form", body=body)
 
     def extras(self) -> str:
         body = self.some(self.heading) + self.random.choice((self.links, self.teasers, self.line))()
-        return f"<div class=related>{body}</div>"
+        return self.zone("extras", "div", "div", "div", "section", body=body)
 
     def sidebar(self) -> str:
         body = self.some(self.heading, self.links, self.paragraph, self.teasers, self.advert)
-        return self.zone("aside", "sidebar", body=body or self.line())
+        return self.zone("sidebar", "aside", "div", body=body or self.line())
 
     def comments(self) -> str:
         tag = self.random.choice(("div", "article", "li", "div class=comment", "span"))
         author = self.random.choice((self.heading, self.link, str))
         entries = self.several(lambda: f"<{tag}>{author()}{self.paragraph()}</{tag.split()[0]}>")
-        outer = self.random.choice(("div", "section"))
-        return f"<{outer} id=comments>{self.some(self.heading)}{entries}</{outer}>"
+        outer, body = self.random.choice(("div", "section")), self.some(self.heading) + entries
+        name = self.padded("comments") if tag == "span" else self.name("comments")
+        return self.element(outer, name, body).replace(MAIN_MARK, "")
 
     def footer(self) -> str:
-        return self.zone(
-            "footer", "footer", body=self.some(self.links, self.paragraph) + self.line()
-        )
+        body = self.some(self.links, self.paragraph) + self.line()
+        return self.zone("footer", "footer", "div", body=body)
 
     def teasers(self) -> str:
         return self.several(lambda: f"<article><h3>{self.link()}</h3>{self.line()}</article>", 3)
@@ -212,15 +197,45 @@ class _Composer:
         return f"<h{level}>{self.text(1, 4)}</h{level}>"
 
     def line(self) -> str:
-        return self.random.choice(("{}", "<p>{}</p>")).format(self.text(2, 60))
+        return self.random.choice(("{}", "{}.", "<p>{}</p>", "<p>{}.</p>")).format(self.text(2, 60))
 
     def link(self) -> str:
         return f"<a>{self.text(1, 7)}</a>"
 
-    def zone(self, tag: str, *classes: str, body: str) -> str:
-        """`body` under the semantic `tag`, or in a `div` of one of the `classes`."""
-        name = self.random.choice((None, *classes))
-        return f"<div class={name}>{body}</div>" if name else f"<{tag}>{body}</{tag}>"
+    def zone(self, zone: str, *tags: str, body: str) -> str:
+        """`body` under one of the `tags`, named for its `zone` unless the tag may say enough."""
+        tag = self.random.choice(tags)
+        is_named = tag in ("div", "section", "td") or self.random.random() < 0.5
+        names = self.name(zone) if is_named else ""
+        if zone == CONTENT:
+            return self.element(tag, names + self.some(self.state, self.state, chance=0.3), body)
+        return self.element(tag, names, body.replace(MAIN_MARK, ""))
+
+    def element(self, tag: str, names: str, body: str) -> str:
+        return f"<{tag} class='{names}'>{body}</{tag}>"
+
+    def name(self, zone: str) -> str:
+        """Such as `comments`, `site-footer`, `post-share` or `ad box`."""
+        word, article = (self.random.choice(ZONE_WORDS[one].split()) for one in (zone, CONTENT))
+        name = f"{article}-{word}" if self.random.random() < 0.1 else self.padded(word)
+        return name + self.some(lambda: f" {self.neutral()}", chance=0.2)
+
+    def state(self) -> str:
+        """A further class that only mentions another zone, such as `has-sidebar`."""
+        word = self.random.choice(self.random.choice(list(ZONE_WORDS.values())).split())
+        return " " + "-".join(self.random.sample([word, self.invented()], 2))
+
+    def padded(self, word: str) -> str:
+        return "-".join(self.random.sample([word, self.neutral()], 2)) if self.coin() else word
+
+    def neutral(self) -> str:
+        return self.random.choice(PADDING) if self.coin() else self.invented()
+
+    def invented(self) -> str:
+        return "".join(self.random.choices("qxz", k=3))
+
+    def coin(self) -> bool:
+        return self.random.random() < 0.5
 
     def some(self, *parts, chance: float = 0.5) -> str:
         return "".join(part() for part in parts if self.random.random() < chance)
@@ -231,6 +246,6 @@ class _Composer:
     def text(self, least: int, most: int) -> str:
         count = round(least * (most / least) ** self.random.betavariate(2, 1.5))
         start = self.random.randrange(len(self.words))
-        return escape(
+        return MAIN_MARK + escape(
             " ".join(self.words[n % len(self.words)] for n in range(start, start + count))
         )

@@ -1,45 +1,69 @@
-"""The vectors by which the block labeller sees a page: tag path, hashed words and shape."""
+"""The vectors by which the block labeller sees a page: tag path, hashed names and words, shape."""
 
 import zlib
 
 import numpy as np
 
-from viewtrail.llm.page_blocks import BLOCK_TAGS, ZONE_WORDS, Page
+from viewtrail.llm.lstm import Steps
+from viewtrail.llm.page_blocks import BLOCK_TAGS, Element, Page, name_words
 
-WORD_BUCKETS = 32
+WORD_BUCKETS = 128
+NAME_BUCKETS = 2**15
+# A block's path shows the names of so many of the named elements around it.
+NAMED_STEPS = 4
 SENTENCE_ENDS = tuple(".!?。\"”")
 
-_STEPS = [("tag", tag) for tag in BLOCK_TAGS] + [("zone", zone) for zone in ZONE_WORDS]
-_BIT = {step: 1 << position for position, step in enumerate(_STEPS)}
-_PATH_BYTES = -(-2 * len(_STEPS) // 8)
+_BIT = {tag: 1 << position for position, tag in enumerate(BLOCK_TAGS)}
+_PATH_BYTES = -(-3 * len(BLOCK_TAGS) // 8)
 _SHAPE_SIZE = 9
 
 FEATURES = 8 * _PATH_BYTES + WORD_BUCKETS + _SHAPE_SIZE
 
 
-def block_vectors(page: Page) -> np.ndarray:
-    """A row of `FEATURES` numbers for each block."""
+def block_vectors(page: Page) -> Steps:
+    """For each block a row of `FEATURES` numbers, and the hashed names on its path."""
     if not page.blocks:
-        return np.zeros((0, FEATURES), np.float32)
+        return Steps(np.zeros((0, FEATURES), np.float32), [])
     counts = _word_counts(page)
-    n_words = counts.sum(axis=1, keepdims=True)
-    return np.hstack([_tag_paths(page), counts / (n_words + 4), _shapes(page)], dtype=np.float32)
+    words = counts / (counts.sum(axis=1, keepdims=True) + 4)
+    dense = np.hstack([_tag_paths(page), words, _shapes(page)], dtype=np.float32)
+    return Steps(dense, _names(page))
 
 
 def _tag_paths(page: Page) -> np.ndarray:
-    """Flags for the tags and zones anywhere on a block's path, and for the innermost of each."""
-    paths = [(0, 0, 0)]
+    """Flags for the block tags anywhere on a block's path, and for the two innermost."""
+    paths, width = [(0, 0, 0)], len(BLOCK_TAGS)
     for element in page.elements[1:]:
-        anywhere, tag, zone = paths[element.parent]
-        tag, zone = _BIT.get(("tag", element.tag), tag), _BIT.get(("zone", element.zone), zone)
-        paths.append((anywhere | tag | zone, tag, zone))
+        anywhere, outer, inner = paths[element.parent]
+        own = _BIT.get(element.tag)
+        paths.append((anywhere | own, inner, own) if own else (anywhere, outer, inner))
     packed = b"".join(
-        (anywhere << len(_STEPS) | tag | zone).to_bytes(_PATH_BYTES)
-        for anywhere, tag, zone in (paths[block.element] for block in page.blocks)
+        ((anywhere << width | outer) << width | inner).to_bytes(_PATH_BYTES)
+        for anywhere, outer, inner in (paths[block.element] for block in page.blocks)
     )
     return np.unpackbits(np.frombuffer(packed, np.uint8)).reshape(len(page.blocks), -1)
 
 
+def _names(page: Page) -> list[list[int]]:
+    """Each block's name buckets: even ones for its innermost named element, odd ones for others."""
+    paths, buckets = [[]], [[]]
+    for element in page.elements[1:]:
+        path, shown = paths[element.parent], buckets[element.parent]
+        if element.names:
+            path = [_own_buckets(element), *path[: NAMED_STEPS - 1]]
+            shown = [*path[0], *{bucket + 1 for step in path[1:] for bucket in step}]
+        paths.append(path)
+        buckets.append(shown)
+    return [buckets[block.element] for block in page.blocks]
+
+
+def _own_buckets(element: Element) -> set[int]:
+    """Whole names and their words. On an article or a section they can mean something else."""
+    kind = element.tag if element.tag in ("article", "main", "section") else ""
+    keys = [key for name in element.names for key in (f"={name.lower()}", *name_words(name))]
+    return {2 * zlib.crc32(f"{kind} {key}".encode()) % NAME_BUCKETS for key in keys}
+
+
 def _word_counts(page: Page) -> np.ndarray:
     words = [block.text.encode().lower().split() for block in page.blocks]
     hashes = np.array([code for some in words for code in map(zlib.crc32, some)], np.int64)
@@ -52,7 +76,7 @@ def _shapes(page: Page) -> np.ndarray:
     """A block's length, links and ending, and how it and its neighbours sit in their containers."""
     own_block, depths = [0], [0]
     for index, element in enumerate(page.elements[1:], 1):
-        is_block = ("tag", element.tag) in _BIT
+        is_block = element.tag in _BIT
         own_block.append(index if is_block else own_block[element.parent])
         depths.append(depths[element.parent] + is_block)
     described = [
