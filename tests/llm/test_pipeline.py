@@ -2,6 +2,7 @@ from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, arrow, prose
@@ -46,3 +47,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert run(spark, tmp_path, [], []).collect() == []
+
+
+def test_a_copy_with_one_edited_line_leaves_no_fragment(spark, tmp_path):
+    random = Random(2)
+    lines, long_text = [prose(random, 15) for _ in range(20)], prose(random, 100_000)
+    copy = [*lines[:7], prose(random, 15), *lines[8:]]
+    citing = [lines[0], prose(random, 80)]
+    texts = ["\n".join(some) for some in (lines, copy, citing, [long_text])]
+    mixed = run(spark, tmp_path, [(n, text, "en", "src0") for n, text in enumerate(texts)], [])
+    kept = values(mixed.where("epoch = 0"), "doc_id", "text")
+    assert kept == [(0, texts[0]), (2, citing[1]), (3, long_text)]
+
+
+def test_a_corpus_without_any_language_is_an_error(spark, tmp_path):
+    with pytest.raises(ValueError, match="learn the languages"):
+        run(spark, tmp_path, [(1, "some text")], [])

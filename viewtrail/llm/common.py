@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from viewtrail.session import configure, materialize, scratch_folder
 MAX_BROADCAST_BYTES = 32 * 2**20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_SWITCHING = Lock()
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, on any file system that Spark can read."""
@@ -54,12 +57,15 @@ def with_fields(rows: DataFrame, results: Column) -> DataFrame:
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, and free the shuffle files that led to them."""
     conf = configure(rows.sparkSession).conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows.select("*"))
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+    # A frame keeps the setting that it was made under, so the session's is restored at once.
+    with _SWITCHING:
+        before = conf.get(SHUFFLE_CLEANUP)
+        conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            tidy = rows.select("*")
+        finally:
+            conf.set(SHUFFLE_CLEANUP, before)
+    return materialize(tidy)
 
 
 @contextmanager

@@ -80,7 +80,7 @@ def apply_rules(
     `base_failed` says that a base rule is broken, `failed_rules` names the measure of every broken
     rule, and `kept` is true if there is none. Each row is judged alone, so repeated rows get equal
     results. A null text counts as empty. Other columns pass through, unless a result has their
-    name.
+    name. The default `stop_words` cover four languages; good text in any other fails their rule.
     """
     unknown = {rule.measure for rule in (*base_rules, *rules)} - {*COUNTS, *RATIOS}
     if unknown:
