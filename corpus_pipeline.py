@@ -1,10 +1,14 @@
-"""From raw documents to a training mix, in five stages that each leave a Parquet table behind."""
+"""From raw documents to a training mix, in five stages that each leave a Parquet table behind.
+
+Every stage reads whole texts of any length, and leaves an empty table empty. Further columns pass
+through under any name, but for those that the mixing stage adds itself.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.llm import decontamination, language_id, line_dedup, mixing, near_dedup
-from viewtrail.llm.common import read_table
+from viewtrail.llm.common import read_table, temporary_folder
 from viewtrail.llm.queries import DEFAULT_RECIPE
 from viewtrail.llm.tokens import count_tokens
 from viewtrail.session import scratch_folder
@@ -14,13 +18,21 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, letterless or in no labelled language, and fill a null `lang`."""
+    """Drop texts that are null, letterless or in no labelled language, and fill a null `lang`.
+
+    Repeated rows all stay. Texts of which none has a `lang` are an error, as all of them would go.
+    """
     profiles = language_id.fit_profiles(docs)
+    if not profiles.grams and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no document has both a text and a lang to learn the languages from")
     return language_id.keep_identified(docs, profiles, MIN_LANGUAGE_SCORE)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier one, and the documents that are left with none."""
+    """Remove lines within one edit of an earlier one, and the documents that are left with none.
+
+    A null or blank text has no line. Repeated rows are one document, and all stay.
+    """
     shortened = line_dedup.drop_repeated_lines(docs)
     if "n_chars" in docs.columns:
         return shortened.withColumn("n_chars", F.length("text").cast("long"))
@@ -28,17 +40,32 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, of each group with a shingle similarity of 0.8."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep one row, that of the least id, of each group with a shingle similarity of 0.8.
+
+    Line dedup leaves of a near copy only its edited lines, so a shortened document is also compared
+    by its whole text in the table `documents`. Rows without an id or a word resemble nothing, and
+    of repeated rows one stays.
+    """
+    originals = line_dedup.original_texts(docs, read_table(spark, sf_dir, "documents"))
+    with temporary_folder(spark) as folder:
+        originals.write.parquet(folder)
+        stored = spark.read.schema(originals.schema).parquet(folder)
+        return near_dedup.drop_near_duplicates(docs, originals=stored)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item.
+
+    Null texts stay, and repeated rows stay or go together.
+    """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until domains, languages and sources have their weights."""
+    """Repeat and leave out documents until domains, languages and sources have their weights.
+
+    A null language or source is `unknown`, repeated rows count once, and empty texts are not used.
+    """
     return mixing.mix(docs, count_tokens("text"), DEFAULT_RECIPE)
 
 
