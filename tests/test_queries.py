@@ -12,6 +12,7 @@ FIXED_SIZES = {
     "baseline_view_curve": 30,
     "forecast_backtest": 30,
     "poll_quota_plan": 288,
+    "rotation_counts": 3,
     "table_row_counts": 3,
 }
 
