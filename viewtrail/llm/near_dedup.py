@@ -99,7 +99,7 @@ def _link(leaders: DataFrame, texts: DataFrame, threshold: Fraction, minhash: Mi
     crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     members = settle(join_summary(entries, crowds, "bucket"))
     nodes = settle(members.groupBy("node").agg(F.sum("crowd").alias("company")))
-    texts = settle(texts.join(nodes, "node", "left_semi").distinct())
+    texts = settle(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
     def confirm(candidates: DataFrame) -> DataFrame:
         return _confirm(candidates, texts, threshold, minhash)
@@ -107,7 +107,7 @@ def _link(leaders: DataFrame, texts: DataFrame, threshold: Fraction, minhash: Mi
     spokes = settle(_first_stars(members, nodes))
     components = nodes.select("node", F.col("node").alias("component"))
     candidates = spokes.selectExpr("node", "centre", "node AS low", "centre AS high")
-    components = _merge(components, confirm(candidates))
+    components = _merge(components, confirm(candidates.distinct()))
 
     undecided = _undecided(spokes.select("bucket", "node"), components)
     undecided = settle(undecided.select("node").distinct())
@@ -175,16 +175,20 @@ def _further_stars(
     """Let outsiders serve as centres and leave, more each round, until no bucket has one."""
     pair = F.array(F.least("node", "centre"), F.greatest("node", "centre")).alias("pair")
     decided, centres_per_bucket = spokes.select(pair), CENTRE_GROWTH
-    while not (waiting := settle(_undecided(members, components))).isEmpty():
+    while True:
+        waiting = settle(_undecided(members, components))
         is_drawn = F.pmod(F.xxhash64("node"), F.col("outsiders")) < centres_per_bucket
         waiting = waiting.withColumn("is_centre", F.expr("component != largest") & is_drawn)
         candidates = _plausible_spokes(waiting, centres_per_bucket, threshold).select("*", pair)
         candidates = settle(candidates.dropDuplicates(["pair"]).join(decided, "pair", "left_anti"))
-        components = _merge(components, confirm(candidates))
-        decided = decided.union(candidates.select("pair"))
-        members = waiting.where("NOT is_centre").select(*members.columns)
+        if not candidates.isEmpty():
+            components = _merge(components, confirm(candidates))
+            decided = decided.union(candidates.select("pair"))
+        remaining = waiting.where("NOT is_centre")
+        if remaining.where("component != largest").isEmpty():
+            return components
+        members = remaining.select(*members.columns)
         centres_per_bucket *= CENTRE_GROWTH
-    return components
 
 
 def _plausible_spokes(waiting: DataFrame, centres: int, threshold: Fraction) -> DataFrame:
@@ -215,8 +219,7 @@ def _confirm(
     overlap = minhash.overlap("text", "centre_text")
     part, whole = threshold.as_integer_ratio()
     return settle(
-        candidates.distinct()
-        .join(texts.selectExpr("node AS centre", "text AS centre_text"), "centre")
+        candidates.join(texts.selectExpr("node AS centre", "text AS centre_text"), "centre")
         .join(texts, "node")
         .where(overlap["intersection"] * whole >= overlap["union"] * part)
         .select("low", "high")
