@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from viewtrail.operators.grouping import counts_by
 from viewtrail.operators.merge import assign_ids
 from viewtrail.operators.ordered import Order
 from viewtrail.session import materialize, scratch_folder
