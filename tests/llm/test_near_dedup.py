@@ -105,6 +105,30 @@ def test_templated_texts_take_linear_comparisons_and_none_twice(spark, monkeypat
     assert len(compared[1]) < 2.5 * len(compared[0])
 
 
+def test_texts_of_one_id_are_compared_only_if_it_meets_another(spark, monkeypatch):
+    fetched, confirm = set(), near_dedup._confirm
+
+    def note_and_confirm(candidates, texts, *others):
+        fetched.update(values(texts, "node.doc_id"))
+        return confirm(candidates, texts, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirm", note_and_confirm)
+    random = Random(6)
+    chain, alone = words(random, 144), prose(random, 100)
+    # The last text of id 2 reaches id 1 only through the one before it.
+    rows = [(doc_id, " ".join(chain[:size])) for doc_id, size in [(1, 104), (2, 124), (2, 144)]]
+    rows += [(3, alone), (3, f"{alone} more"), (4, f"{alone} more")]
+    assert found(near_dedup.find_groups(table(spark, DOCUMENTS, rows))) == [
+        (1, 100, 1, True),
+        (2, 120, 1, False),
+        (2, 140, 1, False),
+        (3, 96, 3, True),
+        (3, 97, 3, True),
+        (4, 97, 3, False),
+    ]
+    assert fetched == {1, 2}
+
+
 @pytest.mark.parametrize("size", [8, 400])
 def test_bins_agree_as_often_as_sets_overlap_however_few_are_filled(spark, size):
     random, texts = Random(size), []

@@ -94,11 +94,18 @@ def drop_near_duplicates(
 
 
 def _link(leaders: DataFrame, texts: DataFrame, threshold: Fraction, minhash: MinHash) -> DataFrame:
-    """The least node of its `component` for each `node` of `leaders` that shares a bucket."""
+    """The least node of its `component` for each `node` of `leaders` whose id meets another.
+
+    Links among the texts of any other id, such as a shortened text and its original, lead to no
+    lesser id. So those texts are never fetched.
+    """
     entries = leaders.select("node", F.explode("buckets").alias("bucket"))
-    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    is_mixed = (F.min("node.doc_id") != F.max("node.doc_id")).alias("is_mixed")
+    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd"), is_mixed).where("crowd > 1")
     members = settle(join_summary(entries, crowds, "bucket"))
-    nodes = settle(members.groupBy("node").agg(F.sum("crowd").alias("company")))
+    meeting = members.where("is_mixed").select("node.doc_id").distinct()
+    nodes = members.groupBy("node").agg(F.sum("crowd").alias("company")).select("*", "node.doc_id")
+    nodes = settle(join_summary(nodes, meeting, "doc_id", "left_semi").drop("doc_id"))
     texts = settle(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]))
 
     def confirm(candidates: DataFrame) -> DataFrame:
