@@ -16,7 +16,7 @@ from viewtrail.operators.merge import apply_defaults, collapse_changes, merged_r
 from viewtrail.session import materialize
 from viewtrail.sources.database import DatabaseTable
 from viewtrail.sources.messages import KafkaTopic, encode
-from viewtrail.sources.responses import CHANNEL_ITEM, channel_fields, good_responses, landed_items
+from viewtrail.sources.responses import CHANNEL_ITEM, channel_fields, landed_items, with_items
 from viewtrail.sources.warehouse import Warehouse
 from viewtrail.sources.watch_lists import watch_entries
 from viewtrail.tables import (
@@ -32,18 +32,21 @@ INSERT_ONLY_COLUMNS = ["published_at", "country"]
 
 
 def channel_records(watch_lists: DataFrame, responses: DataFrame, as_of: datetime) -> DataFrame:
-    """One record per item of the lookups that asked for a watched channel; absent text is ''."""
+    """One record per item of the lookups that asked for a watched channel; absent text is ''.
+
+    Requests are chosen by their ids before any body is parsed. One shuffle, by `request_id`, serves
+    both that choice and the removal of copies, and the records themselves are never shuffled.
+    """
     lookups = responses.where((F.col("job") == "extract") & (F.col("endpoint") == "channels"))
     asked = lookups.select("request_id", F.explode("requested_ids").alias("channel_id"))
     watched = watch_entries(watch_lists).select("channel_id").distinct()
     wanted = join_summary(asked, watched, "channel_id", "left_semi").select("request_id").distinct()
+    answered = lookups.where(F.col("http_status") == 200)
+    requests = answered.join(wanted, "request_id", "left_semi").dropDuplicates(["request_id"])
     return (
-        landed_items(good_responses(lookups, CHANNEL_ITEM, "extract"))
+        landed_items(with_items(requests, CHANNEL_ITEM))
         .withColumns(channel_fields() | {"processed_at": instant(as_of)})
-        .select("request_id", "landing", *CHANNEL_RECORD_COLUMNS)
-        .distinct()
-        .join(wanted, "request_id")
-        .drop("request_id")
+        .select("landing", *CHANNEL_RECORD_COLUMNS)
         .fillna("")
     )
 
