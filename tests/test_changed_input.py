@@ -6,7 +6,6 @@ from tests.rows import NOW, at, channel, counted, frame, response, snapshot, val
 from tests.stops import Stopped, stopping_after_each_write
 from tests.test_jobs import quarantined, records
 from viewtrail.jobs import extraction, ingestion, polling, rotation
-from viewtrail.sources.warehouse import ConcurrentWriteError
 from viewtrail.tables import (
     CHANNELS,
     CHANNELS_ARCHIVE,
@@ -132,9 +131,7 @@ def uploads(spark, *video_ids: str):
     )
 
 
-def test_an_ingestion_in_mid_poll_makes_the_poll_fail_and_loses_nothing(
-    spark, warehouse_of, monkeypatch
-):
+def test_a_poll_finishes_on_top_of_an_ingestion_and_loses_nothing(spark, warehouse_of, monkeypatch):
     warehouse = warehouse_of(
         {CHANNELS: [channel("c", uploads_playlist_id="p")], VIDEOS: [video("a")]}
     )
@@ -144,9 +141,7 @@ def test_an_ingestion_in_mid_poll_makes_the_poll_fail_and_loses_nothing(
         ingestion.queue_uploads(warehouse, uploads(spark, "new"), NOW)
         store(*given)
 
-    with monkeypatch.context() as patch, pytest.raises(ConcurrentWriteError):
-        patch.setattr(polling, "_store_states", ingest_and_store)
-        polling.collect_timeseries(warehouse, landed, NOW)
+    monkeypatch.setattr(polling, "_store_states", ingest_and_store)
     polling.collect_timeseries(warehouse, landed, NOW)
     ingestion.queue_uploads(warehouse, uploads(spark, "new", "late"), NOW)
     queue = values(warehouse.read(VIDEOS), "video_id", "next_poll_at")

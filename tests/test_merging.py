@@ -1,4 +1,4 @@
-"""Ingestion writes only what it changes, and finishes although other jobs commit meanwhile."""
+"""Jobs write only what they change, and finish although other jobs commit meanwhile."""
 
 from collections.abc import Callable
 from dataclasses import replace
@@ -6,26 +6,29 @@ from itertools import count
 
 import pytest
 
-from tests.rows import NOW, at, channel, columns, frame, values, video
+from tests.rows import NOW, at, channel, columns, frame, response, values, video
 from tests.stops import restart_until_done
 from tests.test_changed_input import answers, uploads
-from viewtrail.jobs import deletion, ingestion, merging, polling
+from tests.test_jobs import records
+from viewtrail.jobs import backfill, deletion, ingestion, merging, polling, seeding
 from viewtrail.sources import warehouse as storage
 from viewtrail.sources.warehouse import ConcurrentWriteError
-from viewtrail.tables import CHANNELS, SNAPSHOTS, VIDEOS
+from viewtrail.tables import CHANNELS, RESPONSES, SNAPSHOTS, VIDEOS
 
 OWNER = {CHANNELS: [channel("c", uploads_playlist_id="p")], SNAPSHOTS: []}
 
 
 @pytest.fixture
 def meanwhile(monkeypatch) -> Callable:
-    """Call `rival` with the folder of each ingested write of videos, just before it commits."""
+    """Call `rival` with the folder of each write of `table` by `jobs`, just before it commits."""
 
-    def install(rival: Callable[[str], object]) -> None:
+    def install(
+        rival: Callable[[str], object], jobs=("ingest", "queue_uploads"), table=VIDEOS
+    ) -> None:
         save = storage._save
 
         def save_after_rival(fill: Callable, path: str, finish: Callable) -> None:
-            is_ours = "/videos/" in path and ("-ingest_" in path or "-queue_uploads_" in path)
+            is_ours = f"/{table.name}/" in path and any(f"-{job}_" in path for job in jobs)
             save(fill, path, lambda: (is_ours and rival(path), finish()))
 
         monkeypatch.setattr(storage, "_save", save_after_rival)
@@ -103,3 +106,93 @@ def test_uploads_of_a_channel_deleted_meanwhile_are_not_stored(spark, warehouse_
     with pytest.raises(ConcurrentWriteError):
         ingestion.queue_uploads(warehouse, uploads(spark, "new"), NOW)
     assert ingestion.queue_uploads(warehouse, uploads(spark, "new"), NOW).rows.isEmpty()
+
+
+def once(warehouse, table, rows: list[dict]) -> Callable[[str], object]:
+    """A rival that upserts `rows` the first time that it is called."""
+    left = [frame(warehouse.spark, table, rows)]
+    return lambda _: left and warehouse.attempt("rival", NOW).upsert(table, left.pop())
+
+
+def test_a_delete_while_uploads_are_parsed_stops_the_ingestion(spark, warehouse_of, monkeypatch):
+    warehouse, admit = warehouse_of(OWNER | {VIDEOS: [video("a")]}), ingestion.admit
+
+    def delete_and_admit(*given):
+        deletion.delete_channels(warehouse, columns(spark, channel_id=["c"]), NOW)
+        return admit(*given)
+
+    monkeypatch.setattr(ingestion, "admit", delete_and_admit)
+    with pytest.raises(ConcurrentWriteError, match="replaced videos"):
+        ingestion.queue_uploads(warehouse, uploads(spark, "new"), NOW)
+    assert warehouse.read(VIDEOS).isEmpty()
+
+
+@pytest.mark.parametrize("is_replayed", [False, True])
+def test_a_poll_keeps_what_other_jobs_did_meanwhile(spark, warehouse_of, meanwhile, is_replayed):
+    meantime = [
+        video("ahead", next_poll_at=at(hours=3)),
+        video("redated", published_at=at(minutes=-90)),
+        video("retired", status="archived", next_poll_at=None),
+        video("titled", title="new"),
+    ]
+    ids = [row["video_id"] for row in meantime]
+    warehouse = warehouse_of({VIDEOS: list(map(video, ids))})
+    meanwhile(once(warehouse, VIDEOS, meantime), ["poll", "replay_poll"])
+    landed = answers(spark, *((video_id, 7, 0) for video_id in ids))
+    if is_replayed:
+        polling.replay_poll_runs(warehouse, landed)
+    else:
+        polling.collect_timeseries(warehouse, landed, NOW)
+
+    assert values(warehouse.read(SNAPSHOTS), "video_id") == ids
+    assert values(warehouse.read(VIDEOS), "video_id", "status", "next_poll_at", "title") == [
+        ("ahead", "active", at(hours=3), None),
+        ("redated", "active", at(minutes=15), None),
+        ("retired", "archived", None, None),
+        ("titled", "active", at(hours=1), "new"),
+    ]
+
+
+def lookups(spark, ids: list[str]):
+    items = [{"id": video_id, "snippet": {"title": "found"}} for video_id in ids]
+    return frame(spark, RESPONSES, [response("r", "backfill", "videos", ids, items)])
+
+
+def test_a_backfill_finishes_on_top_of_a_poll_and_an_ingestion(spark, warehouse_of, meanwhile):
+    warehouse = warehouse_of({VIDEOS: [video("a"), video("b")]})
+    meantime = [video("a", next_poll_at=at(hours=1)), video("b", title="ingested")]
+    meanwhile(once(warehouse, VIDEOS, meantime), ["backfill"])
+    backfill.backfill_metadata(warehouse, lookups(spark, ["a", "b"]), NOW)
+    stored = values(warehouse.read(VIDEOS), "title", "next_poll_at")
+    assert stored == [("found", at(hours=1)), ("ingested", NOW)]
+
+
+def test_a_backfill_stopped_between_ranges_keeps_to_its_candidates(spark, warehouse_of, meanwhile):
+    ids = [f"v{n:02}" for n in range(20)]
+    warehouse, rivals = warehouse_of({VIDEOS: list(map(video, ids))}), ["v18", "v19"]
+    meanwhile(lambda _: rivals and touch(warehouse, rivals.pop()), ["backfill"])
+    parts = []
+
+    def stop_before_the_last_range(path: str) -> None:
+        if parts and ".to" not in path.rpartition("/")[2]:
+            raise InterruptedError(parts.pop())
+        if path.endswith(".to512"):
+            parts.append(path)
+
+    meanwhile(stop_before_the_last_range, ["backfill"])
+    with pytest.raises(InterruptedError):
+        backfill.backfill_metadata(warehouse, lookups(spark, ids), NOW, limit=12)
+    assert 0 < warehouse.read(VIDEOS).dropna(subset="title").count() < 12
+    result = backfill.backfill_metadata(warehouse, lookups(spark, ids), NOW, limit=12)
+    assert values(result.rows, "video_id", "title") == [(name, "found") for name in ids[:12]]
+    assert values(warehouse.read(VIDEOS).dropna(subset="title"), "video_id") == ids[:12]
+
+
+def test_seeding_writes_only_the_listed_channels(spark, warehouse_of, meanwhile):
+    warehouse = warehouse_of({CHANNELS: [channel(str(n)) for n in range(1000)]})
+    meanwhile(once(warehouse, CHANNELS, [channel("1", video_count=9)]), ["upsert_seeds"], CHANNELS)
+    result = seeding.upsert_seeds(warehouse, records(spark, "1,t,,1,1,", "new,t,,1,1,"), NOW)
+    assert spark.read.parquet(warehouse.writes(CHANNELS)[-1].path).count() == 2
+    assert result.rows.count() == 1001
+    seeded = values(result.rows.where("title = 't'"), "channel_id", "video_count")
+    assert seeded == [("1", 9), ("new", 0)]

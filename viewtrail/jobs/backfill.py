@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.jobs.common import JobResult, quarantine, run_for_responses
+from viewtrail.jobs.merging import merged_in_ranges, write_changes
 from viewtrail.operators.constraints import with_problem
 from viewtrail.operators.grouping import counts_by
+from viewtrail.operators.merge import update
 from viewtrail.operators.ordered import with_position
 from viewtrail.session import materialize
 from viewtrail.sources.responses import video_metadata
@@ -46,12 +48,17 @@ def backfill_metadata(
 ) -> JobResult:
     """Overwrite the metadata of untitled videos from their lookups; nothing else changes.
 
+    Only their rows are written, on top of any poll that commits meanwhile. A video that an
+    ingestion has titled by then keeps what that found.
+
     Returns each candidate's outcome and its metadata afterwards. The ids that no lookup returned
     are listed in the table `backfill_failures`.
     """
     job = "backfill" if limit is None else f"backfill_first_{limit}"
     run = run_for_responses(warehouse, job, responses, "backfill", as_of)
     videos = run.read(VIDEOS)
+    if filled := merged_in_ranges(run, VIDEOS):
+        videos = update(videos, filled.selectExpr("video_id", "string(NULL) AS title"), VIDEOS.key)
     outcomes = materialize(lookup_outcomes(untitled_videos(videos, limit), responses))
     report = counts_by(outcomes, "outcome", ["updated", "rejected", "failed"])
 
@@ -61,12 +68,13 @@ def backfill_metadata(
     if report["rejected"]:
         quarantine(run, having("rejected"), VIDEOS)
     run.replace(BACKFILL_FAILURES, having("failed"))
-    found = having("updated").drop("problem")
-    run.upsert(
-        VIDEOS, untitled_videos(videos).drop(*VIDEO_METADATA_COLUMNS).join(found, "video_id")
-    )
+    write_changes(run, VIDEOS, having("updated").drop("problem"), _filled)
 
     rows = outcomes.select("video_id", "outcome").join(
         warehouse.read(VIDEOS).select("video_id", *VIDEO_METADATA_COLUMNS), "video_id"
     )
     return JobResult(rows, report | {"failed_ids_table": BACKFILL_FAILURES.name})
+
+
+def _filled(stored: DataFrame, found: DataFrame) -> DataFrame:
+    return untitled_videos(stored).drop(*VIDEO_METADATA_COLUMNS).join(found, "video_id")

@@ -10,12 +10,12 @@ from viewtrail.functions.payload import parse_instant
 from viewtrail.functions.text import empty_if_null, playlist_id, strip
 from viewtrail.functions.times import instant
 from viewtrail.jobs.common import JobResult, admit, run_for_responses
-from viewtrail.jobs.merging import write_changes
+from viewtrail.jobs.merging import replacements, write_changes
 from viewtrail.operators.constraints import with_problem
 from viewtrail.operators.grouping import last_per_key
 from viewtrail.operators.merge import merged_rows
 from viewtrail.sources import responses as api
-from viewtrail.sources.warehouse import Run, Warehouse
+from viewtrail.sources.warehouse import Run, Warehouse, Write
 from viewtrail.tables import CHANNELS, VIDEOS
 
 FIRST_INTERVAL_HOURS = 1
@@ -111,15 +111,17 @@ def ingest_channels(
     """Refresh the channels, then upsert their latest uploads with fresh metadata.
 
     Only the rows of these channels and videos are written, on top of any poll that commits
-    meanwhile. Returns the whole videos table.
+    meanwhile. A delete or a rotation of videos meanwhile stops it, as their channels may be gone.
+    Returns the whole videos table.
     """
-    run, channels = ingestion_run(warehouse, responses, as_of), warehouse.read(CHANNELS)
+    run = ingestion_run(warehouse, responses, as_of)
+    basis, channels = replacements(run, VIDEOS), warehouse.read(CHANNELS)
     refreshed = _store_lookups(run, responses, as_of, strict)
     uploads = with_metadata(
         discovered_uploads(channels, responses, as_of),
         api.video_metadata(responses, "ingest"),
     )
-    queued = _store_uploads(run, uploads, as_of, strict)
+    queued = _store_uploads(run, basis, uploads, as_of, strict)
     return JobResult(queued.rows, refreshed | queued.report)
 
 
@@ -128,24 +130,29 @@ def queue_uploads(
 ) -> JobResult:
     """Queue the latest uploads, leaving channels and stored video metadata as they are."""
     run = run_for_responses(warehouse, "queue_uploads", responses, "ingest", as_of)
+    basis = replacements(run, VIDEOS)
     uploads = discovered_uploads(run.read(CHANNELS), responses, as_of)
     return _store_uploads(
-        run, uploads.withColumnRenamed("playlist_added_at", "published_at"), as_of, strict
+        run, basis, uploads.withColumnRenamed("playlist_added_at", "published_at"), as_of, strict
     )
 
 
 def _store_lookups(run: Run, responses: DataFrame, as_of: datetime, strict: bool) -> dict:
+    basis = replacements(run, CHANNELS)
     admitted = admit(run, with_problem(channel_lookups(responses), CHANNELS), CHANNELS, strict)
     changes = admitted.rows.withColumn("processed_at", instant(as_of))
-    write_changes(run, CHANNELS, changes, partial(merged_rows, table=CHANNELS, as_of=as_of))
+    write_changes(run, CHANNELS, changes, partial(merged_rows, table=CHANNELS, as_of=as_of), basis)
     return {"channels_refreshed": admitted.accepted, "channels_rejected": admitted.rejected}
 
 
-def _store_uploads(run: Run, uploads: DataFrame, as_of: datetime, strict: bool) -> JobResult:
+def _store_uploads(
+    run: Run, basis: set[Write], uploads: DataFrame, as_of: datetime, strict: bool
+) -> JobResult:
     admitted = admit(run, with_problem(uploads, VIDEOS), VIDEOS, strict)
+    redone = write_changes(run, VIDEOS, admitted.rows, partial(enqueue, as_of=as_of), basis)
     report = {
         "videos_upserted": admitted.accepted,
         "videos_rejected": admitted.rejected,
-        "merges_redone": write_changes(run, VIDEOS, admitted.rows, partial(enqueue, as_of=as_of)),
+        "merges_redone": redone,
     }
     return JobResult(run.warehouse.read(VIDEOS), report)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.operators.joins import if_small
-from viewtrail.sources.warehouse import FOLD, REPLACE, ConcurrentWriteError, Run, Write
+from viewtrail.sources.warehouse import FOLD, REPLACE, Attempt, ConcurrentWriteError, Run, Write
 from viewtrail.tables import Table
 
 log = logging.getLogger(__name__)
@@ -25,27 +25,36 @@ MAX_CONFLICTS_IN_A_ROW = 12
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def write_changes(run: Run, table: Table, changes: DataFrame, merge: Merge) -> int:
+def write_changes(
+    run: Run, table: Table, changes: DataFrame, merge: Merge, basis: set[Write] | None = None
+) -> int:
     """Upsert `merge(stored rows of the changed keys, changes)`. Returns how often it was redone.
 
     `changes` has one row per key and is read on every try, so pass stored rows. A resumed run goes
-    on after the last range that it finished. If another job has replaced the whole table, as a
-    delete or a rotation does, the changes may no longer apply, and the conflict is raised.
+    on after the last range that it finished; an `Attempt` passes only what is left to do.
+
+    If another job has replaced the whole table, as a delete or a rotation does, the changes may no
+    longer apply, and the conflict is raised. `basis` is what `replacements` gave before the changes
+    were worked out; without it, only a replacement during this call counts.
     """
     key_range = F.pmod(F.xxhash64(*table.key), F.lit(KEY_RANGES))
-    replacements = _replacements(run, table)
+    basis = replacements(run, table) if basis is None else basis
     done, step, conflicts, in_a_row = _ranges_done(run, table), KEY_RANGES, 0, 0
     while done < KEY_RANGES:
         end = min(done + step, KEY_RANGES)
-        part = Run(run.warehouse, run.name if end == KEY_RANGES else f"{run.name}.to{end}")
+        part = type(run)(run.warehouse, run.name if end == KEY_RANGES else f"{run.name}.to{end}")
         some = changes.where(key_range.between(done, end - 1))
         keys = if_small(some.select(*table.key))
         stored = part.read(table, missing_ok=True).join(keys, list(table.key), "left_semi")
+        if rivals := replacements(run, table) - basis:
+            raise ConcurrentWriteError(
+                f"{rivals.pop().run} replaced {table.name} while {run.name} ran; run it again"
+            )
         try:
             part.upsert(table, merge(stored, some))
         except ConcurrentWriteError:
             conflicts, in_a_row = conflicts + 1, in_a_row + 1
-            if in_a_row == MAX_CONFLICTS_IN_A_ROW or _replacements(run, table) != replacements:
+            if in_a_row == MAX_CONFLICTS_IN_A_ROW:
                 raise
             log.warning("%s was written meanwhile; %s merges again", table.name, run.name)
             step = step if in_a_row == 1 else max(step // 2, 1)
@@ -56,15 +65,26 @@ def write_changes(run: Run, table: Table, changes: DataFrame, merge: Merge) -> i
     return conflicts
 
 
-def _ranges_done(run: Run, table: Table) -> int:
-    if run.has_written(table):
-        return KEY_RANGES
-    names = (write.run.rpartition(".to") for write in run.writes_so_far(table))
-    return max((int(end) for name, _, end in names if name == run.name), default=0)
-
-
-def _replacements(run: Run, table: Table) -> list[Write]:
+def replacements(run: Run, table: Table) -> set[Write]:
     """The writes by which other jobs gave the table wholly new contents."""
     whole = (write for write in run.warehouse.listed(table) if write.mode == REPLACE)
     foreign = (write for write in whole if not write.run.startswith((FOLD, run.name)))
-    return list(filter(run.warehouse.is_finished, foreign))
+    return set(filter(run.warehouse.is_finished, foreign))
+
+
+def merged_in_ranges(run: Run, table: Table) -> DataFrame | None:
+    """The rows that `run` wrote before its last range, and so finds stored when it resumes."""
+    writes = list(_ranges(run, table).values())
+    return run.warehouse.combine(table, writes) if writes else None
+
+
+def _ranges(run: Run, table: Table) -> dict[int, Write]:
+    """The run's finished writes but for the last, by the end of their range."""
+    named = ((write.run.rpartition(".to"), write) for write in run.writes_so_far(table))
+    return {int(end): write for (name, _, end), write in named if name == run.name}
+
+
+def _ranges_done(run: Run, table: Table) -> int:
+    if isinstance(run, Attempt):
+        return 0
+    return KEY_RANGES if run.has_written(table) else max(_ranges(run, table), default=0)

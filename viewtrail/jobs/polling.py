@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from viewtrail.analytics.snapshots import readings
 from viewtrail.functions.cadence import THREE_STEP, TWO_STEP, Cadence
 from viewtrail.functions.times import EPOCH, in_utc, instant, micros_between, shifted
 from viewtrail.jobs.common import JobResult, quarantine
+from viewtrail.jobs.merging import replacements, write_changes
 from viewtrail.operators.grouping import counts_by
 from viewtrail.operators.merge import assign_ids
 from viewtrail.session import materialize
 from viewtrail.sources import responses as api
-from viewtrail.sources.warehouse import Attempt, Warehouse, empty
+from viewtrail.sources.warehouse import Attempt, Warehouse, Write, empty
 from viewtrail.tables import SNAPSHOTS, VIDEO_COUNTERS, VIDEOS, Table, fields
 
 POLL_STATE = ["status", "last_polled_at", "next_poll_at", "current_interval_hours"]
@@ -112,6 +114,29 @@ def poll_outcomes(
     )
 
 
+def rescheduled(
+    videos: DataFrame, polled: DataFrame, as_of: datetime, policy: PollPolicy = STANDARD
+) -> DataFrame:
+    """The new rows of the `videos` that the answers `applied` in `polled`, up to `as_of`, change.
+
+    An answer counts only if the video is due for it as it is stored now. So a video that has been
+    retired, or polled or queued for a later time, since the answers were read stays that way.
+    """
+
+    def apply_run(state: Column, answer: Column) -> Column:
+        after = policy.next_state(state, answer["outcome"], answer["run_at"])
+        return F.when(policy.is_due(state, answer["run_at"]), after).otherwise(state)
+
+    before = F.struct(*POLL_STATE)
+    return (
+        due_videos(videos, as_of, policy)
+        .join(polled.select("video_id", "applied"), "video_id")
+        .withColumn("state", F.aggregate("applied", before, apply_run))
+        .where(~F.col("state").eqNullSafe(before))
+        .select(*videos.drop(*POLL_STATE).columns, "state.*")
+    )
+
+
 def append_timeseries(warehouse: Warehouse, responses: DataFrame, as_of: datetime) -> JobResult:
     """Append the snapshots of the run at `as_of` that are not stored, and leave the queue alone."""
     attempt = warehouse.attempt(STANDARD.name, as_of)
@@ -127,13 +152,14 @@ def collect_timeseries(
 ) -> JobResult:
     """One poll run. Returns a row per due video, with counters where it was polled.
 
-    Only the rows of polled and deleted videos are written. Running it again, after a stop or when
-    more responses have landed, takes up the videos that are still due and reports on the whole run.
+    Only the rows of polled and deleted videos are written, on top of any ingestion, backfill or
+    retirement that commits meanwhile. Running it again, after a stop or when more responses have
+    landed, takes up the videos that are still due and reports on the whole run.
     """
     attempt = warehouse.attempt(policy.name, as_of)
-    due = due_videos(attempt.read(VIDEOS), as_of, policy)
+    basis, videos = replacements(attempt, VIDEOS), attempt.read(VIDEOS)
     handled = attempt.written_so_far(VIDEOS)
-    outcomes = materialize(poll_outcomes(due, responses, as_of, policy))
+    outcomes = materialize(poll_outcomes(videos, responses, as_of, policy))
     report = counts_by(outcomes, "outcome", OUTCOMES)
 
     answers = outcomes.withColumn("run_at", instant(as_of))
@@ -141,7 +167,9 @@ def collect_timeseries(
         _quarantine_rejected(attempt, answers)
     _store_snapshots(attempt, answers, [as_of])
     if report["polled"] or report["deleted"]:
-        _store_states(attempt, due, outcomes.where("outcome IN ('polled', 'deleted')"))
+        changed = answers.where("outcome IN ('polled', 'deleted')")
+        changed = changed.withColumn("applied", F.array(F.struct("run_at", "outcome")))
+        _store_states(attempt, basis, changed, as_of, policy)
 
     if handled is not None:
         earlier = handled.join(outcomes, "video_id", "left_anti")
@@ -190,7 +218,7 @@ def _replay_step(
     """Apply the ascending `runs`. A video that one has already changed is no longer due in it."""
     moments = ", ".join(f"TIMESTAMP '{run.isoformat()}'" for run in runs)
     polls = polls.where(F.col("run_at").between(runs[0], runs[-1])).where(f"run_at IN ({moments})")
-    due = due_videos(attempt.read(VIDEOS), runs[-1], policy)
+    basis, due = replacements(attempt, VIDEOS), due_videos(attempt.read(VIDEOS), runs[-1], policy)
     replayed = materialize(_replayed(due, poll_answers(polls, policy), policy))
     applied = replayed.select("video_id", F.inline("applied"))
     counts = counts_by(applied, "outcome", OUTCOMES[:3])
@@ -199,7 +227,8 @@ def _replay_step(
         _quarantine_rejected(attempt, applied, across_runs=True)
     _store_snapshots(attempt, applied, runs)
     if counts["polled"] or counts["deleted"]:
-        _store_states(attempt, due, replayed.where("exists(applied, a -> a.outcome != 'rejected')"))
+        changed = replayed.where("exists(applied, a -> a.outcome != 'rejected')")
+        _store_states(attempt, basis, changed, runs[-1], policy)
     requests = polls.select("request_id", F.lit(policy.name).alias("policy"))
     attempt.append(REPLAYED_REQUESTS, requests)
     return counts
@@ -255,9 +284,10 @@ def _store_snapshots(attempt: Attempt, answers: DataFrame, runs: list[datetime])
     return attempt.append(SNAPSHOTS, numbered)
 
 
-def _store_states(attempt: Attempt, videos: DataFrame, changed: DataFrame) -> None:
-    states = changed.select("video_id", *POLL_STATE)
-    attempt.upsert(VIDEOS, videos.drop(*POLL_STATE).join(states, "video_id"))
+def _store_states(
+    attempt: Attempt, basis: set[Write], changed: DataFrame, as_of: datetime, policy: PollPolicy
+) -> None:
+    write_changes(attempt, VIDEOS, changed, partial(rescheduled, as_of=as_of, policy=policy), basis)
 
 
 def _snapshots_during(attempt: Attempt, runs: list[datetime]) -> DataFrame:

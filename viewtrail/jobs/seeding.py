@@ -4,28 +4,34 @@ The jobs take records from `seed_csv.records_by_position` or `seed_csv.records_b
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.functions.times import instant
 from viewtrail.jobs.common import JobResult, admit, quarantine, run_for_input
+from viewtrail.jobs.merging import write_changes
 from viewtrail.operators.grouping import counts_by, last_per_key
-from viewtrail.operators.merge import apply_defaults, upsert
+from viewtrail.operators.merge import apply_defaults, merged_rows, upsert
 from viewtrail.session import materialize
 from viewtrail.sources.seed_csv import SEED_COLUMNS, cleaned_seeds, verbatim_seeds
 from viewtrail.sources.warehouse import Warehouse
 from viewtrail.tables import CHANNELS
 
 
-def with_seeds(channels: DataFrame, valid_seeds: DataFrame, as_of: datetime) -> DataFrame:
-    """`channels` with the seeds upserted. Of a repeated id, the last record wins."""
-    changes = (
+def seed_changes(valid_seeds: DataFrame, as_of: datetime) -> DataFrame:
+    """The columns that the seeds set in each channel. Of a repeated id, the last record wins."""
+    return (
         last_per_key(valid_seeds.select("line_id", *SEED_COLUMNS), ["channel_id"], ["line_id"])
         .drop("line_id")
         .withColumns({"title": F.col("channel_title"), "processed_at": instant(as_of)})
     )
-    return upsert(channels, changes, CHANNELS, as_of)
+
+
+def with_seeds(channels: DataFrame, valid_seeds: DataFrame, as_of: datetime) -> DataFrame:
+    """`channels` with the seeds upserted."""
+    return upsert(channels, seed_changes(valid_seeds, as_of), CHANNELS, as_of)
 
 
 def count_records(seeds: DataFrame) -> dict[str, int]:
@@ -46,14 +52,16 @@ def check_seeds(warehouse: Warehouse, records: DataFrame, as_of: datetime) -> Jo
 def upsert_seeds(
     warehouse: Warehouse, records: DataFrame, as_of: datetime, strict: bool = False
 ) -> JobResult:
-    """Merge cleaned records into the channel table, keeping what only the API supplies."""
+    """Merge cleaned records into the channel table, keeping what only the API supplies.
+
+    Only the listed channels are written, so an ingestion or an extraction can run at the same time.
+    """
     run = run_for_input(warehouse, "upsert_seeds", records, as_of)
     admitted = admit(run, cleaned_seeds(records), CHANNELS, strict)
-    stored = run.read(CHANNELS, missing_ok=True)
-    channels = run.replace(CHANNELS, with_seeds(stored, admitted.rows, as_of))
-    return JobResult(
-        channels, {"valid_records": admitted.accepted, "invalid_records": admitted.rejected}
-    )
+    changes = materialize(seed_changes(admitted.rows, as_of))
+    write_changes(run, CHANNELS, changes, partial(merged_rows, table=CHANNELS, as_of=as_of))
+    report = {"valid_records": admitted.accepted, "invalid_records": admitted.rejected}
+    return JobResult(warehouse.read(CHANNELS), report)
 
 
 def copy_seeds(
