@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.corpus import DOCUMENTS, documents, physical_plan, table
 from tests.rows import columns, values
 from viewtrail.llm import merge_rounds, pieces, queries
-from viewtrail.llm.piece_model import DEFAULT_MODEL, read_model
+from viewtrail.llm.piece_model import DEFAULT_MODEL, USER_DEFINED, read_model
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +107,25 @@ def test_a_model_that_would_encode_otherwise_is_refused(model_file, tmp_path):
     (tmp_path / "other.model").write_bytes(model_file.read_bytes() + b"\x1a\x02\x20\x01")
     with pytest.raises(ValueError, match="squeezes spaces"):
         read_model(str(tmp_path / "other.model"))
+
+
+def test_user_defined_pieces_stay_whole_as_in_the_library(spark, model_file, tmp_path):
+    def entry(piece: str) -> bytes:
+        body = bytes([0x0A, len(piece.encode())]) + piece.encode() + bytes([0x18, USER_DEFINED])
+        return bytes([0x0A, len(body)]) + body
+
+    # Made-up markers, appended to the model: some overlap, and some hold spaces.
+    markers = ["<|im_start|>", "<|im", "|><|", "[a+]", "\n\n", "▁the▁end", "🫠", "x y"]
+    path = tmp_path / "marked.model"
+    path.write_bytes(model_file.read_bytes() + b"".join(map(entry, markers)))
+    library, model = SentencePieceProcessor(model_file=str(path)), read_model(str(path))
+
+    random, units = Random(2), [*markers, " ", "\n", "the", " end", "<", "|", ">", "in", "漢"]
+    texts = ["".join(random.choices(units, k=random.randrange(8))) for _ in range(2000)]
+    texts += ["<|im_", "start|>", "<|im_start|>" * 20_000]
+    found = pieces.encode(documents(spark, texts).coalesce(2), model)
+    found = found.withColumn("text", pieces.decode("ids", model))
+    expected = library.encode(texts, add_bos=True, add_eos=True)
+    assert values(found, "doc_id", "ids", "text") == [
+        (n, ids, library.decode(ids)) for n, ids in enumerate(expected)
+    ]

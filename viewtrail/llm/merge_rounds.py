@@ -5,9 +5,10 @@ words merge theirs at the same time, the array is compacted, and words without a
 
 A *word* ends wherever two characters meet that no piece holds side by side, so no merge can cross
 its ends. A *symbol* is a piece's id, or the vocabulary's size plus the code point of a character
-that it lacks.
+that it lacks. A user-defined piece, such as a chat marker, is one symbol and a word of its own.
 """
 
+import re
 import sys
 from functools import lru_cache
 from itertools import pairwise
@@ -16,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from viewtrail.llm.piece_model import NORMAL, SPACE_MARK, PieceModel
+from viewtrail.llm.piece_model import NORMAL, SPACE_MARK, USER_DEFINED, PieceModel
 from viewtrail.llm.seams import stitched
 
 NO_PAIR = 2**30
@@ -77,9 +78,13 @@ class Merger:
         self.rank_of = np.append(ranks, NO_PAIR)
         self._merge_again = lru_cache(CACHED_SEAMS)(self._merge_again)
 
+        self.defined = {p: n for n, p in enumerate(model.pieces) if model.kinds[n] == USER_DEFINED}
+        longest_first = sorted(self.defined, key=len, reverse=True)
+        self.any_defined = re.compile("|".join(map(re.escape, longest_first)))
+
     def encode(self, texts: list[str]) -> Ragged:
         """The symbols of each text once no pair remains. Equal words are merged once."""
-        symbols, offsets = Ragged.of_sizes(self._symbols("".join(texts)), list(map(len, texts)))
+        symbols, offsets = self._unmerged(texts)
         if not len(symbols):
             return Ragged(symbols, offsets)
         letters, is_border = self.letter_of[symbols], np.ones(len(symbols) + 1, bool)
@@ -91,6 +96,18 @@ class Merger:
         words = self._merge_words(distinct).take(uses)
         return Ragged(words.values, words.offsets[np.searchsorted(borders, offsets)])
 
+    def _unmerged(self, texts: list[str]) -> Ragged:
+        """A symbol for each character, or for the longest user-defined piece that starts there."""
+        symbols, offsets = Ragged.of_sizes(self._symbols("".join(texts)), list(map(len, texts)))
+        if not self.defined:
+            return Ragged(symbols, offsets)
+        stays = np.ones(len(symbols), bool)
+        for text, offset in zip(texts, offsets.tolist()):
+            for found in self.any_defined.finditer(text.replace(" ", SPACE_MARK)):
+                symbols[offset + found.start()] = self.defined[found[0]]
+                stays[offset + found.start() + 1 : offset + found.end()] = False
+        return Ragged(symbols[stays], np.searchsorted(np.flatnonzero(stays), offsets))
+
     def _symbols(self, text: str) -> np.ndarray:
         return self.symbol_of[np.frombuffer(text.encode("utf-32-le"), "<u4")]
 

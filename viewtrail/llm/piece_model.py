@@ -11,7 +11,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
 # Kinds of piece, the byte-pair model type and field numbers, as sentencepiece_model.proto has them.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 BYTE_PAIR = 2
 PIECE, TRAINER, NORMALIZER, DENORMALIZER = 1, 2, 3, 5
 TEXT, SCORE, KIND = 1, 2, 3
@@ -36,7 +36,7 @@ def read_model(path: str | None = None) -> PieceModel:
     """The model at `path`, by default `DEFAULT_MODEL` in the folder that TOKENIZER_DIR names.
 
     It must be a lossless byte-pair model: one with byte fallback, begin and end pieces, and no
-    normalisation or user-defined pieces. Any other is an error, as its ids would come out wrong.
+    normalisation or disabled pieces. Any other is an error, as its ids would come out wrong.
     """
     file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     parts = list(_fields(file.read_bytes()))
@@ -53,7 +53,7 @@ def read_model(path: str | None = None) -> PieceModel:
         "rewrites characters": normalizer.get(CHARACTER_MAP) or denormalizer.get(CHARACTER_MAP),
         "squeezes spaces": normalizer.get(SQUEEZES_SPACES, True),
         "leaves spaces unmarked": not normalizer.get(ESCAPES_SPACES, True),
-        "has user-defined or unused pieces": set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},
+        "has disabled pieces": UNUSED in kinds,
     }
     if any(obstacles.values()):
         raise ValueError(f"{file.name} {' and '.join(filter(obstacles.get, obstacles))}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.llm.common import runs, with_fields
 from viewtrail.llm.merge_rounds import Merger, Ragged
-from viewtrail.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from viewtrail.llm.piece_model import BYTE, CONTROL, SPACE_MARK, UNKNOWN, PieceModel
 
 BATCH_CHARS = 4 * 2**20
 # Python escapes each byte that is not UTF-8 as one of these surrogates.
@@ -28,7 +28,7 @@ def encode(
     A null text is empty and has no piece of its own. A character outside the vocabulary becomes its
     UTF-8 bytes, and a byte that is not UTF-8 counts as U+FFFD. Time is linear in a text's length,
     even without any space. Each row is encoded alone, so repeated rows all stay. Other columns pass
-    through, unless the result has their name.
+    through, unless the result has their name. User-defined pieces are never split or merged.
     """
 
     @F.arrow_udf("array<int>")
@@ -104,8 +104,8 @@ def _surface(model: PieceModel, piece_id: int) -> bytes:
     piece, kind = model.pieces[piece_id], model.kinds[piece_id]
     if kind == BYTE:
         return bytes([int(piece[1:-1], 16)])
-    shown = {NORMAL: piece.replace(SPACE_MARK, " "), UNKNOWN: model.unknown_surface, CONTROL: ""}
-    return shown[kind].encode()
+    shown = {UNKNOWN: model.unknown_surface, CONTROL: ""}
+    return shown.get(kind, piece.replace(SPACE_MARK, " ")).encode()
 
 
 def _byte_ids(model: PieceModel) -> np.ndarray:
