@@ -6,11 +6,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import EMBEDDINGS, arrow, table
 from tests.rows import values
 from viewtrail.llm import queries, vector_codes
+from viewtrail.llm.vectors import Grid
 from viewtrail.session import shared_folder
 
 COLUMNS = ["vec_id", "code", "error", "label_error", "codebooks_sha256"]
@@ -104,3 +106,18 @@ def test_no_vector_gives_no_row_and_huge_ones_are_refused(spark, tmp_path):
     assert values(queries.embedding_codes(spark, str(tmp_path)), *COLUMNS) == []
     with pytest.raises(ValueError, match="overflow"):
         vector_codes.compress(table(spark, EMBEDDINGS, [(1, [3e38] * 8)]))
+
+
+def test_stored_codebooks_encode_later_rows_and_refuse_huge_ones(spark, tmp_path):
+    fitted = vector_codes.Codebooks(Grid(4, 1), np.arange(12).reshape(2, 3, 2))
+    vector_codes.write_codebooks(spark, fitted, str(tmp_path / "codebooks"))
+    stored = vector_codes.read_codebooks(spark, str(tmp_path / "codebooks"))
+    assert stored.grid == fitted.grid and np.array_equal(stored.entries, fitted.entries)
+
+    def encoded(vector: list[float]) -> list:
+        rows = vector_codes.encode(table(spark, EMBEDDINGS, [(1, vector)]), stored)
+        return rows.select(F.hex("code"), "error").collect()
+
+    assert encoded([4.0, 5.0, 8.0, 10.0]) == [("0201", 1)]
+    with pytest.raises(PythonException, match="overflow"):
+        encoded([-3e38, 0.0, 0.0, 0.0])

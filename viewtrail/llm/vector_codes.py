@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.llm.common import settle, temporary_folder
@@ -25,6 +25,7 @@ from viewtrail.llm.vectors import Grid, array_sum, choose_grid, lists, matrix
 MAX_ENTRIES = 256
 MAX_LONG = 2**63 - 1
 RESULTS = ["code", "error", "n_compared"]
+STORED = "dimensions int, scale bigint, shape array<int>, entries array<bigint>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,8 +62,7 @@ def compress(
         raise ValueError(f"needs a part, 1 to {MAX_ENTRIES} entries and no negative rounds")
     spark = embeddings.sparkSession
     grid, magnitude = choose_grid(embeddings, scale)
-    if 4 * grid.dimensions * (2 * magnitude) * (2 * magnitude) >= MAX_LONG:
-        raise ValueError(f"squared distances could overflow at a scale of {scale}")
+    _check_range(grid, magnitude)
 
     state = _unassigned(embeddings, grid, parts)
     seeds = state.select("row.vec_id", "vector").orderBy(F.asc_nulls_last("vec_id"), "vector")
@@ -83,7 +83,11 @@ def compress(
 
 
 def encode(embeddings: DataFrame, codebooks: Codebooks) -> DataFrame:
-    """The rows of `compress` for further `embeddings` of a like range, under fitted codebooks."""
+    """The rows of `compress` for further `embeddings`, under fitted codebooks.
+
+    Vectors of another length than the fitted ones are left out. A component too large for exact
+    distances fails the job, as it would get a wrong code.
+    """
     state = _unassigned(embeddings, codebooks.grid, len(codebooks.entries))
     return _coded_rows(state, codebooks, embeddings.columns)
 
@@ -102,6 +106,20 @@ def decode(code: Column | str, codebooks: Codebooks) -> Column:
     return F.when(F.isnotnull(code), look_up(code))
 
 
+def write_codebooks(spark: SparkSession, codebooks: Codebooks, path: str) -> None:
+    """Store `codebooks` in the new Parquet folder `path`. Codes cannot be decoded without them."""
+    grid, entries = codebooks.grid, codebooks.entries
+    row = grid.dimensions, grid.scale, entries.shape, entries.ravel().tolist()
+    spark.createDataFrame([row], STORED).repartition(1).write.parquet(path)
+
+
+def read_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """The codebooks that `write_codebooks` stored."""
+    row = spark.read.schema(STORED).parquet(path).first()
+    entries = np.array(row.entries, np.int64).reshape(row.shape)
+    return Codebooks(Grid(row.dimensions, row.scale), entries)
+
+
 def reassign(
     points: np.ndarray, own: np.ndarray, entries: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,6 +148,11 @@ def reassign(
     return nearest, errors, compared
 
 
+def _check_range(grid: Grid, magnitude: float) -> None:
+    if 4 * grid.dimensions * (2 * magnitude) * (2 * magnitude) >= MAX_LONG:
+        raise ValueError(f"squared distances could overflow at a scale of {grid.scale}")
+
+
 def _unassigned(embeddings: DataFrame, grid: Grid, parts: int) -> DataFrame:
     """Each usable `row` with its integer `vector`, and all its parts in the ball of entry 0."""
     return grid.usable(embeddings).select(
@@ -145,6 +168,7 @@ def _assigned(state: DataFrame, codebooks: Codebooks) -> DataFrame:
     @F.arrow_udf("code binary, error bigint, n_compared bigint")
     def assign(vectors: pa.Array, codes: pa.Array) -> pa.Array:
         points = _cut(matrix(vectors, dimensions), len(entries))
+        _check_range(codebooks.grid, max(int(points.max(initial=0)), -int(points.min(initial=0))))
         by_part = map(reassign, points, _indexes(codes, len(entries)), entries)
         nearest, errors, compared = map(np.array, zip(*by_part))
         codes = pa.array(map(bytes, nearest.T.astype(np.uint8, order="C")), pa.binary())
