@@ -89,3 +89,19 @@ def test_the_iteration_certifies_the_leading_pairs(spectrum, most_products):
     assert np.abs(covariance @ pairs.vectors - pairs.vectors * pairs.values).max() <= margin
     assert np.allclose(pairs.vectors.T @ pairs.vectors, np.eye(4), atol=1e-13)
     assert pairs.products <= most_products
+
+
+def test_a_stored_fit_whitens_alike_and_can_be_undone(spark, tmp_path):
+    vectors = (np.random.default_rng(3).integers(-900, 900, (20, 3)) + 0.5) / 256
+    given = table(spark, EMBEDDINGS, list(enumerate(vectors.tolist()))).coalesce(1)
+    fitted = whitening.fit_whitening(given, components=3)
+    whitening.write_whitening(spark, fitted, str(tmp_path / "fit"))
+    stored = whitening.read_whitening(spark, str(tmp_path / "fit"))
+    np.testing.assert_equal(vars(stored), vars(fitted))
+
+    odd = [(20, None), (21, [1.0]), (22, [1.0, None, 1.0])]
+    rows = whitening.whiten(given, stored).select("vec_id", "whitened")
+    rows = rows.union(table(spark, EMBEDDINGS, odd).drop("label").coalesce(1))
+    rows = rows.withColumn("x", whitening.unwhiten("whitened", stored))
+    restored = [x for _, x in values(rows, "vec_id", "x")]
+    assert np.allclose(restored[:20], vectors, rtol=0, atol=1e-12) and restored[20:] == [None] * 3

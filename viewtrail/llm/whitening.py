@@ -8,11 +8,12 @@ task adds up XᵀXQ of its centred rows X for the thin block Q.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from decimal import Decimal
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtrail.llm.common import temporary_folder, with_fields
@@ -20,6 +21,11 @@ from viewtrail.llm.subspace import leading_eigenpairs
 from viewtrail.llm.vectors import Grid, array_sum, choose_grid, lists, matrix
 
 BLOCKS = "n bigint, sums array<bigint>, kind string, integers binary"
+STORED = (
+    "dimensions int, scale bigint, n bigint, sums array<decimal(38)>, axes array<double>, "
+    "variances array<double>, total_variance double, residual double, passes int, "
+    "identity_error double"
+)
 ROWS_PER_BLOCK = 512
 MAX_MAGNITUDE = 2**53
 
@@ -128,6 +134,47 @@ def whiten(embeddings: DataFrame, whitening: Whitening) -> DataFrame:
     return with_fields(grid.usable(embeddings), F.struct(whitened))
 
 
+def unwhiten(whitened: Column | str, whitening: Whitening) -> Column:
+    """The embedding that `whitened` values stand for, without what the other components held.
+
+    It is null for a null array, and for one that lacks a value or has another length.
+    """
+    count, scale = len(whitening.variances), whitening.grid.scale
+    loadings = (whitening.axes * np.sqrt(whitening.variances)).T
+    centre = np.array([total / whitening.n for total in whitening.sums])
+
+    @F.arrow_udf("array<double>")
+    def restore(values: pa.Array) -> pa.Array:
+        return lists((matrix(values, count) @ loadings + centre + 0.5) / scale)
+
+    is_whole = (F.size(whitened) == count) & F.forall(whitened, F.isnotnull)
+    usable = F.when(is_whole, F.slice(whitened, 1, count))
+    return F.when(is_whole, restore(usable.otherwise(F.array_repeat(F.lit(0.0), count))))
+
+
+def write_whitening(spark: SparkSession, whitening: Whitening, path: str) -> None:
+    """Store a fit in the new Parquet folder `path`, to whiten later embeddings in the same way."""
+    row = vars(whitening) | vars(whitening.grid)
+    row |= {
+        "sums": list(map(Decimal, whitening.sums)),
+        "axes": whitening.axes.ravel().tolist(),
+        "variances": whitening.variances.tolist(),
+    }
+    spark.createDataFrame([row], STORED).repartition(1).write.parquet(path)
+
+
+def read_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The fit that `write_whitening` stored."""
+    row = spark.read.schema(STORED).parquet(path).first().asDict()
+    grid = Grid(row.pop("dimensions"), row.pop("scale"))
+    row |= {
+        "sums": list(map(int, row["sums"])),
+        "axes": np.reshape(row["axes"], (grid.dimensions, len(row["variances"]))),
+        "variances": np.array(row["variances"]),
+    }
+    return Whitening(grid, **row)
+
+
 def _packed(dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Vectors in blocks of the narrowest integers that hold them, which a pass reads as bytes."""
 
