@@ -1,5 +1,6 @@
 """The rules that a database would enforce and plain files do not."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from viewtrail.functions.text import null_if_empty
 from viewtrail.tables import Field, Table
 
 COUNTER_MAXIMUM = {"int": 2**31 - 1, "bigint": 2**63 - 1}
+ROWS_PER_TASK = 500_000
+SAMPLED_ROWS_PER_TASK = 40
 
 
 def violations(rows: DataFrame, table: Table, row_key: str) -> DataFrame:
@@ -30,8 +33,21 @@ def with_problem(rows: DataFrame, table: Table, columns: Sequence[str] | None =
 
 
 def duplicates(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key values that several rows share, with their `row_count`."""
-    return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    """The key values that several rows share, with their `row_count`.
+
+    Nearly all keys are unique, so counting takes a hash table entry per row. Spark sizes tasks by
+    compressed bytes, which lets millions of narrow keys into one. Here the rows are counted first,
+    and their keys are dealt to enough tasks that each gets about `ROWS_PER_TASK`. A key that would
+    fill a task by itself is counted where its rows are read.
+    """
+    keys = rows.select(*key)
+    size = keys.count()
+    if size <= ROWS_PER_TASK:
+        return _repeated(keys)
+    tasks = max(math.ceil(size / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    is_hot = _is_hot(keys)
+    dealt = keys.where(~is_hot).repartition(tasks, *key)
+    return _repeated(dealt).unionByName(_repeated(keys.where(is_hot)))
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -39,6 +55,27 @@ def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return children.join(parents, key, "left_anti")
 
 
+def _repeated(keys: DataFrame) -> DataFrame:
+    return keys.groupBy(*keys.columns).agg(F.count("*").alias("row_count")).where("row_count > 1")
+
+
+def _is_hot(keys: DataFrame) -> Column:
+    """Whether a key holds about half a task's rows or more, going by a sample.
+
+    Equal keys get the same answer, nulls included, so the sample decides where a key is counted
+    and never changes its count. At most about two hashes per task are collected.
+    """
+    digest = F.xxhash64(*keys.columns)
+    hot = (
+        keys.sample(SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK, seed=0)
+        .groupBy(digest.alias("digest"))
+        .count()
+        .where(F.col("count") >= SAMPLED_ROWS_PER_TASK / 2)
+        .collect()
+    )
+    return digest.isin([row.digest for row in hot])
+
+
 def _checks(table: Table, columns: Sequence[str]) -> Iterator[tuple[str, str, Column]]:
     """Column, rule and the condition that breaks it, for those of `columns` that the table has."""
     for field in table.fields:
