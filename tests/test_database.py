@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.metrics import shuffled_rows
+from tests.metrics import scanned_rows, shuffled_rows
 from tests.rows import NOW, at, channel, columns, counted, frame, response, snapshot, values, video
 from tests.stops import restart_until_done
 from viewtrail import cli
@@ -179,3 +179,33 @@ def test_only_the_blocks_of_ids_that_differ_are_shuffled(spark, settings, monkey
     missing = sync.missing_snapshots(history, history.where("id != -777 AND id < 49998"))
     assert shuffled_rows(missing) < 1_000
     assert values(missing, "id") == [-777, 49_998, 49_999]
+
+
+def test_only_files_that_may_hold_a_differing_block_are_read_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sync, "BLOCK_BITS", 8)
+    others = (f"CAST(NULL AS {f.type}) AS {f.name}" for f in SNAPSHOTS.fields[1:])
+    spark.range(20_000, numPartitions=20).selectExpr("id", *others).write.parquet(f"{tmp_path}/ids")
+    history = spark.read.parquet(f"{tmp_path}/ids")
+    missing = sync.missing_snapshots(history, history.where("id < 19998"))
+    assert scanned_rows(missing) <= 2_000
+    assert values(missing, "id") == [19_998, 19_999]
+    assert scanned_rows(sync.missing_snapshots(history, history)) == 0
+
+
+@pytest.mark.parametrize("ids", [[None, None], [-(2**63), 2**63 - 1], [65_535, 65_536, 65_536]])
+def test_missing_snapshots_keep_extreme_and_repeated_ids_but_no_null_one(spark, ids):
+    stored = [snapshot(1, "v", NOW, 1)]
+    history = stored + [snapshot(row_id, "v", NOW, 2) for row_id in ids]
+    missing = sync.missing_snapshots(*(frame(spark, SNAPSHOTS, rows) for rows in (history, stored)))
+    assert values(missing, "id") == [row_id for row_id in ids if row_id is not None]
+
+
+def test_a_sync_to_folders_reads_back_only_what_it_wrote(spark, warehouse_of):
+    odd = {CHANNELS: [channel(None)], VIDEOS: [], SNAPSHOTS: [snapshot(900_001, None, None, 4)] * 2}
+    source, target = warehouse_of({table: NEW[table] + odd[table] for table in NEW}), blank(spark)
+    for table, rows in OLD.items():
+        target.replace(table, frame(spark, table, rows))
+    rows = sync.sync_tracker(source, dict.fromkeys(OLD, target)).rows
+    repeated = [("view_timeseries", None, "inserted", None, None, 4)] * 4
+    assert values(rows, *rows.columns) == CHANGES + repeated
+    assert scanned_rows(rows) <= 8

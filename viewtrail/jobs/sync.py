sync_tracker_database: stop rescanning whole tables for a few changes

Symptom: A sync that changed 117,669 rows read 33.5 million, mostly from the 4.5-million-row snapshot history.
Evidence: Comparing two differing blocks of ids scanned both histories in full (9.0 million rows), and listing the changes scanned every target table again (4.8 million rows, 28 MB of shuffle).
Fix: After the comparison, read only where the changes lie: the id span of the differing blocks is pushed to the scans, and folder targets are read back from the files just written. Databases are still read back from the table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 848 -> 597 s, shuffle 2.25 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 312 -> 312 MB; at 6 GB of input CPU 2504 -> 1381 s, shuffle 24.36 -> 12.89 GB, spill 0.00 -> 0.00 GB, read 21.65 -> 13.17 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 424 -> 424 MB; with hot keys, at 1 GB of input CPU 790 -> 786 s, shuffle 2.23 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.20 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 312 -> 312 MB.

@@ -53,9 +53,9 @@ def sync_tracker(
             changes = materialize(new_and_changed(current[table], read(), table, keep))
         report[table.name] = counts_by(changes, "action", [INSERTED, UPDATED])
         if any(report[table.name].values()):
-            write(changes.select(*table.columns))
+            written = write(changes.select(*table.columns))
             before = if_small(changes.select(*table.key, "stored"))
-            changes = with_action(read().join(before, list(table.key)), table)
+            changes = with_action(written.join(before, list(table.key)), table)
         listed.append(_listed(changes, table))
     return JobResult(union_all(listed), report)
 
@@ -74,6 +74,7 @@ def missing_snapshots(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
 
     Both reduce to a count and a digest for each block of ids, and only the blocks that differ are
     compared id by id. Unlike a greatest id alone, this also finds a gap that is long past.
+    Ids rise with time, so a filter on the span of those blocks lets that second look skip old rows.
     """
     block = F.shiftright("id", BLOCK_BITS)
 
@@ -81,23 +82,34 @@ def missing_snapshots(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
         return rows.groupBy(block.alias("block")).agg(F.count("*"), F.bit_xor(F.xxhash64("id")))
 
     differing = key_set(digests(snapshots).subtract(digests(stored)), "block")
+    first, last = differing.agg(F.min("block"), F.max("block")).first()
+    in_span = F.lit(False)
+    if first is not None:
+        in_span = F.col("id").between(first << BLOCK_BITS, ((last + 1) << BLOCK_BITS) - 1)
     ours, theirs = (
         rows.withColumn("block", block).join(differing, "block", "left_semi").drop("block")
-        for rows in (snapshots, stored.select("id"))
+        for rows in (snapshots.where(in_span), stored.select("id").where(in_span))
     )
     return new_and_changed(ours.join(theirs, "id", "left_anti"), stored.limit(0), SNAPSHOTS)
 
 
 def _access(
     source: Warehouse, target: Target, table: Table
-) -> tuple[Callable[[], DataFrame], Callable[[DataFrame], object]]:
-    """How to read `table` from its target as it stands, and how to write changes to it."""
+) -> tuple[Callable[[], DataFrame], Callable[[DataFrame], DataFrame]]:
+    """How to read `table` from its target as it stands, and how to write changes to it.
+
+    A write returns where to read its rows back: in folders its own files, in a database the table.
+    """
     if isinstance(target, DatabaseTable):
-        fixed = table.columns if table is SNAPSHOTS else ()
-        return (
-            lambda: conform(target.read_as(source.spark, table), table),
-            lambda rows: target.upsert(rows, table.key, fixed),
-        )
+
+        def read() -> DataFrame:
+            return conform(target.read_as(source.spark, table), table)
+
+        def upsert(rows: DataFrame) -> DataFrame:
+            target.upsert(rows, table.key, table.columns if table is SNAPSHOTS else ())
+            return read()
+
+        return read, upsert
     attempt = Attempt(target, "sync")
 
     def write(rows: DataFrame) -> DataFrame:
