poll_gap_audit: shuffle the snapshot history once instead of four times

Symptom: The audit shuffled 320 MB for 0.07 GB of input and 301 result rows.
Evidence: The history was exchanged to drop repeats (69 MB), to find each previous poll (101 MB), to join the videos (72 MB) and to count distinct overdue videos (71 MB).
Fix: All four steps now work in the same slices by video and time, so they share one shuffle and one sort. Large videos are still cut over tasks and lose their repeats first; only their rows of the videos table are broadcast.
Effect: at 1 GB of input CPU 673 -> 462 s, shuffle 3.56 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.69 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 776 -> 504 MB; at 6 GB of input CPU 2457 -> 1636 s, shuffle 21.56 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.17 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 843 -> 504 MB; with hot keys, at 1 GB of input CPU 557 -> 465 s, shuffle 3.06 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.65 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 675 -> 504 MB.

@@ -12,7 +12,7 @@ from viewtrail.functions.text import empty_if_null
 from viewtrail.functions.times import HOUR, hours_between, instant, micros_between
 from viewtrail.operators.grouping import top_per_group
 from viewtrail.operators.joins import key_set
-from viewtrail.operators.ordered import with_position, with_previous
+from viewtrail.operators.ordered import SharedSlices, with_position, with_previous
 from viewtrail.session import materialize
 from viewtrail.tables import VIDEO_COUNTERS
 
@@ -36,15 +36,33 @@ def latest_video_stats(videos: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def consecutive_readings(snapshots: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Each reading that follows another, with that one's time and `columns` in `previous`."""
-    return with_previous(
-        readings(snapshots),
+def consecutive_readings(
+    snapshots: DataFrame, columns: Sequence[str] = (), slices: SharedSlices | None = None
+) -> DataFrame:
+    """Each reading that follows another, with that one's time and `columns` in `previous`.
+
+    Given `slices` of the snapshots by video and time, the result stays in them and has only times.
+    """
+    pairs = with_previous(
+        _moments(slices) if slices else readings(snapshots),
         ["video_id"],
         ["scraped_at"],
         ["scraped_at", *columns],
         sample_from=snapshots,
-    ).where(F.col("previous").isNotNull())
+        slices=slices,
+    )
+    is_repeat = F.col("previous.scraped_at").eqNullSafe(F.col("scraped_at"))
+    return pairs.where(F.col("previous").isNotNull() & ~is_repeat)
+
+
+def _moments(slices: SharedSlices) -> DataFrame:
+    """The times of the snapshots. A window puts repeats side by side, so most can wait for it.
+
+    Those of a large video are dropped first, since no cut can part the repeats of one moment.
+    """
+    times = ["video_id", "scraped_at", "_slice"]
+    large = readings(slices.rows.where(slices.is_large), keep=["_slice"])
+    return slices.rows.where(~slices.is_large).select(*times).union(large.select(*times))
 
 
 def snapshot_velocity(snapshots: DataFrame) -> DataFrame:

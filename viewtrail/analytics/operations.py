@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtrail.analytics.growth import consecutive_readings
-from viewtrail.functions.cadence import RUN_PERIOD, RUNS_PER_DAY, THREE_STEP, Cadence
+from viewtrail.functions.cadence import RUN_PERIOD, RUNS_PER_DAY, THREE_STEP, Cadence, Step
 from viewtrail.functions.numbers import ceil_div, floor_div
 from viewtrail.functions.text import empty_if_null
 from viewtrail.functions.times import (
@@ -18,6 +18,7 @@ from viewtrail.functions.times import (
     utc_date,
     wall_clock,
 )
+from viewtrail.operators.ordered import SharedSlices
 from viewtrail.sources.responses import IDS_PER_REQUEST, with_items
 
 UNITS_PER_KEY = 10_000
@@ -75,22 +76,43 @@ def quota_usage(responses: DataFrame) -> DataFrame:
 def poll_gap_audit(
     videos: DataFrame, snapshots: DataFrame, cadence: Cadence = THREE_STEP
 ) -> DataFrame:
-    """The gaps between polls per date and cadence step. Overdue is over one run period too long."""
+    """The gaps between polls per date and cadence step. Overdue is over one run period too long.
+
+    The gaps are found, joined to their videos and counted in the same slices of the history.
+    """
     age = micros_between("published_at", "previous.scraped_at")
     gap = micros_between("previous.scraped_at", "scraped_at")
-    overdue = gap > cadence.wait_micros(age) + micros(RUN_PERIOD)
+    slices = SharedSlices(snapshots, ["video_id"], ["scraped_at"])
+    gaps = slices.join(
+        consecutive_readings(snapshots, slices=slices), videos.select("video_id", "published_at")
+    ).withColumns(
+        {
+            "scrape_date": utc_date("scraped_at"),
+            "cadence": cadence.step_name(age),
+            "gap": gap,
+            "overdue": gap > cadence.wait_micros(age) + micros(RUN_PERIOD),
+        }
+    )
+    date, overdue = F.col("scrape_date"), F.col("overdue")
+
+    def last_overdue_date(step: Step) -> Column:
+        in_step = F.col("cadence") == step.name
+        return F.when(in_step, F.max(F.when(overdue & in_step, date)).over(slices.earlier))
+
+    # A video counts with its first overdue gap of a date and step, so that its id need not be
+    # shuffled. Only a large video can have such a gap in several slices.
+    is_first = overdue & ~date.eqNullSafe(F.coalesce(*map(last_overdue_date, cadence.steps)))
+    small_videos = F.count_if(F.col("is_first") & ~slices.is_large)
+    large_videos = F.count_distinct(F.when(overdue & slices.is_large, F.col("video_id")))
     return (
-        consecutive_readings(snapshots)
-        .join(videos, "video_id")
-        .groupBy(
-            utc_date("scraped_at").alias("scrape_date"), cadence.step_name(age).alias("cadence")
-        )
+        gaps.withColumn("is_first", is_first)
+        .groupBy("scrape_date", "cadence")
         .agg(
             F.count("*").alias("gaps"),
             F.count_if(overdue).alias("overdue_gaps"),
-            F.count_distinct(F.when(overdue, F.col("video_id"))).alias("overdue_videos"),
-            (F.avg(gap) / SECOND).alias("mean_gap_seconds"),
-            (F.max(gap) / SECOND).alias("max_gap_seconds"),
+            (small_videos + large_videos).alias("overdue_videos"),
+            (F.avg("gap") / SECOND).alias("mean_gap_seconds"),
+            (F.max("gap") / SECOND).alias("max_gap_seconds"),
         )
     )
 

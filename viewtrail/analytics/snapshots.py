@@ -31,10 +31,14 @@ DAILY_SUMMARY_FIELDS = fields(
 )
 
 
-def readings(snapshots: DataFrame) -> DataFrame:
-    """The snapshots without repeats: of those at one moment, the last inserted."""
+def readings(snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The snapshots without repeats: of those at one moment, the last inserted.
+
+    `keep` names further columns that the video and the moment fix.
+    """
     counters = (F.max_by(name, "id").alias(name) for name in VIDEO_COUNTERS)
-    return snapshots.groupBy("video_id", "scraped_at").agg(F.max("id").alias("id"), *counters)
+    moments = snapshots.groupBy("video_id", "scraped_at", *keep)
+    return moments.agg(F.max("id").alias("id"), *counters)
 
 
 def latest_readings(snapshots: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ a cheaper frame whose keys and order columns are spread about the same way.
 """
 
 from collections.abc import Callable, Sequence
+from copy import copy
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -63,9 +64,13 @@ def with_previous(
     columns: Sequence[str],
     *,
     sample_from: DataFrame | None = None,
+    slices: "SharedSlices | None" = None,
 ) -> DataFrame:
-    """Add `previous`, a struct of `columns` from the row just before; null on a group's first."""
-    slices = _Slices(rows, keys, order, sample_from)
+    """Add `previous`, a struct of `columns` from the row just before; null on a group's first.
+
+    Rows that come from shared `slices` with these keys and this order stay in them.
+    """
+    slices = slices.holding(rows) if slices else _Slices(rows, keys, order, sample_from)
     values = F.struct(*columns)
     return slices.evaluate(
         {"previous": F.lag(values).over(slices.window)},
@@ -196,6 +201,46 @@ class _Slices:
         )
 
 
+class SharedSlices(_Slices):
+    """Slices that outlast a window, so that its shuffle and sort serve the steps after it too."""
+
+    def holding(self, rows: DataFrame) -> "SharedSlices":
+        """The same slices over `rows` that were derived from these and kept their `_slice`."""
+        derived = copy(self)
+        derived.rows = rows
+        return derived
+
+    def evaluate(
+        self,
+        within: dict[str, Column],
+        summary: Column,
+        merge: Callable[[str], Column],
+        whole: dict[str, Column],
+        parts: Sequence[str] = (),
+    ) -> DataFrame:
+        rows = super().evaluate(within, summary, merge, whole | {"_kept": F.col("_slice")}, parts)
+        return rows.withColumnRenamed("_kept", "_slice")
+
+    def join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """An inner join on the keys that leaves `rows` in their slices and in their order.
+
+        `lookup` is narrow and has about one row per key. Those of the large groups, whose number
+        the sample bounds, are broadcast; each other one is sent to the only slice of its group.
+        Hash joins keep the order, where a merge join would make the next window sort again.
+        """
+        values = F.struct(*lookup.drop(*self.keys).columns)
+        sent_to = F.explode(F.when(~self.is_large, F.array(F.lit(0))))
+        small = lookup.select(*self.keys, sent_to.alias("_slice"), values.alias("_small"))
+        large = lookup.where(self.is_large).select(*self.keys, values.alias("_large"))
+        return (
+            rows.join(small.hint("shuffle_hash"), [*self.keys, "_slice"], "left")
+            .join(F.broadcast(large), self.keys, "left")
+            .withColumn("_found", F.coalesce("_small", "_large"))
+            .where(F.col("_found").isNotNull())
+            .select(*rows.columns, "_found.*")
+        )
+
+
 def _choose_cuts(places: DataFrame) -> list[Row]:
     """Evenly spaced places, as JSON, in the groups that fill more than a slice; in order."""
     spark = places.sparkSession
