@@ -1,11 +1,13 @@
 """Analyses that shuffle the history once, and give the same rows with and without hot videos."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.metrics import measured, shuffled_rows
 from tests.rows import NOW, at, frame, snapshot, values, video
+from viewtrail.analytics.history import full_view_history
 from viewtrail.analytics.operations import poll_gap_audit
-from viewtrail.tables import SNAPSHOTS, VIDEOS
+from viewtrail.tables import SNAPSHOTS, SNAPSHOTS_ARCHIVE, VIDEOS, VIDEOS_ARCHIVE
 
 ROWS = 60_000
 
@@ -84,3 +86,50 @@ def test_the_gap_audit_on_nulls_and_repeats(spark, copies):
         (NOW.date(), "5min", 1, 1, 1, 7200, 7200),
     ]
     assert poll_gap_audit(frame(spark, VIDEOS, videos), snapshots.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "hot, hot_time, readings",
+    [("false", "0", ROWS), ("id % 3 = 0", "id", ROWS), ("id % 3 = 0", "0", 40_001)],
+)
+def test_the_full_history_shuffles_each_snapshot_once_and_evenly(spark, hot, hot_time, readings):
+    archive, owners = frame(spark, SNAPSHOTS_ARCHIVE, []), frame(spark, VIDEOS_ARCHIVE, [])
+    rows = full_view_history(history(spark, hot, hot_time), archive, tracked(spark), owners)
+    assert shuffled_rows(rows) < 1.05 * readings + 3 * 3000
+    assert rows.where("channel_id = string(int(video_id) % 7)").count() == readings
+    assert max(values(rows.groupBy(F.spark_partition_id()).count(), "count")) < ROWS / 6
+
+
+@pytest.mark.parametrize("copies", [1, 2_000])
+def test_the_full_history_on_nulls_and_repeats(spark, copies):
+    live = [
+        snapshot(1, "v", NOW, 1),
+        snapshot(2, "v", NOW, None),
+        snapshot(3, "v", None, 3),
+        snapshot(4, None, NOW, 4),
+        snapshot(5, "unknown", NOW, 5),
+    ]
+    archived = [
+        snapshot(0, "v", NOW, 6, archive_id=9),
+        snapshot(0, None, NOW, 7, archive_id=10),
+        snapshot(0, "gone", NOW, 8, archive_id=12),
+        snapshot(0, "gone", NOW, 9, archive_id=11),
+    ]
+    owners = [
+        {"archive_id": 2, "archived_at": at(days=-2), "video_id": "gone", "channel_id": "first"},
+        {"archive_id": 1, "archived_at": at(days=-1), "video_id": "gone", "channel_id": "last"},
+        {"archive_id": 3, "archived_at": NOW, "video_id": "v", "channel_id": "former"},
+    ]
+    snapshots = frame(spark, SNAPSHOTS, live * copies)
+    archive = frame(spark, SNAPSHOTS_ARCHIVE, archived * copies)
+    videos = frame(spark, VIDEOS, [video("v"), video("v"), video(None)])
+    tables = videos, frame(spark, VIDEOS_ARCHIVE, owners)
+    rows = full_view_history(snapshots, archive, *tables)
+    assert values(rows, "video_id", "scraped_at", "channel_id", "view_count", "source") == [
+        ("gone", NOW, "last", 8, "archive"),
+        ("unknown", NOW, None, 5, "live"),
+        ("v", NOW, "c", None, "live"),
+        ("v", None, "c", 3, "live"),
+        (None, NOW, None, 4, "live"),
+    ]
+    assert full_view_history(snapshots.limit(0), archive.limit(0), *tables).isEmpty()

full_view_history: shuffle each snapshot once instead of twice

Symptom: Merging live and archived snapshots shuffled 344 MB for 0.08 GB of input.
Evidence: The history was exchanged by video and time to drop repeats (205 MB), and again by video to look up the channel (124 MB).
Fix: One shuffle by video now serves both steps. The few hot videos, found by a sample, are spread by time instead and get their channel from a broadcast of just their rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 633 -> 593 s, shuffle 3.86 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.67 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 2761 -> 2496 s, shuffle 24.16 -> 10.70 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 10.06 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 600 -> 612 s, shuffle 3.35 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.62 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from viewtrail.functions.times import instant
 from viewtrail.operators.grouping import last_per_key, top
-from viewtrail.operators.joins import join_summary
+from viewtrail.operators.joins import has_hot_key, join_summary
 from viewtrail.operators.ordered import Order, latest_first, with_position
 from viewtrail.session import materialize
 from viewtrail.tables import VIDEO_COUNTERS, VIDEO_QUEUE_COLUMNS
@@ -106,7 +106,11 @@ def archived_timeseries(snapshots_archive: DataFrame, video_id: str | None = Non
 def full_view_history(
     snapshots: DataFrame, snapshots_archive: DataFrame, videos: DataFrame, videos_archive: DataFrame
 ) -> DataFrame:
-    """One reading per video and moment from live and archived snapshots; live rows win."""
+    """One reading per video and moment from live and archived snapshots; live rows win.
+
+    Each snapshot is shuffled once: by video, which serves both to drop repeats and to join its
+    channel. Those of the few hot videos are spread by moment instead, and get it by broadcast.
+    """
     reading = ["video_id", "scraped_at", *VIDEO_COUNTERS]
     candidates = snapshots.selectExpr(*reading, "true AS is_live", "id").unionByName(
         snapshots_archive.selectExpr(*reading, "false AS is_live", "archive_id AS id")
@@ -119,8 +123,16 @@ def full_view_history(
     )
     last_owners = last_per_key(owners, ["video_id"], ["is_live", "archived_at", "archive_id"])
     source = F.when(F.col("is_live"), "live").otherwise("archive")
-    history = last_per_key(candidates, ["video_id", "scraped_at"], ["is_live", "id"])
-    return join_summary(history, last_owners.drop("is_live"), "video_id", "left").select(
+    channels = last_owners.select("video_id", "channel_id")
+    is_hot = has_hot_key(candidates, "video_id")
+    usual, hot = (
+        last_per_key(rows, ["video_id", "scraped_at"], ["is_live", "id"])
+        for rows in (candidates.where(~is_hot).repartition("video_id"), candidates.where(is_hot))
+    )
+    history = join_summary(usual, channels, "video_id", "left").unionByName(
+        hot.join(F.broadcast(channels.where(is_hot)), "video_id", "left")
+    )
+    return history.select(
         "video_id", "scraped_at", "channel_id", *VIDEO_COUNTERS, source.alias("source")
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtrail.session import materialize
@@ -10,6 +10,10 @@ from viewtrail.session import materialize
 MAX_BROADCAST_BYTES = 128 * 2**20
 HASH_ENTRY_BYTES = 64
 
+HOT_KEYS_PER_PARTITION = 4
+HOT_SAMPLE_FRACTION = 0.01
+MIN_HOT_SAMPLED_ROWS = 20
+
 
 def if_small(rows: DataFrame) -> DataFrame:
     """Stored `rows` to join a large table to: measured and, if small, marked for broadcast.
@@ -57,6 +61,21 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """A condition on `key`: whether its `rows` would fill much of a shuffle partition.
+
+    This goes by a sample, so use it only to choose where rows are processed. It lists at most
+    `HOT_KEYS_PER_PARTITION` keys a partition, which scans can skip by. Null always counts as hot.
+    """
+    sampled = rows.select(key).sample(HOT_SAMPLE_FRACTION, seed=0)
+    counts = materialize(sampled.groupBy(key).count())
+    (total,) = counts.agg(F.zeroifnull(F.sum("count"))).first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = max(total / (partitions * HOT_KEYS_PER_PARTITION), MIN_HOT_SAMPLED_ROWS)
+    hot = counts.where(F.col("count") >= least).dropna().collect()
+    return F.col(key).isNull() | F.col(key).isin([row[key] for row in hot])
+
+
 def _measure(rows: DataFrame) -> tuple[int, int]:
     """About how many bytes all `rows`, and the widest of them, would take in a hash table."""
     texts = (F.col(name).cast("string") for name in rows.columns)
